@@ -50,11 +50,6 @@ def chunk_spans(tokens: str) -> Column:
     return bind(F.array_compact(marked), pair_up)
 
 
-def chunk_tokens(tokens: str, span: Column) -> Column:
-    """The tokens that a span covers."""
-    return F.slice(tokens, span["first_token"] + 1, span["last_token"] - span["first_token"] + 1)
-
-
 def chunk_name(tokens: str, span: Column) -> Column:
     """The non-null words of a span, joined by single spaces."""
     positions = F.sequence(span["first_token"], span["last_token"])

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tonewire.config import check_count
 from tonewire.functions.tone import likeliest_label, sentiment_columns
 from tonewire.models.base import ENTITIES_TYPE
+from tonewire.models.word_tagger import WordTagger
 from tonewire.operators.shipping import ship_with_tasks
 
-Predict = Callable[[list[str | None]], Sequence]
+Predict = Callable[[list], Sequence]
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,9 @@ class _Plugin:
     def __post_init__(self) -> None:
         check_count(self.batch_size, "Batch size")
 
-    def _predictions(
+    def _as_function(
         self, spark: SparkSession, result_type: str, to_arrow: Callable[[list], pa.Array]
-    ) -> Column:
+    ) -> Callable[[Column | str], Column]:
         load, batch_size = self.load, self.batch_size
         # A worker keeps a broadcast value between tasks, so the loaded model stays in this slot.
         slot = spark.sparkContext.broadcast({})
@@ -50,7 +51,7 @@ class _Plugin:
                 results += answers
             return to_arrow(results)
 
-        return run_model(F.make_valid_utf8("text"))
+        return run_model
 
 
 class PluginSentimentModel(_Plugin):
@@ -58,10 +59,10 @@ class PluginSentimentModel(_Plugin):
 
     def add_sentiment(self, articles: DataFrame) -> DataFrame:
         """Add the model's probabilities for ``text``, their score and the likeliest label."""
-        predicted = self._predictions(articles.sparkSession, "array<double>", _probabilities)
+        predict = self._as_function(articles.sparkSession, "array<double>", _probabilities)
         probabilities = [F.col("probabilities")[at] for at in range(3)]
         columns = sentiment_columns(likeliest_label(*probabilities), *probabilities)
-        scored = articles.withColumn("probabilities", predicted)
+        scored = articles.withColumn("probabilities", predict(F.make_valid_utf8("text")))
         return scored.withColumns(columns).drop("probabilities")
 
 
@@ -70,8 +71,21 @@ class PluginEntityModel(_Plugin):
 
     def add_entities(self, articles: DataFrame) -> DataFrame:
         """Add the ``entities`` that the model finds in ``text``."""
-        predicted = self._predictions(articles.sparkSession, ENTITIES_TYPE, _entity_lists)
-        return articles.withColumn("entities", predicted)
+        predict = self._as_function(articles.sparkSession, ENTITIES_TYPE, _entity_lists)
+        return articles.withColumn("entities", predict(F.make_valid_utf8("text")))
+
+
+class PluginWordTagger(_Plugin, WordTagger):
+    """A model that gets each text as a list of words, and gives each word a tag."""
+
+    def with_tags(self, rows: DataFrame) -> DataFrame:
+        """Add the model's ``tags`` for ``words``."""
+        predict = self._as_function(rows.sparkSession, "array<string>", _tag_lists)
+        return rows.withColumn("tags", predict("words"))
+
+
+def _tag_lists(results: list) -> pa.Array:
+    return pa.array(results, pa.list_(pa.string()))
 
 
 def _probabilities(results: list) -> pa.Array:

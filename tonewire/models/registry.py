@@ -12,7 +12,11 @@ from typing import Generic, TypeVar
 from pyspark.sql import SparkSession
 
 from tonewire.config import check_text
+from tonewire.models import spark_nlp, transformers
 from tonewire.models.base import EntityModel, SentimentModel
+from tonewire.models.classifier import SentimentClassifier
+from tonewire.models.embedding_tagger import EmbeddingTagger
+from tonewire.models.feature_tagger import FeatureTagger
 from tonewire.models.gazetteer import Gazetteer
 from tonewire.models.lexicon import Lexicon
 from tonewire.models.weighted_lexicon import load_weighted_lexicon
@@ -58,8 +62,31 @@ class Registry(Generic[Model]):
 
 
 ENTITY_MODELS: Registry[EntityModel] = Registry("entity")
-ENTITY_MODELS.register("gazetteer", Gazetteer.load, needs_store=True)
-
 SENTIMENT_MODELS: Registry[SentimentModel] = Registry("sentiment")
-SENTIMENT_MODELS.register("lexicon", Lexicon.load, needs_store=True)
-SENTIMENT_MODELS.register("weighted_lexicon", load_weighted_lexicon, needs_store=True)
+
+
+def _register_built_in_models() -> None:
+    for registry, name, loader in (
+        (ENTITY_MODELS, "gazetteer", Gazetteer.load),
+        (ENTITY_MODELS, FeatureTagger.NAME, FeatureTagger.load),
+        (ENTITY_MODELS, EmbeddingTagger.NAME, EmbeddingTagger.load),
+        (ENTITY_MODELS, transformers.TOKEN_CLASSIFIER, transformers.load_token_classifier),
+        (ENTITY_MODELS, transformers.EMBEDDING_TAGGER, transformers.load_embedding_tagger),
+        (SENTIMENT_MODELS, "lexicon", Lexicon.load),
+        (SENTIMENT_MODELS, "weighted_lexicon", load_weighted_lexicon),
+        (SENTIMENT_MODELS, SentimentClassifier.NAME, SentimentClassifier.load),
+        (SENTIMENT_MODELS, transformers.SENTIMENT_CLASSIFIER, transformers.load_sentiment_classifier),
+    ):
+        registry.register(name, loader, needs_store=True)
+
+    for name in spark_nlp.ENTITY_CHAINS:
+        ENTITY_MODELS.register(
+            name, lambda spark, store, name=name: spark_nlp.load_entity_pipeline(spark, name)
+        )
+    SENTIMENT_MODELS.register(
+        spark_nlp.FINANCE_SENTIMENT,
+        lambda spark, store: spark_nlp.load_sentiment_pipeline(spark_nlp.FINANCE_SENTIMENT),
+    )
+
+
+_register_built_in_models()

@@ -11,20 +11,13 @@ from pyspark.sql import functions as F
 from tonewire.functions.entries import label_entities
 from tonewire.functions.tone import SCORE_COLUMNS
 from tonewire.models.base import EntityModel, SentimentModel
+from tonewire.operators.barrier import computed_once
 
 # What a result row says about its article. Sinks with day folders also keep id and crawl day.
 ARTICLE_COLUMNS = ("text", "source_domain", "date_publish", "language")
 DATED_ARTICLE_COLUMNS = ("article_id", "date_crawled", *ARTICLE_COLUMNS)
 
 
-def computed_once(rows: DataFrame, column: str) -> DataFrame:
-    """Keep Spark from copying a costly column's expression into later filters.
-
-    A filter cannot be pushed below the generator that yields its column, here one of one row.
-    """
-    return rows.withColumn(column, F.explode(F.array(column)))
-
-
 def drop_without_entities(articles: DataFrame) -> DataFrame:
     """Keep the articles whose ``entities`` list is not empty."""
     return computed_once(articles, "entities").where(F.size("entities") > 0)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.operators.ordering import number_rows
-from tonewire.sources.crawl import FOLDER_COLUMNS, write_crawl
+from tonewire.sources.crawl import FOLDER_COLUMNS
 from tonewire.sources.scratch import output_path
+from tonewire.sources.sinks import replace_folders
 from tonewire.sources.tables import read_table
 
 
@@ -15,7 +16,7 @@ def partition_raw_crawl(
     """Store the crawl in day and language folders, and report what each folder holds."""
     root = output_path(spark, output)
     crawl = read_table(spark, data_dir, "articles")
-    write_crawl(crawl, root)
+    replace_folders(crawl, root, FOLDER_COLUMNS)
     # An empty language comes back from its folder name as null.
     stored = spark.read.schema(crawl.schema).parquet(root).fillna({"language": ""})
     return stored.groupBy(*FOLDER_COLUMNS).agg(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.models.gazetteer import Gazetteer, matches_as_entities
-from tonewire.operators.annotate import computed_once, predict_entities
+from tonewire.operators.annotate import predict_entities
+from tonewire.operators.barrier import computed_once
 from tonewire.operators.sizing import spread
 from tonewire.sources.crawl import english_articles, prepare_articles
 from tonewire.sources.merge_table import MergeTable, latest_version_by

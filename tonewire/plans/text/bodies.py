@@ -11,7 +11,7 @@ from tonewire.functions.text import MODEL_TOKEN_LIMIT, sentences
 from tonewire.functions.tone import majority_label
 from tonewire.models.gazetteer import Gazetteer
 from tonewire.models.lexicon import Lexicon
-from tonewire.operators.annotate import computed_once
+from tonewire.operators.barrier import computed_once
 from tonewire.operators.sizing import spread
 from tonewire.sources.crawl import english_articles
 

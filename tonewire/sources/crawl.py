@@ -96,12 +96,3 @@ def load_day(
 def english_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English rows of a data folder's ``articles`` table, repeats included."""
     return read_table(spark, data_dir, "articles").where(F.col("language") == "en")
-
-
-def write_crawl(crawl: DataFrame, root: str) -> None:
-    """Store a crawl in day and language folders, replacing just the folders it has rows for.
-
-    Rebalancing gives small folders one file each and splits a busy day over many tasks.
-    """
-    writer = crawl.hint("rebalance", *FOLDER_COLUMNS).write.partitionBy(*FOLDER_COLUMNS)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(check_location(root), "overwrite")

@@ -2,12 +2,13 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonewire.config import check_location
+from tonewire.config import check_count, check_location
 from tonewire.sources.storage import join_path, list_names, write_bytes
 
 VERSION = "table_version"
@@ -26,22 +27,35 @@ def latest_version_by(keys: Sequence[str]) -> Fold:
     return fold
 
 
+class _Part(NamedTuple):
+    """A folder with the changes up to a version. It replaces all earlier parts of lower levels."""
+
+    version: int
+    level: int
+    name: str
+
+
+def _followed_by(parts: list[_Part], newest: _Part) -> list[_Part]:
+    return [part for part in parts if part.level >= newest.level] + [newest]
+
+
 class MergeTable:
     """A table with one row per key, into which one writer at a time merges batches of changes.
 
-    A merge stores just its changes in a new folder, so it costs what the batch costs, however
-    large the table is. Readers apply ``fold`` to the latest full copy and the changes since.
-    When there are ``max_parts`` such folders, the next merge stores a new full copy.
+    A merge stores just its changes in a new folder, so its cost follows the batch and not the
+    table. Readers reduce the folders to one row per key with ``fold``. Whenever ``fan_in`` folders
+    of one level have gathered, they are folded into one of the next level, so the number of
+    folders to read grows only with the logarithm of the number of merges.
 
     A folder counts only once its marker is in ``_commits``. Stored files are never altered, so
     a merge that stops halfway leaves the previous state readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold: Fold, max_parts: int = 8):
+    def __init__(self, spark: SparkSession, path: str, fold: Fold, fan_in: int = 8):
         self.spark = spark
         self.path = check_location(path)
         self.fold = fold
-        self.max_parts = max_parts
+        self.fan_in = check_count(fan_in, "Fan-in", minimum=2)
 
     def exists(self) -> bool:
         """Whether anything has been merged yet."""
@@ -49,10 +63,10 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = _current(self._commits())
+        parts = self._current_parts()
         if not parts:
             raise FileNotFoundError(f"Nothing has been merged into {self.path} yet.")
-        rows = self._read_parts(parts)
+        rows = self.spark.read.parquet(*self._folders(parts))
         return (rows if len(parts) == 1 else self.fold(rows)).drop(VERSION)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
@@ -62,40 +76,42 @@ class MergeTable:
         makes a replayed stream batch harmless.
         """
         parts = self._writer_parts
-        upcoming = int(parts[-1].split("-")[0]) + 1 if parts else 0
+        upcoming = parts[-1].version + 1 if parts else 0
         version = upcoming if version is None else version
         if version < upcoming:
             # A stateful stream advances its state only while its batch is being computed.
             changes.write.format("noop").mode("append").save()
             return
 
-        rows, kind = changes.withColumn(VERSION, F.lit(version).cast("long")), "changes"
-        if len(parts) >= self.max_parts:
-            merged = self.fold(rows.unionByName(self._read_parts(parts)))
-            rows, kind = merged.withColumn(VERSION, F.lit(version).cast("long")), "full"
-        part = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(join_path(self.path, part))
-        write_bytes(self.spark, join_path(self.path, "_commits", part), b"")
-        self._writer_parts = _current([*parts, part])
+        level = 0
+        while sum(part.level == level for part in parts) + 1 >= self.fan_in:
+            level += 1
+        stamp = {VERSION: F.lit(version).cast("long")}
+        rows = changes.withColumns(stamp)
+        if level:
+            absorbed = self._folders([part for part in parts if part.level < level])
+            stored = changes.sparkSession.read.schema(rows.schema).parquet(*absorbed)
+            rows = self.fold(rows.union(stored)).withColumns(stamp)
+
+        part = _Part(version, level, f"{version:012d}-{level}-{uuid.uuid4().hex}")
+        rows.write.parquet(join_path(self.path, part.name))
+        write_bytes(self.spark, join_path(self.path, "_commits", part.name), b"")
+        self._writer_parts = _followed_by(parts, part)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for a retention job to expire."""
-        commits = self._commits()
-        outdated = commits[: len(commits) - len(_current(commits))]
-        return [join_path(self.path, part) for part in outdated]
+        return self._folders(sorted(set(self._commits()) - set(self._current_parts())))
 
     @cached_property
-    def _writer_parts(self) -> list[str]:
-        return _current(self._commits())
-
-    def _commits(self) -> list[str]:
-        return list_names(self.spark, join_path(self.path, "_commits"))
+    def _writer_parts(self) -> list[_Part]:
+        return self._current_parts()
 
-    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.parquet(*(join_path(self.path, part) for part in parts))
+    def _current_parts(self) -> list[_Part]:
+        return reduce(_followed_by, self._commits(), [])
 
+    def _commits(self) -> list[_Part]:
+        names = list_names(self.spark, join_path(self.path, "_commits"))
+        return [_Part(*map(int, name.split("-")[:2]), name) for name in names]
 
-def _current(commits: list[str]) -> list[str]:
-    """The latest full copy and everything after it."""
-    start = max((at for at, part in enumerate(commits) if "-full-" in part), default=0)
-    return commits[start:]
+    def _folders(self, parts: Sequence[_Part]) -> list[str]:
+        return [join_path(self.path, part.name) for part in parts]

@@ -1,25 +1,33 @@
-"""Writing results: appending to a flat sink, and replacing days in a sink with day folders."""
+"""Writing results: appending to a flat sink, and replacing tables or some of their folders."""
 
 import datetime as dt
 import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from tonewire.config import check_count, check_location
+from tonewire.functions.entries import RESULT_ENTRIES
 from tonewire.sources.crawl import FOLDER_COLUMNS, day_folder
 from tonewire.sources.storage import exists
 
 log = logging.getLogger(__name__)
 
+DATED_RESULT_SCHEMA = (
+    "article_id bigint, date_crawled date, text string, source_domain string,"
+    " date_publish timestamp, language string, positive double, neutral double, negative double,"
+    f" score double, {RESULT_ENTRIES} array<array<string>>"
+)
 
-def _marked_run(rows: DataFrame) -> tuple[DataFrameWriter, DataFrameReader]:
-    """A writer that marks the names of its files, and a reader that sees only those files."""
+
+def _write(rows: DataFrame, path: str, mode: str, folders: Sequence[str] = (), **options: str) -> DataFrameReader:
+    """Write Parquet files with a mark in their names, and return a reader that sees only them."""
     mark = f"run-{uuid.uuid4().hex}"
-    writer = rows.write.option("mapreduce.output.basename", mark)
-    reader = rows.sparkSession.read.schema(rows.schema).option("pathGlobFilter", f"{mark}-*")
-    return writer, reader
+    writer = rows.write.options(**options).option("mapreduce.output.basename", mark)
+    writer.parquet(check_location(path), mode, partitionBy=list(folders))
+    return rows.sparkSession.read.schema(rows.schema).option("pathGlobFilter", f"{mark}-*")
 
 
 def append_to_sink(results: DataFrame, sink: str, files: int | None = None) -> DataFrame:
@@ -27,13 +35,34 @@ def append_to_sink(results: DataFrame, sink: str, files: int | None = None) -> D
 
     ``files`` is the number of files to spread the rows over; by default nothing is shuffled.
     """
-    check_location(sink)
     if check_count(files, "Files") is not None:
         results = results.repartition(files)
-    writer, reader = _marked_run(results)
-    writer.parquet(sink, "append")
+    written = _write(results, sink, "append").parquet(sink)
     log.info("Appended results to %s.", sink)
-    return reader.parquet(sink)
+    return written
+
+
+def replace_table(
+    rows: DataFrame, path: str, folders: Sequence[str] = (), rebalance: bool = True
+) -> DataFrame:
+    """Store ``rows`` in place of a table's previous content and return them as stored.
+
+    ``folders`` are the columns to partition by. Rebalancing on them costs a shuffle, but gives
+    small folders one file each while large ones are still split over many tasks.
+    """
+    if folders and rebalance:
+        rows = rows.hint("rebalance", *folders)
+    return _write(rows, path, "overwrite", folders, partitionOverwriteMode="static").parquet(path)
+
+
+def replace_folders(rows: DataFrame, root: str, folders: Sequence[str]) -> DataFrameReader:
+    """Replace just those partition folders that ``rows`` belong in; return a reader of the new files.
+
+    Spark swaps the folders only once all new files are complete, so a failed write leaves the
+    old rows. Small folders get one file each, and a busy one is split over many tasks.
+    """
+    balanced = rows.hint("rebalance", *folders)
+    return _write(balanced, root, "overwrite", folders, partitionOverwriteMode="dynamic")
 
 
 def replace_days(
@@ -41,36 +70,22 @@ def replace_days(
 ) -> dict[dt.date, int]:
     """Make ``results`` the only rows of their days and language; return each day's row count.
 
-    ``results`` must lie within ``days`` and ``language``. Spark swaps the folders only once all
-    new files are complete, so a failed run leaves the old rows. A day without results is emptied.
+    ``results`` must lie within ``days`` and ``language``. A day without results is emptied.
     """
-    spark = results.sparkSession
-    writer, reader = _marked_run(results.hint("rebalance", *FOLDER_COLUMNS))
-    writer.partitionBy(*FOLDER_COLUMNS).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(check_location(sink), "overwrite")
+    new_files = replace_folders(results, sink, FOLDER_COLUMNS).option("basePath", sink)
+    folders = {day: day_folder(sink, day, language) for day in days}
+    stored = {day: path for day, path in folders.items() if exists(results.sparkSession, path)}
 
     counts = dict.fromkeys(days, 0)
-    folders = {day: day_folder(sink, day, language) for day in days}
-    stored = {day: folder for day, folder in folders.items() if exists(spark, folder)}
     if stored:
-        written = reader.option("basePath", sink).parquet(*stored.values())
-        counts.update(written.groupBy("date_crawled").count().collect())
+        counts.update(new_files.parquet(*stored.values()).groupBy("date_crawled").count().collect())
     for day, folder in stored.items():
         if not counts[day]:
-            results.drop(*FOLDER_COLUMNS).limit(0).write.parquet(folder, "overwrite")
+            replace_table(results.drop(*FOLDER_COLUMNS).limit(0), folder)
     return counts
 
 
-def replace_table(
-    rows: DataFrame, path: str, folders: Sequence[str] = (), rebalance: bool = True
-) -> DataFrame:
-    """Store ``rows`` in place of a table's previous content and return them as stored.
-
-    ``folders`` are the columns to partition by. Rebalancing on them costs a shuffle, but gives
-    small folders one file each while large ones are still split over many tasks.
-    """
-    if folders and rebalance:
-        rows = rows.hint("rebalance", *folders)
-    writer = rows.write.partitionBy(*folders).option("partitionOverwriteMode", "static")
-    writer.parquet(check_location(path), "overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def read_dated_results(spark: SparkSession, sink: str) -> DataFrame:
+    """The results in a sink with day and language folders, from a backfill or a stream."""
+    schema = StructType.fromDDL(DATED_RESULT_SCHEMA)
+    return spark.read.schema(schema).parquet(sink).select(*schema.names)

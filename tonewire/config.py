@@ -12,6 +12,8 @@ DEFAULT_LANGUAGE = "en"
 DEFAULT_ENTITY_MODEL = "gazetteer"
 DEFAULT_SENTIMENT_MODEL = "lexicon"
 
+WRITE_MODES = ("append", "replace_day")
+
 # Environment variables of the deployed job, by the setting that each one fills.
 ENVIRONMENT = {
     "source": "EXTRACTION_BUCKET_NAME",
@@ -23,6 +25,7 @@ ENVIRONMENT = {
     "model_store": "MODEL_STORE",
     "partitions": "DATAFRAME_PARTITIONS",
     "limit": "DATAFRAME_LIMIT",
+    "write_mode": "WRITE_MODE",
 }
 
 _ISO_DATE = re.compile(r"\d{4}-\d{2}-\d{2}([T ].+)?")
@@ -97,6 +100,8 @@ class JobConfig:
         model_store: the folder from which those models load their dictionaries or weights.
         partitions: how many tasks run the models; Spark decides if unset.
         limit: at most this many articles are loaded, for trial runs.
+        write_mode: ``append`` adds files to a flat sink, so a second run of a day doubles it.
+            ``replace_day`` keeps day and language folders and replaces this day's.
     """
 
     source: str
@@ -108,6 +113,7 @@ class JobConfig:
     model_store: str | None = None
     partitions: int | None = None
     limit: int | None = None
+    write_mode: str = "append"
 
     def __post_init__(self) -> None:
         check_location(self.source)
@@ -119,12 +125,18 @@ class JobConfig:
         check_text(self.sentiment_model, "Model name")
         check_count(self.partitions, "Partitions")
         check_count(self.limit, "Limit", minimum=0)
+        if self.write_mode not in WRITE_MODES:
+            raise ValueError(f"Write mode is not one of {', '.join(WRITE_MODES)}.")
+        if self.write_mode == "replace_day" and self.limit is not None:
+            raise ValueError("A trial run with a limit may not replace a whole day.")
         object.__setattr__(self, "date", crawl_day(self.date))
 
     @classmethod
     def from_environment(cls, environ: Mapping[str, str] = os.environ) -> "JobConfig":
         """Read the variables in :data:`ENVIRONMENT`. Only source and sink must be set."""
-        settings = {field: environ[name] for field, name in ENVIRONMENT.items() if environ.get(name)}
+        settings = {
+            field: environ[name] for field, name in ENVIRONMENT.items() if environ.get(name)
+        }
         for field in ("source", "sink"):
             if field not in settings:
                 raise ValueError(f"{ENVIRONMENT[field]} is not set.")

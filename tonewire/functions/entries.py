@@ -49,8 +49,11 @@ def entity_names(entries: str = ARCHIVE_ENTRIES) -> Column:
 
 def brand_names(entries: str = ARCHIVE_ENTRIES) -> Column:
     """The distinct non-null names of organisations."""
-    names = F.transform(entries, lambda entry: F.when(entry_type(entry) == "ORG", entry_name(entry)))
-    return F.array_distinct(F.array_compact(names))
+
+    def brand(entry: Column) -> Column:
+        return F.when(entry_type(entry) == "ORG", entry_name(entry))
+
+    return F.array_distinct(F.array_compact(F.transform(entries, brand)))
 
 
 def typed_names(entries: Column | str = ARCHIVE_ENTRIES) -> Column:

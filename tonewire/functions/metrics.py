@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def precision_recall_f1() -> dict[str, Column]:
-    """The three measures from ``n_true``, ``n_predicted`` and ``n_correct``; null where undefined."""
+    """The measures from ``n_true``, ``n_predicted`` and ``n_correct``; null where undefined."""
     true, predicted, correct = F.col("n_true"), F.col("n_predicted"), F.col("n_correct")
     return {
         "precision": F.try_divide(correct, predicted),

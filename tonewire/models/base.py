@@ -18,4 +18,4 @@ class SentimentModel(Protocol):
     """Classifies a text as positive, neutral or negative."""
 
     def add_sentiment(self, articles: DataFrame) -> DataFrame:
-        """Keep every row and add ``sentiment``, the three probabilities and ``score`` of ``text``."""
+        """Keep every row and add ``sentiment``, the probabilities and ``score`` of ``text``."""

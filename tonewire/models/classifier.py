@@ -50,16 +50,17 @@ class SentimentClassifier:
 
     @classmethod
     def fit(cls, labelled: DataFrame, smoothing: float = 1.0) -> "SentimentClassifier":
-        """Learn from ``text`` and ``label``, skipping rows whose label is not one of the classes."""
+        """Learn from ``text`` and ``label``, skipping rows whose label is none of the classes."""
         usable = labelled.where(F.col("label").isin(*CLASSES))
-        examples = usable.select(class_number(F.col("label"), CLASSES), _terms("text").alias("terms"))
+        label = class_number(F.col("label"), CLASSES)
+        examples = usable.select(label, _terms("text").alias("terms"))
         blank = F.array().cast("array<string>").alias("terms")
         learner = NaiveBayes(smoothing=smoothing)
         return cls(learner.fit(_hashed(with_every_class(examples, len(CLASSES), blank))))
 
     def save(self, store: str) -> None:
-        """Save the model in a model store, in place of an earlier one."""
-        self.model.write().overwrite().save(join_path(store, self.NAME))
+        """Save the model in a model store that does not have one yet."""
+        self.model.save(join_path(store, self.NAME))
 
     @classmethod
     def load(cls, spark: SparkSession, store: str) -> "SentimentClassifier":

@@ -19,7 +19,9 @@ def _association_rows(contexts: pa.ListArray, background: np.ndarray) -> np.ndar
     return rows
 
 
-def moment_rows(batches: Iterator[pa.RecordBatch], background: np.ndarray) -> Iterator[pa.RecordBatch]:
+def moment_rows(
+    batches: Iterator[pa.RecordBatch], background: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """One task's part of the second moments, as (row, moments). Frequent tokens weigh more."""
     moments = np.zeros((len(background) + 1,) * 2)
     for batch in batches:

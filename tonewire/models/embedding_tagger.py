@@ -30,7 +30,8 @@ def _with_context(words: DataFrame, key: str, token_vectors: DataFrame, size: in
     unknown = F.concat(_zeros(size), F.lit([0.0, 1.0]))
     embedded = words.join(token_vectors.withColumnRenamed("token", "word"), "word", "left")
     in_order = Window.partitionBy(key).orderBy("position")
-    context = (F.coalesce(F.lead("vector", step).over(in_order), _zeros(size + 2)) for step in CONTEXT)
+    edge = _zeros(size + 2)
+    context = (F.coalesce(F.lead("vector", step).over(in_order), edge) for step in CONTEXT)
     flagged = embedded.withColumn("vector", F.coalesce(known, unknown))
     return flagged.withColumn("features", array_to_vector(F.concat(*context)))
 
@@ -74,8 +75,8 @@ class EmbeddingTagger(WordTagger):
     def save(self, store: str) -> None:
         """Save the weights in a model store, along with the embeddings that they belong to."""
         folder = join_path(store, self.NAME)
-        self.model.write().overwrite().save(join_path(folder, "weights"))
-        self.token_vectors.write.parquet(table_path(folder, "token_vectors"), "overwrite")
+        self.model.save(join_path(folder, "weights"))
+        self.token_vectors.write.parquet(table_path(folder, "token_vectors"))
 
     @classmethod
     def load(cls, spark: SparkSession, store: str) -> "EmbeddingTagger":

@@ -10,7 +10,7 @@ Word2Vec would instead keep the whole, growing vocabulary on every machine.
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.functions.text import tokens
@@ -37,14 +37,15 @@ def learn_embeddings(texts: DataFrame, dimensions: int, min_count: int) -> DataF
     return profiles.select("token", "n_occurrences", embed("contexts").alias("vector"))
 
 
+def _bucket(word: Column) -> Column:
+    return F.when(word.isNotNull(), F.pmod(F.hash(word), F.lit(CONTEXT_BUCKETS)))
+
+
 def _context_profiles(texts: DataFrame, min_count: int) -> DataFrame:
     """Per token, its exact count and how often each bucket is among its neighbours."""
     split = texts.select(tokens("text").alias("tokens"))
     occurrences = split.select("tokens", F.posexplode_outer("tokens").alias("at", "token"))
-    neighbours = (F.get("tokens", F.col("at") + step) for step in NEIGHBOURS)
-    buckets = (
-        F.when(word.isNotNull(), F.pmod(F.hash(word), F.lit(CONTEXT_BUCKETS))) for word in neighbours
-    )
+    buckets = (_bucket(F.get("tokens", F.col("at") + step)) for step in NEIGHBOURS)
     counts = (
         occurrences.select("token", F.explode(F.array(F.lit(_ITSELF), *buckets)).alias("bucket"))
         .dropna()
@@ -60,8 +61,9 @@ def _context_profiles(texts: DataFrame, min_count: int) -> DataFrame:
 
 
 def _bucket_shares(profiles: DataFrame) -> np.ndarray:
+    by_bucket = profiles.select(F.inline("contexts")).groupBy("bucket").sum("count")
     totals = np.zeros(CONTEXT_BUCKETS)
-    for bucket, total in profiles.select(F.inline("contexts")).groupBy("bucket").sum("count").collect():
+    for bucket, total in by_bucket.collect():
         totals[bucket] = total
     return totals / max(totals.sum(), 1.0)
 

@@ -80,8 +80,8 @@ class FeatureTagger(WordTagger):
         return cls(learner.fit(hashing.transform(with_every_class(examples, len(TAGS), blank))))
 
     def save(self, store: str) -> None:
-        """Save the model in a model store, in place of an earlier one."""
-        self.model.write().overwrite().save(join_path(store, self.NAME))
+        """Save the model in a model store that does not have one yet."""
+        self.model.save(join_path(store, self.NAME))
 
     @classmethod
     def load(cls, spark: SparkSession, store: str) -> "FeatureTagger":

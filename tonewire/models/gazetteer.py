@@ -90,7 +90,8 @@ class Gazetteer:
                     F.concat(word, rest).alias("phrase"),
                 )
 
-            return F.transform(F.sequence(first, F.least(first + longest, F.size("pieces")) - 1), run)
+            stop = F.least(first + longest, F.size("pieces"))
+            return F.transform(F.sequence(first, stop - 1), run)
 
         split = texts.withColumn("pieces", tokens_with_gaps("text"))
         runs = split.select("text_key", F.inline(F.flatten(F.transform(tokens("text"), runs_from))))

@@ -66,8 +66,8 @@ class Lexicon:
         """Add the label, probabilities and score of ``text``; none is ever null."""
         counted = self.with_word_counts(articles, "text", "positive_words", "negative_words")
         p, n = F.col("positive_words"), F.col("negative_words")
-        total = p + n + 3
-        columns = sentiment_columns(majority_label(p, n), (p + 1) / total, 1 / total, (n + 1) / total)
+        probabilities = (odds / (p + n + 3) for odds in (p + 1, 1, n + 1))
+        columns = sentiment_columns(majority_label(p, n), *probabilities)
         return counted.withColumns(columns).drop("positive_words", "negative_words")
 
     def _join_signs(self, texts: DataFrame) -> DataFrame:

@@ -66,18 +66,22 @@ SENTIMENT_MODELS: Registry[SentimentModel] = Registry("sentiment")
 
 
 def _register_built_in_models() -> None:
-    for registry, name, loader in (
-        (ENTITY_MODELS, "gazetteer", Gazetteer.load),
-        (ENTITY_MODELS, FeatureTagger.NAME, FeatureTagger.load),
-        (ENTITY_MODELS, EmbeddingTagger.NAME, EmbeddingTagger.load),
-        (ENTITY_MODELS, transformers.TOKEN_CLASSIFIER, transformers.load_token_classifier),
-        (ENTITY_MODELS, transformers.EMBEDDING_TAGGER, transformers.load_embedding_tagger),
-        (SENTIMENT_MODELS, "lexicon", Lexicon.load),
-        (SENTIMENT_MODELS, "weighted_lexicon", load_weighted_lexicon),
-        (SENTIMENT_MODELS, SentimentClassifier.NAME, SentimentClassifier.load),
-        (SENTIMENT_MODELS, transformers.SENTIMENT_CLASSIFIER, transformers.load_sentiment_classifier),
+    for name, loader in (
+        ("gazetteer", Gazetteer.load),
+        (FeatureTagger.NAME, FeatureTagger.load),
+        (EmbeddingTagger.NAME, EmbeddingTagger.load),
+        (transformers.TOKEN_CLASSIFIER, transformers.load_token_classifier),
+        (transformers.EMBEDDING_TAGGER, transformers.load_embedding_tagger),
     ):
-        registry.register(name, loader, needs_store=True)
+        ENTITY_MODELS.register(name, loader, needs_store=True)
+
+    for name, loader in (
+        ("lexicon", Lexicon.load),
+        ("weighted_lexicon", load_weighted_lexicon),
+        (SentimentClassifier.NAME, SentimentClassifier.load),
+        (transformers.SENTIMENT_CLASSIFIER, transformers.load_sentiment_classifier),
+    ):
+        SENTIMENT_MODELS.register(name, loader, needs_store=True)
 
     for name in spark_nlp.ENTITY_CHAINS:
         ENTITY_MODELS.register(

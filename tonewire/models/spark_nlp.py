@@ -46,7 +46,8 @@ class AnnotationPipeline:
         """Add the label and numbers of the pipeline's first class annotation."""
         probabilities = (class_probability(first_class(), name) for name in CLASSES)
         columns = sentiment_columns(first_label(), *probabilities)
-        return self.pipeline.transform(articles).withColumns(columns).select(*articles.columns, *columns)
+        scored = self.pipeline.transform(articles).withColumns(columns)
+        return scored.select(*articles.columns, *columns)
 
 
 def _spark_nlp(module: str) -> ModuleType:
@@ -74,7 +75,8 @@ def load_entity_pipeline(spark: SparkSession, name: str) -> AnnotationPipeline:
     wire(annotators.NerConverter(), [*tokenized, "tags"], "ner_chunk")
 
     # No stage learns anything, so fitting needs only the schema.
-    return AnnotationPipeline(Pipeline(stages=stages).fit(spark.range(0).select(F.lit("").alias("text"))))
+    no_texts = spark.range(0).select(F.lit("").alias("text"))
+    return AnnotationPipeline(Pipeline(stages=stages).fit(no_texts))
 
 
 def load_sentiment_pipeline(name: str) -> AnnotationPipeline:

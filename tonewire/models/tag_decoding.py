@@ -7,8 +7,8 @@ from tonewire.functions.tags import TAGS
 from tonewire.operators.shipping import ship_with_tasks
 
 # The log-probability of a tag (column) after another (row): 'I-X' only continues an X.
-_TRANSITIONS = np.array(
-    [[-np.inf if tag[0] == "I" and tag[2:] != before[2:] else 0.0 for tag in TAGS] for before in TAGS]
+_TRANSITIONS = np.where(
+    [[tag[0] == "I" and tag[2:] != before[2:] for tag in TAGS] for before in TAGS], -np.inf, 0.0
 )
 
 
@@ -36,7 +36,7 @@ def best_tag_paths(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def tag_batch(features: pa.ListArray, weights: np.ndarray, intercepts: np.ndarray) -> pa.ListArray:
-    """Tags for a batch in which each row lists, per word, the same number of rows of ``weights``."""
+    """Tags for a batch whose rows list, for each word, equally many rows of ``weights``."""
     offsets = np.concatenate([[0], np.cumsum(features.value_lengths().fill_null(0))])
     scores = np.tile(intercepts, (offsets[-1], 1))
     if offsets[-1]:

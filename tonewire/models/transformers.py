@@ -133,7 +133,8 @@ def load_token_classifier(spark: SparkSession, store: str) -> PluginWordTagger:
 
 def load_embedding_tagger(spark: SparkSession, store: str) -> PluginWordTagger:
     """The tagger that works on an encoder's contextual embeddings."""
-    opener = _network_opener(spark, join_path(store, EMBEDDING_TAGGER), "encoder.onnx", "model.onnx")
+    folder = join_path(store, EMBEDDING_TAGGER)
+    opener = _network_opener(spark, folder, "encoder.onnx", "model.onnx")
     return PluginWordTagger(lambda: opener().tag_words)
 
 

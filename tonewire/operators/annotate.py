@@ -18,6 +18,11 @@ ARTICLE_COLUMNS = ("text", "source_domain", "date_publish", "language")
 DATED_ARTICLE_COLUMNS = ("article_id", "date_crawled", *ARTICLE_COLUMNS)
 
 
+def dated_columns(articles: DataFrame) -> list[str]:
+    """The columns to keep for a sink with day folders. A crawl need not have ids."""
+    return [column for column in DATED_ARTICLE_COLUMNS if column in articles.columns]
+
+
 def drop_without_entities(articles: DataFrame) -> DataFrame:
     """Keep the articles whose ``entities`` list is not empty."""
     return computed_once(articles, "entities").where(F.size("entities") > 0)

@@ -62,7 +62,8 @@ class Cooccurrence:
             frequent = self.name_counts().where(F.col("n_articles") >= min_shared)
             mentions = lists.select("article", *self._measures, F.explode("names").alias("name"))
             kept = join_skewed(mentions, frequent, ["name"], "left_semi")
-            lists = kept.groupBy("article", *self._measures).agg(F.collect_list("name").alias("names"))
+            names = F.collect_list("name").alias("names")
+            lists = kept.groupBy("article", *self._measures).agg(names)
 
         ordered = lists.withColumn("names", F.sort_array("names"))
         cut = ordered.withColumn("blocks", blocks(F.col("names"), self.tile_names))

@@ -33,12 +33,14 @@ def fit_crossed_effects(
     sizes = {factor: measure(given.groupBy(factor).agg(effect)) for factor in (subject, rater)}
     for done in range(1, iterations):
         subjects = given.groupBy(subject).agg(effect)
-        raters = join_measured(cells, subjects, [subject], sizes[subject]).groupBy(rater).agg(effect)
+        given = join_measured(cells, subjects, [subject], sizes[subject])
+        raters = given.groupBy(rater).agg(effect)
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             raters = materialize(raters, "rater_effects")
         given = join_measured(cells, raters, [rater], sizes[rater])
 
-    fitted = given.groupBy(subject).agg(F.sum("n").alias("count"), F.sum("total").alias("sum"), effect)
+    totals = [F.sum("n").alias("count"), F.sum("total").alias("sum")]
+    fitted = given.groupBy(subject).agg(*totals, effect)
     return fitted.select(
         subject,
         F.col("count").alias("n"),

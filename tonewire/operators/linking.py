@@ -32,7 +32,8 @@ def link_names(names: DataFrame, phrases: DataFrame) -> DataFrame:
     index = lowered.withColumn("key", F.explode(_deletion_keys("lower_phrase")))
 
     may_be_near = (F.length("name") >= MIN_NEAR_LENGTH) & (F.length("lower_name") <= longest + 1)
-    keys = F.when(may_be_near, _deletion_keys("lower_name")).otherwise(F.array(F.xxhash64("lower_name")))
+    whole_name = F.array(F.xxhash64("lower_name"))
+    keys = F.when(may_be_near, _deletion_keys("lower_name")).otherwise(whole_name)
     probes = names.withColumn("lower_name", F.lower("name")).select(
         "*", F.posexplode(keys).alias("probe", "key")
     )
@@ -47,8 +48,9 @@ def link_names(names: DataFrame, phrases: DataFrame) -> DataFrame:
     candidates = probes.join(index, "key", "left").where(
         (F.col("probe") == 0) | F.col("phrase").isNotNull()
     )
-    match = F.when(F.col("kind").isNotNull(), F.struct("kind", "phrase", F.struct(*phrases.columns).alias("row")))
-    best = candidates.withColumn("kind", kind).groupBy(*names.columns).agg(F.min(match).alias("best"))
+    match = F.struct("kind", "phrase", F.struct(*phrases.columns).alias("row"))
+    best_match = F.min(F.when(F.col("kind").isNotNull(), match)).alias("best")
+    best = candidates.withColumn("kind", kind).groupBy(*names.columns).agg(best_match)
     kind_at = F.coalesce("best.kind", F.lit(MATCH_KINDS.index("none")))
     match_kind = F.get(F.lit(list(MATCH_KINDS)), kind_at).alias("match_kind")
     return best.select(*names.columns, match_kind, "best.row.*")

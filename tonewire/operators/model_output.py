@@ -13,12 +13,31 @@ from tonewire.functions.annotations import class_probabilities, first_class, fir
 from tonewire.operators.annotate import ARTICLE_COLUMNS, as_results, drop_without_entities
 from tonewire.operators.joins import join_skewed
 
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def once_per_article(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """``article_id`` and ``columns``, from one of each article's copies."""
     return rows.select("article_id", *columns).dropDuplicates(["article_id"])
 
 
+def narrow_to_articles(
+    articles: DataFrame, *tables: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
+) -> list[DataFrame]:
+    """Cut tables that span all days down before they are shuffled to meet a few ``articles``.
+
+    The articles' range of ids lets the scans skip row groups. If the ids are few enough to
+    broadcast, the other articles within that range are dropped too.
+    """
+    ids = articles.select("article_id")
+    count, lowest, highest = ids.agg(F.count("*"), F.min("article_id"), F.max("article_id")).first()
+    in_range = F.col("article_id").between(F.lit(lowest), F.lit(highest))
+    narrowed = [table.where(in_range) for table in tables]
+    if count > max_broadcast_ids:
+        return narrowed
+    return [table.join(F.broadcast(ids), "article_id", "left_semi") for table in narrowed]
+
+
 def headline_labels(sentiment_annotations: DataFrame) -> DataFrame:
     """(article_id, sentiment) for the articles whose first sentence has a label."""
     labelled = sentiment_annotations.where(first_label().isNotNull())

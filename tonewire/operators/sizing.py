@@ -1,15 +1,22 @@
 """Decisions that depend on how large a DataFrame is."""
 
+import math
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewire.sources.storage import parquet_layout
+
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_DICTIONARY_ROW_BYTES = 512
 
+# Spark's defaults for the largest row group it writes and the smallest piece of a file it reads.
 ROW_GROUP_BYTES = 128 << 20
+MIN_SPLIT_BYTES = 4 << 20
+
 MIN_TASK_BYTES = 256 << 10
 
 
@@ -46,14 +53,23 @@ def collect_if_small(dictionary: DataFrame, max_rows: int) -> pa.StructArray | N
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan of a few small files among the cores, ahead of costly work on each row.
+    """Share out a Parquet scan of a few row groups among the cores, ahead of costly work per row.
 
-    Spark cannot split a Parquet row group, so such a scan would keep only a few cores busy.
-    Input with enough files or bytes to occupy the cluster is never shuffled.
+    Spark cannot split a row group, so such a scan would keep only a few cores busy. Input that
+    occupies at least half of them is never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks <= 2 * max(1, size // ROW_GROUP_BYTES) or tasks <= 2 * len(scan.inputFiles()):
+    if tasks <= 2 * max(1, size // ROW_GROUP_BYTES) or tasks <= 2 * _busy_tasks(scan):
         return scan
     return scan.repartition(tasks)
+
+
+def _busy_tasks(scan: DataFrame) -> float:
+    """How many tasks of a scan get rows, going by its first file; unlimited without files."""
+    files = scan.inputFiles()
+    if not files:
+        return math.inf
+    size, row_groups = parquet_layout(scan.sparkSession, unquote(files[0]))
+    return len(files) * min(row_groups, math.ceil(size / MIN_SPLIT_BYTES))

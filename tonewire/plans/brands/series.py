@@ -20,7 +20,8 @@ def _brand_days(spark: SparkSession, data_dir: str, *aggregates: Column) -> Data
     """Per brand and day, the number ``n`` of scored articles and the ``total`` of their scores."""
     scores = by_brand(scored_articles(spark, data_dir), publish_day(), "score")
     sums = [F.count("*").alias("n"), F.sum("score").alias("total")]
-    return scores.groupBy("brand", "day").agg(*sums, *aggregates).withColumn("day_number", F.unix_date("day"))
+    days = scores.groupBy("brand", "day").agg(*sums, *aggregates)
+    return days.withColumn("day_number", F.unix_date("day"))
 
 
 def _timeline() -> WindowSpec:
@@ -40,7 +41,7 @@ def brand_daily_tone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_rolling_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each brand's tone over the last 7 and 28 calendar days, every article counting alike."""
+    """Smooth each brand's tone over the last 7 and 28 calendar days; all articles weigh alike."""
     columns = []
     for days in (7, 28):
         span = _timeline().rangeBetween(1 - days, 0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.config import DateLike, JobConfig, check_count, crawl_day
-from tonewire.operators.annotate import DATED_ARTICLE_COLUMNS, analyse_articles
+from tonewire.operators.annotate import analyse_articles, dated_columns
 from tonewire.operators.sizing import spread
 from tonewire.plans.daily.job import load_models
 from tonewire.sources.crawl import prepare_articles, read_crawl
@@ -50,7 +50,7 @@ def backfill(
     if last:
         crawl = crawl.where(F.col("date_crawled") <= last)
     articles = prepare_articles(crawl)
-    keep = [column for column in DATED_ARTICLE_COLUMNS if column in articles.columns]
+    keep = dated_columns(articles)
 
     pending, finished = _pending_days(crawl, config), {}
     for start in range(0, len(pending), days_per_step):
@@ -92,6 +92,7 @@ def _record_finished(spark: SparkSession, config: JobConfig, counts: dict[dt.dat
 
 
 def _pending_days(crawl: DataFrame, config: JobConfig) -> list[dt.date]:
-    done = finished_days(crawl.sparkSession, config.sink).where(F.col("language") == config.language)
+    record = finished_days(crawl.sparkSession, config.sink)
+    done = record.where(F.col("language") == config.language)
     days = crawl.select("date_crawled").distinct().join(done, "date_crawled", "left_anti")
     return sorted(day for (day,) in days.collect())

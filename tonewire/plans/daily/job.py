@@ -1,15 +1,16 @@
 """The daily job: load a crawl day, analyse its headlines and append the results to the sink."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonewire.config import DEFAULT_ENTITY_MODEL, DEFAULT_SENTIMENT_MODEL, DateLike, JobConfig
 from tonewire.models.base import EntityModel, SentimentModel
 from tonewire.models.registry import ENTITY_MODELS, SENTIMENT_MODELS
-from tonewire.operators.annotate import ARTICLE_COLUMNS, analyse_articles
+from tonewire.operators.annotate import ARTICLE_COLUMNS, analyse_articles, dated_columns
 from tonewire.operators.sizing import spread
 from tonewire.sources.crawl import load_day
 from tonewire.sources.scratch import output_path
-from tonewire.sources.sinks import append_to_sink
+from tonewire.sources.sinks import append_to_sink, read_dated_results, replace_days
 from tonewire.sources.tables import table_path
 
 # The day that single-day jobs take from a data folder unless they are given another.
@@ -26,17 +27,25 @@ def load_models(spark: SparkSession, config: JobConfig) -> tuple[EntityModel, Se
 
 
 def run_daily_job(spark: SparkSession, config: JobConfig) -> DataFrame:
-    """Append one row per headline with an entity to the sink, and return this run's rows.
+    """Write one row per headline with an entity to the sink, and return this run's rows.
 
-    With the dictionary models a day goes from scan to sink in one stage, without a shuffle.
+    With the dictionary models an appended day goes from scan to sink without a shuffle.
     """
+    day, language = config.date, config.language
     models = load_models(spark, config)
-    articles = load_day(
-        spark, config.source, config.date, config.language, config.partitions, config.limit
-    ).select(*ARTICLE_COLUMNS)
+    articles = load_day(spark, config.source, day, language, config.partitions, config.limit)
+
+    appending = config.write_mode == "append"
+    headlines = articles.select(*(ARTICLE_COLUMNS if appending else dated_columns(articles)))
     if config.partitions is None:
-        articles = spread(articles)
-    return append_to_sink(analyse_articles(articles, *models), config.sink)
+        headlines = spread(headlines)
+    results = analyse_articles(headlines, *models, headlines.columns)
+    if appending:
+        return append_to_sink(results, config.sink)
+
+    replace_days(results, config.sink, [day], language)
+    stored = read_dated_results(spark, config.sink)
+    return stored.where((F.col("date_crawled") == day) & (F.col("language") == language))
 
 
 def daily_entity_sentiment(

@@ -7,7 +7,11 @@ from tonewire.config import DateLike
 from tonewire.functions.annotations import chunk_entities, class_probabilities
 from tonewire.functions.tags import chunk_name, chunk_spans, tagged_entities
 from tonewire.functions.tone import SENTIMENT_COLUMNS
-from tonewire.operators.model_output import combine_model_output, once_per_article
+from tonewire.operators.model_output import (
+    combine_model_output,
+    narrow_to_articles,
+    once_per_article,
+)
 from tonewire.operators.sizing import spread
 from tonewire.plans.daily.job import EXAMPLE_DAY
 from tonewire.sources.crawl import english_articles, load_day, prepare_articles
@@ -29,12 +33,9 @@ def daily_results_from_model_chunks(
     classes = _model_output(spark, data_dir, "sentiment_annotations", "class")
     articles = load_day(spark, table_path(data_dir, "articles"), date)
 
-    # The tables hold all days. Ids mostly rise with time, so the day's range of ids lets the
-    # scans skip most row groups.
-    lowest, highest = articles.agg(F.min("article_id"), F.max("article_id")).first()
-    in_range = F.col("article_id").between(F.lit(lowest), F.lit(highest))
-    entity_lists = chunks.where(in_range).select("article_id", chunk_entities().alias("entities"))
-    results = combine_model_output(articles, entity_lists, classes.where(in_range))
+    chunks, classes = narrow_to_articles(articles, chunks, classes)
+    entity_lists = chunks.select("article_id", chunk_entities().alias("entities"))
+    results = combine_model_output(articles, entity_lists, classes)
     return append_to_sink(results, output_path(spark, output))
 
 
@@ -54,12 +55,10 @@ def decode_tag_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge stored token tags into one row per entity chunk, with its token span."""
     tags = spread(read_table(spark, data_dir, "token_annotations").select("article_id", "tokens"))
     named = F.transform(
-        chunk_spans("tokens"), lambda span: F.struct(span.alias("span"), chunk_name("tokens", span).alias("entity"))
+        chunk_spans("tokens"), lambda span: span.withField("entity", chunk_name("tokens", span))
     )
-    chunks = tags.select("article_id", F.inline(named))
-    return chunks.select(
-        "article_id", "span.first_token", "span.last_token", "entity", "span.entity_type"
-    ).distinct()
+    chunks = tags.select("article_id", F.inline(named)).distinct()
+    return chunks.select("article_id", "first_token", "last_token", "entity", "entity_type")
 
 
 def extract_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:

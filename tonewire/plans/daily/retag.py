@@ -29,9 +29,9 @@ def retag(headlines: DataFrame, dictionary: DataFrame, table: MergeTable) -> Dat
     matched = computed_once(Gazetteer(dictionary).with_matches(headlines, "text"), "matches")
     affected = matched.where(F.array_contains("matches.is_new", True))
     fresh = affected.select("article_id", matches_as_entities("matches").alias("new_entities"))
-    compared = fresh.distinct().join(table.read(), "article_id", "left").select(
-        "article_id", F.coalesce("entities", F.array()).alias("old_entities"), "new_entities"
-    )
+    old_entities = F.coalesce("entities", F.array()).alias("old_entities")
+    joined = fresh.distinct().join(table.read(), "article_id", "left")
+    compared = joined.select("article_id", old_entities, "new_entities")
     changes = materialize(compared.where(F.col("old_entities") != F.col("new_entities")), "changes")
     table.merge(changes.select("article_id", F.col("new_entities").alias("entities")))
     return changes

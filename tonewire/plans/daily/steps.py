@@ -1,5 +1,7 @@
 """The steps of the daily job, each on its own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewire.config import (
@@ -35,9 +37,11 @@ def limited_trial_load(
     *,
     date: DateLike | None = EXAMPLE_DAY,
     limit: int | None = 100,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Load a few headlines of a day, to try models cheaply before a full run."""
-    return load_day(spark, table_path(data_dir, "articles"), date, limit=limit).drop("url", "maintext")
+    source = table_path(data_dir, "articles")
+    return load_day(spark, source, date, limit=limit, order_by=order_by).drop("url", "maintext")
 
 
 def identify_entities(

@@ -11,7 +11,7 @@ from tonewire.sources.tables import read_table
 
 
 def link_names_to_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the organisations that the entity model found to brands, despite case and misspelling."""
+    """Link the organisations that the entity model found to brands, despite case and typos."""
     chunks = read_table(spark, data_dir, "entity_annotations").select(
         "article_id", F.posexplode("ner_chunk").alias("position", "chunk")
     )
@@ -22,7 +22,8 @@ def link_names_to_brands(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_distinct("article_id", "position").alias("n_mentions"))
     )
     gazetteer = read_table(spark, data_dir, "gazetteer")
-    return link_names(names, gazetteer.where(F.col("brand_id").isNotNull()).select("phrase", "brand_id"))
+    spellings = gazetteer.where(F.col("brand_id").isNotNull()).select("phrase", "brand_id")
+    return link_names(names, spellings)
 
 
 def _is_first_of_name(mentions: str, position: str) -> Column:
@@ -46,7 +47,8 @@ def unlisted_entity_candidates(
         _is_first_of_name("mentions", "position").alias("is_first"),
     )
     listed = read_table(spark, data_dir, "gazetteer").select(F.col("phrase").alias("name"))
-    articles = once_per_article(read_table(spark, data_dir, "articles"), "source_domain", "date_crawled")
+    crawl = read_table(spark, data_dir, "articles")
+    articles = once_per_article(crawl, "source_domain", "date_crawled")
     unlisted = mentions.join(listed, "name", "left_anti").join(articles, "article_id")
 
     # One pass counts each name both by type and by outlet. Types are never null in the former.

@@ -27,7 +27,8 @@ def entity_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = _shared_headlines(spark, data_dir, valid_score().alias("score"))
     pairs = shared.pair_counts(MIN_SHARED_ARTICLES, F.avg("score").alias("mean_score"))
     # In double precision, since products of counts can exceed 64 bits.
-    lift = F.col("n_shared") * float(shared.n_articles) / (F.col("n_a").cast("double") * F.col("n_b"))
+    by_chance = F.col("n_a").cast("double") * F.col("n_b")
+    lift = F.col("n_shared") * float(shared.n_articles) / by_chance
     return shared.with_name_counts(pairs).select(
         F.col("a").alias("entity_a"),
         F.col("b").alias("entity_b"),
@@ -39,8 +40,8 @@ def entity_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_influence_rank(spark: SparkSession, data_dir: str, *, iterations: int = 10) -> DataFrame:
     """Rank names by weighted PageRank in the network of shared headlines."""
-    edges = _shared_headlines(spark, data_dir).pair_counts(1).withColumnRenamed("n_shared", "weight")
-    ranks = weighted_pagerank(edges, iterations, DAMPING)
+    pairs = _shared_headlines(spark, data_dir).pair_counts(1)
+    ranks = weighted_pagerank(pairs.withColumnRenamed("n_shared", "weight"), iterations, DAMPING)
     return ranks.toDF("entity", "n_links", "strength", "influence")
 
 

@@ -33,7 +33,8 @@ def trending_entities(spark: SparkSession, data_dir: str, *, top: int = 20) -> D
     rising = compared.where(F.col("n_articles") > F.col("n_before")).withColumn(
         "growth", (F.col("n_articles") + 1) / (F.col("n_before") + 1)
     )
-    ranked = top_per_group(rising, ["week"], [F.desc("growth"), F.desc("n_articles"), "entity"], top)
+    order = [F.desc("growth"), F.desc("n_articles"), "entity"]
+    ranked = top_per_group(rising, ["week"], order, top)
     return ranked.select("week", "place", "entity", "n_articles", "n_before", "growth")
 
 

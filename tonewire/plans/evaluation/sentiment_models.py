@@ -30,8 +30,8 @@ def _bin(position: Column) -> Column:
 
 def sentiment_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the labels would change if the word list replaced the outside model."""
-    articles = prepare_articles(english_articles(spark, data_dir))
-    scored = Lexicon.load(spark, data_dir).add_sentiment(spread(articles.select("article_id", "text")))
+    articles = prepare_articles(english_articles(spark, data_dir)).select("article_id", "text")
+    scored = Lexicon.load(spark, data_dir).add_sentiment(spread(articles))
     outside = headline_labels(read_table(spark, data_dir, "sentiment_annotations"))
     pairs = (
         once_per_article(scored, F.col("sentiment").alias("lexicon_label"))
@@ -61,7 +61,7 @@ def evaluate_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, in ten bins per class, whether the model's probabilities match how often people agree."""
+    """Check in ten bins per class if the model's probabilities match how often people agree."""
     predictions = headline_sentiment(read_table(spark, data_dir, "sentiment_annotations"))
     judged = _human_labels(spark, data_dir).join(predictions, "article_id")
     forecasts = judged.unpivot("label", list(CLASSES), "class_name", "probability")
@@ -91,17 +91,15 @@ def sentiment_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     history = archive_rows(spark, data_dir).where(is_valid_score())
     baseline = history.agg(_smoothed_bin_shares()).scalar()
 
-    score = class_probability(first_class(), "positive") - class_probability(first_class(), "negative")
+    first = first_class()
+    score = class_probability(first, "positive") - class_probability(first, "negative")
     scores = once_per_article(
         read_table(spark, data_dir, "sentiment_annotations"),
         utc_date("annotated_at").alias("day"),
         score.alias("score"),
     )
-    days = (
-        scores.where(F.col("score").isNotNull())
-        .groupBy("day")
-        .agg(F.count("*").alias("n_scores"), F.avg("score").alias("mean_score"), _smoothed_bin_shares())
-    )
+    summary = [F.count("*").alias("n_scores"), F.avg("score").alias("mean_score")]
+    days = scores.dropna(subset="score").groupBy("day").agg(*summary, _smoothed_bin_shares())
     terms = F.zip_with("shares", "baseline", lambda now, then: (now - then) * F.ln(now / then))
     drift = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("drift")
     return days.withColumn("baseline", baseline).select("day", "n_scores", "mean_score", drift)

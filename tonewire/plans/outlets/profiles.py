@@ -20,8 +20,8 @@ QUANTILE_ACCURACY = 1000
 
 def outlet_tone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each outlet's headlines name anyone, and how positive those are."""
-    titles = spread(english_articles(spark, data_dir).select("article_id", "source_domain", "title"))
-    matched = Gazetteer.load(spark, data_dir).with_matches(titles, "title")
+    titles = english_articles(spark, data_dir).select("article_id", "source_domain", "title")
+    matched = Gazetteer.load(spark, data_dir).with_matches(spread(titles), "title")
     counted = Lexicon.load(spark, data_dir).with_word_counts(matched, "title")
     balance = F.when(F.size("matches") > 0, F.col("p") - F.col("n")).alias("balance")
     outlets = (

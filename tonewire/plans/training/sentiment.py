@@ -11,7 +11,7 @@ from tonewire.models.classifier import SentimentClassifier
 from tonewire.models.fitting import held_out_rows, training_rows
 from tonewire.operators.sizing import spread
 from tonewire.sources.scratch import output_path
-from tonewire.sources.sinks import replace_table
+from tonewire.sources.sinks import create_table
 from tonewire.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def train_sentiment_classifier(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Train a sentiment model into the model store ``output`` and predict the held-out headlines."""
+    """Train a sentiment model into the model store ``output``; predict held-out headlines."""
     labelled = read_table(spark, data_dir, "labeled_headlines")
     is_usable = F.coalesce(F.col("label").isin(*CLASSES), F.lit(False))
     log.info("Skipped %d headlines with unusable labels.", labelled.where(~is_usable).count())
@@ -28,7 +28,8 @@ def train_sentiment_classifier(
     store, usable = output_path(spark, output), labelled.where(is_usable)
     SentimentClassifier.fit(spread(training_rows(usable))).save(store)
     scored = SentimentClassifier.load(spark, store).add_sentiment(spread(held_out_rows(usable)))
-    return scored.select("article_id", "label", F.col("sentiment").alias("predicted"), *SCORE_COLUMNS)
+    predicted = F.col("sentiment").alias("predicted")
+    return scored.select("article_id", "label", predicted, *SCORE_COLUMNS)
 
 
 def learn_tone_lexicon(
@@ -52,7 +53,7 @@ def learn_tone_lexicon(
     weight = F.ln((positive + 1) * (all_negative + 2.0) / ((negative + 1) * (all_positive + 2.0)))
     common = terms.groupBy("term").agg(*counts).where(positive + negative >= min_headlines)
     path = table_path(output_path(spark, output), "lexicon")
-    learned = replace_table(common.withColumn("weight", weight), path)
+    learned = create_table(common.withColumn("weight", weight), path)
 
     listed = read_table(spark, data_dir, "lexicon").withColumnRenamed("weight", "listed_weight")
     return learned.join(listed, "term", "left")

@@ -27,20 +27,20 @@ def train_entity_tagger(
 
     held_out = spread(held_out_rows(tagged)).withColumn("words", F.col("tokens.word"))
     predictions = FeatureTagger.load(spark, store).with_tags(held_out)
-    pairs = F.posexplode(F.arrays_zip("tokens", "tags")).alias("position", "pair")
-    return predictions.select("article_id", pairs).select(
-        "article_id", "position", "pair.tokens.word", "pair.tokens.tag", F.col("pair.tags").alias("predicted")
-    )
+    pairs = F.arrays_zip(F.col("tokens").alias("token"), F.col("tags").alias("predicted"))
+    words = predictions.select("article_id", F.posexplode(pairs).alias("position", "pair"))
+    return words.select("article_id", "position", "pair.token.*", "pair.predicted")
 
 
 def train_embedding_tagger(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Train a tagger on token embeddings into the model store ``output``; tag held-out headlines."""
+    """Train a tagger on embeddings into the model store ``output``; tag held-out headlines."""
     store, tagged = output_path(spark, output), read_table(spark, data_dir, "tagged_headlines")
     vectors = read_table(spark, data_dir, "token_vectors")
     EmbeddingTagger.fit(training_rows(tagged), vectors).save(store)
-    return EmbeddingTagger.load(spark, store).tag_words(token_rows(held_out_rows(tagged)), "article_id")
+    words = token_rows(held_out_rows(tagged))
+    return EmbeddingTagger.load(spark, store).tag_words(words, "article_id")
 
 
 def trained_entity_sentiment(
@@ -53,14 +53,15 @@ def trained_entity_sentiment(
     """
     folder = output_path(spark, output)
     store = join_path(folder, "models")
-    for model, table in ((FeatureTagger, "tagged_headlines"), (SentimentClassifier, "labeled_headlines")):
+    learners = {"tagged_headlines": FeatureTagger, "labeled_headlines": SentimentClassifier}
+    for table, model in learners.items():
         model.fit(spread(training_rows(read_table(spark, data_dir, table)))).save(store)
     tagger = ENTITY_MODELS.load(spark, FeatureTagger.NAME, store)
     classifier = SENTIMENT_MODELS.load(spark, SentimentClassifier.NAME, store)
 
     keep = ["article_id", *ARTICLE_COLUMNS]
     articles = prepare_articles(english_articles(spark, data_dir)).select(*keep).distinct()
-    analysed = predict_sentiment(predict_entities(articles, tagger), classifier, [*keep, "sentiment"])
-    results = materialize(analysed, "results")
+    tagged = predict_entities(articles, tagger)
+    results = materialize(predict_sentiment(tagged, classifier, [*keep, "sentiment"]), "results")
     append_to_sink(results.where(F.size(RESULT_ENTRIES) > 0), join_path(folder, "results"))
     return results.drop("source_domain", "date_publish", "language")

@@ -10,7 +10,7 @@ from tonewire.models.embeddings import learn_embeddings
 from tonewire.plans.text.headlines import embed_headlines
 from tonewire.sources.crawl import english_articles
 from tonewire.sources.scratch import materialize, output_path
-from tonewire.sources.sinks import replace_table
+from tonewire.sources.sinks import create_table
 from tonewire.sources.tables import read_table, table_path
 
 
@@ -27,10 +27,10 @@ def train_token_embeddings(
     They are stored as the ``token_vectors`` of the model store ``output``. ``polarity`` is the
     lexicon's sign for a token; it is joined afterwards, to judge the vectors by.
     """
-    articles = english_articles(spark, data_dir).select("article_id", "title", "maintext").distinct()
-    texts = articles.select(F.explode(F.array("title", "maintext")).alias("text"))
+    articles = english_articles(spark, data_dir).select("article_id", "title", "maintext")
+    texts = articles.distinct().select(F.explode(F.array("title", "maintext")).alias("text"))
     path = table_path(output_path(spark, output), "token_vectors")
-    vectors = replace_table(learn_embeddings(texts, dimensions, min_count), path)
+    vectors = create_table(learn_embeddings(texts, dimensions, min_count), path)
 
     polarities = read_table(spark, data_dir, "lexicon").select(
         F.col("term").alias("token"), F.signum("weight").cast("int").alias("polarity")
@@ -62,7 +62,7 @@ def headline_topics(
         sorted_points = learner.fit(points).transform(points)
 
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
-    centres = replace_table(sorted_points.groupBy("topic").agg(centre), output_path(spark, output))
+    centres = create_table(sorted_points.groupBy("topic").agg(centre), output_path(spark, output))
     distance = _squared_distance("embedding", "centre").alias("distance")
     return sorted_points.join(centres, "topic").select("article_id", "topic", distance)
 

@@ -37,7 +37,7 @@ def _term_counts(words: DataFrame) -> DataFrame:
 
 
 def _training_totals(headlines: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per fold, the size of its training data: rows and tokens of each class, and distinct terms."""
+    """Per fold, the size of its training data: rows and tokens per class, and distinct terms."""
     tokens = terms.groupBy("fold").agg(
         *(F.sum(f"own_{name}").alias(f"tokens_{name}") for name in CLASSES),
         F.count_if(~F.col("is_seen")).alias("only_here"),
@@ -98,7 +98,9 @@ def tune_sentiment_classifier(
         )
         for trial, smoothing in enumerate(smoothings)
     )
-    folds = tested.groupBy("fold").agg(F.count("*").alias("n_tested"), F.array(*trials).alias("trials"))
+    folds = tested.groupBy("fold").agg(
+        F.count("*").alias("n_tested"), F.array(*trials).alias("trials")
+    )
     results = materialize(folds.select("fold", "n_tested", F.inline("trials")), "trials")
 
     overall = results.groupBy("smoothing").agg(F.sum("n_correct").alias("total"))

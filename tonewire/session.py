@@ -14,6 +14,9 @@ SETTINGS = {
 }
 
 
-def build_session(app_name: str = "tonewire", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "tonewire", settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master and resources come from ``settings`` or spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=SETTINGS | (settings or {})).getOrCreate()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,11 +76,13 @@ def load_day(
     language: str = DEFAULT_LANGUAGE,
     partitions: int | None = None,
     limit: int | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Load and prepare one crawl day (yesterday by default) and log how many rows it has.
 
     With a ``limit``, some rows are picked once and stored, so that every later step and every
-    retried task sees the same ones. The count reads no text, so it costs next to nothing.
+    retried task sees the same ones. They are the first by the columns ``order_by``, if given,
+    which makes a trial repeatable. The count reads no text, so it costs next to nothing.
     """
     day = crawl_day(date)
     check_text(language, "Language")
@@ -88,8 +91,18 @@ def load_day(
 
     articles = prepare_articles(read_crawl_day(spark, source, day, language))
     if limit is not None:
-        articles = materialize(articles.limit(limit), "trial_articles")
-    log.info("Loaded %d articles of %s in language %r.", articles.count(), day, language)
+        candidates = articles.orderBy(*order_by) if order_by else articles
+        articles = materialize(candidates.limit(limit), "trial_articles")
+
+    by_task = articles.select(F.spark_partition_id().alias("task"))
+    n_rows, n_tasks = by_task.agg(F.count("*"), F.zeroifnull(F.max("task") + 1)).first()
+    log.info(
+        "Loaded %d articles of %s in language %r into %d partitions.",
+        n_rows,
+        day,
+        language,
+        partitions or n_tasks,
+    )
     return articles if partitions is None else articles.repartition(partitions)
 
 

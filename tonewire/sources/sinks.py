@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tonewire.config import check_count, check_location
 from tonewire.functions.entries import RESULT_ENTRIES
 from tonewire.sources.crawl import FOLDER_COLUMNS, day_folder
-from tonewire.sources.storage import exists
+from tonewire.sources.storage import exists, list_names
 
 log = logging.getLogger(__name__)
 
@@ -21,10 +21,14 @@ DATED_RESULT_SCHEMA = (
     f" score double, {RESULT_ENTRIES} array<array<string>>"
 )
 
+_FILE_PREFIX = "run-"
 
-def _write(rows: DataFrame, path: str, mode: str, folders: Sequence[str] = (), **options: str) -> DataFrameReader:
+
+def _write(
+    rows: DataFrame, path: str, mode: str, folders: Sequence[str] = (), **options: str
+) -> DataFrameReader:
     """Write Parquet files with a mark in their names, and return a reader that sees only them."""
-    mark = f"run-{uuid.uuid4().hex}"
+    mark = f"{_FILE_PREFIX}{uuid.uuid4().hex}"
     writer = rows.write.options(**options).option("mapreduce.output.basename", mark)
     writer.parquet(check_location(path), mode, partitionBy=list(folders))
     return rows.sparkSession.read.schema(rows.schema).option("pathGlobFilter", f"{mark}-*")
@@ -42,21 +46,33 @@ def append_to_sink(results: DataFrame, sink: str, files: int | None = None) -> D
     return written
 
 
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` at a path that must not exist yet, and return them as stored."""
+    return _write(rows, path, "errorifexists").parquet(path)
+
+
 def replace_table(
     rows: DataFrame, path: str, folders: Sequence[str] = (), rebalance: bool = True
 ) -> DataFrame:
-    """Store ``rows`` in place of a table's previous content and return them as stored.
+    """Store ``rows`` in place of the table that an earlier call wrote, and return them as stored.
 
     ``folders`` are the columns to partition by. Rebalancing on them costs a shuffle, but gives
     small folders one file each while large ones are still split over many tasks.
+
+    Raises:
+        FileExistsError: if ``path`` holds anything else, so a mistyped path destroys nothing.
     """
+    expected = (_FILE_PREFIX, "_SUCCESS", "_temporary", *(f"{name}=" for name in folders[:1]))
+    for name in list_names(rows.sparkSession, check_location(path)):
+        if not name.startswith(expected):
+            raise FileExistsError(f"Not replacing {path}: {name} is no part of this table.")
     if folders and rebalance:
         rows = rows.hint("rebalance", *folders)
     return _write(rows, path, "overwrite", folders, partitionOverwriteMode="static").parquet(path)
 
 
 def replace_folders(rows: DataFrame, root: str, folders: Sequence[str]) -> DataFrameReader:
-    """Replace just those partition folders that ``rows`` belong in; return a reader of the new files.
+    """Replace just the partition folders that ``rows`` belong in; return a reader of the new files.
 
     Spark swaps the folders only once all new files are complete, so a failed write leaves the
     old rows. Small folders get one file each, and a busy one is split over many tasks.
@@ -81,7 +97,7 @@ def replace_days(
         counts.update(new_files.parquet(*stored.values()).groupBy("date_crawled").count().collect())
     for day, folder in stored.items():
         if not counts[day]:
-            replace_table(results.drop(*FOLDER_COLUMNS).limit(0), folder)
+            _write(results.drop(*FOLDER_COLUMNS).limit(0), folder, "overwrite")
     return counts
 
 

@@ -67,6 +67,18 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
         stream.close()
 
 
+def parquet_layout(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The size in bytes and the number of row groups of a Parquet file, from its footer."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    _, location = _locate(spark, path)
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(file)
+    try:
+        return file.getLength(), reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that is removed when Spark exits."""
     path = join_path(parent, f"tonewire-{uuid.uuid4().hex}")

@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_checked_table(
     spark: SparkSession, data_dir: str, name: str, columns: Iterable[str] | None = None
 ) -> DataFrame:
-    """Read a table that another system wrote, failing at once unless ``columns`` are as declared."""
+    """Read a table that another system wrote; fail at once unless ``columns`` are as declared."""
     return check_schema(read_as_stored(spark, table_path(data_dir, name)), name, columns)
 
 
@@ -89,6 +89,6 @@ def _provides(found: DataType | None, declared: DataType) -> bool:
     if isinstance(declared, ArrayType):
         return _provides(found.elementType, declared.elementType)
     if isinstance(declared, StructType):
-        fields = _field_types(found)
-        return all(_provides(fields.get(name), kind) for name, kind in _field_types(declared).items())
+        fields, wanted = _field_types(found), _field_types(declared)
+        return all(_provides(fields.get(name), kind) for name, kind in wanted.items())
     return found.simpleString() == declared.simpleString()

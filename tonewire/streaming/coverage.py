@@ -5,7 +5,7 @@ follow exactly from the panes, so a late row touches a single stored row, and ev
 covered brand has only four rows a day.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 _SUMS = ("n_rows", "n_scored", "n_negative", "score_total")
 
 
-def _merged_summary() -> list:
+def _merged_summary() -> list[Column]:
     return [
         *(F.sum(name).alias(name) for name in _SUMS),
         F.min("worst_score").alias("worst_score"),
@@ -32,7 +32,11 @@ def _merged_summary() -> list:
 
 def pane_table(spark: SparkSession, path: str) -> MergeTable:
     """The stored summaries per ``brand`` and ``pane``, which is the pane's start."""
-    return MergeTable(spark, path, lambda rows: rows.groupBy("brand", "pane").agg(*_merged_summary()))
+
+    def add_up(summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("brand", "pane").agg(*_merged_summary())
+
+    return MergeTable(spark, path, add_up)
 
 
 def start_brand_panes(results: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -53,7 +57,8 @@ def start_brand_panes(results: DataFrame, target: StreamTarget) -> StreamingQuer
         )
 
     mentions = by_brand(results, "date_publish", valid_score().alias("score"))
-    return start_merging(mentions, summaries, pane_table(results.sparkSession, target.output), target)
+    table = pane_table(results.sparkSession, target.output)
+    return start_merging(mentions, summaries, table, target)
 
 
 def brand_windows(panes: DataFrame) -> DataFrame:

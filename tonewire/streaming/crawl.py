@@ -46,7 +46,8 @@ def crawl_count_table(spark: SparkSession, path: str) -> MergeTable:
     """The numbers of articles, and of those without date or title, per day, language and outlet."""
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*_OUTLET_DAY).agg(*(F.sum(name).alias(name) for name in _CRAWL_COUNTS))
+        totals = (F.sum(name).alias(name) for name in _CRAWL_COUNTS)
+        return counts.groupBy(*_OUTLET_DAY).agg(*totals)
 
     return MergeTable(spark, path, add_up)
 
@@ -97,7 +98,8 @@ def start_brand_scoreboard(
 
 def read_brand_scoreboard(spark: SparkSession, path: str) -> DataFrame:
     """The scoreboard as of the last finished batch."""
-    return _scoreboard_table(spark, path).read().select(
+    scoreboard = _scoreboard_table(spark, path).read()
+    return scoreboard.select(
         "brand_id",
         *_BRAND_COUNTS,
         F.col("latest.article_id").alias("latest_article_id"),

@@ -11,7 +11,8 @@ from tonewire.functions.entries import RESULT_ENTRIES, label_entities
 from tonewire.streaming.runtime import StreamTarget, first_copies, start_appending
 
 _PAIRED_SCHEMA = (
-    f"article_id bigint, ready_at timestamp, sentiment string, {RESULT_ENTRIES} array<array<string>>"
+    "article_id bigint, ready_at timestamp, sentiment string,"
+    f" {RESULT_ENTRIES} array<array<string>>"
 )
 
 
@@ -39,7 +40,8 @@ def start_pairing(
         .where(gap <= max_gap // dt.timedelta(microseconds=1))
     )
     ready_at = F.greatest("tagged_at", "scored_at").alias("ready_at")
-    return start_appending(paired.select("article_id", ready_at, "sentiment", label_entities()), target)
+    labelled = paired.select("article_id", ready_at, "sentiment", label_entities())
+    return start_appending(labelled, target)
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:

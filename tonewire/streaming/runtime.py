@@ -11,12 +11,15 @@ from tonewire.config import check_count, check_location
 from tonewire.sources.merge_table import MergeTable
 from tonewire.sources.tables import SCHEMAS
 
-# Without watermarks, state grows with the data. These keep it on disk and upload only changes.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# Without watermarks, state grows with the data. Unless the session names a state store of its
+# own, these keep state on disk, upload only its changes, and give a join one store, not four.
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -99,6 +102,8 @@ def start_merging(
 def _start(spark: SparkSession, writer: DataStreamWriter, target: StreamTarget) -> StreamingQuery:
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", target.progress).trigger(**trigger)
+    if spark.conf.get(STATE_PROVIDER, None) is not None:
+        return writer.start()
     # A query copies the session's settings as it starts, so the defaults need not outlast that.
     unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
     try:

@@ -43,6 +43,7 @@ def article(article_id: int, title: str | None, **fields: object) -> dict:
         "article_id": article_id,
         "url": f"https://news.example/{article_id}",
         "title": title,
+        "maintext": None,
         "source_domain": "news.example",
         "date_publish": hours(8),
         "date_crawled": DAY,

@@ -12,6 +12,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def blocks(items: Column, size: int) -> Column:
-    """A non-empty array cut into consecutive blocks of at most ``size`` items."""
-    starts = F.sequence(F.lit(1), F.size(items), F.lit(size))
+    """An array cut into consecutive blocks of at most ``size`` items; one block if it is empty."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(size))
     return F.transform(starts, lambda start: F.slice(items, start, size))

@@ -30,7 +30,7 @@ class _Plugin:
         check_count(self.batch_size, "Batch size")
 
     def _as_function(
-        self, spark: SparkSession, result_type: str, to_arrow: Callable[[list], pa.Array]
+        self, spark: SparkSession, result_type: str, to_arrow: Callable[[list, list], pa.Array]
     ) -> Callable[[Column | str], Column]:
         load, batch_size = self.load, self.batch_size
         # A worker keeps a broadcast value between tasks, so the loaded model stays in this slot.
@@ -49,7 +49,7 @@ class _Plugin:
                         f"The model returned {len(answers)} results for {len(batch)} texts."
                     )
                 results += answers
-            return to_arrow(results)
+            return to_arrow(texts, results)
 
         return run_model
 
@@ -84,17 +84,19 @@ class PluginWordTagger(_Plugin, WordTagger):
         return rows.withColumn("tags", predict("words"))
 
 
-def _tag_lists(results: list) -> pa.Array:
+def _tag_lists(word_lists: list, results: list) -> pa.Array:
+    if any(len(tags or ()) != len(words or ()) for words, tags in zip(word_lists, results)):
+        raise ValueError("The model must return one tag per word.")
     return pa.array(results, pa.list_(pa.string()))
 
 
-def _probabilities(results: list) -> pa.Array:
+def _probabilities(_: list, results: list) -> pa.Array:
     if any(len(result) != 3 for result in results):
         raise ValueError("The model must return three probabilities per text.")
     return pa.array(results).cast(pa.list_(pa.float64()))
 
 
-def _entity_lists(results: list) -> pa.Array:
+def _entity_lists(_: list, results: list) -> pa.Array:
     pairs = [[[name, kind] for name, kind in entities or ()] for entities in results]
     return pa.array(pairs, pa.list_(pa.list_(pa.string())))
 

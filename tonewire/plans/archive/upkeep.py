@@ -1,25 +1,14 @@
-"""Compacting, flattening and auditing the append-only sink."""
+"""Compacting and flattening the append-only sink."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.functions.dates import utc_month
-from tonewire.functions.entries import (
-    ARCHIVE_ENTRIES,
-    article_label,
-    entry_label,
-    entry_name,
-    entry_type,
-)
-from tonewire.functions.tone import CLASSES, SCORE_COLUMNS
-from tonewire.operators.ranking import share_within
+from tonewire.functions.entries import ARCHIVE_ENTRIES, entry_label, entry_name, entry_type
 from tonewire.sources.archive import archive_articles, archive_rows, publish_day
 from tonewire.sources.scratch import output_path
 from tonewire.sources.sinks import replace_table
 
-# How far stored numbers may be from adding up, since they were computed in single precision.
-TOLERANCE = 0.001
-
 
 def sink_volume(results: DataFrame) -> DataFrame:
     """How many rows, scores and entity entries a sink holds for each day of publication."""
@@ -66,36 +55,3 @@ def flatten_entity_mentions(
         "score",
     )
     return replace_table(mentions, output_path(spark, output))
-
-
-def audit_finding() -> Column:
-    """The first thing that is wrong with a stored row's numbers or label, or 'ok'.
-
-    A label that is not the likeliest class betrays numbers that belong to another article.
-    """
-    positive, neutral, negative, score = (F.col(name) for name in SCORE_COLUMNS)
-    missing = F.greatest(*(F.isnull(name) | F.isnan(name) for name in SCORE_COLUMNS))
-    implausible = (
-        (F.least(*CLASSES) < 0)
-        | (F.greatest(*CLASSES) > 1)
-        | (F.abs(positive + neutral + negative - 1) > TOLERANCE)
-        | (F.abs(score - (positive - negative)) > TOLERANCE)
-    )
-    of_label = F.coalesce(*(F.when(article_label() == name, F.col(name)) for name in CLASSES))
-    return (
-        F.when(missing, "missing_number")
-        .when(implausible, "bad_number")
-        .when(of_label.isNull(), "bad_label")
-        .when(of_label < F.greatest(*CLASSES), "label_mismatch")
-        .otherwise("ok")
-    )
-
-
-def archive_score_audit(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
-) -> DataFrame:
-    """Count sound and broken rows per day, and set the broken ones aside for re-scoring."""
-    audited = archive_rows(spark, data_dir).withColumn("finding", audit_finding())
-    replace_table(audited.where(F.col("finding") != "ok"), output_path(spark, output))
-    counts = audited.groupBy(publish_day(), "finding").agg(F.count("*").alias("n_rows"))
-    return counts.withColumn("share", share_within("n_rows", "day"))

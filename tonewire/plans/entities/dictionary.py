@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.annotations import chunk_entities, chunk_type
 from tonewire.functions.entries import typed_names
+from tonewire.models.gazetteer import Gazetteer
+from tonewire.operators.annotate import predict_entities
 from tonewire.operators.linking import link_names
 from tonewire.operators.model_output import once_per_article
+from tonewire.operators.sizing import spread
+from tonewire.sources.crawl import english_articles, prepare_articles
 from tonewire.sources.tables import read_table
 
 
@@ -70,3 +74,30 @@ def unlisted_entity_candidates(
         F.min("earliest").alias("first_crawled"),
     )
     return candidates.where(F.col("n_outlets") >= min_outlets)
+
+
+def doubtful_gazetteer_phrases(
+    spark: SparkSession, data_dir: str, *, min_articles: int = 2, max_share: float = 0.5
+) -> DataFrame:
+    """Propose for removal the phrases whose matches the entity model seldom confirms.
+
+    Such phrases are mostly ordinary words, or parts of names that are not listed. A phrase is
+    reported if the model confirms it, verbatim, in less than ``max_share`` of its articles.
+    """
+    articles = prepare_articles(english_articles(spark, data_dir)).select("article_id", "text")
+    tagged = predict_entities(spread(articles), Gazetteer.load(spark, data_dir), drop_empty=True)
+    annotations = read_table(spark, data_dir, "entity_annotations")
+    model_names = once_per_article(annotations, F.col("ner_chunk.result").alias("names"))
+    both = once_per_article(tagged, "entities").join(model_names.dropna(), "article_id")
+
+    confirmed = F.count_if(F.array_contains("names", F.col("entity")))
+    phrases = (
+        both.select("names", F.inline(F.array_distinct(typed_names("entities"))))
+        .groupBy(F.col("entity").alias("phrase"), "entity_type")
+        .agg(
+            F.count("*").alias("n_articles"),
+            confirmed.alias("n_confirmed"),
+            (confirmed / F.count("*")).alias("share"),
+        )
+    )
+    return phrases.where((F.col("n_articles") >= min_articles) & (F.col("share") < max_share))

@@ -1,9 +1,12 @@
-"""How good the outside entity models are.
+"""How good the entity models are.
 
 Each article's entities are compared as arrays within its row, so the only shuffles are one per
 input, by article, and a last one of a few counters.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from tonewire.functions.annotations import chunk_entities
 from tonewire.functions.entries import typed_names
 from tonewire.functions.metrics import precision_recall_f1
 from tonewire.functions.tags import chunk_spans, tagged_entities
+from tonewire.models.fitting import held_out_rows
+from tonewire.models.registry import ENTITY_MODELS
 from tonewire.operators.model_output import once_per_article
 from tonewire.operators.sizing import spread
 from tonewire.sources.tables import read_table
@@ -24,6 +29,10 @@ def _findings(
     return once_per_article(spread(rows.where(F.col(column).isNotNull())), found)
 
 
+def _name_set(entities: Column | str) -> Column:
+    return F.array_distinct(typed_names(entities))
+
+
 def _count_by_type(articles: DataFrame, lists: dict[str, Column]) -> DataFrame:
     """Per ``entity_type``, how many items of that type each of the named arrays holds."""
     labelled = [
@@ -37,10 +46,20 @@ def _count_by_type(articles: DataFrame, lists: dict[str, Column]) -> DataFrame:
     return items.groupBy("entity_type").agg(*counts)
 
 
+def _type_report(articles: DataFrame) -> DataFrame:
+    """Counts and quality per type, from each article's ``marked`` and ``predicted`` entities."""
+    lists = {
+        "n_true": F.col("marked"),
+        "n_predicted": F.col("predicted"),
+        "n_correct": F.array_intersect("marked", "predicted"),
+    }
+    return _count_by_type(articles, lists).withColumns(precision_recall_f1())
+
+
 def entity_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sets of names that the two entity models find in the same headlines."""
-    from_chunks = F.array_distinct(typed_names(chunk_entities())).alias("chunks")
-    from_tags = F.array_distinct(typed_names(tagged_entities("tokens"))).alias("tags")
+    from_chunks = _name_set(chunk_entities()).alias("chunks")
+    from_tags = _name_set(tagged_entities("tokens")).alias("tags")
     both = _findings(spark, data_dir, "entity_annotations", "ner_chunk", from_chunks).join(
         _findings(spark, data_dir, "token_annotations", "tokens", from_tags), "article_id"
     )
@@ -60,9 +79,30 @@ def evaluate_entity_model(spark: SparkSession, data_dir: str) -> DataFrame:
         _findings(spark, data_dir, "token_annotations", "tokens", spans.alias("predicted")),
         "article_id",
     )
-    lists = {
-        "n_true": F.col("marked"),
-        "n_predicted": F.col("predicted"),
-        "n_correct": F.array_intersect("marked", "predicted"),
-    }
-    return _count_by_type(both, lists).withColumns(precision_recall_f1())
+    return _type_report(both)
+
+
+def compare_entity_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: Sequence[str] = ("gazetteer",),
+    model_store: str | None = None,
+) -> DataFrame:
+    """Run registered entity models on the held-out human tags, to choose one for the job.
+
+    Models split text in their own ways, so each headline's distinct names and types are compared,
+    not token positions.
+    """
+    tagged = spread(held_out_rows(read_table(spark, data_dir, "tagged_headlines")))
+    headlines = tagged.select(
+        F.array_join("tokens.word", " ").alias("text"),
+        _name_set(tagged_entities("tokens")).alias("marked"),
+    )
+
+    def report(name: str) -> DataFrame:
+        found = ENTITY_MODELS.load(spark, name, model_store or data_dir).add_entities(headlines)
+        judged = found.withColumn("predicted", _name_set("entities"))
+        return _type_report(judged).select(F.lit(name).alias("model"), "*")
+
+    return reduce(lambda first, second: first.union(second), map(report, models))

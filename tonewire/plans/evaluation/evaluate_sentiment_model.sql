@@ -2,7 +2,8 @@ WITH
 ${sentence_scores},
 classes(name) AS (VALUES ('positive'), ('neutral'), ('negative')),
 judged AS (
-    SELECT label AS truth, sentiment FROM labeled_headlines LEFT JOIN first_scores USING (article_id)
+    SELECT label AS truth, sentiment
+    FROM labeled_headlines LEFT JOIN first_scores USING (article_id)
     WHERE label IN (SELECT name FROM classes)
 )
 SELECT name AS label, count(*) FILTER (truth = name) AS n_true,

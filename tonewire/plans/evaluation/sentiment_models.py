@@ -1,4 +1,7 @@
-"""How good, how well calibrated and how stable the outside sentiment model is."""
+"""How good, how well calibrated and how stable the sentiment models are."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +10,9 @@ from tonewire.functions.annotations import class_probability, first_class
 from tonewire.functions.dates import utc_date
 from tonewire.functions.metrics import precision_recall_f1
 from tonewire.functions.tone import CLASSES, is_valid_score
+from tonewire.models.fitting import held_out_rows
 from tonewire.models.lexicon import Lexicon
+from tonewire.models.registry import SENTIMENT_MODELS
 from tonewire.operators.model_output import headline_labels, headline_sentiment, once_per_article
 from tonewire.operators.ranking import share_within
 from tonewire.operators.sizing import spread
@@ -20,7 +25,23 @@ BINS = 10
 
 def _human_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = read_table(spark, data_dir, "labeled_headlines")
-    return labelled.where(F.col("label").isin(*CLASSES)).select("article_id", "label")
+    return labelled.where(F.col("label").isin(*CLASSES))
+
+
+def _class_report(judged: DataFrame) -> DataFrame:
+    """Counts and quality of the predicted ``sentiment`` for each of the three ``label`` classes."""
+
+    def counts(name: str) -> Column:
+        is_true, is_predicted = F.col("label") == name, F.col("sentiment") == name
+        return F.struct(
+            F.lit(name).alias("label"),
+            F.count_if(is_true).alias("n_true"),
+            F.count_if(is_predicted).alias("n_predicted"),
+            F.count_if(is_true & is_predicted).alias("n_correct"),
+        )
+
+    classes = judged.agg(F.array(*map(counts, CLASSES)).alias("classes"))
+    return classes.select(F.inline("classes")).withColumns(precision_recall_f1())
 
 
 def _bin(position: Column) -> Column:
@@ -45,19 +66,24 @@ def sentiment_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the outside model against human labels per class; no prediction counts as wrong."""
     predictions = headline_labels(read_table(spark, data_dir, "sentiment_annotations"))
-    judged = _human_labels(spark, data_dir).join(predictions, "article_id", "left")
+    return _class_report(_human_labels(spark, data_dir).join(predictions, "article_id", "left"))
 
-    def counts(name: str) -> Column:
-        is_true, is_predicted = F.col("label") == name, F.col("sentiment") == name
-        return F.struct(
-            F.lit(name).alias("label"),
-            F.count_if(is_true).alias("n_true"),
-            F.count_if(is_predicted).alias("n_predicted"),
-            F.count_if(is_true & is_predicted).alias("n_correct"),
-        )
 
-    classes = judged.agg(F.array(*map(counts, CLASSES)).alias("classes"))
-    return classes.select(F.inline("classes")).withColumns(precision_recall_f1())
+def compare_sentiment_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: Sequence[str] = ("lexicon", "weighted_lexicon"),
+    model_store: str | None = None,
+) -> DataFrame:
+    """Run registered sentiment models on the held-out human labels, to choose one for the job."""
+    headlines = spread(held_out_rows(_human_labels(spark, data_dir)).select("text", "label"))
+
+    def report(name: str) -> DataFrame:
+        model = SENTIMENT_MODELS.load(spark, name, model_store or data_dir)
+        return _class_report(model.add_sentiment(headlines)).select(F.lit(name).alias("model"), "*")
+
+    return reduce(lambda first, second: first.union(second), map(report, models))
 
 
 def sentiment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- The outside sentiment model's typed output, for all sentences and for the first of each article.
 sentence_texts AS (
-    SELECT article_id, (generate_subscripts(class, 1) - 1)::INT AS position, unnest(class) AS sentence
+    SELECT article_id, (generate_subscripts(class, 1) - 1)::INT AS position,
+           unnest(class) AS sentence
     FROM (SELECT DISTINCT ON (article_id) * FROM sentiment_annotations)
 ),
 sentence_numbers AS (

@@ -12,7 +12,8 @@ word_counts AS (
 ),
 tone AS (
     SELECT text AS toned_text, p, n, total_weight,
-           CASE WHEN p > n THEN 'positive' WHEN n > p THEN 'negative' ELSE 'neutral' END AS sentiment,
+           CASE WHEN p > n THEN 'positive' WHEN n > p THEN 'negative'
+                ELSE 'neutral' END AS sentiment,
            (p + 1) / (p + n + 3) AS positive, 1 / (p + n + 3) AS neutral,
            (n + 1) / (p + n + 3) AS negative, positive - negative AS score
     FROM word_counts

@@ -3,7 +3,8 @@ ${english_articles},
 texts AS (SELECT text FROM english_articles UNION SELECT maintext FROM english_articles),
 ${phrase_matches},
 in_titles AS (
-    SELECT DISTINCT article_id, phrase, true AS named FROM english_articles JOIN matches USING (text)
+    SELECT DISTINCT article_id, phrase, true AS named
+    FROM english_articles JOIN matches USING (text)
 )
 SELECT article_id, phrase AS entity, entity_type, count(*) AS n_mentions,
        min(first_token)::INT AS first_token,

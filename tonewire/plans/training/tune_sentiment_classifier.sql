@@ -14,10 +14,14 @@ counts AS (
     SELECT folds.fold, label AS class, term, count(*) AS c
     FROM folds JOIN words ON words.fold <> folds.fold GROUP BY ALL
 ),
-vocabulary AS (SELECT fold, term, count(*) OVER (PARTITION BY fold) AS v FROM counts GROUP BY fold, term),
+vocabulary AS (
+    SELECT fold, term, count(*) OVER (PARTITION BY fold) AS v FROM counts GROUP BY fold, term
+),
 totals AS (SELECT fold, class, sum(c) AS t FROM counts GROUP BY ALL),
 seen AS (SELECT article_id, term, v FROM words JOIN vocabulary USING (fold, term)),
-trials AS (SELECT article_id, fold, label, unnest([0.1, 1, 10]::DOUBLE[]) AS smoothing FROM headlines),
+trials AS (
+    SELECT article_id, fold, label, unnest([0.1, 1, 10]::DOUBLE[]) AS smoothing FROM headlines
+),
 scores AS (
     SELECT article_id, smoothing, class,
            ln(prior) + coalesce(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tests.support.inspection import data_files, tuples
 from tests.support.tables import frame
-from tonewire.sources import merge_table
 from tonewire.sources.merge_table import MergeTable, latest_version_by
 
 SCHEMA = "key string, n bigint"
@@ -37,24 +36,30 @@ def test_many_merges_leave_few_folders_to_read_and_alter_no_file(spark, output):
 
 
 def test_a_replayed_version_changes_nothing(spark, output):
-    for version in (0, 1, 1, 0):
+    for version in (0, 0, 1, 1):
         MergeTable(spark, output, add_up).merge(frame(spark, [("a", 1)], SCHEMA), version)
     assert tuples(MergeTable(spark, output, add_up).read()) == [("a", 2)]
 
 
-def test_a_merge_that_stops_before_its_commit_leaves_the_previous_state(spark, output, monkeypatch):
-    def stop(*_):
-        raise OSError("stopped")
-
+def test_a_writer_that_starts_over_is_stopped_and_changes_nothing(spark, output):
     table = MergeTable(spark, output, add_up)
+    table.merge(frame(spark, [("a", 1)], SCHEMA), version=5)
+    with pytest.raises(ValueError, match="Got version 0 .* which is at 5"):
+        table.merge(frame(spark, [("a", 1)], SCHEMA), version=0)
+    assert tuples(table.read()) == [("a", 1)]
+
+
+def test_a_merge_that_stops_before_its_commit_leaves_the_previous_state(spark, output):
+    table, changes = MergeTable(spark, output, add_up), frame(spark, [("a", 10)], SCHEMA)
     table.merge(frame(spark, [("a", 1)], SCHEMA))
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(merge_table, "write_bytes", stop)
-        table.merge(frame(spark, [("a", 10)], SCHEMA))
+    unfinished = f"{output}/000000000001-0-abc"
+    changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(unfinished)
     assert tuples(table.read()) == [("a", 1)]
+    assert table.superseded_folders() == []
 
-    table.merge(frame(spark, [("a", 10)], SCHEMA))
+    table.merge(changes)
     assert tuples(table.read()) == [("a", 11)]
+    assert table.superseded_folders() == [unfinished]
 
 
 def test_a_table_without_merges_cannot_be_read(spark, output):

@@ -10,6 +10,14 @@ from tonewire.sources.tables import table_path
 
 CRAWL = [article(1, "Acme wins"), article(2, "Borl loses", date_crawled=days(-1))]
 
+HOUSE_MODELS = """
+from tonewire.models.plugin import PluginSentimentModel
+from tonewire.models.registry import SENTIMENT_MODELS
+
+gloomy = PluginSentimentModel(lambda: lambda texts: [(0, 0, 1)] * len(texts))
+SENTIMENT_MODELS.register("house", lambda spark, store: gloomy)
+"""
+
 
 @pytest.fixture
 def data_dir(make_data) -> str:
@@ -64,3 +72,12 @@ def test_a_stream_stops_once_it_has_caught_up(spark, data_dir, tmp_path, output)
     folders = ["--inbox", inbox, "--output", output, "--progress", f"{output}-progress"]
     main(["stream", "entity-sentiment", *folders, "--model-store", data_dir])
     assert tuples(spark.read.parquet(output), "article_id") == [(1,), (2,)]
+
+
+def test_a_users_module_can_add_a_model(spark, environment, output, tmp_path, monkeypatch):
+    (tmp_path / "house_models.py").write_text(HOUSE_MODELS)
+    monkeypatch.syspath_prepend(tmp_path)
+    monkeypatch.setenv("SENTIMENT_MODEL", "house")
+
+    main(["--models", "house_models", "daily"])
+    assert tuples(spark.read.parquet(output), "text", "score") == [("Acme wins", -1.0)]

@@ -1,10 +1,11 @@
 """The command line: scheduled jobs, streams, and any job or report by name."""
 
 import argparse
+import importlib
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +39,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tonewire").setLevel(logging.INFO)
+    logging.getLogger("tonewire").setLevel(arguments.log_level)
+    for module in arguments.models:
+        importlib.import_module(module)
     arguments.command(arguments)
 
 
@@ -129,9 +132,19 @@ def _start_stream(spark: SparkSession, arguments: argparse.Namespace) -> Streami
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tonewire", description=__doc__)
+    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING"])
+    parser.add_argument(
+        "--models",
+        action="append",
+        default=[],
+        metavar="MODULE",
+        help="a module that registers further models when it is imported",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action, summary: str, **details: str) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable[[argparse.Namespace], None], summary: str, **details: str
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, **details)
         added.set_defaults(command=action)
         return added

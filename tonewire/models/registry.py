@@ -4,6 +4,8 @@ A loader is a function ``(spark, store) -> model``, where ``store`` is the folde
 dictionaries and saved weights. To add a model, register a loader::
 
     SENTIMENT_MODELS.register("mine", lambda spark, store: PluginSentimentModel(load_my_model))
+
+The command line's ``--models`` option imports a module that does so.
 """
 
 from collections.abc import Callable

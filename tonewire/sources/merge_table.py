@@ -1,28 +1,31 @@
 """Upserts into plain Parquet folders."""
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
-from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.config import check_count, check_location
-from tonewire.sources.storage import join_path, list_names, write_bytes
+from tonewire.sources.storage import exists, join_path, list_names
 
 VERSION = "table_version"
 
+# Reduces rows to one per key. Folding parts first must not change the result of folding all.
 Fold = Callable[[DataFrame], DataFrame]
 
+_PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
+_WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def latest_version_by(keys: Sequence[str]) -> Fold:
     """The fold under which a later merge replaces the row of an earlier one."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(VERSION))
 
     def fold(rows: DataFrame) -> DataFrame:
-        ranked = rows.withColumn("age", F.row_number().over(newest_first))
-        return ranked.where(F.col("age") == 1).drop("age")
+        latest = F.max_by(F.struct(*rows.columns), VERSION).alias("latest")
+        return rows.groupBy(*keys).agg(latest).select("latest.*")
 
     return fold
 
@@ -32,11 +35,7 @@ class _Part(NamedTuple):
 
     version: int
     level: int
-    name: str
-
-
-def _followed_by(parts: list[_Part], newest: _Part) -> list[_Part]:
-    return [part for part in parts if part.level >= newest.level] + [newest]
+    path: str
 
 
 class MergeTable:
@@ -47,8 +46,8 @@ class MergeTable:
     of one level have gathered, they are folded into one of the next level, so the number of
     folders to read grows only with the logarithm of the number of merges.
 
-    A folder counts only once its marker is in ``_commits``. Stored files are never altered, so
-    a merge that stops halfway leaves the previous state readable.
+    A folder counts only once Spark has put its ``_SUCCESS`` file there. Stored files are never
+    altered, so a merge that stops halfway leaves the previous state readable.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold: Fold, fan_in: int = 8):
@@ -59,26 +58,31 @@ class MergeTable:
 
     def exists(self) -> bool:
         """Whether anything has been merged yet."""
-        return bool(self._commits())
+        return bool(self._current_parts())
 
     def read(self) -> DataFrame:
         """The current rows."""
         parts = self._current_parts()
         if not parts:
             raise FileNotFoundError(f"Nothing has been merged into {self.path} yet.")
-        rows = self.spark.read.parquet(*self._folders(parts))
+        rows = self.spark.read.parquet(*(part.path for part in parts))
         return (rows if len(parts) == 1 else self.fold(rows)).drop(VERSION)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or update ``changes``, which hold at most one row per key.
 
-        ``version`` defaults to the next one. A version that is already stored is skipped, which
+        ``version`` defaults to the next one. The latest one is skipped if it comes again, which
         makes a replayed stream batch harmless.
+
+        Raises:
+            ValueError: for a still older version, as from a stream that has lost its progress.
         """
-        parts = self._writer_parts
-        upcoming = parts[-1].version + 1 if parts else 0
-        version = upcoming if version is None else version
-        if version < upcoming:
+        parts = self._current_parts()
+        latest = parts[0].version if parts else -1
+        version = latest + 1 if version is None else version
+        if version < latest:
+            raise ValueError(f"Got version {version} for {self.path}, which is at {latest}.")
+        if version == latest:
             # A stateful stream advances its state only while its batch is being computed.
             changes.write.format("noop").mode("append").save()
             return
@@ -89,29 +93,29 @@ class MergeTable:
         stamp = {VERSION: F.lit(version).cast("long")}
         rows = changes.withColumns(stamp)
         if level:
-            absorbed = self._folders([part for part in parts if part.level < level])
+            absorbed = (part.path for part in parts if part.level < level)
             stored = changes.sparkSession.read.schema(rows.schema).parquet(*absorbed)
             rows = self.fold(rows.union(stored)).withColumns(stamp)
 
-        part = _Part(version, level, f"{version:012d}-{level}-{uuid.uuid4().hex}")
-        rows.write.parquet(join_path(self.path, part.name))
-        write_bytes(self.spark, join_path(self.path, "_commits", part.name), b"")
-        self._writer_parts = _followed_by(parts, part)
+        folder = join_path(self.path, f"{version:012d}-{level}-{uuid.uuid4().hex}")
+        rows.write.option(_WRITE_SUCCESS_FILE, True).parquet(folder)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for a retention job to expire."""
-        return self._folders(sorted(set(self._commits()) - set(self._current_parts())))
-
-    @cached_property
-    def _writer_parts(self) -> list[_Part]:
-        return self._current_parts()
+        current = self._current_parts()
+        settled = (part for part in self._parts() if current and part.version <= current[0].version)
+        return [part.path for part in settled if part not in current]
 
     def _current_parts(self) -> list[_Part]:
-        return reduce(_followed_by, self._commits(), [])
-
-    def _commits(self) -> list[_Part]:
-        names = list_names(self.spark, join_path(self.path, "_commits"))
-        return [_Part(*map(int, name.split("-")[:2]), name) for name in names]
-
-    def _folders(self, parts: Sequence[_Part]) -> list[str]:
-        return [join_path(self.path, part.name) for part in parts]
+        """The complete parts that no later one replaces, newest first."""
+        current = []
+        for part in self._parts():
+            is_replaced = current and part.level < current[-1].level
+            if not is_replaced and exists(self.spark, join_path(part.path, "_SUCCESS")):
+                current.append(part)
+        return current
+
+    def _parts(self) -> list[_Part]:
+        names = filter(None, map(_PART_NAME.fullmatch, list_names(self.spark, self.path)))
+        parts = (_Part(int(name[1]), int(name[2]), join_path(self.path, name[0])) for name in names)
+        return sorted(parts, reverse=True)

@@ -2,7 +2,9 @@
 
 import re
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Characters that Spark percent-encodes in the name of a partition folder.
@@ -24,65 +26,50 @@ def partition_folder(root: str, **values: object) -> str:
     return join_path(root, *(f"{column}={escaped(value)}" for column, value in values.items()))
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, set up as the session says, and its form of the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in a folder; none if it is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file, such as a commit marker, creating its folder if need be."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(bytearray(content))
-    finally:
-        stream.close()
-
-
 def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """Read a whole file, after checking that it is no larger than ``max_bytes``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"There is no file at {path}.")
     if file_system.getFileStatus(location).getLen() > max_bytes:
         raise ValueError(f"{path} is larger than {max_bytes} bytes.")
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def parquet_layout(spark: SparkSession, path: str) -> tuple[int, int]:
     """The size in bytes and the number of row groups of a Parquet file, from its footer."""
     parquet = spark._jvm.org.apache.parquet.hadoop
-    _, location = _locate(spark, path)
+    _, location = locate(spark, path)
     file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
-    reader = parquet.ParquetFileReader.open(file)
-    try:
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
         return file.getLength(), reader.getRowGroups().size()
-    finally:
-        reader.close()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that is removed when Spark exits."""
     path = join_path(parent, f"tonewire-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.inspection import configured, plan_of, tuples
 from tests.support.tables import frame
-from tonewire.operators.joins import join_measured, join_skewed
+from tonewire.operators.joins import join_measured, join_salted, join_skewed
 from tonewire.operators.model_output import narrow_to_articles
 from tonewire.operators.sizing import MAX_BROADCAST_BYTES, Size
 
@@ -32,6 +32,21 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, how):
     assert tasks.value_counts().max() < 6_000
 
 
+@pytest.mark.parametrize(("how", "n_joined"), [("inner", 40_000), ("left", 60_000)])
+def test_a_mass_of_copies_is_split_even_without_adaptive_execution(spark, how, n_joined):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(60_000, numPartitions=64).select(key.alias("key"))
+    lookup = spark.range(30_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    static = {"spark.sql.adaptive.enabled": "false"}
+    with configured(spark, NO_BROADCAST | SMALL_PARTITIONS | static):
+        joined = join_salted(rows, lookup, "key", how)
+        found = joined.withColumn("task", F.spark_partition_id()).toPandas()
+
+    assert len(found) == n_joined and (found["key"] == 0).sum() == 20_000
+    assert (found["value"] == -found["key"]).sum() == 40_000
+    assert found["task"].value_counts().max() < 6_000
+
+
 def test_null_keys_match_each_other(spark):
     rows = frame(spark, [("a",), ("b",), (None,)], "key string")
     lookup = frame(spark, [("a", 1), (None, 2)], "key string, n int")

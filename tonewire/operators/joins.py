@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.text import text_key
 from tonewire.operators.sizing import Size
+from tonewire.operators.sketches import frequent_items
+
+# A key is hot if it has this share and this number of rows, so fewer than 1000 keys can be.
+HOT_SHARE = 0.002
+MIN_HOT_ROWS = 10_000
+SALTS = 4096
 
 
 def join_skewed(
@@ -18,13 +24,33 @@ def join_skewed(
     from a shuffle. A lookup that was just grouped or deduplicated by the key would keep that
     partitioning and switch the splitting off. Null-safe equality hashes differently, so both
     sides are shuffled for this join alone: hot keys get split, and a lookup that proves small
-    is broadcast.
+    is broadcast. For rows that may be copies of each other, use :func:`join_salted`.
     """
     aliases = {key: f"lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like :func:`join_skewed`, for ``rows`` that may hold masses of copies.
+
+    Adaptive execution judges partitions by their compressed size, in which copies hardly show.
+    So one pass over the keys first finds the hot ones. Their rows are dealt out among many tasks,
+    and each of those gets the key's lookup rows. The salt is the number of the partition that a
+    row comes from, which, unlike a random one, stays the same when a lost task is run again.
+    """
+    key_hash = F.xxhash64(key)
+    frequent = frequent_items(rows.select(key_hash.alias("key_hash")), "key_hash", HOT_SHARE)
+    hot = [item for item, count, _ in frequent.collect() if count >= MIN_HOT_ROWS]
+    if not hot:
+        return join_skewed(rows, lookup, [key], how)
+
+    salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_skewed(salted, repeated, [key, "salt"], how).drop("salt")
+
+
 def join_measured(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: Size) -> DataFrame:
     """Inner join on non-null keys to a lookup whose ``size`` was measured beforehand.
 
@@ -47,4 +73,4 @@ def annotate_distinct_texts(
     """
     keyed = rows.withColumn("text_key", text_key(text))
     texts = keyed.select("text_key", F.col(text).alias("text")).dropDuplicates(["text_key"])
-    return join_skewed(keyed, annotate(texts), ["text_key"], "left").drop("text_key")
+    return join_salted(keyed, annotate(texts), "text_key", "left").drop("text_key")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.annotations import class_probabilities, first_class, first_label
 from tonewire.operators.annotate import ARTICLE_COLUMNS, as_results, drop_without_entities
-from tonewire.operators.joins import join_skewed
+from tonewire.operators.joins import join_salted
 
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -66,4 +66,4 @@ def combine_model_output(
     entities = once_per_article(drop_without_entities(entity_lists), "entities")
     # Both sides are already partitioned by article, so this join adds no shuffle.
     output = entities.join(headline_sentiment(sentiment_annotations), "article_id", "left")
-    return as_results(join_skewed(articles, output, ["article_id"]), keep)
+    return as_results(join_salted(articles, output, "article_id"), keep)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tonewire.config import DateLike, crawl_day
 from tonewire.models.lexicon import Lexicon
-from tonewire.operators.joins import join_skewed
-from tonewire.operators.model_output import headline_labels
+from tonewire.operators.joins import join_salted
+from tonewire.operators.model_output import headline_labels, narrow_to_articles
 from tonewire.operators.sizing import spread
 from tonewire.plans.daily.job import EXAMPLE_DAY
 from tonewire.sources.crawl import FOLDER_COLUMNS, english_articles, prepare_articles
@@ -29,7 +29,8 @@ def relabel_day(
     Articles without a new label lose their row. No other day's files are touched.
     """
     of_day = crawl.where((F.col("date_crawled") == day) & (F.col("language") == language))
-    relabelled = _label_rows(join_skewed(of_day, labels, ["article_id"]), model)
+    [labels] = narrow_to_articles(of_day, labels)
+    relabelled = _label_rows(join_salted(of_day, labels, "article_id"), model)
     return replace_days(relabelled, sink, [day], language)[day]
 
 

@@ -60,11 +60,13 @@ def test_word_tags_become_stretches_of_the_text_as_written(spark):
     def tag_capitals(word_lists):
         return [["I-ORG" if word[0].isupper() else "O" for word in words] for words in word_lists]
 
-    rows = text_frame(spark, [" Acme  Corp, says K. O'Drun.", "no names", None])
+    ticker = "Acme Corp up, " * 50_000
+    rows = text_frame(spark, [" Acme\u00a0 Corp, says K. O'Drun.", "no names", None, ticker])
     assert by_id(PluginWordTagger(lambda: tag_capitals).add_entities(rows), "entities") == [
-        [["Acme  Corp", "ORG"], ["K. O'Drun", "ORG"]],
+        [["Acme\u00a0 Corp", "ORG"], ["K. O'Drun", "ORG"]],
         [],
         [],
+        [["Acme Corp", "ORG"]] * 50_000,
     ]
 
 

@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support.inspection import by_id, records, tuples
@@ -14,6 +15,7 @@ from tonewire.models.embeddings import learn_embeddings
 from tonewire.models.feature_tagger import FeatureTagger
 from tonewire.models.registry import ENTITY_MODELS, SENTIMENT_MODELS
 from tonewire.models.tag_decoding import best_tag_paths
+from tonewire.models.word_features import feature_numbers
 
 LABELLED = [
     ("Acme wins", "positive"),
@@ -54,7 +56,7 @@ def test_the_classifier_learns_words_and_their_negation(spark, output):
 
 
 def test_the_feature_tagger_tells_names_by_their_case(spark, tagged_headlines, output):
-    model = FeatureTagger.fit(tagged_headlines, n_features=1024)
+    model = FeatureTagger.fit(tagged_headlines)
     texts = text_frame(spark, ["Acme Corp wins in Vask", "an acme of folly", None])
     expected = [[["Acme Corp", "ORG"], ["Vask", "LOC"]], [], []]
     assert by_id(model.add_entities(texts), "entities") == expected
@@ -77,6 +79,12 @@ def test_the_embedding_tagger_sees_only_vectors(spark, tagged_headlines, output)
     assert by_id(loaded.add_entities(texts), "entities") == expected
 
 
+def test_word_features_do_not_depend_on_other_headlines_in_the_batch():
+    word_lists = pa.array([["Acme", "wins"], None, ["Borl"], [], [None, "in", "New", "Vask"]])
+    one_by_one = [feature_numbers(word_lists.slice(at, 1), 64) for at in range(len(word_lists))]
+    np.testing.assert_array_equal(feature_numbers(word_lists, 64), np.vstack(one_by_one))
+
+
 def test_decoding_finds_the_best_of_all_well_formed_tag_sequences():
     def is_well_formed(path: tuple[int, ...]) -> bool:
         tags = ["O", *(TAGS[number] for number in path)]

@@ -55,10 +55,9 @@ def test_null_keys_match_each_other(spark):
 
 @pytest.mark.parametrize("size", [MAX_BROADCAST_BYTES, MAX_BROADCAST_BYTES + 1])
 def test_a_lookup_is_broadcast_only_up_to_the_bound(spark, size):
-    with configured(spark, NO_BROADCAST):
-        joined = join_measured(spark.range(3), spark.range(2, 9), ["id"], Size(7, size))
-        assert ("Broadcast" in plan_of(joined)) == (size <= MAX_BROADCAST_BYTES)
-        assert tuples(joined) == [(2,)]
+    joined = join_measured(spark.range(3), spark.range(2, 9), "id", size=Size(7, size))
+    assert ("Broadcast" in plan_of(joined)) == (size <= MAX_BROADCAST_BYTES)
+    assert tuples(joined) == [(2,)]
 
 
 @pytest.mark.parametrize(("max_ids", "kept"), [(3, [2, 4]), (2, [2, 3, 4])])

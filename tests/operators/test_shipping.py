@@ -9,8 +9,18 @@ from tonewire.models.context_projection import moment_rows, project
 from tonewire.models.phrase_search import search_batch
 from tonewire.models.tag_decoding import tag_batch
 from tonewire.models.transformers import Network
+from tonewire.models.word_features import training_examples
 from tonewire.operators.union_find import flatten_links
 
+TASK_CODE = [
+    moment_rows,
+    project,
+    search_batch,
+    tag_batch,
+    Network,
+    training_examples,
+    flatten_links,
+]
 UNPICKLE_WITHOUT_PACKAGE = """
 import pickle, sys
 sys.modules["tonewire"] = None
@@ -19,6 +29,5 @@ pickle.load(sys.stdin.buffer)
 
 
 def test_task_code_is_sent_by_value():
-    task_code = [moment_rows, project, search_batch, tag_batch, Network, flatten_links]
     command = [sys.executable, "-c", UNPICKLE_WITHOUT_PACKAGE]
-    subprocess.run(command, input=cloudpickle.dumps(task_code), check=True, timeout=120)
+    subprocess.run(command, input=cloudpickle.dumps(TASK_CODE), check=True, timeout=120)

@@ -59,6 +59,13 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+def test_an_appended_sink_is_never_replaced(spark, output):
+    append_to_sink(spark.range(1), output)
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(5), output)
+    assert tuples(spark.read.parquet(output)) == [(0,)]
+
+
 @pytest.mark.parametrize("new_ids", [[4, 5], []])
 def test_replacing_a_day_touches_no_other_day_or_language(spark, dated_sink, new_ids):
     day = Path(day_folder(dated_sink, DAY, "en"))

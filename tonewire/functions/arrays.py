@@ -11,6 +11,16 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def join_range(
+    first: Column, last: Column, text_at: Callable[[Column], Column], separator: str = ""
+) -> Column:
+    """The non-null texts at the positions from ``first`` to ``last``, joined.
+
+    This costs only the length of the range, whereas ``slice`` copies its whole array each time.
+    """
+    return F.array_join(F.transform(F.sequence(first, last), text_at), separator)
+
+
 def blocks(items: Column, size: int) -> Column:
     """An array cut into consecutive blocks of at most ``size`` items; one block if it is empty."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(size))

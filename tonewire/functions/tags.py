@@ -8,7 +8,7 @@ in the number of tokens.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonewire.functions.arrays import bind
+from tonewire.functions.arrays import bind, join_range
 
 OUTSIDE = "O"
 ENTITY_TYPES = ("ORG", "PER", "LOC", "MISC")
@@ -52,8 +52,8 @@ def chunk_spans(tokens: str) -> Column:
 
 def chunk_name(tokens: str, span: Column) -> Column:
     """The non-null words of a span, joined by single spaces."""
-    positions = F.sequence(span["first_token"], span["last_token"])
-    return F.array_join(F.transform(positions, lambda at: F.get(tokens, at)["word"]), " ")
+    first, last = span["first_token"], span["last_token"]
+    return join_range(first, last, lambda at: F.get(tokens, at)["word"], " ")
 
 
 def tagged_entities(tokens: str) -> Column:

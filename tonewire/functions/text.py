@@ -7,6 +7,8 @@ marks, underscores and emoji, separates tokens. A null text has no tokens.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tonewire.functions.arrays import join_range
+
 TOKEN = r"[\p{L}\p{N}]+"
 GAP = r"[^\p{L}\p{N}]*+"
 
@@ -34,6 +36,15 @@ def tokens_with_gaps(text: Column | str) -> Column:
     return matches_of(text, rf"\G{GAP}{TOKEN}")
 
 
+def stretch(words: str, with_gaps: str, first: Column, last: Column) -> Column:
+    """The text from word ``first`` to word ``last``, given its words without and with gaps."""
+
+    def piece(at: Column) -> Column:
+        return F.when(at == first, F.get(words, at)).otherwise(F.get(with_gaps, at))
+
+    return join_range(first, last, piece)
+
+
 def has_more_tokens(text: Column | str, limit: int) -> Column:
     """Whether a text has over ``limit`` tokens. Texts too short for that are not even split."""
     return F.when(F.octet_length(text) > 2 * limit, F.size(tokens(text)) > limit).otherwise(False)

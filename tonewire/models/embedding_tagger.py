@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonewire.functions.tags import TAGS
 from tonewire.models.fitting import class_number, with_every_class
 from tonewire.models.word_tagger import WordTagger
-from tonewire.operators.joins import annotate_distinct_texts
+from tonewire.operators.joins import annotate_distinct_texts, join_measured
 from tonewire.operators.pooling import vector_size
 from tonewire.sources.storage import join_path
 from tonewire.sources.tables import read_table, table_path
@@ -28,7 +28,8 @@ def _with_context(words: DataFrame, key: str, token_vectors: DataFrame, size: in
     """
     known = F.concat("vector", F.lit([1.0, 0.0]))
     unknown = F.concat(_zeros(size), F.lit([0.0, 1.0]))
-    embedded = words.join(token_vectors.withColumnRenamed("token", "word"), "word", "left")
+    word_vectors = token_vectors.withColumnRenamed("token", "word")
+    embedded = join_measured(words, word_vectors, "word", "left")
     in_order = Window.partitionBy(key).orderBy("position")
     edge = _zeros(size + 2)
     context = (F.coalesce(F.lead("vector", step).over(in_order), edge) for step in CONTEXT)

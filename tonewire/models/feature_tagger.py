@@ -1,63 +1,28 @@
 """A case-sensitive token tagger trained on headlines that people have tagged."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tonewire.functions.arrays import bind
 from tonewire.functions.tags import TAGS
-from tonewire.models.fitting import class_number, with_every_class
+from tonewire.models.fitting import class_number
 from tonewire.models.tag_decoding import tag_batch
+from tonewire.models.word_features import training_examples
 from tonewire.models.word_tagger import WordTagger
-from tonewire.operators.barrier import computed_once
 from tonewire.sources.storage import join_path
 
-# Each feature combines views of the words at some offsets from the one being tagged.
-FEATURES = (
-    (("written", 0),),
-    (("lower", 0),),
-    (("shape", 0),),
-    (("lower", -1),),
-    (("lower", 1),),
-    (("lower", -1), ("shape", 0)),
-    (("shape", 0), ("lower", 1)),
-    (("shape", -1), ("shape", 0), ("shape", 1)),
-    (("lower", -2), ("shape", -1), ("shape", 0)),
-    (("shape", 0), ("shape", 1), ("lower", 2)),
-)
-
-
-def _views(word: Column) -> Column:
-    """A word as written, in lower case, and as a shape: has it capitals, has it small letters."""
-    shape = F.hash(word != F.lower(word), word != F.upper(word))
-    return F.struct(
-        F.hash(word).alias("written"), F.hash(F.lower(word)).alias("lower"), shape.alias("shape")
-    )
-
-
-def _feature_hashes(words: Column) -> Column:
-    """For each word, one hash per entry of :data:`FEATURES`."""
-
-    def of_all(views: Column) -> Column:
-        def of_word(_: Column, at: Column) -> Column:
-            return F.array(
-                *(
-                    F.hash(F.lit(number), *(F.get(views, at + step)[view] for view, step in parts))
-                    for number, parts in enumerate(FEATURES)
-                )
-            )
-
-        return F.transform(views, of_word)
-
-    return bind(F.transform(words, _views), of_all)
+_EXAMPLE_SCHEMA = StructType().add("tag", "string").add("features", VectorUDT())
 
 
 class FeatureTagger(WordTagger):
     """Logistic regression over hashed words, shapes and neighbours.
 
-    Spark ML fits the weights, whose number is fixed. Tagging shuffles nothing: features are
-    hashed in the JVM, and each task then picks the best well-formed tag sequences.
+    Spark ML fits the weights, whose number is fixed. Tagging shuffles nothing: each task scores
+    its own words and picks the best well-formed tag sequences.
     """
 
     NAME = "trained_tagger"
@@ -66,18 +31,23 @@ class FeatureTagger(WordTagger):
         self.model = model
 
     @classmethod
-    def fit(
-        cls, tagged: DataFrame, n_features: int = 1 << 15, iterations: int = 20
-    ) -> "FeatureTagger":
-        """Learn from a ``tokens`` column of (word, tag). Malformed tags count as outside."""
-        words = F.arrays_zip(
-            _feature_hashes(F.col("tokens.word")).alias("hashes"), F.col("tokens.tag").alias("tag")
+    def fit(cls, tagged: DataFrame, buckets: int = 4096, iterations: int = 20) -> "FeatureTagger":
+        """Learn from a ``tokens`` column of (word, tag). Malformed tags count as outside.
+
+        Each kind of feature is hashed into ``buckets``; more of them tell more rare names apart.
+        """
+        headlines = tagged.select("tokens.word", "tokens.tag").toDF("words", "tags")
+        # Spark ML numbers only the classes that it sees, so one blank headline has every tag.
+        one_row = tagged.sparkSession.range(1, numPartitions=1)
+        every_tag = one_row.select(F.lit([""] * len(TAGS)), F.lit(list(TAGS)))
+        words = headlines.union(every_tag).mapInArrow(
+            partial(training_examples, buckets=buckets), _EXAMPLE_SCHEMA
         )
-        examples = tagged.select(F.inline(words)).select(class_number(F.col("tag"), TAGS), "hashes")
-        blank = F.array().cast("array<int>").alias("hashes")
-        hashing = HashingTF(inputCol="hashes", outputCol="features", numFeatures=n_features)
-        learner = LogisticRegression(maxIter=iterations, regParam=1e-4, standardization=False)
-        return cls(learner.fit(hashing.transform(with_every_class(examples, len(TAGS), blank))))
+        # Spark allocates a whole gradient for each block of examples, so blocks should be large.
+        learner = LogisticRegression(
+            maxIter=iterations, regParam=1e-4, standardization=False, maxBlockSizeInMB=16
+        )
+        return cls(learner.fit(words.select(class_number(F.col("tag"), TAGS), "features")))
 
     def save(self, store: str) -> None:
         """Save the model in a model store that does not have one yet."""
@@ -95,14 +65,7 @@ class FeatureTagger(WordTagger):
         parameters = rows.sparkSession.sparkContext.broadcast((weights, intercepts))
 
         @F.arrow_udf("array<string>")
-        def choose_tags(features):
-            return tag_batch(features, *parameters.value)
-
-        def as_in_training(hashes: Column) -> Column:
-            # This is the bucket into which HashingTF puts an integer.
-            return F.transform(hashes, lambda value: F.pmod(F.hash(value), F.lit(len(weights))))
+        def choose_tags(word_lists):
+            return tag_batch(word_lists, *parameters.value)
 
-        features = F.transform(_feature_hashes(F.col("words")), as_in_training)
-        # Spark fails to plan a Python function whose argument holds nested lambdas.
-        featured = computed_once(rows.withColumn("tags", features), "tags")
-        return featured.withColumn("tags", choose_tags("tags"))
+        return rows.withColumn("tags", choose_tags("words"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from tonewire.functions.text import TOKEN, tokens, tokens_with_gaps
+from tonewire.functions.text import TOKEN, stretch, tokens, tokens_with_gaps
 from tonewire.models.phrase_search import build_automaton, search_batch
 from tonewire.operators.joins import annotate_distinct_texts, join_skewed
 from tonewire.operators.sizing import collect_if_small
@@ -81,20 +81,16 @@ class Gazetteer:
     def _join_token_runs(self, texts: DataFrame) -> DataFrame:
         longest = self.dictionary.agg(F.max(F.size(tokens("phrase")))).first()[0] or 1
 
-        def runs_from(word: Column, first: Column) -> Column:
+        def runs_from(_: Column, first: Column) -> Column:
             def run(last: Column) -> Column:
-                rest = F.array_join(F.slice("pieces", first + 2, last - first), "")
-                return F.struct(
-                    first.alias("first_token"),
-                    last.alias("last_token"),
-                    F.concat(word, rest).alias("phrase"),
-                )
-
-            stop = F.least(first + longest, F.size("pieces"))
+                phrase = stretch("words", "spaced", first, last).alias("phrase")
+                return F.struct(first.alias("first_token"), last.alias("last_token"), phrase)
+
+            stop = F.least(first + longest, F.size("words"))
             return F.transform(F.sequence(first, stop - 1), run)
 
-        split = texts.withColumn("pieces", tokens_with_gaps("text"))
-        runs = split.select("text_key", F.inline(F.flatten(F.transform(tokens("text"), runs_from))))
+        split = texts.withColumns({"words": tokens("text"), "spaced": tokens_with_gaps("text")})
+        runs = split.select("text_key", F.inline(F.flatten(F.transform("words", runs_from))))
         hits = join_skewed(runs, self.dictionary, ["phrase"])
         longest_first = (-F.col("last_token")).alias("shortness")
         hit = F.struct("first_token", longest_first, "last_token", *self.dictionary.columns)

@@ -1,9 +1,10 @@
-"""The in-task half of the feature tagger: from feature numbers to the best tag sequences."""
+"""The in-task half of the feature tagger: from words to the best tag sequences."""
 
 import numpy as np
 import pyarrow as pa
 
 from tonewire.functions.tags import TAGS
+from tonewire.models.word_features import FEATURES, feature_numbers, list_offsets
 from tonewire.operators.shipping import ship_with_tasks
 
 # The log-probability of a tag (column) after another (row): 'I-X' only continues an X.
@@ -35,15 +36,13 @@ def best_tag_paths(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return path
 
 
-def tag_batch(features: pa.ListArray, weights: np.ndarray, intercepts: np.ndarray) -> pa.ListArray:
-    """Tags for a batch whose rows list, for each word, equally many rows of ``weights``."""
-    offsets = np.concatenate([[0], np.cumsum(features.value_lengths().fill_null(0))])
-    scores = np.tile(intercepts, (offsets[-1], 1))
-    if offsets[-1]:
-        for feature in features.flatten().flatten().to_numpy().reshape(offsets[-1], -1).T:
-            scores += weights[feature]
-    tags = pa.array(TAGS).take(best_tag_paths(scores, offsets))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), tags)
+def tag_batch(word_lists: pa.Array, weights: np.ndarray, intercepts: np.ndarray) -> pa.ListArray:
+    """The tags of each list of words. ``weights`` has a row per feature number."""
+    scores = np.tile(intercepts, (len(word_lists.flatten()), 1))
+    for feature in feature_numbers(word_lists, len(weights) // len(FEATURES)).T:
+        scores += weights[feature]
+    offsets = list_offsets(word_lists)
+    return pa.ListArray.from_arrays(offsets, pa.array(TAGS).take(best_tag_paths(scores, offsets)))
 
 
 ship_with_tasks(__name__)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.functions.tags import chunk_spans
+from tonewire.functions.text import stretch
+from tonewire.operators.barrier import computed_once
 
 # A word, with the white space before it, split the way annotators do: an initial with its dot,
 # or anything between spaces less the punctuation at its ends, or one mark of that punctuation.
@@ -23,17 +25,14 @@ class WordTagger(ABC):
     def add_entities(self, articles: DataFrame) -> DataFrame:
         """Add ``entities``, whose names are stretches of ``text`` exactly as written."""
         text = F.coalesce("text", F.lit(""))
-        tagged = self.with_tags(
-            articles.withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 1))
-        )
-        tokens = F.arrays_zip(
-            F.regexp_extract_all(text, F.lit(_WORD), 0).alias("spaced"), F.col("tags").alias("tag")
+        spaced, words = (F.regexp_extract_all(text, F.lit(_WORD), group) for group in (0, 1))
+        tagged = self.with_tags(articles.withColumn("words", words)).withColumns(
+            {"spaced": spaced, "tokens": F.arrays_zip(F.col("tags").alias("tag"))}
         )
         entities = F.transform(chunk_spans("tokens"), _entity).alias("entities")
-        return tagged.withColumn("tokens", tokens).select(*articles.columns, entities)
+        return computed_once(tagged, "spaced").select(*articles.columns, entities)
 
 
 def _entity(span: Column) -> Column:
-    first, last = span["first_token"], span["last_token"]
-    rest = F.array_join(F.slice("tokens", first + 2, last - first)["spaced"], "")
-    return F.array(F.concat(F.get("words", first), rest), span["entity_type"])
+    name = stretch("words", "spaced", span["first_token"], span["last_token"])
+    return F.array(name, span["entity_type"])

@@ -33,11 +33,11 @@ def fit_crossed_effects(
     sizes = {factor: measure(given.groupBy(factor).agg(effect)) for factor in (subject, rater)}
     for done in range(1, iterations):
         subjects = given.groupBy(subject).agg(effect)
-        given = join_measured(cells, subjects, [subject], sizes[subject])
+        given = join_measured(cells, subjects, subject, size=sizes[subject])
         raters = given.groupBy(rater).agg(effect)
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             raters = materialize(raters, "rater_effects")
-        given = join_measured(cells, raters, [rater], sizes[rater])
+        given = join_measured(cells, raters, rater, size=sizes[rater])
 
     totals = [F.sum("n").alias("count"), F.sum("total").alias("sum")]
     fitted = given.groupBy(subject).agg(*totals, effect)

@@ -40,7 +40,7 @@ def weighted_pagerank(edges: DataFrame, iterations: int, damping: float) -> Data
         shares = nodes.select(
             F.col("node").alias("neighbour"), (F.col("rank") / F.col("strength")).alias("share")
         )
-        inflow = join_measured(arcs, shares, ["neighbour"], size)
+        inflow = join_measured(arcs, shares, "neighbour", size=size)
         nodes = inflow.groupBy("node").agg(*totals, rank.alias("rank"))
     return nodes.withColumn("rank", F.col("rank") / max(size.rows, 1))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.functions.text import text_key
-from tonewire.operators.sizing import Size
+from tonewire.operators.sizing import Size, measure
 from tonewire.operators.sketches import frequent_items
 
 # A key is hot if it has this share and this number of rows, so fewer than 1000 keys can be.
@@ -51,15 +51,18 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return join_skewed(salted, repeated, [key, "salt"], how).drop("salt")
 
 
-def join_measured(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: Size) -> DataFrame:
-    """Inner join on non-null keys to a lookup whose ``size`` was measured beforehand.
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", size: Size | None = None
+) -> DataFrame:
+    """Join to a ``lookup`` without null keys that is likely to be small, such as a dictionary.
 
-    For loops that join the same rows again and again: if the lookup fits in a broadcast, the
-    rows are never shuffled. Otherwise this is :func:`join_skewed`.
+    If its measured size fits in a broadcast, the rows are never shuffled. Otherwise this is
+    :func:`join_skewed`. Spark's own estimate would not do, since it goes by compressed files and
+    misses rows that generators add. Loops pass the ``size`` that they have measured once.
     """
-    if size.fits_broadcast:
-        return rows.join(F.broadcast(lookup), list(keys))
-    return join_skewed(rows, lookup, keys)
+    if (size or measure(lookup)).fits_broadcast:
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_skewed(rows, lookup.hint("merge"), [key], how)
 
 
 def annotate_distinct_texts(

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewire.operators.joins import join_measured
+
 MATCH_KINDS = ("exact", "case", "near", "none")
 MIN_NEAR_LENGTH = 5
 
@@ -45,7 +47,7 @@ def link_names(names: DataFrame, phrases: DataFrame) -> DataFrame:
         .when((F.length("name") >= MIN_NEAR_LENGTH) & one_edit, MATCH_KINDS.index("near"))
     )
     # The first probe stays even without a candidate, so that unmatched names keep their row.
-    candidates = probes.join(index, "key", "left").where(
+    candidates = join_measured(probes, index, "key", "left").where(
         (F.col("probe") == 0) | F.col("phrase").isNotNull()
     )
     match = F.struct("kind", "phrase", F.struct(*phrases.columns).alias("row"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.functions.text import tokens
+from tonewire.operators.joins import join_measured
 
 
 def vector_size(token_vectors: DataFrame) -> int:
@@ -17,14 +18,13 @@ def mean_token_vectors(rows: DataFrame, key: str, text: str, token_vectors: Data
 
     ``embedding`` is the mean over the tokens found in the (token, vector) table, or null if none
     is. Components are summed as separate columns, which keeps the aggregation in generated code.
-    Spark broadcasts the vectors if their files are small, and splits hot tokens otherwise.
     """
     words = rows.select(key, F.explode_outer(tokens(text)).alias("token"))
     components = [F.sum(F.col("vector")[at]) for at in range(vector_size(token_vectors))]
     n_known = F.count("vector")
     mean = F.array(*(component / n_known for component in components)).cast("array<double>")
     return (
-        words.join(token_vectors, "token", "left")
+        join_measured(words, token_vectors, "token", "left")
         .groupBy(key)
         .agg(
             F.count("token").cast("int").alias("n_tokens"),

@@ -47,9 +47,13 @@ def collect_if_small(dictionary: DataFrame, max_rows: int) -> pa.StructArray | N
 
     At most ``max_rows + 1`` rows of ``MAX_DICTIONARY_ROW_BYTES`` are fetched to find out.
     """
-    narrow_row = F.when(_row_bytes() <= MAX_DICTIONARY_ROW_BYTES, F.struct("*"))
-    rows = dictionary.select(narrow_row.alias("row")).limit(max_rows + 1).toArrow()["row"]
-    return None if len(rows) > max_rows or rows.null_count else rows.combine_chunks()
+    checked = dictionary.withColumn("fits", _row_bytes() <= MAX_DICTIONARY_ROW_BYTES)
+    blanked = {name: F.when(F.col("fits"), F.col(name)) for name in dictionary.columns}
+    rows = checked.withColumns(blanked).limit(max_rows + 1).toArrow()
+    if len(rows) > max_rows or not rows["fits"].to_numpy().all():
+        return None
+    columns = [rows[name].combine_chunks() for name in dictionary.columns]
+    return pa.StructArray.from_arrays(columns, dictionary.columns)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tonewire.functions.entries import brand_names
 from tonewire.functions.text import lower_tokens
 from tonewire.functions.tone import is_valid_score
 from tonewire.models.lexicon import tone_terms
+from tonewire.operators.joins import join_measured
 from tonewire.operators.ranking import top_per_group
 from tonewire.sources.archive import archive_articles, archive_rows, by_brand
 from tonewire.sources.tables import read_table
@@ -32,7 +33,7 @@ def brand_tone_drivers(spark: SparkSession, data_dir: str, *, top: int = 5) -> D
     words = articles.where(F.size("brands") > 0).select(
         "brands", F.explode(F.array_distinct(lower_tokens("text"))).alias("term")
     )
-    toned = words.join(tone_terms(read_table(spark, data_dir, "lexicon")), "term")
+    toned = join_measured(words, tone_terms(read_table(spark, data_dir, "lexicon")), "term")
     drivers = (
         toned.select(F.explode("brands").alias("brand"), "term", "weight")
         .groupBy("brand", "term", "weight")

@@ -8,7 +8,7 @@ from tonewire.functions.entries import entity_names
 from tonewire.functions.text import text_key
 from tonewire.models.gazetteer import Gazetteer, matched_brand_ids
 from tonewire.operators.graph import ancestors
-from tonewire.operators.joins import join_skewed
+from tonewire.operators.joins import join_measured
 from tonewire.operators.ranking import share_within
 from tonewire.operators.sizing import spread
 from tonewire.sources.archive import scored_articles
@@ -55,7 +55,7 @@ def owner_group_tone(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("bundle", text_key(F.to_json("names")))
     )
     mentions = bundles.select("bundle", "n", "total", F.explode("names").alias("phrase"))
-    reached = join_skewed(mentions, spellings.join(members, "member"), ["phrase"])
+    reached = join_measured(mentions, spellings.join(members, "member"), "phrase")
     covered = reached.groupBy("bundle", "brand_id").agg(
         F.first("n").alias("n"),
         F.first("total").alias("total"),

@@ -93,6 +93,9 @@ def _record_finished(spark: SparkSession, config: JobConfig, counts: dict[dt.dat
 
 def _pending_days(crawl: DataFrame, config: JobConfig) -> list[dt.date]:
     record = finished_days(crawl.sparkSession, config.sink)
-    done = record.where(F.col("language") == config.language)
-    days = crawl.select("date_crawled").distinct().join(done, "date_crawled", "left_anti")
-    return sorted(day for (day,) in days.collect())
+    done = _days_in(record.where(F.col("language") == config.language))
+    return _days_in(crawl.where(~F.col("date_crawled").isin(done)))
+
+
+def _days_in(rows: DataFrame) -> list[dt.date]:
+    return sorted(day for (day,) in rows.select("date_crawled").distinct().collect())

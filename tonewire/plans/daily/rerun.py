@@ -11,11 +11,20 @@ from tonewire.operators.joins import join_salted
 from tonewire.operators.model_output import headline_labels, narrow_to_articles
 from tonewire.operators.sizing import spread
 from tonewire.plans.daily.job import EXAMPLE_DAY
-from tonewire.sources.crawl import FOLDER_COLUMNS, english_articles, prepare_articles
+from tonewire.sources.crawl import (
+    FOLDER_COLUMNS,
+    english_articles,
+    has_day_folders,
+    prepare_articles,
+)
 from tonewire.sources.scratch import output_path
-from tonewire.sources.sinks import replace_days, replace_table
+from tonewire.sources.sinks import replace_days, replace_folders
 from tonewire.sources.tables import read_table
 
+_SINK_SCHEMA = (
+    "article_id bigint, model string, sentiment string, date_crawled date, language string"
+)
+
 
 def _label_rows(labelled: DataFrame, model: str) -> DataFrame:
     return labelled.select("article_id", F.lit(model).alias("model"), "sentiment", *FOLDER_COLUMNS)
@@ -42,18 +51,20 @@ def rerun_day_replace(
     reruns: int = 2,
     output: str | None = None,
 ) -> DataFrame:
-    """Store lexicon labels for all days, then switch one day to the outside model's labels.
+    """Switch one day of a sink of English labels to the outside model, and return the sink.
 
-    The sink ends up the same for any positive number of ``reruns`` of that day.
+    An empty sink is first filled with the lexicon's labels for all days. The sink ends up the
+    same for any positive number of ``reruns`` of the day.
     """
     day, sink = crawl_day(date), output_path(spark, output)
     crawl = english_articles(spark, data_dir)
-    headlines = spread(prepare_articles(crawl).select("article_id", "text", *FOLDER_COLUMNS))
-    first_run = _label_rows(Lexicon.load(spark, data_dir).add_sentiment(headlines), "lexicon")
-    schema = replace_table(first_run, sink, FOLDER_COLUMNS).schema
+    if not has_day_folders(spark, sink):
+        headlines = spread(prepare_articles(crawl).select("article_id", "text", *FOLDER_COLUMNS))
+        labelled = Lexicon.load(spark, data_dir).add_sentiment(headlines)
+        replace_folders(_label_rows(labelled, "lexicon"), sink, FOLDER_COLUMNS)
 
     labels = headline_labels(read_table(spark, data_dir, "sentiment_annotations"))
     for _ in range(reruns):
         relabel_day(crawl, labels, "outside", sink, day, "en")
-    stored = spark.read.schema(schema).parquet(sink)
+    stored = spark.read.schema(_SINK_SCHEMA).parquet(sink)
     return stored.select("article_id", "date_crawled", "model", "sentiment")

@@ -7,6 +7,7 @@ from tonewire.functions.annotations import chunk_entities, chunk_type
 from tonewire.functions.entries import typed_names
 from tonewire.models.gazetteer import Gazetteer
 from tonewire.operators.annotate import predict_entities
+from tonewire.operators.joins import join_measured
 from tonewire.operators.linking import link_names
 from tonewire.operators.model_output import once_per_article
 from tonewire.operators.sizing import spread
@@ -53,7 +54,7 @@ def unlisted_entity_candidates(
     listed = read_table(spark, data_dir, "gazetteer").select(F.col("phrase").alias("name"))
     crawl = read_table(spark, data_dir, "articles")
     articles = once_per_article(crawl, "source_domain", "date_crawled")
-    unlisted = mentions.join(listed, "name", "left_anti").join(articles, "article_id")
+    unlisted = join_measured(mentions, listed, "name", "left_anti").join(articles, "article_id")
 
     # One pass counts each name both by type and by outlet. Types are never null in the former.
     facets = unlisted.groupingSets(

@@ -18,14 +18,18 @@ from tonewire.sources.storage import join_path
 from tonewire.sources.tables import read_table
 
 
+def _examples(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spread(training_rows(read_table(spark, data_dir, table)))
+
+
 def train_entity_tagger(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Train a token tagger into the model store ``output`` and tag the held-out headlines."""
     store, tagged = output_path(spark, output), read_table(spark, data_dir, "tagged_headlines")
-    FeatureTagger.fit(spread(training_rows(tagged))).save(store)
+    FeatureTagger.fit(_examples(spark, data_dir, "tagged_headlines")).save(store)
 
-    held_out = spread(held_out_rows(tagged)).withColumn("words", F.col("tokens.word"))
+    held_out = held_out_rows(tagged).withColumn("words", F.col("tokens.word"))
     predictions = FeatureTagger.load(spark, store).with_tags(held_out)
     pairs = F.arrays_zip(F.col("tokens").alias("token"), F.col("tags").alias("predicted"))
     words = predictions.select("article_id", F.posexplode(pairs).alias("position", "pair"))
@@ -53,9 +57,8 @@ def trained_entity_sentiment(
     """
     folder = output_path(spark, output)
     store = join_path(folder, "models")
-    learners = {"tagged_headlines": FeatureTagger, "labeled_headlines": SentimentClassifier}
-    for table, model in learners.items():
-        model.fit(spread(training_rows(read_table(spark, data_dir, table)))).save(store)
+    FeatureTagger.fit(_examples(spark, data_dir, "tagged_headlines")).save(store)
+    SentimentClassifier.fit(_examples(spark, data_dir, "labeled_headlines")).save(store)
     tagger = ENTITY_MODELS.load(spark, FeatureTagger.NAME, store)
     classifier = SENTIMENT_MODELS.load(spark, SentimentClassifier.NAME, store)
 

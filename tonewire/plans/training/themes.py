@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.models.embeddings import learn_embeddings
+from tonewire.operators.joins import join_measured
 from tonewire.plans.text.headlines import embed_headlines
 from tonewire.sources.crawl import english_articles
 from tonewire.sources.scratch import materialize, output_path
@@ -64,7 +65,7 @@ def headline_topics(
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     centres = create_table(sorted_points.groupBy("topic").agg(centre), output_path(spark, output))
     distance = _squared_distance("embedding", "centre").alias("distance")
-    return sorted_points.join(centres, "topic").select("article_id", "topic", distance)
+    return join_measured(sorted_points, centres, "topic").select("article_id", "topic", distance)
 
 
 def assign_topics(embedded: DataFrame, centres: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.text import lower_tokens
 from tonewire.functions.tone import CLASSES
-from tonewire.operators.joins import join_skewed
+from tonewire.operators.joins import join_measured, join_skewed
 from tonewire.operators.sizing import spread
 from tonewire.sources.scratch import materialize
 from tonewire.sources.tables import read_table
@@ -84,12 +84,12 @@ def tune_sentiment_classifier(
         for trial, smoothing in enumerate(smoothings)
         for name in CLASSES
     )
-    tested = (
+    weighed = (
         join_skewed(words, terms.where("is_seen"), ["term", "fold"], "left")
         .groupBy("article_id", "fold", "label")
         .agg(F.count("is_seen").alias("n_seen"), *evidence)
-        .join(_training_totals(headlines, terms), "fold")
     )
+    tested = join_measured(weighed, _training_totals(headlines, terms), "fold")
 
     trials = (
         F.struct(

@@ -32,6 +32,11 @@ def day_folder(root: str, day: dt.date, language: str) -> str:
     return partition_folder(root, date_crawled=day, language=language) + "/"
 
 
+def has_day_folders(spark: SparkSession, root: str) -> bool:
+    """Whether there is a folder for any crawl day below ``root``."""
+    return any(name.startswith("date_crawled=") for name in list_names(spark, root))
+
+
 def read_crawl(spark: SparkSession, source: str) -> DataFrame:
     """All days and languages. Filters on either skip whole folders or row groups."""
     return _require_columns(read_as_stored(spark, check_location(source)), source)
@@ -43,7 +48,7 @@ def read_crawl_day(spark: SparkSession, source: str, day: dt.date, language: str
     if exists(spark, folder):
         labels = {"date_crawled": F.lit(day), "language": F.lit(language)}
         return _require_columns(spark.read.parquet(folder).withColumns(labels), folder)
-    if any(name.startswith("date_crawled=") for name in list_names(spark, source)):
+    if has_day_folders(spark, source):
         raise FileNotFoundError(f"The crawl has no folder {folder}.")
     wanted = (F.col("date_crawled") == day) & (F.col("language") == language)
     return read_crawl(spark, source).where(wanted)

@@ -21,14 +21,12 @@ DATED_RESULT_SCHEMA = (
     f" score double, {RESULT_ENTRIES} array<array<string>>"
 )
 
-_FILE_PREFIX = "run-"
-
 
 def _write(
     rows: DataFrame, path: str, mode: str, folders: Sequence[str] = (), **options: str
 ) -> DataFrameReader:
-    """Write Parquet files with a mark in their names, and return a reader that sees only them."""
-    mark = f"{_FILE_PREFIX}{uuid.uuid4().hex}"
+    """Write files named ``<mode>-<unique mark>-...``, and return a reader that sees only them."""
+    mark = f"{mode}-{uuid.uuid4().hex}"
     writer = rows.write.options(**options).option("mapreduce.output.basename", mark)
     writer.parquet(check_location(path), mode, partitionBy=list(folders))
     return rows.sparkSession.read.schema(rows.schema).option("pathGlobFilter", f"{mark}-*")
@@ -48,7 +46,8 @@ def append_to_sink(results: DataFrame, sink: str, files: int | None = None) -> D
 
 def create_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` at a path that must not exist yet, and return them as stored."""
-    return _write(rows, path, "errorifexists").parquet(path)
+    rows.write.parquet(check_location(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replace_table(
@@ -60,9 +59,9 @@ def replace_table(
     small folders one file each while large ones are still split over many tasks.
 
     Raises:
-        FileExistsError: if ``path`` holds anything else, so a mistyped path destroys nothing.
+        FileExistsError: if ``path`` holds anything else, such as the files of an appended sink.
     """
-    expected = (_FILE_PREFIX, "_SUCCESS", "_temporary", *(f"{name}=" for name in folders[:1]))
+    expected = ("overwrite-", "_SUCCESS", "_temporary", *(f"{name}=" for name in folders[:1]))
     for name in list_names(rows.sparkSession, check_location(path)):
         if not name.startswith(expected):
             raise FileExistsError(f"Not replacing {path}: {name} is no part of this table.")

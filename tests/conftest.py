@@ -38,6 +38,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # As on a cluster, Python workers cannot import the package from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     session = build_session("tonewire-tests", local | QUICK_START)
     yield session

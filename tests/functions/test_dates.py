@@ -2,9 +2,10 @@
 
 import datetime as dt
 
-from tests.support.inspection import by_id, configured
+from tests.support.inspection import by_id
 from tests.support.tables import frame
 from tonewire.functions.dates import utc_date, utc_midnight, utc_month, week_start
+from tonewire.session import configured
 
 INSTANTS = [
     dt.datetime(1969, 12, 31, 23, 59, 59, 999_999, dt.UTC),

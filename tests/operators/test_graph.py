@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.inspection import configured, records, tuples
+from tests.support.inspection import records, tuples
 from tests.support.tables import frame
 from tonewire.operators import sizing
 from tonewire.operators.cooccurrence import TILE_NAMES, Cooccurrence
 from tonewire.operators.graph import ancestors, connected_components, weighted_pagerank
+from tonewire.session import configured
 
 
 @pytest.mark.parametrize(("tile_names", "min_shared"), [(TILE_NAMES, 2), (3, 1), (3, 2)])

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.inspection import configured, plan_of, tuples
+from tests.support.inspection import plan_of, tuples
 from tests.support.tables import frame
 from tonewire.operators.joins import join_measured, join_salted, join_skewed
 from tonewire.operators.model_output import narrow_to_articles
 from tonewire.operators.sizing import MAX_BROADCAST_BYTES, Size
+from tonewire.session import configured
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.inspection import configured, plan_of, records, tuples
+from tests.support.inspection import plan_of, records, tuples
 from tests.support.tables import frame
 from tonewire.operators.ordering import MAX_WINDOW_ROWS, number_rows, with_previous
 from tonewire.operators.ranking import top_per_group
+from tonewire.session import configured
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

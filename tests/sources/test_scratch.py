@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.inspection import configured, data_files, plan_of, tuples
+from tests.support.inspection import data_files, plan_of, tuples
+from tonewire.session import configured
 from tonewire.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 

@@ -46,7 +46,8 @@ class Deployment:
 
     def run(self) -> None:
         inputs = [read_arrivals(self.spark, str(self.root / name), name, 1) for name in self.tables]
-        self.start(*inputs, StreamTarget(self.output, str(self.progress))).awaitTermination()
+        target = StreamTarget(self.output, str(self.progress), partitions=3)
+        self.start(*inputs, target).awaitTermination()
 
     def lose_last_commit(self) -> None:
         """Go on as if the stream had died after writing its last batch but before noting that."""
@@ -95,6 +96,7 @@ def test_crawl_counts_ignore_copies_across_restarts(spark, tmp_path):
     stream.deliver("articles", bare, article(2, "", source_domain=None))
     stream.run()
     assert tuples(counts.read()) == [(DAY, "en", None, 2, 1, 1)]
+    assert len(list(stream.progress.glob("state/0/[0-9]*"))) == 3
     assert not any(spark.conf.get(key, None) for key in STATE_DEFAULTS)
 
 

@@ -108,7 +108,9 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _start_stream(spark: SparkSession, arguments: argparse.Namespace) -> StreamingQuery:
-    target = StreamTarget(arguments.output, arguments.progress, arguments.interval)
+    target = StreamTarget(
+        arguments.output, arguments.progress, arguments.interval, arguments.partitions
+    )
     store = arguments.model_store
     inputs = [
         read_arrivals(spark, inbox, table, arguments.files_per_batch)
@@ -176,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--progress", required=True, help="the folder of offsets and state")
     stream.add_argument("--interval", help="such as '1 minute'; by default, stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--partitions", type=int, help="of the state; fixed at the first start")
     stream.add_argument("--model-store", help="the folder of dictionaries and saved models")
     stream.add_argument("--entity-model", default=DEFAULT_ENTITY_MODEL)
     stream.add_argument("--sentiment-model", default=DEFAULT_SENTIMENT_MODEL)

@@ -49,7 +49,7 @@ def search_batch(
 ) -> pa.ListArray:
     """For each text, the dictionary rows that it matches, with their token spans if asked."""
     rows, positions, offsets = [], [], [0]
-    for text in texts.to_pylist():
+    for text in texts.to_numpy(zero_copy_only=False):
         if text and len(automaton):
             hits = _leftmost_longest(automaton, text)
             rows += [hit[2] for hit in hits]

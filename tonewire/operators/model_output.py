@@ -6,21 +6,17 @@ before duplicates are dropped, so metadata maps and token lists are never shuffl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.functions.annotations import class_probabilities, first_class, first_label
 from tonewire.operators.annotate import ARTICLE_COLUMNS, as_results, drop_without_entities
+from tonewire.operators.copies import once_per_article
 from tonewire.operators.joins import join_salted
 
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def once_per_article(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """``article_id`` and ``columns``, from one of each article's copies."""
-    return rows.select("article_id", *columns).dropDuplicates(["article_id"])
-
-
 def narrow_to_articles(
     articles: DataFrame, *tables: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
 ) -> list[DataFrame]:

@@ -7,11 +7,8 @@ from tonewire.config import DateLike
 from tonewire.functions.annotations import chunk_entities, class_probabilities
 from tonewire.functions.tags import chunk_name, chunk_spans, tagged_entities
 from tonewire.functions.tone import SENTIMENT_COLUMNS
-from tonewire.operators.model_output import (
-    combine_model_output,
-    narrow_to_articles,
-    once_per_article,
-)
+from tonewire.operators.copies import once_per_article
+from tonewire.operators.model_output import combine_model_output, narrow_to_articles
 from tonewire.operators.sizing import spread
 from tonewire.plans.daily.job import EXAMPLE_DAY
 from tonewire.sources.crawl import english_articles, load_day, prepare_articles

@@ -7,9 +7,9 @@ from tonewire.functions.annotations import chunk_entities, chunk_type
 from tonewire.functions.entries import typed_names
 from tonewire.models.gazetteer import Gazetteer
 from tonewire.operators.annotate import predict_entities
+from tonewire.operators.copies import once_per_article
 from tonewire.operators.joins import join_measured
 from tonewire.operators.linking import link_names
-from tonewire.operators.model_output import once_per_article
 from tonewire.operators.sizing import spread
 from tonewire.sources.crawl import english_articles, prepare_articles
 from tonewire.sources.tables import read_table

@@ -16,7 +16,7 @@ from tonewire.functions.metrics import precision_recall_f1
 from tonewire.functions.tags import chunk_spans, tagged_entities
 from tonewire.models.fitting import held_out_rows
 from tonewire.models.registry import ENTITY_MODELS
-from tonewire.operators.model_output import once_per_article
+from tonewire.operators.copies import once_per_article
 from tonewire.operators.sizing import spread
 from tonewire.sources.tables import read_table
 

@@ -13,7 +13,8 @@ from tonewire.functions.tone import CLASSES, is_valid_score
 from tonewire.models.fitting import held_out_rows
 from tonewire.models.lexicon import Lexicon
 from tonewire.models.registry import SENTIMENT_MODELS
-from tonewire.operators.model_output import headline_labels, headline_sentiment, once_per_article
+from tonewire.operators.copies import once_per_article
+from tonewire.operators.model_output import headline_labels, headline_sentiment
 from tonewire.operators.ranking import share_within
 from tonewire.operators.sizing import spread
 from tonewire.sources.archive import archive_rows

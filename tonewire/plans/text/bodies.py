@@ -12,6 +12,7 @@ from tonewire.functions.tone import majority_label
 from tonewire.models.gazetteer import Gazetteer
 from tonewire.models.lexicon import Lexicon
 from tonewire.operators.barrier import computed_once
+from tonewire.operators.copies import once_per_article
 from tonewire.operators.sizing import spread
 from tonewire.sources.crawl import english_articles
 
@@ -26,22 +27,16 @@ def body_entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     gazetteer = Gazetteer.load(spark, data_dir)
     articles = gazetteer.with_matches(_bodies(spark, data_dir, "title"), "title", "in_headline")
     matched = computed_once(gazetteer.with_matches(articles, "maintext", spans=True), "matches")
-    mentions = matched.select("article_id", "in_headline", F.inline("matches")).select(
-        "article_id",
-        F.col("phrase").alias("entity"),
-        "entity_type",
-        F.col("first_token").alias("position"),
-        F.array_contains("in_headline.phrase", F.col("phrase")).alias("in_title"),
-    )
-    return (
-        mentions.distinct()
-        .groupBy("article_id", "entity", "entity_type")
-        .agg(
-            F.count("*").alias("n_mentions"),
-            F.min("position").alias("first_token"),
-            F.count_if(F.col("position") >= MODEL_TOKEN_LIMIT).alias("n_beyond_limit"),
-            F.bool_or("in_title").alias("in_title"),
-        )
+    naming = matched.where(F.size("matches") > 0)
+    found = once_per_article(naming, F.col("in_headline.phrase").alias("title_phrases"), "matches")
+
+    # The rows are now partitioned by article, so counting within each adds no shuffle.
+    mentions = found.select("article_id", "title_phrases", F.inline("matches"))
+    return mentions.groupBy("article_id", F.col("phrase").alias("entity"), "entity_type").agg(
+        F.count("*").alias("n_mentions"),
+        F.min("first_token").alias("first_token"),
+        F.count_if(F.col("first_token") >= MODEL_TOKEN_LIMIT).alias("n_beyond_limit"),
+        F.bool_or(F.array_contains("title_phrases", F.col("phrase"))).alias("in_title"),
     )
 
 

@@ -4,14 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonewire.functions.tags import span_tags
-from tonewire.functions.text import (
-    MODEL_TOKEN_LIMIT,
-    has_more_tokens,
-    tokens,
-    tokens_with_gaps,
-)
+from tonewire.functions.text import MODEL_TOKEN_LIMIT, has_more_tokens, tokens, tokens_with_gaps
 from tonewire.models.gazetteer import Gazetteer
-from tonewire.operators.model_output import once_per_article
+from tonewire.operators.copies import once_per_article
 from tonewire.operators.pooling import mean_token_vectors
 from tonewire.sources.crawl import english_articles
 from tonewire.sources.tables import read_table

@@ -1,4 +1,7 @@
-"""The Spark session of the command line. Library functions use the session they are given."""
+"""Session settings. Only the command line builds a session; library functions are given one."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +23,19 @@ def build_session(
     """Start or join a session. Master and resources come from ``settings`` or spark-submit."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

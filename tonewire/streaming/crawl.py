@@ -9,10 +9,11 @@ from tonewire.models.base import EntityModel, SentimentModel
 from tonewire.models.gazetteer import Gazetteer, matched_brand_ids
 from tonewire.models.lexicon import Lexicon
 from tonewire.operators.annotate import DATED_ARTICLE_COLUMNS, analyse_articles
+from tonewire.operators.copies import first_copies
 from tonewire.sources.crawl import FOLDER_COLUMNS, prepare_articles
 from tonewire.sources.merge_table import MergeTable
 from tonewire.sources.sinks import replace_folders
-from tonewire.streaming.runtime import StreamTarget, first_copies, start_batches, start_merging
+from tonewire.streaming.runtime import StreamTarget, start_batches, start_merging
 
 _OUTLET_DAY = (*FOLDER_COLUMNS, "source_domain")
 _CRAWL_COUNTS = ("n_articles", "n_undated", "n_untitled")

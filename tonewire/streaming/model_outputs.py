@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewire.functions.annotations import chunk_entities, first_label
 from tonewire.functions.entries import RESULT_ENTRIES, label_entities
-from tonewire.streaming.runtime import StreamTarget, first_copies, start_appending
+from tonewire.operators.copies import first_copies
+from tonewire.streaming.runtime import StreamTarget, start_appending
 
 _PAIRED_SCHEMA = (
     "article_id bigint, ready_at timestamp, sentiment string,"

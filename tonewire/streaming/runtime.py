@@ -3,11 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonewire.config import check_count, check_location
+from tonewire.session import configured
 from tonewire.sources.merge_table import MergeTable
 from tonewire.sources.tables import SCHEMAS
 
@@ -33,15 +33,19 @@ class StreamTarget:
             again with the same folders goes on where it stopped.
         interval: the time between batches, such as ``"1 minute"``. If unset, the query handles
             all that has arrived and then ends.
+        partitions: the number of shuffle and state partitions, if not the session's. Spark keeps
+            the number of the first start, so choose it for the size that the state will reach.
     """
 
     output: str
     progress: str
     interval: str | None = None
+    partitions: int | None = None
 
     def __post_init__(self) -> None:
         check_location(self.output)
         check_location(self.progress)
+        check_count(self.partitions, "Partitions")
 
 
 def read_arrivals(
@@ -54,20 +58,6 @@ def read_arrivals(
     return reader.parquet(check_location(inbox))
 
 
-def first_copies(rows: DataFrame) -> DataFrame:
-    """Pass each ``article_id`` on once, however much later its copies arrive.
-
-    Streaming deduplication has no step before the shuffle, so a flood of copies would all go to
-    one task. Each Arrow batch is therefore thinned where it is read.
-    """
-
-    def thin(batches):
-        for batch in batches:
-            yield batch.take(np.unique(batch["article_id"].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(["article_id"])
-
-
 def start_appending(rows: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append a stream's rows to a Parquet sink."""
     writer = rows.writeStream.format("parquet").option("path", target.output)
@@ -100,16 +90,13 @@ def start_merging(
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, target: StreamTarget) -> StreamingQuery:
+    settings = {}
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+    if target.partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(target.partitions)
+
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", target.progress).trigger(**trigger)
-    if spark.conf.get(STATE_PROVIDER, None) is not None:
-        return writer.start()
-    # A query copies the session's settings as it starts, so the defaults need not outlast that.
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_DEFAULTS[key])
-        return writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    # A query copies the session's settings as it starts, so they need not outlast that.
+    with configured(spark, settings):
+        return writer.option("checkpointLocation", target.progress).trigger(**trigger).start()

@@ -1,8 +1,10 @@
-"""Pipelines that emit annotations, with a SQL stage standing in for a pretrained annotator."""
+"""Pipelines that emit annotations, with stand-ins for the pretrained annotators."""
 
 import sys
+from unittest.mock import Mock
 
 import pytest
+from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer
 
 from tests.support.inspection import tuples
@@ -32,6 +34,32 @@ def test_each_article_gets_one_row_whatever_its_number_of_classes(spark):
     ]
 
 
+def stand_in_stage(*_: str) -> Mock:
+    """A pipeline stage whose setters can be chained and remember their arguments."""
+    stage = Mock(Transformer)
+    for setting in ("InputCol", "InputCols", "OutputCol", "CaseSensitive", "MaxSentenceLength"):
+        setattr(stage, f"set{setting}", Mock(return_value=stage))
+    return stage
+
+
+@pytest.mark.parametrize("name", ENTITY_CHAINS)
+def test_each_stage_reads_what_earlier_ones_write(spark, monkeypatch, name):
+    package = Mock()
+    for kind in ("DocumentAssembler", "Tokenizer", "NerConverter"):
+        getattr(package, kind).side_effect = stand_in_stage
+    for kind, _, _ in ENTITY_CHAINS[name]:
+        getattr(package, kind).pretrained.side_effect = stand_in_stage
+    for module in ("sparknlp.base", "sparknlp.annotator"):
+        monkeypatch.setitem(sys.modules, module, package)
+
+    stages = ENTITY_MODELS.load(spark, name).pipeline.stages
+    outputs = [stage.setOutputCol.call_args.args[0] for stage in stages]
+    assert outputs[-1] == "ner_chunk"
+    for at, stage in enumerate(stages[1:], start=1):
+        inputs = stage.setInputCols.call_args.args[0]
+        assert outputs[at - 1] in inputs and set(inputs) <= set(outputs[:at])
+
+
 @pytest.mark.parametrize("name", [*ENTITY_CHAINS, FINANCE_SENTIMENT])
 def test_the_missing_optional_package_is_named(spark, monkeypatch, name):
     monkeypatch.setitem(sys.modules, "sparknlp", None)

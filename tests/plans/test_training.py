@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import brute_force
 from tests.support.inspection import by_id, records, tuples
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import text_frame
+from tests.support.tables import article, text_frame
 from tonewire.functions.entries import RESULT_ENTRIES
 from tonewire.functions.tags import ENTITY_TYPES, OUTSIDE, TAGS
 from tonewire.functions.tone import CLASSES
@@ -149,6 +149,17 @@ def test_topics_are_tight_and_their_saved_centres_sort_headlines_alike(spark, sa
     assert np.mean(nearest == topic) >= 0.9
 
 
+def test_fewer_headlines_than_topics_each_get_their_own(spark, make_data):
+    titles = ["ships", "banks", "ships!", "unknown", None]
+    data_dir = make_data(
+        articles=[article(key, title) for key, title in enumerate(titles)],
+        token_vectors=[("ships", [1.0, 2.0]), ("banks", [3.0, 1.0])],
+    )
+    ships, banks, ships_again = records(headline_topics(spark, data_dir), "article_id")
+    assert ships["topic"] == ships_again["topic"] != banks["topic"]
+    assert ships["distance"] == banks["distance"] == 0
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,10 +1,13 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support.inspection import tuples
 from tests.support.tables import GAZETTEER, LEXICON, article, days, frame, stored_result
 from tonewire.cli import main
+from tonewire.plans.catalog import data_folder_jobs
 from tonewire.plans.crawl.pages import page_table
 from tonewire.sources.tables import table_path
 
@@ -81,3 +84,8 @@ def test_a_users_module_can_add_a_model(spark, environment, output, tmp_path, mo
 
     main(["--models", "house_models", "daily"])
     assert tuples(spark.read.parquet(output), "text", "score") == [("Acme wins", -1.0)]
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in data_folder_jobs() if f"`{name}`" not in guide] == []

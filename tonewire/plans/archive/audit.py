@@ -48,7 +48,10 @@ def audit_finding() -> Column:
 def archive_score_audit(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Count sound and broken rows per day, and set the broken ones aside for re-scoring."""
+    """Count sound and broken rows per day, and set the broken ones aside for re-scoring.
+
+    There is a row for each day and :func:`audit_finding`, with its ``share`` of that day's rows.
+    """
     audited = archive_rows(spark, data_dir).withColumn("finding", audit_finding())
     replace_table(audited.where(F.col("finding") != "ok"), output_path(spark, output))
     counts = audited.groupBy(publish_day(), "finding").agg(F.count("*").alias("n_rows"))

@@ -40,7 +40,10 @@ def compact_result_archive(
 def flatten_entity_mentions(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Publish the nested results as a flat table with one row per mention."""
+    """Publish the nested results as a flat table with one row per mention.
+
+    Repeated rows count once. ``position`` is the entry's place in its list, from 0.
+    """
     entries = archive_articles(spark, data_dir).select(
         "*", F.posexplode(ARCHIVE_ENTRIES).alias("position", "entry")
     )

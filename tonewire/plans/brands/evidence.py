@@ -14,7 +14,11 @@ from tonewire.sources.tables import read_table
 
 
 def brand_extreme_headlines(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
-    """List the best and the worst headlines of each brand; equal texts count as one."""
+    """List the best and the worst headlines of each brand; equal texts count as one.
+
+    They are the evidence behind a brand's tone: on the side ``best`` the highest scores above 0, on
+    the side ``worst`` the lowest below 0.
+    """
     # Repeated rows cannot change a maximum, so the archive needs no deduplication here.
     toned = archive_rows(spark, data_dir).where(is_valid_score() & (F.col("score") != 0))
     side = F.when(F.col("score") > 0, "best").otherwise("worst").alias("side")

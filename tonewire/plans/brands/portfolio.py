@@ -17,7 +17,11 @@ from tonewire.sources.tables import read_table
 
 
 def sector_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each brand's weekly share of the headlines about its sector, straight from the crawl."""
+    """Give each brand's weekly share of the headlines about its sector, straight from the crawl.
+
+    An article counts once for each brand that it names in any spelling. Weeks start on Monday and
+    go by crawl day, and the shares of a week and sector add up to 1.
+    """
     titles = spread(english_articles(spark, data_dir).select("article_id", "date_crawled", "title"))
     matched = Gazetteer.load(spark, data_dir, "brand_id").with_matches(titles, "title")
     coverage = matched.select(

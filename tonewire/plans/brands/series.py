@@ -29,7 +29,11 @@ def _timeline() -> WindowSpec:
 
 
 def brand_daily_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each brand's articles per day and label, and average their valid scores."""
+    """Count each brand's articles per day and label, and average their valid scores.
+
+    This is the basic series that users of the results read. An article with an empty or garbled
+    label counts in ``n_articles`` but in no class.
+    """
     articles = by_brand(
         archive_articles(spark, data_dir), publish_day(), article_label().alias("label"), "score"
     )
@@ -41,7 +45,11 @@ def brand_daily_tone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_rolling_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each brand's tone over the last 7 and 28 calendar days; all articles weigh alike."""
+    """Smooth each brand's tone over the last 7 and 28 calendar days; all articles weigh alike.
+
+    There is a row for each day on which the brand has an article. ``previous_day`` is the one
+    before, however long ago.
+    """
     columns = []
     for days in (7, 28):
         span = _timeline().rangeBetween(1 - days, 0)

@@ -13,7 +13,11 @@ from tonewire.sources.tables import read_table
 def partition_raw_crawl(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Store the crawl in day and language folders, and report what each folder holds."""
+    """Store the crawl in day and language folders, and report what each folder holds.
+
+    These are the folders that the daily job reads. Each is replaced as a whole, so storing the same
+    crawl again doubles nothing.
+    """
     root = output_path(spark, output)
     crawl = read_table(spark, data_dir, "articles")
     replace_folders(crawl, root, FOLDER_COLUMNS)
@@ -28,6 +32,10 @@ def partition_raw_crawl(
 
 
 def number_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all crawled rows from 1 by crawl day and id, however the input is split."""
+    """Number all crawled rows from 1 by crawl day and id, however the input is split.
+
+    The numbers have no gaps, and copies get consecutive ones. They let results that were computed
+    elsewhere be matched to their rows.
+    """
     crawl = read_table(spark, data_dir, "articles").select("article_id", "date_crawled", "title")
     return number_rows(crawl, ["date_crawled", "article_id"])

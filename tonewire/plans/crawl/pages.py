@@ -44,7 +44,11 @@ def merge_delivery(delivery: DataFrame, pages: MergeTable, quarantine: str) -> N
 
 
 def headline_revision_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find fetches whose headline differs from the page's previous one, and compare their tone."""
+    """Find fetches whose headline differs from the page's previous one, and compare their tone.
+
+    The English fetches of a url are ordered by crawl day, then id. Both titles get the lexicon's
+    label.
+    """
     english = english_articles(spark, data_dir)
     fetches = english.select("url", "title", *FETCH_ORDER).where(
         F.col("url").isNotNull() & F.col("title").isNotNull()

@@ -1,7 +1,6 @@
 """The daily job: load a crawl day, analyse its headlines and append the results to the sink."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonewire.config import DEFAULT_ENTITY_MODEL, DEFAULT_SENTIMENT_MODEL, DateLike, JobConfig
 from tonewire.models.base import EntityModel, SentimentModel
@@ -10,7 +9,7 @@ from tonewire.operators.annotate import ARTICLE_COLUMNS, analyse_articles, dated
 from tonewire.operators.sizing import spread
 from tonewire.sources.crawl import load_day
 from tonewire.sources.scratch import output_path
-from tonewire.sources.sinks import append_to_sink, read_dated_results, replace_days
+from tonewire.sources.sinks import append_to_sink, replace_day
 from tonewire.sources.tables import table_path
 
 # The day that single-day jobs take from a data folder unless they are given another.
@@ -42,10 +41,7 @@ def run_daily_job(spark: SparkSession, config: JobConfig) -> DataFrame:
     results = analyse_articles(headlines, *models, headlines.columns)
     if appending:
         return append_to_sink(results, config.sink)
-
-    replace_days(results, config.sink, [day], language)
-    stored = read_dated_results(spark, config.sink)
-    return stored.where((F.col("date_crawled") == day) & (F.col("language") == language))
+    return replace_day(results, config.sink, day, language)
 
 
 def daily_entity_sentiment(

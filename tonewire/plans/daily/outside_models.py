@@ -25,7 +25,11 @@ def _model_output(spark: SparkSession, data_dir: str, table: str, column: str) -
 def daily_results_from_model_chunks(
     spark: SparkSession, data_dir: str, *, date: DateLike = EXAMPLE_DAY, output: str | None = None
 ) -> DataFrame:
-    """Join one day's articles to stored entity chunks and sentiment, and append the results."""
+    """Join one day's articles to stored entity chunks and sentiment, and append the results.
+
+    Articles without chunks are dropped. One that the sentiment model has missed stays, with null
+    label and numbers.
+    """
     chunks = _model_output(spark, data_dir, "entity_annotations", "ner_chunk")
     classes = _model_output(spark, data_dir, "sentiment_annotations", "class")
     articles = load_day(spark, table_path(data_dir, "articles"), date)
@@ -49,7 +53,10 @@ def results_from_model_tags(
 
 
 def decode_tag_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge stored token tags into one row per entity chunk, with its token span."""
+    """Merge stored token tags into one row per entity chunk, with its token span.
+
+    Spans count from 0 and include both ends. :mod:`tonewire.functions.tags` has the rules.
+    """
     tags = spread(read_table(spark, data_dir, "token_annotations").select("article_id", "tokens"))
     named = F.transform(
         chunk_spans("tokens"), lambda span: span.withField("entity", chunk_name("tokens", span))
@@ -59,7 +66,11 @@ def decode_tag_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the sentiment model's nested text into typed numbers, one row per sentence."""
+    """Turn the sentiment model's nested text into typed numbers, one row per sentence.
+
+    A probability that is missing, unreadable or outside [0, 1] becomes null. ``joined_labels`` runs
+    all labels of the article together.
+    """
     annotations = read_table(spark, data_dir, "sentiment_annotations")
     labelled = annotations.withColumn("joined_labels", F.array_join("class.result", ""))
     sentences = labelled.select(

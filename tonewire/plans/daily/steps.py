@@ -52,7 +52,10 @@ def identify_entities(
     model_store: str | None = None,
     drop_empty: bool = False,
 ) -> DataFrame:
-    """List the named entities of every headline, in all languages."""
+    """List the named entities of every headline, in all languages.
+
+    Articles without any keep an empty list, unless ``drop_empty`` is set.
+    """
     entity_model = ENTITY_MODELS.load(spark, model, model_store or data_dir)
     articles = prepare_articles(read_table(spark, data_dir, "articles"))
     headlines = spread(articles.select("article_id", *ARTICLE_COLUMNS))

@@ -16,7 +16,10 @@ from tonewire.sources.tables import read_table
 
 
 def link_names_to_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the organisations that the entity model found to brands, despite case and typos."""
+    """Link the organisations that the entity model found to brands, despite case and typos.
+
+    Every name gets a row with its number of mentions. :func:`link_names` explains ``match_kind``.
+    """
     chunks = read_table(spark, data_dir, "entity_annotations").select(
         "article_id", F.posexplode("ner_chunk").alias("position", "chunk")
     )
@@ -40,7 +43,11 @@ def _is_first_of_name(mentions: str, position: str) -> Column:
 def unlisted_entity_candidates(
     spark: SparkSession, data_dir: str, *, min_outlets: int = 2
 ) -> DataFrame:
-    """Propose for the dictionary the names that the entity model finds in several outlets."""
+    """Propose for the dictionary the names that the entity model finds in several outlets.
+
+    ``entity_type`` is the type that the model gives a name most often, and ``type_share`` is that
+    type's share of its mentions.
+    """
     found = once_per_article(
         read_table(spark, data_dir, "entity_annotations"),
         F.sort_array(typed_names(chunk_entities())).alias("mentions"),

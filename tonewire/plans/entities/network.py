@@ -23,7 +23,11 @@ def _shared_headlines(spark: SparkSession, data_dir: str, *measures: Column) ->
 
 
 def entity_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the names that appear together, how much more often than by chance, and in what tone."""
+    """List the names that appear together, how much more often than by chance, and in what tone.
+
+    A pair must share two articles. Its ``lift`` is their number over the number expected if the two
+    names were independent.
+    """
     shared = _shared_headlines(spark, data_dir, valid_score().alias("score"))
     pairs = shared.pair_counts(MIN_SHARED_ARTICLES, F.avg("score").alias("mean_score"))
     # In double precision, since products of counts can exceed 64 bits.
@@ -39,14 +43,22 @@ def entity_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_influence_rank(spark: SparkSession, data_dir: str, *, iterations: int = 10) -> DataFrame:
-    """Rank names by weighted PageRank in the network of shared headlines."""
+    """Rank names by weighted PageRank in the network of shared headlines.
+
+    A link weighs as many articles as its two names share. ``strength`` is the sum of a name's
+    weights, and ``influence`` adds up to 1 over all names that have a link.
+    """
     pairs = _shared_headlines(spark, data_dir).pair_counts(1)
     ranks = weighted_pagerank(pairs.withColumnRenamed("n_shared", "weight"), iterations, DAMPING)
     return ranks.toDF("entity", "n_links", "strength", "influence")
 
 
 def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group names that keep appearing together, directly or through others."""
+    """Group names that keep appearing together, directly or through others.
+
+    Two names are linked if they share two articles, and at least a twentieth of those that name
+    either. A cluster is called after its first name in code point order.
+    """
     shared = _shared_headlines(spark, data_dir)
     pairs = shared.with_name_counts(shared.pair_counts(MIN_SHARED_ARTICLES))
     naming_either = F.col("n_a") + F.col("n_b") - F.col("n_shared")

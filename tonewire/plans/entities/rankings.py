@@ -11,7 +11,10 @@ from tonewire.sources.archive import archive_articles, archive_rows, publish_day
 
 
 def top_entities_per_day(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
-    """List the most covered names of each day and entity type."""
+    """List the most covered names of each day and entity type.
+
+    An article counts once for a name, however often it repeats it. Ties go by name.
+    """
     mentions = archive_articles(spark, data_dir).select(
         publish_day(), F.inline(F.array_distinct(typed_names()))
     )
@@ -21,7 +24,10 @@ def top_entities_per_day(spark: SparkSession, data_dir: str, *, top: int = 10) -
 
 
 def trending_entities(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
-    """List the names whose coverage grew most from one calendar week to the next."""
+    """List the names whose coverage grew most from one calendar week to the next.
+
+    ``growth`` is (``n_articles`` + 1) / (``n_before`` + 1), which is finite for new names too.
+    """
     mentions = archive_articles(spark, data_dir).select(
         week_start(utc_date("date_publish")).alias("week"),
         F.explode(entity_names()).alias("entity"),
@@ -41,7 +47,10 @@ def trending_entities(spark: SparkSession, data_dir: str, *, top: int = 20) -> D
 def approx_frequent_entities(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.002
 ) -> DataFrame:
-    """Find the names with at least ``min_share`` of all mentions, without counting every name."""
+    """Find the names with at least ``min_share`` of all mentions, without counting every name.
+
+    Repeated rows count. :func:`frequent_items` states the error bounds.
+    """
     entries = archive_rows(spark, data_dir).select(F.explode(ARCHIVE_ENTRIES).alias("entry"))
     frequent = frequent_items(entries.select(entry_name("entry").alias("name")), "name", min_share)
     return frequent.toDF("entity", "n_mentions", "total_mentions")

@@ -57,7 +57,10 @@ def _type_report(articles: DataFrame) -> DataFrame:
 
 
 def entity_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the sets of names that the two entity models find in the same headlines."""
+    """Compare the sets of names that the two entity models find in the same headlines.
+
+    Per type, ``agreement`` is the share of all findings that both models made.
+    """
     from_chunks = _name_set(chunk_entities()).alias("chunks")
     from_tags = _name_set(tagged_entities("tokens")).alias("tags")
     both = _findings(spark, data_dir, "entity_annotations", "ner_chunk", from_chunks).join(
@@ -73,7 +76,10 @@ def entity_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_entity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the token-tagging model against human tags, by whole entities per type."""
+    """Measure the token-tagging model against human tags, by whole entities per type.
+
+    A predicted chunk is correct only if its first token, last token and type all are.
+    """
     spans = chunk_spans("tokens")
     both = _findings(spark, data_dir, "tagged_headlines", "tokens", spans.alias("marked")).join(
         _findings(spark, data_dir, "token_annotations", "tokens", spans.alias("predicted")),

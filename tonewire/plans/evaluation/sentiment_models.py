@@ -51,7 +51,10 @@ def _bin(position: Column) -> Column:
 
 
 def sentiment_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the labels would change if the word list replaced the outside model."""
+    """Show how the labels would change if the word list replaced the outside model.
+
+    Each pair of labels has its ``share`` of the articles with that ``model_label``.
+    """
     articles = prepare_articles(english_articles(spark, data_dir)).select("article_id", "text")
     scored = Lexicon.load(spark, data_dir).add_sentiment(spread(articles))
     outside = headline_labels(read_table(spark, data_dir, "sentiment_annotations"))
@@ -88,7 +91,11 @@ def compare_sentiment_models(
 
 
 def sentiment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check in ten bins per class if the model's probabilities match how often people agree."""
+    """Check in ten bins per class if the model's probabilities match how often people agree.
+
+    Scores are built from these probabilities. They can be trusted where ``observed_share`` is near
+    ``mean_probability``; ``brier`` is the mean squared error.
+    """
     predictions = headline_sentiment(read_table(spark, data_dir, "sentiment_annotations"))
     judged = _human_labels(spark, data_dir).join(predictions, "article_id")
     forecasts = judged.unpivot("label", list(CLASSES), "class_name", "probability")
@@ -114,7 +121,11 @@ def _smoothed_bin_shares() -> Column:
 
 
 def sentiment_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the population stability index of each day's model scores against the archive's."""
+    """Give the population stability index of each day's model scores against the archive's.
+
+    Scores fall into ten equal bins. ``drift`` is 0 if a day fills them in the archive's
+    proportions, and grows as it departs from them.
+    """
     history = archive_rows(spark, data_dir).where(is_valid_score())
     baseline = history.agg(_smoothed_bin_shares()).scalar()
 

@@ -19,7 +19,10 @@ QUANTILE_ACCURACY = 1000
 
 
 def outlet_tone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each outlet's headlines name anyone, and how positive those are."""
+    """Show how often each outlet's headlines name anyone, and how positive those are.
+
+    ``net_tone`` is the positive less the negative share of the English headlines with an entity.
+    """
     titles = english_articles(spark, data_dir).select("article_id", "source_domain", "title")
     matched = Gazetteer.load(spark, data_dir).with_matches(spread(titles), "title")
     counted = Lexicon.load(spark, data_dir).with_word_counts(matched, "title")
@@ -78,7 +81,10 @@ def outlet_crawl_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of each outlet's scores, to set alert thresholds."""
+    """Estimate the spread of each outlet's scores, to set alert thresholds.
+
+    Each quantile is a score that the outlet really has. Repeated rows count.
+    """
     estimate = F.percentile_approx("score", list(SCORE_QUANTILES.values()), QUANTILE_ACCURACY)
     outlets = (
         archive_rows(spark, data_dir)

@@ -15,7 +15,11 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlet_brand_slant(spark: SparkSession, data_dir: str, *, min_articles: int = 2) -> DataFrame:
-    """Find outlets that write more kindly or harshly about a brand than all others do."""
+    """Find outlets that write more kindly or harshly about a brand than all others do.
+
+    ``slant`` is the outlet's mean score for the brand less that of all other outlets' articles.
+    Both sides need ``min_articles``.
+    """
     cells = (
         _observations(spark, data_dir)
         .groupBy("brand", "source_domain")
@@ -41,7 +45,10 @@ def outlet_brand_slant(spark: SparkSession, data_dir: str, *, min_articles: int
 def outlet_adjusted_brand_tone(
     spark: SparkSession, data_dir: str, *, iterations: int = 10, shrinkage: float = 5.0
 ) -> DataFrame:
-    """Give each brand's tone net of the general slant of the outlets that happen to cover it."""
+    """Give each brand's tone net of the general slant of the outlets that happen to cover it.
+
+    ``shrinkage`` pulls brands and outlets with few articles towards the overall mean.
+    """
     observations = _observations(spark, data_dir)
     brands = fit_crossed_effects(observations, "brand", "source_domain", iterations, shrinkage)
     return brands.withColumnRenamed("n", "n_articles")

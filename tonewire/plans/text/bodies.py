@@ -23,7 +23,11 @@ def _bodies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def body_entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each entity of each body, and show what headline-only or length-limited models miss."""
+    """Count each entity of each body, and show what headline-only or length-limited models miss.
+
+    ``in_title`` tells whether the headline has the entity too. ``n_beyond_limit`` counts the
+    mentions after the 512 tokens that a transformer sees at once.
+    """
     gazetteer = Gazetteer.load(spark, data_dir)
     articles = gazetteer.with_matches(_bodies(spark, data_dir, "title"), "title", "in_headline")
     matched = computed_once(gazetteer.with_matches(articles, "maintext", spans=True), "matches")
@@ -41,7 +45,11 @@ def body_entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each entity of a body its own sentiment, from the sentences that name it."""
+    """Give each entity of a body its own sentiment, from the sentences that name it.
+
+    The daily job gives all entities of an article one label. Here the tone words of each entity's
+    sentences are counted together and scored as the lexicon model does.
+    """
     split = _bodies(spark, data_dir).select(
         "article_id", F.posexplode(sentences("maintext")).alias("position", "sentence")
     )

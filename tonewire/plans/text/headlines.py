@@ -13,7 +13,10 @@ from tonewire.sources.tables import read_table
 
 
 def tokenize_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every headline into tokens, with the offsets of their first and last character."""
+    """Split every headline into tokens, with the offsets of their first and last character.
+
+    Positions and offsets count from 0, the offsets in code points.
+    """
     articles = once_per_article(read_table(spark, data_dir, "articles"), "title")
     parts = F.arrays_zip(tokens("title").alias("token"), tokens_with_gaps("title").alias("piece"))
     rows = articles.select("article_id", F.posexplode(parts).alias("position", "part"))

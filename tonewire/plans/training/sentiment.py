@@ -20,7 +20,10 @@ log = logging.getLogger(__name__)
 def train_sentiment_classifier(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Train a sentiment model into the model store ``output``; predict held-out headlines."""
+    """Train a sentiment model into the model store ``output``; predict held-out headlines.
+
+    The predictions come from the model as loaded back, and stand beside the human ``label``.
+    """
     labelled = read_table(spark, data_dir, "labeled_headlines")
     is_usable = F.coalesce(F.col("label").isin(*CLASSES), F.lit(False))
     log.info("Skipped %d headlines with unusable labels.", labelled.where(~is_usable).count())

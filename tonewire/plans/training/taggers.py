@@ -25,7 +25,10 @@ def _examples(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def train_entity_tagger(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Train a token tagger into the model store ``output`` and tag the held-out headlines."""
+    """Train a token tagger into the model store ``output`` and tag the held-out headlines.
+
+    There is a row for each held-out word, with its human ``tag`` and the ``predicted`` one.
+    """
     store, tagged = output_path(spark, output), read_table(spark, data_dir, "tagged_headlines")
     FeatureTagger.fit(_examples(spark, data_dir, "tagged_headlines")).save(store)
 
@@ -39,7 +42,10 @@ def train_entity_tagger(
 def train_embedding_tagger(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Train a tagger on embeddings into the model store ``output``; tag held-out headlines."""
+    """Train a tagger on embeddings into the model store ``output``; tag held-out headlines.
+
+    The rows are as in :func:`train_entity_tagger`, but the model sees only the words' vectors.
+    """
     store, tagged = output_path(spark, output), read_table(spark, data_dir, "tagged_headlines")
     vectors = read_table(spark, data_dir, "token_vectors")
     EmbeddingTagger.fit(training_rows(tagged), vectors).save(store)

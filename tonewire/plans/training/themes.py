@@ -59,7 +59,8 @@ def headline_topics(
     if points.isEmpty():
         sorted_points = points.withColumn("topic", F.lit(0))
     else:
-        learner = KMeans(k=n_topics, predictionCol="topic", maxIter=10, seed=0)
+        # Spark's block solver fails if there are fewer distinct points than topics.
+        learner = KMeans(k=n_topics, predictionCol="topic", maxIter=10, seed=0, solver="row")
         sorted_points = learner.fit(points).transform(points)
 
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")

@@ -100,6 +100,14 @@ def replace_days(
     return counts
 
 
+def replace_day(results: DataFrame, sink: str, day: dt.date, language: str) -> DataFrame:
+    """Replace one day as :func:`replace_days` does, and return its rows as stored."""
+    if not replace_days(results, sink, [day], language)[day]:
+        return results.limit(0)
+    reader = results.sparkSession.read.schema(results.schema).option("basePath", sink)
+    return reader.parquet(day_folder(sink, day, language)).select(*results.columns)
+
+
 def read_dated_results(spark: SparkSession, sink: str) -> DataFrame:
     """The results in a sink with day and language folders, from a backfill or a stream."""
     schema = StructType.fromDDL(DATED_RESULT_SCHEMA)

@@ -29,7 +29,7 @@ def test_a_mass_of_copies_is_numbered_by_several_tasks(spark):
         assert len(number_rows(copies, ["key"]).inputFiles()) >= 4
 
 
-@pytest.mark.parametrize("max_window_rows", [MAX_WINDOW_ROWS, 2], ids=["window", "numbered"])
+@pytest.mark.parametrize("max_window_rows", [MAX_WINDOW_ROWS, 2, 0])
 def test_each_row_gets_the_one_before_it_under_the_same_key(spark, max_window_rows):
     history = [("hot", step) for step in range(50)] + [("cold", 7), (None, 1), (None, 2)]
     with configured(spark, MANY_RANGES):

@@ -6,9 +6,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonewire.operators.joins import join_measured
+from tonewire.operators.sizing import measure
 from tonewire.sources.scratch import materialize
 
-MAX_WINDOW_ROWS = 250_000
+MAX_WINDOW_ROWS = 10_000
 
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -44,14 +46,26 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null for its first.
 
-    A window does this if a count shows that no key has over ``max_window_rows`` rows. Otherwise
-    all rows are numbered in key order and joined to the number before their own.
+    A window does this for keys with up to ``max_window_rows`` rows. The rows of busier keys are
+    numbered across many tasks and joined to the number before their own.
     """
-    largest = rows.groupBy(F.xxhash64(key)).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_window_rows:
-        history = Window.partitionBy(key).orderBy(*order)
-        return rows.withColumn("previous", F.lag(F.struct(*columns)).over(history))
+    hashed = rows.withColumn("key_hash", F.xxhash64(key))
+    busy = hashed.groupBy("key_hash").count().where(F.col("count") > max_window_rows).drop("count")
+    size = measure(busy)
 
+    previous = F.lag(F.struct(*columns)).over(Window.partitionBy(key).orderBy(*order))
+    if not size.rows:
+        return rows.withColumn("previous", previous)
+    usual, hot = (
+        join_measured(hashed, busy, "key_hash", how, size).select(*rows.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    return usual.withColumn("previous", previous).union(_by_numbering(hot, key, order, columns))
+
+
+def _by_numbering(
+    rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     numbered = number_rows(rows, [key, *order])
     shifted = numbered.select(
         (F.col("row_index") + 1).alias("row_index"),

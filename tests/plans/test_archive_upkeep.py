@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.inspection import data_files, tuples
@@ -23,7 +24,7 @@ SWAPPED = stored_result("Borl wins", "Borl", positive=0.125, negative=0.625, sco
 def test_compaction_is_repeatable_and_leaves_the_archive_alone(spark, odd_data, tmp_path):
     before, compacted = data_files(odd_data), table_path(str(tmp_path), "result_archive")
     for _ in range(2):
-        compact_result_archive(spark, odd_data, output=compacted)
+        compact_result_archive(spark, odd_data, output=str(tmp_path))
 
     articles = archive_articles(spark, odd_data)
     assert repr(tuples(spark.read.parquet(compacted), *articles.columns)) == repr(tuples(articles))
@@ -32,12 +33,15 @@ def test_compaction_is_repeatable_and_leaves_the_archive_alone(spark, odd_data,
 
     again = compact_result_archive(spark, str(tmp_path))
     assert again.where(F.col("rows_before") != F.col("rows_after")).isEmpty()
+    with pytest.raises(ValueError, match="onto itself"):
+        compact_result_archive(spark, str(tmp_path), output=tmp_path.as_uri())
 
 
 def test_published_mentions_replace_the_previous_ones(spark, make_data, output):
     for rows in ([SOUND], [SWAPPED, SWAPPED]):
         flatten_entity_mentions(spark, make_data(result_archive=rows), output=output)
-    assert tuples(spark.read.parquet(output), "entity") == [("Borl",)]
+    published = spark.read.parquet(table_path(output, "entity_mentions"))
+    assert tuples(published, "entity") == [("Borl",)]
 
 
 def test_the_audit_sets_broken_rows_aside_with_their_finding(spark, make_data, output):

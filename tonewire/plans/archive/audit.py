@@ -11,7 +11,7 @@ from tonewire.operators.annotate import ARTICLE_COLUMNS, predict_sentiment
 from tonewire.operators.ranking import share_within
 from tonewire.sources.archive import archive_rows, publish_day
 from tonewire.sources.scratch import output_path
-from tonewire.sources.sinks import replace_table
+from tonewire.sources.sinks import create_table
 
 # How far stored numbers may be from adding up, since they were computed in single precision.
 TOLERANCE = 0.001
@@ -53,7 +53,7 @@ def archive_score_audit(
     There is a row for each day and :func:`audit_finding`, with its ``share`` of that day's rows.
     """
     audited = archive_rows(spark, data_dir).withColumn("finding", audit_finding())
-    replace_table(audited.where(F.col("finding") != "ok"), output_path(spark, output))
+    create_table(audited.where(F.col("finding") != "ok"), output_path(spark, output))
     counts = audited.groupBy(publish_day(), "finding").agg(F.count("*").alias("n_rows"))
     return counts.withColumn("share", share_within("n_rows", "day"))
 
@@ -78,7 +78,7 @@ def rescore_broken_results(
     unlabelled = F.transform(ARCHIVE_ENTRIES, lambda old: F.array(entry_name(old), entry_type(old)))
     tagged = broken.select(*keep, unlabelled.alias("entities"))
     repaired = predict_sentiment(tagged, sentiment_model, keep)
-    return replace_table(repaired, output_path(spark, output))
+    return create_table(repaired, output_path(spark, output))
 
 
 def archive_day_health(spark: SparkSession, data_dir: str, *, min_articles: int = 10) -> DataFrame:

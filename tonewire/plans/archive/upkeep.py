@@ -8,6 +8,8 @@ from tonewire.functions.entries import ARCHIVE_ENTRIES, entry_label, entry_name,
 from tonewire.sources.archive import archive_articles, archive_rows, publish_day
 from tonewire.sources.scratch import output_path
 from tonewire.sources.sinks import replace_table
+from tonewire.sources.storage import is_same_path
+from tonewire.sources.tables import table_path
 
 
 def sink_volume(results: DataFrame) -> DataFrame:
@@ -24,11 +26,16 @@ def compact_result_archive(
 ) -> DataFrame:
     """Copy the archive into monthly folders without repeated rows, and count before and after.
 
-    The archive itself stays as it is, and a repeated run replaces the copy.
+    The copy is the ``result_archive`` of the data folder ``output``, and a repeated run replaces
+    it. The archive itself stays as it is.
     """
+    copy = table_path(output_path(spark, output), "result_archive")
+    if is_same_path(spark, copy, table_path(data_dir, "result_archive")):
+        raise ValueError("An archive cannot be compacted onto itself.")
+
     month = utc_month("date_publish").alias("month")
     articles = archive_articles(spark, data_dir).select("*", month)
-    stored = replace_table(articles, output_path(spark, output), ["month"])
+    stored = replace_table(articles, copy, ["month"])
     before = archive_rows(spark, data_dir).groupBy(month).agg(F.count("*").alias("rows_before"))
     after = stored.groupBy("month").agg(
         F.count("*").alias("rows_after"),
@@ -42,7 +49,8 @@ def flatten_entity_mentions(
 ) -> DataFrame:
     """Publish the nested results as a flat table with one row per mention.
 
-    Repeated rows count once. ``position`` is the entry's place in its list, from 0.
+    Repeated rows count once. ``position`` is the entry's place in its list, from 0. The table
+    replaces the previous ``entity_mentions`` of the data folder ``output``.
     """
     entries = archive_articles(spark, data_dir).select(
         "*", F.posexplode(ARCHIVE_ENTRIES).alias("position", "entry")
@@ -57,4 +65,4 @@ def flatten_entity_mentions(
         entry_label("entry").alias("sentiment"),
         "score",
     )
-    return replace_table(mentions, output_path(spark, output))
+    return replace_table(mentions, table_path(output_path(spark, output), "entity_mentions"))

@@ -7,7 +7,7 @@ from tonewire.functions.dates import utc_month
 from tonewire.operators.sketches import distinct_estimate, distinct_sketch
 from tonewire.sources.archive import archive_rows, by_brand
 from tonewire.sources.scratch import output_path
-from tonewire.sources.sinks import replace_table
+from tonewire.sources.sinks import create_table
 
 
 def monthly_summaries(results: DataFrame) -> DataFrame:
@@ -36,4 +36,4 @@ def approx_brand_reach(
     The estimates are exact up to about 8,000 distinct values and within a few percent beyond.
     """
     summaries = monthly_summaries(archive_rows(spark, data_dir))
-    return combined_reach(replace_table(summaries, output_path(spark, output)))
+    return combined_reach(create_table(summaries, output_path(spark, output)))

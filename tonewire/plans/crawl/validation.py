@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonewire.functions.dates import utc_date
 from tonewire.functions.text import MODEL_TOKEN_LIMIT, TOKEN, has_more_tokens
 from tonewire.sources.scratch import output_path
-from tonewire.sources.sinks import replace_table
+from tonewire.sources.sinks import create_table
 from tonewire.sources.tables import read_checked_table
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def validate_crawl(spark: SparkSession, data_dir: str, *, output: str | None = N
     judged = articles.withColumn("problems", article_problems()).withColumn(
         "verdict", F.when(valid, "clean").otherwise("quarantine")
     )
-    stored = replace_table(judged, output_path(spark, output), ["verdict"], rebalance=False)
+    stored = create_table(judged, output_path(spark, output), ["verdict"])
 
     counts = stored.select(F.explode("problems").alias("problem")).groupBy("problem").count()
     log.info("Articles per problem: %s", dict(sorted(counts.collect())))

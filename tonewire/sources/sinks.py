@@ -44,15 +44,13 @@ def append_to_sink(results: DataFrame, sink: str, files: int | None = None) -> D
     return written
 
 
-def create_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` at a path that must not exist yet, and return them as stored."""
-    rows.write.parquet(check_location(path))
+def create_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Store ``rows`` at a new path, partitioned by ``folders``, and return them as stored."""
+    rows.write.parquet(check_location(path), partitionBy=list(folders))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_table(
-    rows: DataFrame, path: str, folders: Sequence[str] = (), rebalance: bool = True
-) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` in place of the table that an earlier call wrote, and return them as stored.
 
     ``folders`` are the columns to partition by. Rebalancing on them costs a shuffle, but gives
@@ -65,7 +63,7 @@ def replace_table(
     for name in list_names(rows.sparkSession, check_location(path)):
         if not name.startswith(expected):
             raise FileExistsError(f"Not replacing {path}: {name} is no part of this table.")
-    if folders and rebalance:
+    if folders:
         rows = rows.hint("rebalance", *folders)
     return _write(rows, path, "overwrite", folders, partitionOverwriteMode="static").parquet(path)
 

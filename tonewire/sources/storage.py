@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name the same place, even if one is relative or has no scheme."""
+    located = (locate(spark, path) for path in (first, second))
+    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in a folder; none if it is missing."""
     file_system, location = locate(spark, folder)

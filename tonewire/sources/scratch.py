@@ -5,9 +5,11 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewire.config import check_location
+from tonewire.session import configured
 from tonewire.sources.storage import join_path, make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,9 +39,11 @@ def output_path(spark: SparkSession, output: str | None) -> str:
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and continue from there.
 
-    This cuts the lineage, survives lost executors and tells the planner the true size.
+    This cuts the lineage, survives lost executors and tells the planner the true size. Nothing
+    needs the shuffle files behind the table any more, so Spark is told to free them at once.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    with configured(spark, {FREE_SHUFFLE_FILES: "true"}):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

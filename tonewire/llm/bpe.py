@@ -152,7 +152,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return local_codec().encode(texts)
 
-    return docs.withColumn("token_ids", encode("text"))
+    return docs.withColumn("token_ids", encode(F.make_valid_utf8("text")))
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -202,6 +202,7 @@ def _chunk_bounds(texts: Texts, added_tokens: Iterable[str]) -> np.ndarray:
         starts_word &= following != first_byte
     is_cut = np.zeros(len(texts.data) + 1, bool)
     is_cut[: len(following)] = is_space(texts.data[:-1]) & starts_word
+    is_cut[texts.bounds - 1] = False
     is_cut[texts.bounds] = True
     return run_bounds(is_cut[:-1])
 

@@ -10,7 +10,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,9 +20,14 @@ from tonewire.llm.buffers import Texts, as_struct, bounds_of, slices
 from tonewire.llm.chat import ChatTemplate, format_conversations, load_template
 from tonewire.llm.decontamination import find_contamination
 from tonewire.llm.documents import read_corpus_table, whole_text, with_fields
+from tonewire.llm.language_id import identify_languages, train_language_id
+from tonewire.llm.language_model import score_documents, train_language_model
+from tonewire.llm.near_duplicates import find_near_duplicates
 from tonewire.llm.quality import judge_quality
+from tonewire.llm.recompression import remove_repeated_words
 from tonewire.llm.resources import once_per_worker
 from tonewire.llm.sharding import shard_documents
+from tonewire.llm.suffix_array import remove_repeated_bytes
 from tonewire.operators.shipping import ship_with_tasks
 from tonewire.operators.sizing import spread
 
@@ -39,6 +44,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _held_out(folds: int) -> Column:
+    """Marks one of so many folds of the documents. A null id is never in it."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+
+
 def conversation_digests(turns: DataFrame, tokenizer: str | None = None, **options) -> DataFrame:
     """Format conversations, then read their turns and trained text back from the token ids.
 
@@ -100,6 +110,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", outliers)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of equal and similar texts that each document belongs to."""
+    return find_near_duplicates(_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a model of four fifths of them."""
+    docs, held_out = _documents(spark, data_dir), _held_out(5)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that learned from two thirds of them."""
+    docs, held_out = _documents(spark, data_dir), _held_out(3)
+    identified = identify_languages(spread(docs), train_language_id(docs.where(~held_out)))
+    segments = F.size("segments").alias("n_segments")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", segments)
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """The shard and slot of each document, for shards of nearly equal bytes."""
     return shard_documents(_documents(spark, data_dir), shards).select(
@@ -113,6 +151,19 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that occur earlier."""
+    removed = remove_repeated_bytes(_documents(spark, data_dir))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the sequences of 20 words that occur earlier."""
+    removed = remove_repeated_words(_documents(spark, data_dir))
+    return removed.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """The number of tokens of each document, and digests of the tokens and of their decoding."""
     codec = load_codec(spark, tokenizer)

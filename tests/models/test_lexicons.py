@@ -1,11 +1,13 @@
 """Sentiment from word lists, both short ones and ones that have to be joined."""
 
 import math
+from itertools import permutations
 
 import pytest
 
-from tests.support.inspection import plan_of, records
+from tests.support.inspection import by_id, plan_of, records
 from tests.support.tables import LEXICON, frame, text_frame
+from tonewire.functions.text import tokens
 from tonewire.functions.tone import CLASSES
 from tonewire.models.lexicon import MAX_INLINE_TERMS, Lexicon
 from tonewire.models.weighted_lexicon import MAX_BROADCAST_TERMS, load_weighted_lexicon
@@ -48,6 +50,24 @@ def test_summed_weights_give_finite_probabilities(spark, make_data, max_terms):
     assert_scored(model.add_sentiment(text_frame(spark, list(expected))), expected.values())
 
 
+@pytest.mark.parametrize("max_terms", [MAX_BROADCAST_TERMS, 0], ids=["broadcast", "joined"])
+def test_tenths_that_add_up_to_one_are_neutral_in_any_order(spark, make_data, max_terms):
+    tenths = {f"w{at}": at - 30 for at in range(0, 61, 2)}
+    triples = (words for words in permutations(tenths, 3) if abs(sum(map(tenths.get, words))) == 10)
+    texts = text_frame(spark, [" ".join(words) for words in triples])
+    data_dir = make_data(lexicon=[(term, count / 10) for term, count in tenths.items()])
+    scored = load_weighted_lexicon(spark, data_dir, max_terms).add_sentiment(texts)
+    assert set(by_id(scored, "sentiment")) == {"neutral"}
+
+
+@pytest.mark.parametrize("max_terms", [MAX_BROADCAST_TERMS, 0], ids=["broadcast", "joined"])
+def test_weights_follow_the_tokens_on_letters_of_recent_unicode(spark, make_data, max_terms):
+    texts = text_frame(spark, ["wins\ua7c0", "\U00031350wins", "wins𝒵", "éwins", "wins"])
+    model = load_weighted_lexicon(spark, make_data(lexicon=LEXICON), max_terms)
+    expected = ["positive" if "wins" in own else "neutral" for own in by_id(texts, tokens("text"))]
+    assert by_id(model.add_sentiment(texts), "sentiment") == expected
+
+
 def test_a_short_lexicon_needs_neither_python_nor_a_shuffle(spark):
     lexicon = Lexicon(frame(spark, LEXICON, "lexicon"))
     plan = plan_of(lexicon.add_sentiment(text_frame(spark, ["wins"]).coalesce(1)))

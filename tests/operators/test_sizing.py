@@ -8,13 +8,16 @@ from pyspark import SparkContext
 
 from tests.support.inspection import plan_of
 from tests.support.tables import text_frame
-from tonewire.operators.sizing import MAX_DICTIONARY_ROW_BYTES, collect_if_small, measure, spread
+from tonewire.operators.sizing import MAX_DICTIONARY_BYTES, collect_if_small, measure, spread
 
 
 def test_a_dictionary_is_collected_whole_or_not_at_all(spark):
     assert len(collect_if_small(spark.range(5), 5)) == 5
     assert collect_if_small(spark.range(6), 5) is None
-    assert collect_if_small(text_frame(spark, ["x" * MAX_DICTIONARY_ROW_BYTES]), 5) is None
+    halves = spark.range(2).selectExpr(
+        f"repeat('x', {MAX_DICTIONARY_BYTES // 2} + int(id)) AS text"
+    )
+    assert collect_if_small(halves, 5) is None
 
 
 def test_the_measured_size_covers_all_text(spark):

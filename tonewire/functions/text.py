@@ -4,7 +4,10 @@ A token is a maximal run of Unicode letters and numbers. Everything else, includ
 marks, underscores and emoji, separates tokens. A null text has no tokens.
 """
 
-from pyspark.sql import Column
+import re
+from functools import cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.functions.arrays import join_range
@@ -16,6 +19,24 @@ GAP = r"[^\p{L}\p{N}]*+"
 MODEL_TOKEN_LIMIT = 512
 
 
+@cache
+def python_token_pattern(spark: SparkSession) -> re.Pattern:
+    """``TOKEN`` for Python code in tasks, matching exactly what it matches in the JVM.
+
+    The two know different versions of Unicode, so the JVM is asked which characters it takes.
+    """
+    # No letter or number lies beyond the first four planes.
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    separators = spark._jvm.java.util.regex.Pattern.compile(f"(?!{TOKEN}){GAP}")
+    runs = separators.matcher(characters).replaceAll(" ").split(" ")
+    basic, higher = (
+        "".join(f"{run[0]}-{run[-1]}" for run in runs if run and (run[0] > "\uffff") == is_higher)
+        for is_higher in (False, True)
+    )
+    # Only the basic plane is looked up in a table, so the other ranges are tried only when needed.
+    return re.compile(rf"(?:[{basic}]++|(?=[^\0-\uffff])[{higher}])+")
+
+
 def matches_of(text: Column | str, pattern: str) -> Column:
     """Every match of a regular expression, in order; empty for a null text."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from tonewire.functions.text import TOKEN, stretch, tokens, tokens_with_gaps
-from tonewire.models.phrase_search import build_automaton, search_batch
+from tonewire.functions.text import TOKEN, python_token_pattern, stretch, tokens, tokens_with_gaps
+from tonewire.models.phrase_search import build_automaton, choose_batch, search_batch
 from tonewire.operators.joins import annotate_distinct_texts, join_skewed
 from tonewire.operators.sizing import collect_if_small
 from tonewire.sources.tables import read_table
@@ -36,7 +36,9 @@ class Gazetteer:
         rows = collect_if_small(self.dictionary, max_broadcast_phrases)
         if rows is not None:
             automaton = build_automaton(rows.field("phrase").to_pylist())
-            self._broadcast = dictionary.sparkSession.sparkContext.broadcast((automaton, rows))
+            spark = dictionary.sparkSession
+            searcher = (automaton, rows, python_token_pattern(spark))
+            self._broadcast = spark.sparkContext.broadcast(searcher)
 
     @classmethod
     def load(cls, spark: SparkSession, store: str, attribute: str = "entity_type") -> "Gazetteer":
@@ -79,31 +81,35 @@ class Gazetteer:
         return find_phrases(F.make_valid_utf8(text))
 
     def _join_token_runs(self, texts: DataFrame) -> DataFrame:
-        longest = self.dictionary.agg(F.max(F.size(tokens("phrase")))).first()[0] or 1
-
-        def runs_from(_: Column, first: Column) -> Column:
-            def run(last: Column) -> Column:
-                phrase = stretch("words", "spaced", first, last).alias("phrase")
-                return F.struct(first.alias("first_token"), last.alias("last_token"), phrase)
-
-            stop = F.least(first + longest, F.size("words"))
-            return F.transform(F.sequence(first, stop - 1), run)
-
-        split = texts.withColumns({"words": tokens("text"), "spaced": tokens_with_gaps("text")})
-        runs = split.select("text_key", F.inline(F.flatten(F.transform("words", runs_from))))
-        hits = join_skewed(runs, self.dictionary, ["phrase"])
-        longest_first = (-F.col("last_token")).alias("shortness")
-        hit = F.struct("first_token", longest_first, "last_token", *self.dictionary.columns)
-        by_text = hits.groupBy("text_key").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
-        return by_text.select("text_key", _without_overlap("hits").alias("found"))
-
+        """Look up only the runs that begin with a phrase's first token and have its length."""
+        words = tokens("phrase")
+        openers = self.dictionary.select(words[0].alias("word"), F.size(words).alias("length"))
+        placed = texts.select("text_key", F.posexplode(tokens("text")).alias("first_token", "word"))
+        last_token = (F.col("first_token") + F.col("length") - 1).alias("last_token")
+        candidates = (
+            join_skewed(placed, openers.distinct(), ["word"])
+            .groupBy("text_key")
+            .agg(F.collect_list(F.struct("first_token", last_token)).alias("runs"))
+        )
 
-def _without_overlap(ordered_hits: str) -> Column:
-    def take_if_free(taken: Column, hit: Column) -> Column:
-        overlaps = hit["first_token"] <= F.try_element_at(taken, F.lit(-1))["last_token"]
-        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(hit)))
+        def spelt(run: Column) -> Column:
+            phrase = stretch("words", "spaced", run["first_token"], run["last_token"])
+            return F.when(run["last_token"] < F.size("words"), run.withField("phrase", phrase))
 
-    return F.aggregate(ordered_hits, F.slice(ordered_hits, 1, 0), take_if_free)
+        split = texts.join(candidates, "text_key").withColumns(
+            {"words": tokens("text"), "spaced": tokens_with_gaps("text")}
+        )
+        runs = split.select("text_key", F.inline(F.array_compact(F.transform("runs", spelt))))
+        hit = F.struct("first_token", "last_token", *self.dictionary.columns)
+        by_text = (
+            join_skewed(runs, self.dictionary, ["phrase"])
+            .groupBy("text_key")
+            .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+        )
+        choose = F.arrow_udf(lambda firsts, lasts: choose_batch(firsts, lasts), "array<int>")
+        chosen = by_text.withColumn("chosen", choose("hits.first_token", "hits.last_token"))
+        found = F.transform("chosen", lambda at: F.get("hits", at))
+        return chosen.select("text_key", found.alias("found"))
 
 
 def matches_as_entities(matches: str) -> Column:

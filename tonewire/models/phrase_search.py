@@ -1,14 +1,15 @@
 """The in-task half of the gazetteer: one automaton pass over each text of an Arrow batch."""
 
 import re
+from collections.abc import Iterable
 
 import ahocorasick
 import pyarrow as pa
 
 from tonewire.operators.shipping import ship_with_tasks
 
-# Python's spelling of a run of Unicode letters and numbers.
-_TOKEN = re.compile(r"[^\W_]+")
+# Where a phrase starts, where it stops, and its number.
+Hit = tuple[int, int, int]
 
 
 def build_automaton(phrases: list[str]) -> ahocorasick.Automaton:
@@ -20,41 +21,58 @@ def build_automaton(phrases: list[str]) -> ahocorasick.Automaton:
     return automaton
 
 
-def _leftmost_longest(automaton: ahocorasick.Automaton, text: str) -> list[tuple[int, int, int]]:
-    # Hits come in the order of their ends, so the last one stored for a start is the longest.
-    longest = {}
-    for last, (row, length) in automaton.iter(text):
-        start, stop = last + 1 - length, last + 1
-        if not (text[stop : stop + 1].isalnum() or (start and text[start - 1].isalnum())):
-            longest[start] = (start, stop, row)
+def _leftmost_longest(hits: Iterable[Hit]) -> list[Hit]:
+    """The hits that are left without overlap. Those of one start must come shortest first."""
     chosen, free_from = [], 0
-    for hit in sorted(longest.values()):
+    for hit in sorted({hit[0]: hit for hit in hits}.values()):
         if hit[0] >= free_from:
             chosen.append(hit)
             free_from = hit[1]
     return chosen
 
 
-def _token_spans(text: str, hits: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+def _whole_token_hits(automaton: ahocorasick.Automaton, token: re.Pattern, text: str) -> list[Hit]:
+    hits, in_token = [], token.match
+    for last, (row, length) in automaton.iter(text):
+        start, stop = last + 1 - length, last + 1
+        if not (in_token(text, stop, stop + 1) or (start and in_token(text, start - 1, start))):
+            hits.append((start, stop, row))
+    return hits
+
+
+def _token_spans(token: re.Pattern, text: str, hits: list[Hit]) -> list[tuple[int, int]]:
     spans, counted, counted_to = [], 0, 0
     for start, stop, _ in hits:
-        first = counted + len(_TOKEN.findall(text, counted_to, start))
-        counted, counted_to = first + len(_TOKEN.findall(text, start, stop)), stop
+        first = counted + len(token.findall(text, counted_to, start))
+        counted, counted_to = first + len(token.findall(text, start, stop)), stop
         spans.append((first, counted - 1))
     return spans
 
 
+def choose_batch(first_tokens: pa.ListArray, last_tokens: pa.ListArray) -> pa.ListArray:
+    """For each sorted list of token spans, the positions of the leftmost, longest ones."""
+    chosen = []
+    for firsts, lasts in zip(first_tokens.to_pylist(), last_tokens.to_pylist()):
+        hits = ((first, last + 1, at) for at, (first, last) in enumerate(zip(firsts, lasts)))
+        chosen.append([at for _, _, at in _leftmost_longest(hits)])
+    return pa.array(chosen, pa.list_(pa.int32()))
+
+
 def search_batch(
-    texts: pa.Array, automaton: ahocorasick.Automaton, dictionary: pa.StructArray, spans: bool
+    texts: pa.Array,
+    automaton: ahocorasick.Automaton,
+    dictionary: pa.StructArray,
+    token: re.Pattern,
+    spans: bool,
 ) -> pa.ListArray:
     """For each text, the dictionary rows that it matches, with their token spans if asked."""
     rows, positions, offsets = [], [], [0]
     for text in texts.to_numpy(zero_copy_only=False):
         if text and len(automaton):
-            hits = _leftmost_longest(automaton, text)
+            hits = _leftmost_longest(_whole_token_hits(automaton, token, text))
             rows += [hit[2] for hit in hits]
             if spans:
-                positions += _token_spans(text, hits)
+                positions += _token_spans(token, text, hits)
         offsets.append(len(rows))
 
     matched = dictionary.take(pa.array(rows, pa.int32()))

@@ -59,10 +59,14 @@ class PluginSentimentModel(_Plugin):
 
     def add_sentiment(self, articles: DataFrame) -> DataFrame:
         """Add the model's probabilities for ``text``, their score and the likeliest label."""
+        return self.add_sentiment_of(articles, F.make_valid_utf8("text"))
+
+    def add_sentiment_of(self, articles: DataFrame, model_input: Column) -> DataFrame:
+        """The same for a model that takes something other than the text."""
         predict = self._as_function(articles.sparkSession, "array<double>", _probabilities)
         probabilities = [F.col("probabilities")[at] for at in range(3)]
         columns = sentiment_columns(likeliest_label(*probabilities), *probabilities)
-        scored = articles.withColumn("probabilities", predict(F.make_valid_utf8("text")))
+        scored = articles.withColumn("probabilities", predict(model_input))
         return scored.withColumns(columns).drop("probabilities")
 
 

@@ -2,17 +2,20 @@
 
 With s the summed weight of a text's tokens, the probabilities of positive, neutral and negative
 are proportional to exp(s), exp(1) and exp(-s). A text is thus neutral unless s exceeds 1 or
-falls below -1. The module doubles as a template for plug-ins.
+falls below -1. Weights are added as decimal numbers, so neither their order nor rounding can move
+a text across that line. The module doubles as a template for plug-ins.
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewire.functions.tone import likeliest_label, sentiment_columns
+from tonewire.functions.text import python_token_pattern
 from tonewire.models.base import SentimentModel
 from tonewire.models.lexicon import join_terms, tone_terms
 from tonewire.models.plugin import PluginSentimentModel, Predict
@@ -25,7 +28,11 @@ MAX_BROADCAST_TERMS = 250_000
 NEUTRAL_LOGIT = 1.0
 
 # Beyond this sum the probabilities are exactly 0 and 1 in double precision.
-_SATURATION = 1000.0
+_SATURATION = 1000
+
+# Weights are counted in whole units of this many decimal places.
+_PLACES = 15
+_BATCH_SIZE = 10_000
 
 
 def load_weighted_lexicon(
@@ -36,39 +43,47 @@ def load_weighted_lexicon(
     rows = collect_if_small(terms, max_broadcast_terms)
     if rows is None:
         return _JoinedWeights(terms)
-    weights = spark.sparkContext.broadcast({row["term"]: row["weight"] for row in rows.to_pylist()})
-    return PluginSentimentModel(lambda: _predictor(weights.value), batch_size=10_000)
+    units = {row["term"]: _in_units(row["weight"]) for row in rows.to_pylist()}
+    shared = spark.sparkContext.broadcast((units, python_token_pattern(spark)))
+    return PluginSentimentModel(lambda: _predictor(*shared.value), _BATCH_SIZE)
+
+
+def _in_units(weight: float) -> int:
+    return round(Decimal(repr(weight)).scaleb(_PLACES))
+
 
+def _probabilities(totals: Iterable[int]) -> list[list[float]]:
+    limit = _SATURATION * 10**_PLACES
+    tone = np.array([max(-limit, min(total, limit)) / 10**_PLACES for total in totals])
+    logits = np.column_stack([tone, np.full(len(tone), NEUTRAL_LOGIT), -tone])
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return (odds / odds.sum(axis=1, keepdims=True)).tolist()
 
-def _predictor(weights: dict[str, float]) -> Predict:
-    split = re.compile(r"[^\W_]+").findall
 
+def _predictor(units: dict[str, int], token: re.Pattern) -> Predict:
     def predict(texts: list[str | None]) -> list[list[float]]:
-        found = (map(weights.get, map(str.lower, split(text or ""))) for text in texts)
-        tone = np.clip([sum(filter(None, each)) for each in found], -_SATURATION, _SATURATION)
-        logits = np.column_stack([tone, np.full(len(tone), NEUTRAL_LOGIT), -tone])
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return (odds / odds.sum(axis=1, keepdims=True)).tolist()
+        found = (map(units.get, map(str.lower, token.findall(text or ""))) for text in texts)
+        return _probabilities(sum(filter(None, each)) for each in found)
 
     return predict
 
 
+def _predict_from_weights(lists: list[list[float] | None]) -> list[list[float]]:
+    return _probabilities(sum(map(_in_units, weights or ())) for weights in lists)
+
+
 @dataclass(frozen=True)
 class _JoinedWeights:
     terms: DataFrame
 
     def add_sentiment(self, articles: DataFrame) -> DataFrame:
-        def sum_weights(texts: DataFrame) -> DataFrame:
-            total = F.greatest(F.least(F.sum("weight"), F.lit(_SATURATION)), F.lit(-_SATURATION))
-            return join_terms(texts, self.terms).groupBy("text_key").agg(total.alias("tone"))
-
-        tone = F.coalesce("tone", F.lit(0.0))
-        logits = [tone, F.lit(NEUTRAL_LOGIT), -tone]
-        odds = [F.exp(logit - F.greatest(*logits)) for logit in logits]
-        probabilities = [share / sum(odds) for share in odds]
-        columns = sentiment_columns(likeliest_label(*probabilities), *probabilities)
-        weighed = annotate_distinct_texts(articles, "text", sum_weights)
-        return weighed.withColumns(columns).drop("tone")
+        def look_up(texts: DataFrame) -> DataFrame:
+            weights = F.collect_list("weight").alias("weights")
+            return join_terms(texts, self.terms).groupBy("text_key").agg(weights)
+
+        weighed = annotate_distinct_texts(articles, "text", look_up)
+        model = PluginSentimentModel(lambda: _predict_from_weights, _BATCH_SIZE)
+        return model.add_sentiment_of(weighed, F.col("weights")).drop("weights")
 
 
 ship_with_tasks(__name__)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tonewire.sources.storage import parquet_layout
 
 MAX_BROADCAST_BYTES = 64 << 20
-MAX_DICTIONARY_ROW_BYTES = 512
+MAX_DICTIONARY_BYTES = 16 << 20
+
+_USUAL_ROW_BYTES = 512
 
 # Spark's defaults for the largest row group it writes and the smallest piece of a file it reads.
 ROW_GROUP_BYTES = 128 << 20
@@ -43,15 +45,19 @@ def measure(df: DataFrame) -> Size:
 
 
 def collect_if_small(dictionary: DataFrame, max_rows: int) -> pa.StructArray | None:
-    """All rows of a dictionary, or None if there are too many or one is too wide.
+    """All rows of a dictionary, or None if they are too many or too large in all.
 
-    At most ``max_rows + 1`` rows of ``MAX_DICTIONARY_ROW_BYTES`` are fetched to find out.
+    Finding out fetches at most ``max_rows + 1`` rows, and of wide ones only their size.
     """
-    checked = dictionary.withColumn("fits", _row_bytes() <= MAX_DICTIONARY_ROW_BYTES)
-    blanked = {name: F.when(F.col("fits"), F.col(name)) for name in dictionary.columns}
-    rows = checked.withColumns(blanked).limit(max_rows + 1).toArrow()
-    if len(rows) > max_rows or not rows["fits"].to_numpy().all():
+    sized = dictionary.withColumn("row_bytes", _row_bytes())
+    is_usual = F.col("row_bytes") <= _USUAL_ROW_BYTES
+    blanked = {name: F.when(is_usual, F.col(name)) for name in dictionary.columns}
+    rows = sized.withColumns(blanked).limit(max_rows + 1).toArrow()
+    sizes = rows["row_bytes"].to_numpy()
+    if len(rows) > max_rows or sizes.sum() > MAX_DICTIONARY_BYTES:
         return None
+    if (sizes > _USUAL_ROW_BYTES).any():
+        rows = dictionary.toArrow()
     columns = [rows[name].combine_chunks() for name in dictionary.columns]
     return pa.StructArray.from_arrays(columns, dictionary.columns)
 

@@ -34,6 +34,16 @@ def test_each_article_gets_one_row_whatever_its_number_of_classes(spark):
     ]
 
 
+def test_a_long_text_is_read_to_its_end_by_a_model_that_cuts_its_input(spark):
+    model = AnnotationPipeline(
+        SQLTransformer(statement=ANNOTATOR.replace("(text", "(left(text, 512)"))
+    )
+    text = f"Acme 0.25 {'word ' * 97}Borlington 0.75 {'x' * 2_000} Vask"
+    [row] = tuples(analyse_articles(text_frame(spark, [text]), model, model, ["id"]))
+    assert [name for name, _, _ in row[-1]] == ["Acme", "Borlington", "Vask"]
+    assert row[1] == 0.5
+
+
 def stand_in_stage(*_: str) -> Mock:
     """A pipeline stage whose setters can be chained and remember their arguments."""
     stage = Mock(Transformer)

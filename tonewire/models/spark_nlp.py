@@ -4,11 +4,12 @@ The loaders need the optional ``spark-nlp`` package and its jar, and download th
 """
 
 import importlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from types import ModuleType
 
 from pyspark.ml import Pipeline, Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.functions.annotations import (
@@ -17,8 +18,9 @@ from tonewire.functions.annotations import (
     first_class,
     first_label,
 )
-from tonewire.functions.text import MODEL_TOKEN_LIMIT
-from tonewire.functions.tone import CLASSES, sentiment_columns
+from tonewire.functions.text import MODEL_TOKEN_LIMIT, matches_of
+from tonewire.functions.tone import CLASSES, likeliest_label, sentiment_columns
+from tonewire.operators.joins import annotate_distinct_texts
 
 # Published Spark NLP weights. An entity model is a chain of (annotator, weights, output column).
 ENTITY_CHAINS = {
@@ -30,24 +32,68 @@ ENTITY_CHAINS = {
 }
 FINANCE_SENTIMENT = "classifierdl_bertwiki_finance_sentiment_pipeline"
 
+# So many characters cannot make more pieces than a model takes, its own markers included.
+WINDOW_CHARS = MODEL_TOKEN_LIMIT - 12
+
+# A window ends with the text, or else after a sentence, after a word, or wherever it must.
+_WINDOW = (
+    rf"(?s).{{1,{WINDOW_CHARS}}}\z|.{{1,{WINDOW_CHARS - 2}}}[.!?]\s"
+    rf"|.{{1,{WINDOW_CHARS - 1}}}\s|.{{{WINDOW_CHARS}}}"
+)
+
 
 @dataclass(frozen=True)
 class AnnotationPipeline:
-    """A fitted pipeline that reads ``text`` and adds ``ner_chunk`` or ``class`` annotations."""
+    """A fitted pipeline that reads ``text`` and adds ``ner_chunk`` or ``class`` annotations.
+
+    Such pipelines ignore what exceeds their input, so they get a long text in windows.
+    """
 
     pipeline: Transformer
 
     def add_entities(self, articles: DataFrame) -> DataFrame:
         """Add ``entities`` from the pipeline's chunks."""
-        entities = F.coalesce(chunk_entities(), F.array()).alias("entities")
-        return self.pipeline.transform(articles).select(*articles.columns, entities)
+
+        def in_order(windows: GroupedData) -> DataFrame:
+            lists = F.sort_array(F.collect_list(F.struct("position", "entities")))["entities"]
+            return windows.agg(F.flatten(lists).alias("entities"))
+
+        return _in_windows(articles, self._entities, in_order)
 
     def add_sentiment(self, articles: DataFrame) -> DataFrame:
-        """Add the label and numbers of the pipeline's first class annotation."""
+        """Add the label and numbers of the first class annotation, or their mean over windows."""
+
+        def averaged(windows: GroupedData) -> DataFrame:
+            means = [F.avg(name) for name in CLASSES]
+            columns = sentiment_columns(likeliest_label(*means), *means)
+            return windows.agg(*(value.alias(name) for name, value in columns.items()))
+
+        return _in_windows(articles, self._sentiment, averaged)
+
+    def _entities(self, texts: DataFrame) -> DataFrame:
+        entities = F.coalesce(chunk_entities(), F.array()).alias("entities")
+        return self.pipeline.transform(texts).select(*texts.columns, entities)
+
+    def _sentiment(self, texts: DataFrame) -> DataFrame:
         probabilities = (class_probability(first_class(), name) for name in CLASSES)
         columns = sentiment_columns(first_label(), *probabilities)
-        scored = self.pipeline.transform(articles).withColumns(columns)
-        return scored.select(*articles.columns, *columns)
+        return self.pipeline.transform(texts).withColumns(columns).select(*texts.columns, *columns)
+
+
+def _in_windows(
+    articles: DataFrame,
+    annotate: Callable[[DataFrame], DataFrame],
+    combine: Callable[[GroupedData], DataFrame],
+) -> DataFrame:
+    """Annotate short texts where they are. Only the windows of long ones are shuffled."""
+
+    def by_window(texts: DataFrame) -> DataFrame:
+        windows = F.posexplode(matches_of("text", _WINDOW)).alias("position", "text")
+        return combine(annotate(texts.select("text_key", windows)).groupBy("text_key"))
+
+    is_long = F.zeroifnull(F.length("text")) > WINDOW_CHARS
+    long = annotate_distinct_texts(articles.where(is_long), "text", by_window)
+    return annotate(articles.where(~is_long)).unionByName(long)
 
 
 def _spark_nlp(module: str) -> ModuleType:
@@ -70,7 +116,9 @@ def load_entity_pipeline(spark: SparkSession, name: str) -> AnnotationPipeline:
     for kind, weights, output in ENTITY_CHAINS[name]:
         annotator = getattr(annotators, kind).pretrained(weights, "en")
         if kind.endswith("ForTokenClassification"):
-            annotator.setCaseSensitive(True).setMaxSentenceLength(MODEL_TOKEN_LIMIT)
+            annotator.setCaseSensitive(True)
+        if kind.endswith(("ForTokenClassification", "Embeddings")):
+            annotator.setMaxSentenceLength(MODEL_TOKEN_LIMIT)
         available = wire(annotator, available, output)
     wire(annotators.NerConverter(), [*tokenized, "tags"], "ner_chunk")
 

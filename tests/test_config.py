@@ -16,7 +16,6 @@ LOCATIONS = {"EXTRACTION_BUCKET_NAME": "crawl", "SENTIMENT_BUCKET_NAME": "result
     [
         "2022-04-26",
         "2022-04-26T23:59:59",
-        "2022-04-27T01:00:00+02:00",
         dt.date(2022, 4, 26),
         dt.datetime(2022, 4, 26, 12),
     ],
@@ -35,6 +34,7 @@ def test_the_crawl_day_defaults_to_yesterday():
         ({"source": 7}, TypeError, "Bucket name is not a string."),
         ({"sink": ["out"]}, TypeError, "Bucket name is not a string."),
         ({"sink": ""}, ValueError, "Bucket name is empty."),
+        ({"date": "2022-04-26T23:30:00-05:00"}, ValueError, "Extraction date has a time zone."),
         ({"date": 20220426}, TypeError, "Extraction date is not a string or datetime."),
         ({"date": "2022-13-01"}, ValueError, "Extraction date isn't ISO format."),
         ({"date": "20220426"}, ValueError, "Extraction date isn't ISO format."),

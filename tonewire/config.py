@@ -63,7 +63,9 @@ def crawl_day(value: DateLike | None = None) -> dt.date:
         return today - dt.timedelta(days=1)
     day = _parse_iso(value) if isinstance(value, str) else value
     if isinstance(day, dt.datetime):
-        day = (day.astimezone(dt.UTC) if day.tzinfo else day).date()
+        if day.tzinfo:
+            raise ValueError("Extraction date has a time zone.")
+        day = day.date()
     if not isinstance(day, dt.date):
         raise TypeError("Extraction date is not a string or datetime.")
     if day > today:

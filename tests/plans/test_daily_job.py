@@ -1,6 +1,7 @@
 """The daily job from crawl folders to sink, for one day and for many."""
 
 import datetime as dt
+import logging
 from dataclasses import replace
 
 import pytest
@@ -96,6 +97,14 @@ def test_a_day_without_entities_gives_no_rows(spark, config, write_mode):
     assert run_daily_job(spark, replace(config, date=days(-2), write_mode=write_mode)).isEmpty()
 
 
+@pytest.mark.parametrize("write_mode", ["append", "replace_day"])
+@pytest.mark.parametrize(("day", "n_rows"), [(DAY, 4), (days(-2), 1)])
+def test_the_loaded_rows_are_logged(spark, config, caplog, write_mode, day, n_rows):
+    with caplog.at_level(logging.INFO, "tonewire"):
+        run_daily_job(spark, replace(config, date=day, write_mode=write_mode))
+    assert f"Loaded {n_rows} articles of {day} in language 'en'" in caplog.text
+
+
 def test_a_crawl_needs_no_ids(spark, config, tmp_path):
     source = str(tmp_path / "anonymous")
     frame(spark, CRAWL, "articles").drop("article_id").write.parquet(source)

@@ -67,3 +67,16 @@ def test_a_table_without_merges_cannot_be_read(spark, output):
     assert not table.exists()
     with pytest.raises(FileNotFoundError, match="Nothing has been merged"):
         table.read()
+
+
+def test_a_compacted_table_is_plain_parquet_and_takes_further_merges(spark, output):
+    table = MergeTable(spark, output, add_up, fan_in=3, keys=["key"])
+    for keys in (["a", "b"], ["b", None]):
+        table.merge(frame(spark, [(key, 1) for key in keys], SCHEMA))
+    folder = table.compact()
+    assert tuples(spark.read.parquet(folder), "key", "n") == [("a", 1), ("b", 2), (None, 1)]
+    assert table.compact() == folder and len(table.superseded_folders()) == 2
+
+    for done in range(1, 5):
+        table.merge(frame(spark, [("c", 1), (None, 1)], SCHEMA))
+        assert tuples(table.read()) == [("a", 1), ("b", 2), ("c", done), (None, 1 + done)]

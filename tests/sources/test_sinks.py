@@ -1,6 +1,7 @@
 """Appending to sinks and replacing their parts."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.inspection import data_files, tuples
 from tests.support.tables import DAY, days, frame
+from tonewire.sources import sinks
 from tonewire.sources.crawl import day_folder
 from tonewire.sources.sinks import append_to_sink, create_table, replace_days, replace_table
 
@@ -36,6 +38,19 @@ def test_an_upload_has_the_requested_number_of_files(spark, output):
     assert len(data_files(output)) == 3
 
 
+def test_an_upload_never_lists_the_sink_and_a_failed_one_leaves_nothing(spark, output, monkeypatch):
+    append_to_sink(spark.range(1), output)
+    listed, before = Mock(wraps=sinks.list_names), sorted(Path(output).iterdir())
+    monkeypatch.setattr(sinks, "list_names", listed)
+
+    lost = F.raise_error(F.format_string("task %d lost", "id")).cast("long").alias("id")
+    with pytest.raises(Exception, match="task 0 lost"):
+        append_to_sink(spark.range(1, numPartitions=1).select(lost), output)
+    assert sorted(Path(output).iterdir()) == before
+    assert len(append_to_sink(spark.range(1), output, files=1).inputFiles()) == 1
+    assert output not in [call.args[1] for call in listed.call_args_list]
+
+
 def test_a_sink_is_named_by_a_string(spark, tmp_path):
     with pytest.raises(TypeError, match="not a string"):
         append_to_sink(spark.range(1), tmp_path)

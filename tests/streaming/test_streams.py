@@ -1,6 +1,7 @@
 """Streams give the same results whatever the batches, restarts and replays."""
 
 import datetime as dt
+import json
 import shutil
 from collections.abc import Callable
 from itertools import count
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.inspection import tuples
+from tests.support.inspection import data_files, tuples
 from tests.support.tables import (
     DAY,
     GAZETTEER,
@@ -28,7 +29,12 @@ from tonewire.models.gazetteer import Gazetteer
 from tonewire.models.lexicon import Lexicon
 from tonewire.sources.sinks import read_dated_results
 from tonewire.streaming import coverage, crawl, model_outputs
-from tonewire.streaming.runtime import STATE_DEFAULTS, StreamTarget, read_arrivals
+from tonewire.streaming.runtime import (
+    STATE_DEFAULTS,
+    ForeignOutputError,
+    StreamTarget,
+    read_arrivals,
+)
 
 
 class Deployment:
@@ -83,6 +89,26 @@ def test_each_result_is_written_exactly_once(spark, tmp_path, dictionaries):
     assert Path(stream.output, "date_crawled=2022-04-06", "language=en").is_dir()
 
 
+@pytest.mark.parametrize("merging", [False, True], ids=["batch_folders", "merge_table"])
+def test_output_and_progress_only_work_together(spark, tmp_path, dictionaries, merging):
+    def start(articles, target):
+        if merging:
+            return crawl.start_crawl_counts(articles, target)
+        return crawl.start_entity_sentiment(articles, *dictionaries, target)
+
+    stream = Deployment(spark, tmp_path, start, "articles")
+    stream.deliver("articles", article(1, "Acme wins"))
+    stream.run()
+    stream.deliver("articles", article(2, "Borl loses"))
+    output, progress, before = stream.output, stream.progress, data_files(tmp_path)
+
+    for folders in ((output, f"{progress}-new"), (f"{output}-new", progress)):
+        stream.output, stream.progress = folders
+        with pytest.raises(ForeignOutputError, match="was not written by the stream"):
+            stream.run()
+    assert data_files(tmp_path) == before
+
+
 def test_crawl_counts_ignore_copies_across_restarts(spark, tmp_path):
     stream = Deployment(spark, tmp_path, crawl.start_crawl_counts, "articles")
     counts = crawl.crawl_count_table(spark, stream.output)
@@ -143,6 +169,10 @@ def test_model_outputs_pair_up_once_in_either_order_within_a_day(spark, tmp_path
         (1, hours(50), "neutral", entries),
         (2, hours(26), "neutral", entries),
     ]
+    [(waiting,)] = tuples(
+        spark.read.format("statestore").load(str(stream.progress)), "value.groupState.waiting"
+    )
+    assert list(json.loads(waiting)) == ["4"]
 
 
 def test_a_late_result_updates_its_windows_and_unites_two_bursts(spark, tmp_path):

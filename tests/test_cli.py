@@ -57,6 +57,24 @@ def test_an_unknown_option_lists_the_known_ones(data_dir):
         main(["run", "top_entities_per_day", "--data", data_dir, "--option", "bottom=1"])
 
 
+def test_a_job_that_stores_files_needs_a_folder_for_them(data_dir):
+    with pytest.raises(SystemExit, match="--option output=FOLDER"):
+        main(["run", "compact_result_archive", "--data", data_dir])
+
+
+def test_an_upsert_table_is_read_and_compacted(spark, data_dir, output, capsys):
+    folders = ["--pages", output, "--quarantine", f"{output}-quarantine"]
+    for _ in range(2):
+        main(["merge-pages", "--delivery", table_path(data_dir, "articles"), *folders])
+    main(["table", "read", "pages", "--path", output, "--result", f"{output}-rows"])
+    main(["table", "compact", "pages", "--path", output])
+    for folder in (f"{output}-rows", capsys.readouterr().out.strip()):
+        assert tuples(spark.read.parquet(folder), "article_id") == [(1,), (2,)]
+
+    main(["table", "superseded", "pages", "--path", output])
+    assert len(capsys.readouterr().out.splitlines()) == 2
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["list"])
     purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -7,7 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewire.config import DEFAULT_ENTITY_MODEL, DEFAULT_SENTIMENT_MODEL, ENVIRONMENT, JobConfig
@@ -18,6 +18,7 @@ from tonewire.plans.catalog import data_folder_jobs
 from tonewire.plans.crawl.pages import merge_delivery, page_table
 from tonewire.plans.daily.backfill import backfill
 from tonewire.plans.daily.job import run_daily_job
+from tonewire.plans.daily.retag import entity_list_table
 from tonewire.session import build_session
 from tonewire.sources.tables import check_schema, read_as_stored
 from tonewire.streaming import coverage, crawl, model_outputs
@@ -34,6 +35,15 @@ STREAM_INPUTS = {
     "model-outputs": ["entity_annotations", "sentiment_annotations"],
 }
 
+# The tables that take upserts, by the command or stream that keeps them.
+MERGE_TABLES = {
+    "pages": page_table,
+    "entity-lists": entity_list_table,
+    "crawl-counts": crawl.crawl_count_table,
+    "brand-scoreboard": crawl.scoreboard_table,
+    "brand-panes": coverage.pane_table,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -84,11 +94,28 @@ def _run(arguments: argparse.Namespace) -> None:
     known = list(inspect.signature(job).parameters)[2:]
     if not options.keys() <= set(known):
         raise SystemExit(f"The options of {arguments.job} are: {', '.join(known) or 'none'}.")
-    result = job(_session(), arguments.data, **options)
-    if arguments.result:
-        result.write.parquet(arguments.result)
+    if "output" in known and not options.get("output"):
+        raise SystemExit(f"{arguments.job} stores files; say where with --option output=FOLDER.")
+    _hand_over(job(_session(), arguments.data, **options), arguments.result)
+
+
+def _hand_over(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
     else:
-        result.show(truncate=60)
+        rows.show(truncate=60)
+
+
+def _table(arguments: argparse.Namespace) -> None:
+    table = MERGE_TABLES[arguments.kind](_session(), arguments.path)
+    match arguments.action:
+        case "read":
+            _hand_over(table.read(), arguments.result)
+        case "compact":
+            print(table.compact())
+        case _:
+            for folder in table.superseded_folders():
+                print(folder)
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -163,6 +190,12 @@ def _parser() -> argparse.ArgumentParser:
     pages.add_argument("--pages", required=True, help="the folder of the page table")
     pages.add_argument("--quarantine", required=True, help="the folder for rows without url")
 
+    table = command("table", _table, "Read or compact an upsert table, or list its stale folders.")
+    table.add_argument("action", choices=["read", "compact", "superseded"])
+    table.add_argument("kind", choices=list(MERGE_TABLES))
+    table.add_argument("--path", required=True, help="the folder of the table")
+    table.add_argument("--result", help="a new folder for what is read; by default it is shown")
+
     command("list", _list, "List the jobs and reports that 'run' knows.")
 
     run = command("run", _run, "Run a job or report on a data folder.")

@@ -5,6 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tonewire.operators.bloom import split_by_keys
 
 
 def once_per_article(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -16,15 +19,31 @@ def once_per_article(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select("article_id", *columns).dropDuplicates(["article_id"])
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Pass each ``article_id`` of a stream on once, however much later its copies arrive.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each article's row once, with ``n_copies``. For wide rows, of which few are repeated.
 
-    Streaming deduplication has no step before the shuffle, so a flood of copies would all go to
-    one task. Each Arrow batch is therefore thinned where it is read.
+    The ids are counted first, and only the rows that may have copies are shuffled.
+    """
+    repeated = rows.groupBy("article_id").count().where(F.col("count") > 1)
+    suspects, singles = split_by_keys(rows, repeated, ["article_id"])
+    counted = suspects.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    return counted.union(singles.withColumn("n_copies", F.lit(1)))
+
+
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, where it is read.
+
+    Stateful steps have no stage before their shuffle, so a flood of copies would all go to one
+    task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch["article_id"].to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(["article_id"])
+    return stream.mapInArrow(thin, stream.schema)
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Pass each ``article_id`` of a stream on once, however much later its copies arrive."""
+    return thin_copies(stream).dropDuplicates(["article_id"])

@@ -24,7 +24,7 @@ def _latest_fetch(fetches: DataFrame) -> DataFrame:
 
 def page_table(spark: SparkSession, path: str) -> MergeTable:
     """The stored table with the latest fetch of every url and the day it was first crawled."""
-    return MergeTable(spark, path, _latest_fetch)
+    return MergeTable(spark, path, _latest_fetch, keys=["url"])
 
 
 def merge_delivery(delivery: DataFrame, pages: MergeTable, quarantine: str) -> None:

@@ -7,7 +7,7 @@ from tonewire.models.base import EntityModel, SentimentModel
 from tonewire.models.registry import ENTITY_MODELS, SENTIMENT_MODELS
 from tonewire.operators.annotate import ARTICLE_COLUMNS, analyse_articles, dated_columns
 from tonewire.operators.sizing import spread
-from tonewire.sources.crawl import load_day
+from tonewire.sources.crawl import logged_load, prepared_day
 from tonewire.sources.scratch import output_path
 from tonewire.sources.sinks import append_to_sink, replace_day
 from tonewire.sources.tables import table_path
@@ -28,20 +28,20 @@ def load_models(spark: SparkSession, config: JobConfig) -> tuple[EntityModel, Se
 def run_daily_job(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Write one row per headline with an entity to the sink, and return this run's rows.
 
-    With the dictionary models an appended day goes from scan to sink without a shuffle.
+    With the dictionary models an appended day goes from scan to sink in one pass without a shuffle.
     """
     day, language = config.date, config.language
     models = load_models(spark, config)
-    articles = load_day(spark, config.source, day, language, config.partitions, config.limit)
+    articles = prepared_day(spark, config.source, day, language, config.limit)
 
     appending = config.write_mode == "append"
     headlines = articles.select(*(ARTICLE_COLUMNS if appending else dated_columns(articles)))
-    if config.partitions is None:
-        headlines = spread(headlines)
-    results = analyse_articles(headlines, *models, headlines.columns)
-    if appending:
-        return append_to_sink(results, config.sink)
-    return replace_day(results, config.sink, day, language)
+    headlines = headlines.repartition(config.partitions) if config.partitions else spread(headlines)
+    with logged_load(headlines, day, language) as counted:
+        results = analyse_articles(counted, *models, headlines.columns)
+        if appending:
+            return append_to_sink(results, config.sink)
+        return replace_day(results, config.sink, day, language)
 
 
 def daily_entity_sentiment(

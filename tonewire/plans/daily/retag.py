@@ -17,7 +17,7 @@ from tonewire.sources.tables import read_table
 
 def entity_list_table(spark: SparkSession, path: str) -> MergeTable:
     """The stored (article_id, entities) of the articles that have an entity."""
-    return MergeTable(spark, path, latest_version_by(["article_id"]))
+    return MergeTable(spark, path, latest_version_by(["article_id"]), keys=["article_id"])
 
 
 def retag(headlines: DataFrame, dictionary: DataFrame, table: MergeTable) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -74,43 +76,76 @@ def prepare_articles(crawl: DataFrame) -> DataFrame:
     return crawl.withColumn("date_publish", publish_time(crawl)).withColumnRenamed("title", "text")
 
 
-def load_day(
+def prepared_day(
     spark: SparkSession,
     source: str,
     date: DateLike | None = None,
     language: str = DEFAULT_LANGUAGE,
-    partitions: int | None = None,
     limit: int | None = None,
     order_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Load and prepare one crawl day (yesterday by default) and log how many rows it has.
+    """One prepared crawl day (yesterday by default), for jobs that count it as they go.
 
     With a ``limit``, some rows are picked once and stored, so that every later step and every
     retried task sees the same ones. They are the first by the columns ``order_by``, if given,
-    which makes a trial repeatable. The count reads no text, so it costs next to nothing.
+    which makes a trial repeatable.
     """
     day = crawl_day(date)
     check_text(language, "Language")
-    check_count(partitions, "Partitions")
     check_count(limit, "Limit", minimum=0)
 
     articles = prepare_articles(read_crawl_day(spark, source, day, language))
-    if limit is not None:
-        candidates = articles.orderBy(*order_by) if order_by else articles
-        articles = materialize(candidates.limit(limit), "trial_articles")
-
-    by_task = articles.select(F.spark_partition_id().alias("task"))
-    n_rows, n_tasks = by_task.agg(F.count("*"), F.zeroifnull(F.max("task") + 1)).first()
-    log.info(
-        "Loaded %d articles of %s in language %r into %d partitions.",
-        n_rows,
-        day,
-        language,
-        partitions or n_tasks,
-    )
+    if limit is None:
+        return articles
+    candidates = articles.orderBy(*order_by) if order_by else articles
+    return materialize(candidates.limit(limit), "trial_articles")
+
+
+def log_load(day: dt.date, language: str, n_rows: int, n_partitions: int) -> None:
+    """Log the size of a loaded day."""
+    message = "Loaded %d articles of %s in language %r into %d partitions."
+    log.info(message, n_rows, day, language, n_partitions)
+
+
+def load_day(
+    spark: SparkSession,
+    source: str,
+    date: DateLike | None = None,
+    language: str = DEFAULT_LANGUAGE,
+    partitions: int | None = None,
+    limit: int | None = None,
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """Load a :func:`prepared_day` and log how many rows it has. The count reads no text."""
+    day = crawl_day(date)
+    check_count(partitions, "Partitions")
+    articles = prepared_day(spark, source, day, language, limit, order_by)
+    n_rows, n_tasks = _by_task(articles).agg(*_load_counts()).first()
+    log_load(day, language, n_rows, partitions or n_tasks)
     return articles if partitions is None else articles.repartition(partitions)
 
 
+@contextmanager
+def logged_load(articles: DataFrame, day: dt.date, language: str) -> Iterator[DataFrame]:
+    """Hand on ``articles``, and log their number as the write inside the block counted it."""
+    seen = Observation()
+    yield _by_task(articles).observe(seen, *_load_counts()).drop("task")
+    try:
+        counts = seen.get
+    except Py4JJavaError:
+        counts = {}
+    # Spark discards its counts if a later step turns out to have no rows.
+    log_load(day, language, **(counts or _by_task(articles).agg(*_load_counts()).first().asDict()))
+
+
+def _by_task(articles: DataFrame) -> DataFrame:
+    return articles.withColumn("task", F.spark_partition_id())
+
+
+def _load_counts() -> list[Column]:
+    return [F.count("*").alias("n_rows"), F.zeroifnull(F.max("task") + 1).alias("n_partitions")]
+
+
 def english_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English rows of a data folder's ``articles`` table, repeats included."""
     return read_table(spark, data_dir, "articles").where(F.col("language") == "en")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.config import check_count, check_location
+from tonewire.operators.bloom import split_by_keys
+from tonewire.sources.layouts import MERGED, claim_layout
 from tonewire.sources.storage import exists, join_path, list_names
 
 VERSION = "table_version"
@@ -30,6 +32,10 @@ def latest_version_by(keys: Sequence[str]) -> Fold:
     return fold
 
 
+def _stamped(rows: DataFrame, version: int) -> DataFrame:
+    return rows.withColumn(VERSION, F.lit(version).cast("long"))
+
+
 class _Part(NamedTuple):
     """A folder with the changes up to a version. It replaces all earlier parts of lower levels."""
 
@@ -46,14 +52,20 @@ class MergeTable:
     of one level have gathered, they are folded into one of the next level, so the number of
     folders to read grows only with the logarithm of the number of merges.
 
+    If the ``keys`` are named, reading leaves the bulk of the table where it is: of the oldest
+    folded folder, only the rows that later changes may concern are shuffled.
+
     A folder counts only once Spark has put its ``_SUCCESS`` file there. Stored files are never
     altered, so a merge that stops halfway leaves the previous state readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold: Fold, fan_in: int = 8):
+    def __init__(
+        self, spark: SparkSession, path: str, fold: Fold, fan_in: int = 8, keys: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = check_location(path)
         self.fold = fold
+        self.keys = keys
         self.fan_in = check_count(fan_in, "Fan-in", minimum=2)
 
     def exists(self) -> bool:
@@ -62,11 +74,24 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._current_parts()
-        if not parts:
-            raise FileNotFoundError(f"Nothing has been merged into {self.path} yet.")
-        rows = self.spark.read.parquet(*(part.path for part in parts))
-        return (rows if len(parts) == 1 else self.fold(rows)).drop(VERSION)
+        *recent, oldest = parts = self._readable_parts()
+        if not recent:
+            return self._stored([oldest]).drop(VERSION)
+        if not (self.keys and oldest.level):
+            return self.fold(self._stored(parts)).drop(VERSION)
+        changes = self._stored(recent)
+        touched, untouched = split_by_keys(self._stored([oldest]), changes, self.keys)
+        return untouched.drop(VERSION).unionByName(self.fold(touched.union(changes)).drop(VERSION))
+
+    def compact(self) -> str:
+        """Fold the table into one folder, which any Parquet reader can use, and return its path.
+
+        This counts as writing, so no merge may run at the same time.
+        """
+        parts = self._readable_parts()
+        if len(parts) == 1:
+            return parts[0].path
+        return self._store(self.read(), parts[0].version, parts[-1].level + 1)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or update ``changes``, which hold at most one row per key.
@@ -90,15 +115,12 @@ class MergeTable:
         level = 0
         while sum(part.level == level for part in parts) + 1 >= self.fan_in:
             level += 1
-        stamp = {VERSION: F.lit(version).cast("long")}
-        rows = changes.withColumns(stamp)
         if level:
+            rows = _stamped(changes, version)
             absorbed = (part.path for part in parts if part.level < level)
             stored = changes.sparkSession.read.schema(rows.schema).parquet(*absorbed)
-            rows = self.fold(rows.union(stored)).withColumns(stamp)
-
-        folder = join_path(self.path, f"{version:012d}-{level}-{uuid.uuid4().hex}")
-        rows.write.option(_WRITE_SUCCESS_FILE, True).parquet(folder)
+            changes = self.fold(rows.union(stored))
+        self._store(changes, version, level)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for a retention job to expire."""
@@ -106,6 +128,20 @@ class MergeTable:
         settled = (part for part in self._parts() if current and part.version <= current[0].version)
         return [part.path for part in settled if part not in current]
 
+    def _store(self, rows: DataFrame, version: int, level: int) -> str:
+        claim_layout(self.spark, self.path, MERGED)
+        folder = join_path(self.path, f"{version:012d}-{level}-{uuid.uuid4().hex}")
+        _stamped(rows, version).write.option(_WRITE_SUCCESS_FILE, True).parquet(folder)
+        return folder
+
+    def _stored(self, parts: Sequence[_Part]) -> DataFrame:
+        return self.spark.read.parquet(*(part.path for part in parts))
+
+    def _readable_parts(self) -> list[_Part]:
+        if not (parts := self._current_parts()):
+            raise FileNotFoundError(f"Nothing has been merged into {self.path} yet.")
+        return parts
+
     def _current_parts(self) -> list[_Part]:
         """The complete parts that no later one replaces, newest first."""
         current = []

@@ -2,16 +2,17 @@
 
 import datetime as dt
 import logging
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonewire.config import check_count, check_location
 from tonewire.functions.entries import RESULT_ENTRIES
 from tonewire.sources.crawl import FOLDER_COLUMNS, day_folder
-from tonewire.sources.storage import exists, list_names
+from tonewire.sources.layouts import FLAT, claim_layout, in_folders
+from tonewire.sources.storage import exists, join_path, list_names, move, staging_folder
 
 log = logging.getLogger(__name__)
 
@@ -21,27 +22,31 @@ DATED_RESULT_SCHEMA = (
     f" score double, {RESULT_ENTRIES} array<array<string>>"
 )
 
-
-def _write(
-    rows: DataFrame, path: str, mode: str, folders: Sequence[str] = (), **options: str
-) -> DataFrameReader:
-    """Write files named ``<mode>-<unique mark>-...``, and return a reader that sees only them."""
-    mark = f"{mode}-{uuid.uuid4().hex}"
-    writer = rows.write.options(**options).option("mapreduce.output.basename", mark)
-    writer.parquet(check_location(path), mode, partitionBy=list(folders))
-    return rows.sparkSession.read.schema(rows.schema).option("pathGlobFilter", f"{mark}-*")
+# The files of a table that may be replaced as a whole begin with this word.
+_REPLACEABLE = "overwrite"
 
 
 def append_to_sink(results: DataFrame, sink: str, files: int | None = None) -> DataFrame:
     """Add rows to a Parquet folder, leaving its other files alone, and return them as stored.
 
-    ``files`` is the number of files to spread the rows over; by default nothing is shuffled.
+    ``files`` is the number of files to spread the rows over; by default nothing is shuffled. They
+    are written apart and then moved in, so the sink's history is never listed and several uploads
+    may run at once.
+
+    Raises:
+        LayoutError: before anything is written, if the sink holds anything but loose files.
     """
+    spark = results.sparkSession
     if check_count(files, "Files") is not None:
         results = results.repartition(files)
-    written = _write(results, sink, "append").parquet(sink)
+    claim_layout(spark, check_location(sink), FLAT)
+    with staging_folder(spark, sink) as staging:
+        results.write.parquet(staging, "append")
+        names = [name for name in list_names(spark, staging) if not name.startswith(("_", "."))]
+        for name in names:
+            move(spark, join_path(staging, name), join_path(sink, name))
     log.info("Appended results to %s.", sink)
-    return written
+    return spark.read.schema(results.schema).parquet(*(join_path(sink, name) for name in names))
 
 
 def create_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -59,23 +64,38 @@ def replace_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> Da
     Raises:
         FileExistsError: if ``path`` holds anything else, such as the files of an appended sink.
     """
-    expected = ("overwrite-", "_SUCCESS", "_temporary", *(f"{name}=" for name in folders[:1]))
+    expected = (f"{_REPLACEABLE}-", "_SUCCESS", "_temporary", *(f"{name}=" for name in folders[:1]))
     for name in list_names(rows.sparkSession, check_location(path)):
         if not name.startswith(expected):
             raise FileExistsError(f"Not replacing {path}: {name} is no part of this table.")
     if folders:
         rows = rows.hint("rebalance", *folders)
-    return _write(rows, path, "overwrite", folders, partitionOverwriteMode="static").parquet(path)
+    options = {"mapreduce.output.basename": _REPLACEABLE, "partitionOverwriteMode": "static"}
+    rows.write.options(**options).parquet(path, "overwrite", partitionBy=list(folders))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_folders(rows: DataFrame, root: str, folders: Sequence[str]) -> DataFrameReader:
-    """Replace just the partition folders that ``rows`` belong in; return a reader of the new files.
+def replace_folders(
+    rows: DataFrame, root: str, folders: Sequence[str], *aggregates: Column
+) -> dict[str, object]:
+    """Replace just the partition folders that ``rows`` belong in.
 
     Spark swaps the folders only once all new files are complete, so a failed write leaves the
     old rows. Small folders get one file each, and a busy one is split over many tasks.
+
+    Returns:
+        The named ``aggregates`` of the rows, as the write itself saw them.
+
+    Raises:
+        LayoutError: before anything is written, if ``root`` is not laid out in these folders.
     """
-    balanced = rows.hint("rebalance", *folders)
-    return _write(balanced, root, "overwrite", folders, partitionOverwriteMode="dynamic")
+    claim_layout(rows.sparkSession, check_location(root), in_folders(folders))
+    balanced, written = rows.hint("rebalance", *folders), Observation()
+    if aggregates:
+        balanced = balanced.observe(written, *aggregates)
+    writer = balanced.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(root, "overwrite", partitionBy=list(folders))
+    return written.get if aggregates else {}
 
 
 def replace_days(
@@ -85,17 +105,13 @@ def replace_days(
 
     ``results`` must lie within ``days`` and ``language``. A day without results is emptied.
     """
-    new_files = replace_folders(results, sink, FOLDER_COLUMNS).option("basePath", sink)
-    folders = {day: day_folder(sink, day, language) for day in days}
-    stored = {day: path for day, path in folders.items() if exists(results.sparkSession, path)}
-
-    counts = dict.fromkeys(days, 0)
-    if stored:
-        counts.update(new_files.parquet(*stored.values()).groupBy("date_crawled").count().collect())
-    for day, folder in stored.items():
-        if not counts[day]:
-            _write(results.drop(*FOLDER_COLUMNS).limit(0), folder, "overwrite")
-    return counts
+    of_days = (F.count_if(F.col("date_crawled") == day).alias(str(day)) for day in days)
+    counts = replace_folders(results, sink, FOLDER_COLUMNS, *of_days)
+    for day in days:
+        folder = day_folder(sink, day, language)
+        if not counts[str(day)] and exists(results.sparkSession, folder):
+            results.drop(*FOLDER_COLUMNS).limit(0).write.parquet(folder, "overwrite")
+    return {day: counts[str(day)] for day in days}
 
 
 def replace_day(results: DataFrame, sink: str, day: dt.date, language: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 # Characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+_MAX_NOTE_BYTES = 4096
+
 
 def join_path(root: str, *parts: str) -> str:
     """A path or URI below ``root``."""
@@ -52,6 +55,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_visible_name(spark: SparkSession, folder: str) -> str | None:
+    """Some name in a folder that Spark's readers do not skip, without listing all of them."""
+    file_system, location = locate(spark, folder)
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+    return None
+
+
+def move(spark: SparkSession, source: str, goal: str) -> None:
+    """Give a file a new path on the same file system."""
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, goal)[1]):
+        raise OSError(f"Could not move {source} to {goal}.")
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    return read_bytes(spark, path, _MAX_NOTE_BYTES).decode() if exists(spark, path) else None
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a small new file, which appears whole or not at all."""
+    draft = f"{path}-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
 def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """Read a whole file, after checking that it is no larger than ``max_bytes``."""
     file_system, location = locate(spark, path)
@@ -79,3 +115,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that readers skip. It lasts for the block."""
+    path = join_path(parent, f"_staging-{uuid.uuid4().hex}")
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

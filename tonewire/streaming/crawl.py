@@ -11,10 +11,12 @@ from tonewire.models.lexicon import Lexicon
 from tonewire.operators.annotate import DATED_ARTICLE_COLUMNS, analyse_articles
 from tonewire.operators.copies import first_copies
 from tonewire.sources.crawl import FOLDER_COLUMNS, prepare_articles
+from tonewire.sources.layouts import in_folders
 from tonewire.sources.merge_table import MergeTable
 from tonewire.sources.sinks import replace_folders
 from tonewire.streaming.runtime import StreamTarget, start_batches, start_merging
 
+_BATCH_FOLDERS = (*FOLDER_COLUMNS, "batch")
 _OUTLET_DAY = (*FOLDER_COLUMNS, "source_domain")
 _CRAWL_COUNTS = ("n_articles", "n_undated", "n_untitled")
 _BRAND_COUNTS = ("n_articles", "n_positive", "n_negative")
@@ -37,10 +39,11 @@ def start_entity_sentiment(
     def store(articles: DataFrame, number: int) -> None:
         results = analyse_articles(articles, entity_model, sentiment_model, DATED_ARTICLE_COLUMNS)
         numbered = results.withColumn("batch", F.lit(number))
-        replace_folders(numbered, target.output, [*FOLDER_COLUMNS, "batch"])
+        replace_folders(numbered, target.output, _BATCH_FOLDERS)
 
     articles = prepare_articles(crawl.where(F.col("language") == language))
-    return start_batches(articles.select(*DATED_ARTICLE_COLUMNS), store, target)
+    headlines = articles.select(*DATED_ARTICLE_COLUMNS)
+    return start_batches(headlines, store, target, in_folders(_BATCH_FOLDERS))
 
 
 def crawl_count_table(spark: SparkSession, path: str) -> MergeTable:
@@ -66,7 +69,9 @@ def start_crawl_counts(crawl: DataFrame, target: StreamTarget) -> StreamingQuery
     return start_merging(first_copies(articles), lambda batch: batch, table, target)
 
 
-def _scoreboard_table(spark: SparkSession, path: str) -> MergeTable:
+def scoreboard_table(spark: SparkSession, path: str) -> MergeTable:
+    """The stored counts and the ``latest`` article of each brand."""
+
     def add_up(scores: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in _BRAND_COUNTS)
         return scores.groupBy("brand_id").agg(*totals, F.max("latest").alias("latest"))
@@ -93,13 +98,13 @@ def start_brand_scoreboard(
         )
 
     english = crawl.where(F.col("language") == "en").select("article_id", "date_crawled", "title")
-    table = _scoreboard_table(crawl.sparkSession, target.output)
+    table = scoreboard_table(crawl.sparkSession, target.output)
     return start_merging(first_copies(english), brand_scores, table, target)
 
 
 def read_brand_scoreboard(spark: SparkSession, path: str) -> DataFrame:
     """The scoreboard as of the last finished batch."""
-    scoreboard = _scoreboard_table(spark, path).read()
+    scoreboard = scoreboard_table(spark, path).read()
     return scoreboard.select(
         "brand_id",
         *_BRAND_COUNTS,

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewire.functions.annotations import chunk_entities, first_label
 from tonewire.functions.entries import RESULT_ENTRIES, label_entities
-from tonewire.operators.copies import first_copies
+from tonewire.streaming.pairing import pair_once
 from tonewire.streaming.runtime import StreamTarget, start_appending
 
 _PAIRED_SCHEMA = (
@@ -26,21 +26,18 @@ def start_pairing(
     """Append an article's labelled entities once both models have reported, in either order.
 
     The two must have annotated it within ``max_gap`` of each other; when their rows arrive does
-    not matter. Only names, types and the label wait in the join's state.
+    not matter. Only names, types or the label wait for the other side.
     """
+    at = F.unix_micros("annotated_at")
     entities = entity_annotations.where(F.size("ner_chunk") > 0).select(
-        "article_id", F.col("annotated_at").alias("tagged_at"), chunk_entities().alias("entities")
+        "article_id", at.alias("tagged_at"), chunk_entities().alias("entities")
     )
     labels = sentiment_annotations.select(
-        "article_id", F.col("annotated_at").alias("scored_at"), first_label().alias("sentiment")
+        "article_id", at.alias("scored_at"), first_label().alias("sentiment")
     )
-    gap = F.abs(F.unix_micros("tagged_at") - F.unix_micros("scored_at"))
-    paired = (
-        first_copies(entities)
-        .join(first_copies(labels), "article_id")
-        .where(gap <= max_gap // dt.timedelta(microseconds=1))
-    )
-    ready_at = F.greatest("tagged_at", "scored_at").alias("ready_at")
+    gap = F.abs(F.col("tagged_at") - F.col("scored_at"))
+    paired = pair_once(entities, labels).where(gap <= max_gap // dt.timedelta(microseconds=1))
+    ready_at = F.timestamp_micros(F.greatest("tagged_at", "scored_at")).alias("ready_at")
     labelled = paired.select("article_id", ready_at, "sentiment", label_entities())
     return start_appending(labelled, target)
 

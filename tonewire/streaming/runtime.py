@@ -1,5 +1,6 @@
 """Reading arriving files, and starting queries that store each batch exactly once."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,7 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonewire.config import check_count, check_location
 from tonewire.session import configured
+from tonewire.sources.layouts import MERGED, STREAM_LOG, claim_layout
 from tonewire.sources.merge_table import MergeTable
+from tonewire.sources.storage import first_visible_name, join_path, read_note, write_note
 from tonewire.sources.tables import SCHEMAS
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -22,6 +25,13 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# The output and the progress folder of a stream both hold this file, with the same id.
+STREAM_ID_FILE = "_stream_id"
+
+
+class ForeignOutputError(ValueError):
+    """A stream's output and its progress folder do not belong together."""
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -30,7 +40,7 @@ class StreamTarget:
     Attributes:
         output: the folder of the results.
         progress: the folder of offsets and state, on shared storage. A query that is started
-            again with the same folders goes on where it stopped.
+            again with the same folders goes on where it stopped. Neither is of use with another.
         interval: the time between batches, such as ``"1 minute"``. If unset, the query handles
             all that has arrived and then ends.
         partitions: the number of shuffle and state partitions, if not the session's. Spark keeps
@@ -61,14 +71,14 @@ def read_arrivals(
 def start_appending(rows: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append a stream's rows to a Parquet sink."""
     writer = rows.writeStream.format("parquet").option("path", target.output)
-    return _start(rows.sparkSession, writer, target)
+    return _start(rows.sparkSession, writer, target, STREAM_LOG)
 
 
 def start_batches(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], target: StreamTarget
+    rows: DataFrame, store: Callable[[DataFrame, int], None], target: StreamTarget, layout: str
 ) -> StreamingQuery:
     """Hand each batch and its number to ``store``, which must tolerate getting one twice."""
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(store), target)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(store), target, layout)
 
 
 def start_merging(
@@ -79,17 +89,39 @@ def start_merging(
 ) -> StreamingQuery:
     """Fold the ``contributions`` of each batch and merge them into ``table``.
 
-    The running totals live in the table alone, where anyone can read them after every batch. A
+    The running totals live in the table alone, whose ``read`` gives them after every batch. A
     streaming aggregation without a watermark would have to keep a second copy in its state.
     """
 
     def store(batch: DataFrame, number: int) -> None:
         table.merge(table.fold(contributions(batch)), version=number)
 
-    return start_batches(rows, store, target)
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, target: StreamTarget) -> StreamingQuery:
+    return start_batches(rows, store, target, MERGED)
+
+
+def _tie_output_to_progress(spark: SparkSession, target: StreamTarget) -> None:
+    """Batch numbers start at 0 in a new progress folder, and would pass for replays of old ones."""
+    in_progress = join_path(target.progress, STREAM_ID_FILE)
+    in_output = join_path(target.output, STREAM_ID_FILE)
+    own, owner = read_note(spark, in_progress), read_note(spark, in_output)
+    has_run = first_visible_name(spark, join_path(target.progress, "offsets")) is not None
+    has_rows = first_visible_name(spark, target.output) is not None
+    if (has_rows and not has_run) or (own != owner and (owner or has_run)):
+        raise ForeignOutputError(
+            f"{target.output} was not written by the stream whose progress is in {target.progress}."
+            " Go on with both of a stream's folders, or start with two new ones."
+        )
+    if own is None:
+        write_note(spark, in_progress, own := uuid.uuid4().hex)
+    if owner is None:
+        write_note(spark, in_output, own)
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, target: StreamTarget, layout: str
+) -> StreamingQuery:
+    claim_layout(spark, target.output, layout)
+    _tie_output_to_progress(spark, target)
     settings = {}
     if spark.conf.get(STATE_PROVIDER, None) is None:
         settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}

@@ -12,7 +12,7 @@ from tests.support.inspection import records, tuples
 from tests.support.tables import frame
 from tonewire.operators import sizing
 from tonewire.operators.cooccurrence import TILE_NAMES, Cooccurrence
-from tonewire.operators.graph import ancestors, connected_components, weighted_pagerank
+from tonewire.operators.graph import ancestors, connected_components, shared_group_pagerank
 from tonewire.session import configured
 
 
@@ -32,6 +32,7 @@ def test_pair_counts_are_complete_also_when_lists_are_tiled(spark, tile_names, m
 @pytest.mark.parametrize("max_bytes", [sizing.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
 def test_ranks_are_those_of_the_power_method(spark, monkeypatch, max_bytes):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", max_bytes)
+    groups = [(0, 1)] * 3 + [(0, 2, 3)] + [(2, 3)] * 4 + [(4, 5)] * 2
     edges = [(0, 1, 3), (0, 2, 1), (0, 3, 1), (2, 3, 5), (4, 5, 2)]
     weights, expected = np.zeros((6, 6)), np.full(6, 1 / 6)
     for a, b, weight in edges:
@@ -39,7 +40,8 @@ def test_ranks_are_those_of_the_power_method(spark, monkeypatch, max_bytes):
     for _ in range(7):
         expected = 0.15 / 6 + 0.85 * weights @ (expected / weights.sum(axis=0))
 
-    ranks = weighted_pagerank(frame(spark, edges, "a int, b int, weight bigint"), 7, 0.85)
+    members = [(at, node) for at, nodes in enumerate(groups) for node in nodes]
+    ranks = shared_group_pagerank(frame(spark, members, "group int, node int"), 7, 0.85)
     assert [row["rank"] for row in records(ranks, "node")] == pytest.approx(expected)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.inspection import plan_of, tuples
 from tests.support.tables import frame
-from tonewire.operators.joins import join_measured, join_salted, join_skewed
+from tonewire.operators.joins import join_measured, join_salted, join_skewed, profile_key
 from tonewire.operators.model_output import narrow_to_articles
 from tonewire.operators.sizing import MAX_BROADCAST_BYTES, Size
 from tonewire.session import configured
@@ -61,9 +61,13 @@ def test_a_lookup_is_broadcast_only_up_to_the_bound(spark, size):
     assert tuples(joined) == [(2,)]
 
 
-@pytest.mark.parametrize(("max_ids", "kept"), [(3, [2, 4]), (2, [2, 3, 4])])
-def test_too_many_ids_narrow_model_output_by_their_range_alone(spark, max_ids, kept):
-    articles = frame(spark, [(2,), (2,), (4,)], "article_id bigint")
-    output = spark.range(9).toDF("article_id")
-    [narrowed] = narrow_to_articles(articles, output, max_broadcast_ids=max_ids)
-    assert tuples(narrowed) == [(key,) for key in kept]
+@pytest.mark.parametrize("max_ids", [3, 2], ids=["ids", "bloom_filter"])
+def test_model_output_is_narrowed_before_any_shuffle_despite_a_stray_id(spark, max_ids):
+    articles = frame(spark, [(2,), (2,), (9_000,)], "article_id bigint")
+    ids, output = profile_key(articles, "article_id"), spark.range(10_000).toDF("article_id")
+    assert (ids.rows, ids.lowest, ids.highest, ids.hot_hashes) == (3, 2, 9_000, ())
+
+    with configured(spark, NO_BROADCAST):
+        [narrowed] = narrow_to_articles(articles, ids, output, max_broadcast_ids=max_ids)
+        assert "BroadcastHashJoin" in plan_of(narrowed)
+    assert tuples(narrowed) == [(2,), (9_000,)]

@@ -6,7 +6,7 @@ import sys
 from pyspark import cloudpickle
 
 from tonewire.models.context_projection import moment_rows, project
-from tonewire.models.phrase_search import search_batch
+from tonewire.models.phrase_search import choose_batch, search_batch
 from tonewire.models.tag_decoding import tag_batch
 from tonewire.models.transformers import Network
 from tonewire.models.word_features import training_examples
@@ -16,6 +16,7 @@ TASK_CODE = [
     moment_rows,
     project,
     search_batch,
+    choose_batch,
     tag_batch,
     Network,
     training_examples,

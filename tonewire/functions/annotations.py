@@ -48,3 +48,23 @@ def class_probability(annotation: Column, name: str) -> Column:
 def class_probabilities(annotation: Column) -> list[Column]:
     """The three class probabilities, each named after its class."""
     return [class_probability(annotation, name).alias(name) for name in CLASSES]
+
+
+def _annotation(result: Column, **metadata: Column) -> Column:
+    entries = (
+        part for key, value in metadata.items() for part in (F.lit(key), value.cast("string"))
+    )
+    return F.struct(result.alias("result"), F.create_map(*entries).alias("metadata"))
+
+
+def as_chunks(entities: Column | str) -> Column:
+    """[name, type] pairs in the form of ``ner_chunk``, all in sentence 0."""
+    return F.transform(
+        entities, lambda pair, at: _annotation(pair[0], entity=pair[1], sentence=F.lit(0), chunk=at)
+    )
+
+
+def as_classes() -> Column:
+    """A row's label and probabilities in the form of ``class``, as one sentence."""
+    probabilities = {name: F.col(name) for name in CLASSES}
+    return F.array(_annotation(F.col("sentiment"), sentence=F.lit(0), **probabilities))

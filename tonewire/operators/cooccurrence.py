@@ -32,6 +32,11 @@ class Cooccurrence:
         names = self._articles.select(F.explode("names").alias("name"))
         return names.groupBy("name").agg(F.count("*").alias("n_articles"))
 
+    def shared_mentions(self) -> DataFrame:
+        """(article, name) for each name of the articles that have several."""
+        shared = self._articles.where(F.size("names") > 1)
+        return shared.select("article", F.explode("names").alias("name"))
+
     def pair_counts(self, min_shared: int, *aggregates: Column) -> DataFrame:
         """(a, b, n_shared) with a < b for names sharing at least ``min_shared`` articles.
 

@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins and aggregations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewire.operators.joins import join_measured, join_skewed
@@ -12,36 +12,31 @@ ITERATIONS_PER_CHECKPOINT = 5
 JUMPS_PER_PASS = 4
 
 
-def _both_directions(edges: DataFrame, a: str, b: str, *others: str) -> DataFrame:
-    """(node, neighbour) and the other columns for each end of each edge."""
-    ends = [
-        F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
-        for node, neighbour in ((a, b), (b, a))
-    ]
-    return edges.select(F.inline(F.array(*ends)), *others)
+def shared_group_pagerank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """(node, strength, rank) where two nodes are linked once for each group that they share.
 
-
-def weighted_pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """(node, degree, strength, rank) of an undirected graph given as (a, b, weight) per edge.
-
-    Ranks start equal and always add up to 1. Each task sums the shares flowing to a node before
-    the shuffle, so hubs cause no skew. While the nodes fit in a broadcast, edges never move.
+    ``members`` has a (group, node) row for each member of a group of two or more. The links are
+    never listed: what flows to a node in a group is the sum of all members' shares less its own, so
+    the work is linear in the rows. Ranks start equal and always add up to 1. Each task sums the
+    flows to a node before the shuffle, so hubs cause no skew.
     """
-    arcs = materialize(_both_directions(edges, "a", "b", "weight"), "arcs")
-    # The graph is symmetric, so the arcs into a node also give its degree and strength.
-    totals = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
-    nodes = arcs.groupBy("node").agg(*totals, F.lit(1.0).alias("rank"))
+    group = Window.partitionBy("group")
+    rows = materialize(members.withColumn("others", F.count("*").over(group) - 1), "members")
+    strength = F.sum("others").alias("strength")
+    nodes = rows.groupBy("node").agg(strength, F.lit(1.0).alias("rank"))
     size = measure(nodes)
+    if size.fits_broadcast:
+        # All iterations up to a checkpoint then share this one shuffle of the rows.
+        rows = rows.repartition("group")
 
-    rank = (1 - damping) + damping * F.sum(F.col("share") * F.col("weight"))
+    rank = ((1 - damping) + damping * F.sum("inflow")).alias("rank")
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
             nodes = materialize(nodes, "ranks")
-        shares = nodes.select(
-            F.col("node").alias("neighbour"), (F.col("rank") / F.col("strength")).alias("share")
-        )
-        inflow = join_measured(arcs, shares, "neighbour", size=size)
-        nodes = inflow.groupBy("node").agg(*totals, rank.alias("rank"))
+        shares = nodes.select("node", (F.col("rank") / F.col("strength")).alias("share"))
+        sharing = join_measured(rows, shares, "node", "left", size)
+        flows = sharing.withColumn("inflow", F.sum("share").over(group) - F.col("share"))
+        nodes = flows.groupBy("node").agg(strength, rank)
     return nodes.withColumn("rank", F.col("rank") / max(size.rows, 1))
 
 

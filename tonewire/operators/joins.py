@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.functions.text import text_key
 from tonewire.operators.sizing import Size, measure
-from tonewire.operators.sketches import frequent_items
+from tonewire.operators.sketches import profile_column
 
 # A key is hot if it has this share and this number of rows, so fewer than 1000 keys can be.
 HOT_SHARE = 0.002
@@ -15,6 +16,16 @@ MIN_HOT_ROWS = 10_000
 SALTS = 4096
 
 
+class KeyProfile(NamedTuple):
+    """How many rows there are and in how many partitions, their range of keys, and the hot keys."""
+
+    rows: int = 0
+    partitions: int = 0
+    lowest: object = None
+    highest: object = None
+    hot_hashes: tuple[int, ...] = ()
+
+
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -31,21 +42,35 @@ def join_skewed(
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def profile_key(rows: DataFrame, key: str) -> KeyProfile:
+    """Profile a key of any type in one pass that shuffles no row."""
+    hashed = rows.select(key, F.xxhash64(key).alias("key_hash"))
+    found = profile_column(hashed, "key_hash", HOT_SHARE, range_of=key).first()
+    if found is None:
+        return KeyProfile()
+    hot = tuple(item for item, count in found.frequent if count >= MIN_HOT_ROWS)
+    return KeyProfile(found.total, found.partitions, found.lowest, found.highest, hot)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    profile: KeyProfile | None = None,
+) -> DataFrame:
     """Like :func:`join_skewed`, for ``rows`` that may hold masses of copies.
 
     Adaptive execution judges partitions by their compressed size, in which copies hardly show.
-    So one pass over the keys first finds the hot ones. Their rows are dealt out among many tasks,
+    So a ``profile`` of the key first finds the hot ones. Their rows are dealt out among many tasks,
     and each of those gets the key's lookup rows. The salt is the number of the partition that a
     row comes from, which, unlike a random one, stays the same when a lost task is run again.
     """
-    key_hash = F.xxhash64(key)
-    frequent = frequent_items(rows.select(key_hash.alias("key_hash")), "key_hash", HOT_SHARE)
-    hot = [item for item, count, _ in frequent.collect() if count >= MIN_HOT_ROWS]
+    hot = list((profile or profile_key(rows, key)).hot_hashes)
     if not hot:
         return join_skewed(rows, lookup, [key], how)
 
-    salts = F.when(key_hash.isin(hot), SALTS).otherwise(1)
+    salts = F.when(F.xxhash64(key).isin(hot), SALTS).otherwise(1)
     salted = rows.withColumn("salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_skewed(salted, repeated, [key, "salt"], how).drop("salt")

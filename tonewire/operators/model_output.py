@@ -11,27 +11,30 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.annotations import class_probabilities, first_class, first_label
 from tonewire.operators.annotate import ARTICLE_COLUMNS, as_results, drop_without_entities
+from tonewire.operators.bloom import split_by_keys
 from tonewire.operators.copies import once_per_article
-from tonewire.operators.joins import join_salted
+from tonewire.operators.joins import KeyProfile, join_salted
 
 MAX_BROADCAST_IDS = 2_000_000
 
 
 def narrow_to_articles(
-    articles: DataFrame, *tables: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
+    articles: DataFrame,
+    ids: KeyProfile,
+    *tables: DataFrame,
+    max_broadcast_ids: int = MAX_BROADCAST_IDS,
 ) -> list[DataFrame]:
-    """Cut tables that span all days down before they are shuffled to meet a few ``articles``.
+    """Cut tables that span all days down before they are shuffled to meet some ``articles``.
 
-    The articles' range of ids lets the scans skip row groups. If the ids are few enough to
-    broadcast, the other articles within that range are dropped too.
+    The range of their ``ids`` lets the scans skip row groups. Within it, other articles are dropped
+    by the ids themselves if those are few enough to broadcast, or else by a Bloom filter of them.
     """
-    ids = articles.select("article_id")
-    count, lowest, highest = ids.agg(F.count("*"), F.min("article_id"), F.max("article_id")).first()
-    in_range = F.col("article_id").between(F.lit(lowest), F.lit(highest))
+    wanted = articles.select("article_id")
+    in_range = F.col("article_id").between(F.lit(ids.lowest), F.lit(ids.highest))
     narrowed = [table.where(in_range) for table in tables]
-    if count > max_broadcast_ids:
-        return narrowed
-    return [table.join(F.broadcast(ids), "article_id", "left_semi") for table in narrowed]
+    if ids.rows > max_broadcast_ids:
+        return [split_by_keys(table, wanted, ["article_id"])[0] for table in narrowed]
+    return [table.join(F.broadcast(wanted), "article_id", "left_semi") for table in narrowed]
 
 
 def headline_labels(sentiment_annotations: DataFrame) -> DataFrame:
@@ -53,13 +56,15 @@ def combine_model_output(
     entity_lists: DataFrame,
     sentiment_annotations: DataFrame,
     keep: Sequence[str] = ("article_id", *ARTICLE_COLUMNS),
+    ids: KeyProfile | None = None,
 ) -> DataFrame:
     """Result rows for the prepared articles that have entities, matched by ``article_id``.
 
     ``entity_lists`` has ``article_id`` and ``entities``. Repeated articles stay, repeated model
-    output adds nothing, and an article without sentiment keeps null label and numbers.
+    output adds nothing, and an article without sentiment keeps null label and numbers. A caller
+    that has profiled the articles' ``ids`` already spares a pass by giving them.
     """
     entities = once_per_article(drop_without_entities(entity_lists), "entities")
     # Both sides are already partitioned by article, so this join adds no shuffle.
     output = entities.join(headline_sentiment(sentiment_annotations), "article_id", "left")
-    return as_results(join_salted(articles, output, "article_id"), keep)
+    return as_results(join_salted(articles, output, "article_id", profile=ids), keep)

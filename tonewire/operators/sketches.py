@@ -25,24 +25,32 @@ def distinct_estimate(sketch: str) -> Column:
     return F.theta_sketch_estimate(F.theta_union_agg(sketch, DISTINCT_SKETCH_BITS))
 
 
-def frequent_items(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """(item, count, total) for the non-null values that make up at least ``min_share`` of all.
-
-    No value under half that share is reported, counts are off by at most an eighth of that share
-    of ``total``, and ``total`` is exact. One pass fills a frequent-items sketch per task; the
-    sketches are merged in two levels, and no value is ever shuffled.
+def profile_column(rows: DataFrame, column: str, min_share: float, range_of: str) -> DataFrame:
+    """(total, lowest, highest, partitions, frequent) of the non-null values; no row without any.
+
+    ``lowest`` and ``highest`` are those of the column ``range_of`` in the same rows.
+    ``frequent`` has the (item, count) of the values that make up at least ``min_share`` of all. No
+    value under half that share is in it, and counts are off by at most an eighth of that share of
+    ``total``; the rest is exact. One pass fills a frequent-items sketch per task; the sketches are
+    merged in two levels, and no value is ever shuffled.
     """
     # A sketch with m counters errs by less than 3.5 / m of the total.
     counters, reported = math.ceil(32 / min_share), math.ceil(2 / min_share)
     sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(counters))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
+    names = ("sketch", "total", "lowest", "highest", "partitions")
+    of_rows = (sketch, F.count("*"), F.min(range_of), F.max(range_of), F.max("task") + 1)
+    of_groups = (merged, F.sum("total"), F.min("lowest"), F.max("highest"), F.max("partitions"))
 
-    grouped = rows.where(F.col(column).isNotNull()).withColumn(
-        "merge_group", F.spark_partition_id() % MERGE_GROUPS
-    )
-    partial = grouped.groupBy("merge_group").agg(sketch.alias("sketch"), F.count("*").alias("n"))
+    values = rows.where(F.col(column).isNotNull()).withColumn("task", F.spark_partition_id())
+    partial = values.groupBy(F.col("task") % MERGE_GROUPS).agg(*of_rows).toDF("group", *names)
     # Grouping by a constant gives no row for no input, where there would be no sketch to merge.
-    whole = partial.groupBy(F.lit(True)).agg(merged.alias("sketch"), F.sum("n").alias("total"))
-    items = whole.select(F.inline(top), "total")
-    return items.where(F.col("count") >= 0.75 * min_share * F.col("total"))
+    whole = partial.groupBy(F.lit(True)).agg(*of_groups).toDF("group", *names)
+    frequent = F.filter(top, lambda found: found["count"] >= 0.75 * min_share * F.col("total"))
+    return whole.select(*names[1:], frequent.alias("frequent"))
+
+
+def frequent_items(rows: DataFrame, column: str, min_share: float) -> DataFrame:
+    """(item, count, total) for the frequent values of :func:`profile_column`."""
+    return profile_column(rows, column, min_share, column).select(F.inline("frequent"), "total")

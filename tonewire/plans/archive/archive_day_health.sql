@@ -5,15 +5,21 @@ row_days AS (
     SELECT timezone('UTC', date_publish)::DATE AS day, count(*) AS n
     FROM result_archive GROUP BY day
 ),
-calendar AS (SELECT DISTINCT day + unnest([-3, -2, -1, 0, 1, 2, 3]) AS day FROM row_days),
+typical AS (SELECT median(n) AS n FROM stored JOIN article_days USING (day)),
+busy AS (
+    SELECT day, n, lead(day, 2) OVER (ORDER BY day) AS third
+    FROM article_days WHERE 4 * n >= (FROM typical)
+),
+calendar AS (
+    SELECT first + unnest(range(last - first + 1))::INT AS day
+    FROM (SELECT min(day) AS first, max(third) AS last FROM busy WHERE third - day < 7)
+),
 compared AS (
     SELECT day, coalesce(row_days.n, 0) AS n_rows, coalesce(article_days.n, 0) AS n_articles,
-           least(coalesce(sum(article_days.n) OVER earlier, 0),
-                 coalesce(sum(article_days.n) OVER later, 0)) / 3 AS n_expected
+           coalesce((SELECT median(n) FROM busy WHERE abs(busy.day - calendar.day) <= 28),
+                    (FROM typical)) AS n_expected
     FROM calendar LEFT JOIN row_days USING (day) LEFT JOIN article_days USING (day)
-    WINDOW earlier AS (ORDER BY day RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING),
-           later AS (ORDER BY day RANGE BETWEEN 1 FOLLOWING AND 3 FOLLOWING)
 )
 SELECT *, CASE WHEN 2 * n_articles < n_expected THEN 'thin'
                WHEN 2 * n_rows > 3 * n_articles THEN 'repeated' ELSE 'ok' END AS status
-FROM compared WHERE n_articles >= 10 OR n_expected >= 10
+FROM compared

@@ -1,6 +1,6 @@
 """Finding, and repairing, what earlier runs left broken in the sink."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.config import DEFAULT_SENTIMENT_MODEL
@@ -10,14 +10,16 @@ from tonewire.models.registry import SENTIMENT_MODELS
 from tonewire.operators.annotate import ARTICLE_COLUMNS, predict_sentiment
 from tonewire.operators.ranking import share_within
 from tonewire.sources.archive import archive_rows, publish_day
-from tonewire.sources.scratch import output_path
+from tonewire.sources.scratch import materialize, output_path
 from tonewire.sources.sinks import create_table
 
 # How far stored numbers may be from adding up, since they were computed in single precision.
 TOLERANCE = 0.001
 
-# A day is compared with this many days on either side of it.
-NEARBY_DAYS = 3
+# A day is compared with the busy days up to this many days on either side of it.
+NEARBY_DAYS = 28
+BUSY_SHARE_OF_TYPICAL = 0.25
+MIN_BUSY_DAYS_IN_A_WEEK = 3
 MIN_SHARE_OF_EXPECTED = 0.5
 MAX_ROWS_PER_ARTICLE = 1.5
 
@@ -81,37 +83,40 @@ def rescore_broken_results(
     return create_table(repaired, output_path(spark, output))
 
 
-def archive_day_health(spark: SparkSession, data_dir: str, *, min_articles: int = 10) -> DataFrame:
+def archive_day_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days that a missed run left thin and those that a re-run appended again.
 
-    ``n_expected`` is the lower of the mean number of articles on the three days before and on the
-    three days after, so the ends of the archive raise no alarm. Days that neither have nor expect
-    ``min_articles`` are left out, and a day without any row is still reported.
+    A day is *busy* if it has a quarter as many articles as the day of the median article. Every
+    calendar day is reported from the first to the last of the busy days that are one of three
+    within a week; stray publish dates outside are not. ``n_expected`` is the median of the busy
+    days within four weeks, or of all articles' days if there is none, so no outage is too long to
+    show.
     """
     rows = archive_rows(spark, data_dir)
+    counts = [F.sum("count").alias("n_rows"), F.count("*").alias("n_articles")]
     articles = rows.groupBy(*rows.columns).count()
-    days = articles.groupBy(publish_day()).agg(
-        F.sum("count").alias("rows"), F.count("*").alias("articles")
-    )
-
-    def total(column: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(column)).otherwise(0))
-
-    step, steps = F.col("step"), F.sequence(F.lit(-NEARBY_DAYS), F.lit(NEARBY_DAYS))
-    nearby = F.least(total("articles", step < 0), total("articles", step > 0))
+    days = materialize(articles.groupBy(publish_day()).agg(*counts), "days")
+    typical = days.agg(F.percentile("n_articles", 0.5, F.col("n_articles"))).first()[0] or 0.0
+    busy = days.where(F.col("n_articles") >= BUSY_SHARE_OF_TYPICAL * typical)
+
+    def by_nearby_day(first: int, last: int) -> GroupedData:
+        nearby = F.explode(F.sequence(F.date_add("day", first), F.date_add("day", last)))
+        return busy.withColumn("nearby", nearby).groupBy("nearby")
+
+    weeks = by_nearby_day(0, 6).agg(F.count("*"), F.min("day"), F.max("day"))
+    active = weeks.toDF("week", "n", "first", "last").where(F.col("n") >= MIN_BUSY_DAYS_IN_A_WEEK)
+    span = active.agg(F.sequence(F.min("first"), F.max("last")).alias("days"))
+    medians = by_nearby_day(-NEARBY_DAYS, NEARBY_DAYS).agg(F.median("n_articles"))
     compared = (
-        days.withColumn("step", F.explode(steps))
-        .groupBy(F.date_add("day", step).alias("day"))
-        .agg(
-            total("rows", step == 0).alias("n_rows"),
-            total("articles", step == 0).alias("n_articles"),
-            (nearby / NEARBY_DAYS).alias("n_expected"),
-        )
+        span.select(F.explode("days").alias("day"))
+        .join(days, "day", "left")
+        .join(medians.toDF("day", "n_expected"), "day", "left")
+        .fillna({"n_rows": 0, "n_articles": 0, "n_expected": typical})
     )
-    found, expected = F.col("n_articles"), F.col("n_expected")
+    found = F.col("n_articles")
     status = (
-        F.when(found < MIN_SHARE_OF_EXPECTED * expected, "thin")
+        F.when(found < MIN_SHARE_OF_EXPECTED * F.col("n_expected"), "thin")
         .when(F.col("n_rows") > MAX_ROWS_PER_ARTICLE * found, "repeated")
         .otherwise("ok")
     )
-    return compared.where(F.greatest(found, expected) >= min_articles).withColumn("status", status)
+    return compared.withColumn("status", status)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.dates import utc_date
 from tonewire.functions.text import MODEL_TOKEN_LIMIT, TOKEN, has_more_tokens
+from tonewire.operators.copies import count_copies
 from tonewire.sources.scratch import output_path
 from tonewire.sources.sinks import create_table
 from tonewire.sources.tables import read_checked_table
@@ -28,11 +29,10 @@ def article_problems() -> Column:
 def validate_crawl(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Check every article once, and report its number of copies and its problems.
 
-    One pass writes the articles, whole, to ``verdict=clean`` or ``verdict=quarantine`` below
+    The articles are written, whole, to ``verdict=clean`` or ``verdict=quarantine`` below
     ``output``. The count of each problem is logged.
     """
-    crawl = read_checked_table(spark, data_dir, "articles")
-    articles = crawl.groupBy(*crawl.columns).agg(F.count("*").alias("n_copies"))
+    articles = count_copies(read_checked_table(spark, data_dir, "articles"))
     valid = F.size("problems") == 0
     judged = articles.withColumn("problems", article_problems()).withColumn(
         "verdict", F.when(valid, "clean").otherwise("quarantine")

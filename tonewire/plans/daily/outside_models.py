@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewire.config import DateLike
+from tonewire.config import DEFAULT_LANGUAGE, DateLike, crawl_day
 from tonewire.functions.annotations import chunk_entities, class_probabilities
 from tonewire.functions.tags import chunk_name, chunk_spans, tagged_entities
 from tonewire.functions.tone import SENTIMENT_COLUMNS
-from tonewire.operators.copies import once_per_article
+from tonewire.operators.joins import profile_key
 from tonewire.operators.model_output import combine_model_output, narrow_to_articles
 from tonewire.operators.sizing import spread
 from tonewire.plans.daily.job import EXAMPLE_DAY
-from tonewire.sources.crawl import english_articles, load_day, prepare_articles
+from tonewire.sources.crawl import english_articles, log_load, prepare_articles, prepared_day
 from tonewire.sources.scratch import output_path
 from tonewire.sources.sinks import append_to_sink
 from tonewire.sources.tables import read_checked_table, read_table, table_path
@@ -32,11 +32,14 @@ def daily_results_from_model_chunks(
     """
     chunks = _model_output(spark, data_dir, "entity_annotations", "ner_chunk")
     classes = _model_output(spark, data_dir, "sentiment_annotations", "class")
-    articles = load_day(spark, table_path(data_dir, "articles"), date)
+    day = crawl_day(date)
+    articles = prepared_day(spark, table_path(data_dir, "articles"), day)
+    ids = profile_key(articles, "article_id")
+    log_load(day, DEFAULT_LANGUAGE, ids.rows, ids.partitions)
 
-    chunks, classes = narrow_to_articles(articles, chunks, classes)
+    chunks, classes = narrow_to_articles(articles, ids, chunks, classes)
     entity_lists = chunks.select("article_id", chunk_entities().alias("entities"))
-    results = combine_model_output(articles, entity_lists, classes)
+    results = combine_model_output(articles, entity_lists, classes, ids=ids)
     return append_to_sink(results, output_path(spark, output))
 
 
@@ -81,28 +84,3 @@ def extract_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scored = typed.withColumn("score", F.col("positive") - F.col("negative"))
     return scored.select("article_id", "position", *SENTIMENT_COLUMNS, "joined_labels").distinct()
-
-
-def annotation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the English articles that an outside model has yet to process.
-
-    An empty chunk list is finished work, and an article without entities needs no sentiment.
-    """
-    articles = once_per_article(english_articles(spark, data_dir), "date_crawled")
-    chunks = once_per_article(
-        read_table(spark, data_dir, "entity_annotations"),
-        F.array_size("ner_chunk.result").alias("n_chunks"),
-    )
-    classes = once_per_article(
-        read_table(spark, data_dir, "sentiment_annotations"),
-        F.array_size("class.result").alias("n_classes"),
-    )
-    progress = articles.join(chunks, "article_id", "left").join(classes, "article_id", "left")
-    unscored = (F.zeroifnull("n_chunks") > 0) & (F.zeroifnull("n_classes") == 0)
-    flagged = progress.select(
-        "article_id",
-        "date_crawled",
-        F.col("n_chunks").isNull().alias("needs_entities"),
-        unscored.alias("needs_sentiment"),
-    )
-    return flagged.where(F.col("needs_entities") | F.col("needs_sentiment"))

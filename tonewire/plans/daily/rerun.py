@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonewire.config import DateLike, crawl_day
 from tonewire.models.lexicon import Lexicon
-from tonewire.operators.joins import join_salted
+from tonewire.operators.joins import join_salted, profile_key
 from tonewire.operators.model_output import headline_labels, narrow_to_articles
 from tonewire.operators.sizing import spread
 from tonewire.plans.daily.job import EXAMPLE_DAY
@@ -38,8 +38,9 @@ def relabel_day(
     Articles without a new label lose their row. No other day's files are touched.
     """
     of_day = crawl.where((F.col("date_crawled") == day) & (F.col("language") == language))
-    [labels] = narrow_to_articles(of_day, labels)
-    relabelled = _label_rows(join_salted(of_day, labels, "article_id"), model)
+    ids = profile_key(of_day, "article_id")
+    [labels] = narrow_to_articles(of_day, ids, labels)
+    relabelled = _label_rows(join_salted(of_day, labels, "article_id", profile=ids), model)
     return replace_days(relabelled, sink, [day], language)[day]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonewire.functions.entries import entity_names
 from tonewire.functions.tone import valid_score
 from tonewire.operators.cooccurrence import Cooccurrence
-from tonewire.operators.graph import connected_components, weighted_pagerank
+from tonewire.operators.graph import connected_components, shared_group_pagerank
 from tonewire.operators.joins import join_skewed
 from tonewire.sources.archive import archive_articles
 
@@ -48,9 +48,12 @@ def entity_influence_rank(spark: SparkSession, data_dir: str, *, iterations: int
     A link weighs as many articles as its two names share. ``strength`` is the sum of a name's
     weights, and ``influence`` adds up to 1 over all names that have a link.
     """
-    pairs = _shared_headlines(spark, data_dir).pair_counts(1)
-    ranks = weighted_pagerank(pairs.withColumnRenamed("n_shared", "weight"), iterations, DAMPING)
-    return ranks.toDF("entity", "n_links", "strength", "influence")
+    shared = _shared_headlines(spark, data_dir)
+    members = shared.shared_mentions().toDF("group", "node")
+    ranks = shared_group_pagerank(members, iterations, DAMPING)
+    ends = shared.pair_counts(1).select(F.explode(F.array("a", "b")).alias("node"))
+    linked = ends.groupBy("node").count().join(ranks, "node")
+    return linked.toDF("entity", "n_links", "strength", "influence")
 
 
 def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from tonewire.functions.annotations import chunk_entities
 from tonewire.functions.entries import typed_names
 from tonewire.functions.metrics import precision_recall_f1
 from tonewire.functions.tags import chunk_spans, tagged_entities
-from tonewire.models.fitting import held_out_rows
+from tonewire.models.base import EntityModel
+from tonewire.models.feature_tagger import FeatureTagger
+from tonewire.models.fitting import held_out_rows, training_rows
 from tonewire.models.registry import ENTITY_MODELS
 from tonewire.operators.copies import once_per_article
 from tonewire.operators.sizing import spread
@@ -92,22 +94,28 @@ def compare_entity_models(
     spark: SparkSession,
     data_dir: str,
     *,
-    models: Sequence[str] = ("gazetteer",),
+    models: Sequence[str] = ("gazetteer", FeatureTagger.NAME),
     model_store: str | None = None,
 ) -> DataFrame:
     """Run registered entity models on the held-out human tags, to choose one for the job.
 
     Models split text in their own ways, so each headline's distinct names and types are compared,
-    not token positions.
+    not token positions. Without a ``model_store``, the trained tagger is first fitted to the other
+    folds, and dictionaries come from the data folder.
     """
-    tagged = spread(held_out_rows(read_table(spark, data_dir, "tagged_headlines")))
-    headlines = tagged.select(
+    tagged = read_table(spark, data_dir, "tagged_headlines")
+    headlines = spread(held_out_rows(tagged)).select(
         F.array_join("tokens.word", " ").alias("text"),
         _name_set(tagged_entities("tokens")).alias("marked"),
     )
 
+    def load(name: str) -> EntityModel:
+        if name == FeatureTagger.NAME and model_store is None:
+            return FeatureTagger.fit(spread(training_rows(tagged)))
+        return ENTITY_MODELS.load(spark, name, model_store or data_dir)
+
     def report(name: str) -> DataFrame:
-        found = ENTITY_MODELS.load(spark, name, model_store or data_dir).add_entities(headlines)
+        found = load(name).add_entities(headlines)
         judged = found.withColumn("predicted", _name_set("entities"))
         return _type_report(judged).select(F.lit(name).alias("model"), "*")
 

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.models.embeddings import learn_embeddings
+from tonewire.operators.copies import count_copies
 from tonewire.operators.joins import join_measured
+from tonewire.operators.sizing import spread
 from tonewire.plans.text.headlines import embed_headlines
 from tonewire.sources.crawl import english_articles
 from tonewire.sources.scratch import materialize, output_path
@@ -29,7 +31,8 @@ def train_token_embeddings(
     lexicon's sign for a token; it is joined afterwards, to judge the vectors by.
     """
     articles = english_articles(spark, data_dir).select("article_id", "title", "maintext")
-    texts = articles.distinct().select(F.explode(F.array("title", "maintext")).alias("text"))
+    each_text = F.explode(F.array("title", "maintext")).alias("text")
+    texts = count_copies(spread(articles)).select(each_text)
     path = table_path(output_path(spark, output), "token_vectors")
     vectors = create_table(learn_embeddings(texts, dimensions, min_count), path)
 

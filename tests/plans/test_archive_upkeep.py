@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.inspection import data_files, tuples
-from tests.support.tables import days, hours, stored_result
+from tests.support.tables import days, frame, hours, stored_result
 from tonewire.plans.archive.audit import (
     archive_day_health,
     archive_score_audit,
     rescore_broken_results,
 )
-from tonewire.plans.archive.upkeep import compact_result_archive, flatten_entity_mentions
+from tonewire.plans.archive.upkeep import (
+    compact_result_archive,
+    flatten_entity_mentions,
+    sink_volume,
+)
 from tonewire.sources.archive import archive_articles
 from tonewire.sources.tables import table_path
 
@@ -70,3 +74,25 @@ def test_missed_and_repeated_days_are_found_but_not_the_ends(spark, make_data):
     health = archive_day_health(spark, make_data(result_archive=rows))
     expected = ["ok", "ok", "ok", "thin", "ok", "repeated", "ok"]
     assert tuples(health, "day", "status") == [(days(at), each) for at, each in enumerate(expected)]
+
+
+def test_every_day_of_an_outage_of_any_length_is_thin(spark, make_data):
+    outages = {10: 1, 20: 4, 30: 7, 45: 14, 70: 70}
+    missed = {start + at for start, length in outages.items() for at in range(length)}
+    counts = {day: 4 for day in range(145) if day not in missed} | {50: 1, -400: 1, -19_000: 30}
+    rows = [
+        stored_result(f"Story {number}", date_publish=hours(24 * day))
+        for day, count in counts.items()
+        for number in range(count)
+    ]
+    assert sorted(tuples(archive_day_health(spark, make_data(result_archive=rows)))) == [
+        (days(day), counts.get(day, 0), counts.get(day, 0), 4.0, "thin" if day in missed else "ok")
+        for day in range(145)
+    ]
+
+
+def test_the_sink_volume_counts_repeats_and_any_score_that_is_not_null(spark):
+    rows = [SOUND, SOUND, stored_result("Two", "Acme", "Borl", score=None)]
+    rows.append(stored_result("None", score=50.0, date_publish=hours(24)))
+    volume = sink_volume(frame(spark, rows, "result_archive"))
+    assert tuples(volume) == [(days(0), 3, 2, 4), (days(1), 1, 1, 0)]

@@ -68,6 +68,15 @@ def stored_result(text: str, *brands: str, **fields: object) -> dict:
     return usual | fields
 
 
+def scored(
+    day: int, score: float | None, *brands: str, text: str = "News", **fields: object
+) -> dict:
+    """A :func:`stored_result` from that many days after :data:`DAY`, by default about Acme."""
+    return stored_result(
+        text, *brands or ["Acme"], score=score, date_publish=hours(24 * day), **fields
+    )
+
+
 def annotation(result: str | None, **metadata: str | None) -> dict:
     """An element of ``ner_chunk`` or ``class``."""
     return {"result": result, "metadata": metadata}
@@ -78,6 +87,18 @@ def model_output(article_id: int, **fields: object) -> dict:
     return {"article_id": article_id, "annotated_at": hours(26)} | fields
 
 
+def chunked(article_id: int, names: str) -> dict:
+    """A row of ``entity_annotations`` from a text such as ``"Acme/ORG Untyped"``."""
+    parts = (name.partition("/") for name in names.split())
+    chunks = [annotation(name, entity=kind or None) for name, _, kind in parts]
+    return model_output(article_id, ner_chunk=chunks)
+
+
+def classified(article_id: int, *sentences: dict) -> dict:
+    """A row of ``sentiment_annotations``."""
+    return model_output(article_id) | {"class": list(sentences)}
+
+
 def tagged_tokens(text: str) -> list[dict]:
     """The tokens of a text such as ``"Acme/B-ORG wins"``; words without a tag are outside."""
     parts = (token.partition("/") for token in text.split())

@@ -49,7 +49,7 @@ class Corpus:
     def __init__(self, docs: DataFrame):
         texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
-        digests = materialize(texts.select("document", digest, row_bytes().alias("size")), "digests")
+        digests = materialize(texts.select("document", digest, row_bytes()), "digests")
         documents = digests.groupBy(*digests.columns).agg(F.count("*").alias("rows"))
         originals = digests.groupBy("digest").agg(F.min("document").alias("original"))
         joined = join_skewed(documents, originals, ["digest"]).drop("digest")
@@ -85,14 +85,14 @@ class Corpus:
 
 
 def one_per_input_row(documents: DataFrame) -> DataFrame:
-    """Repeat rows of ``Corpus.documents`` as in the input, with ``doc_id`` and ``repeat`` from 0."""
+    """Repeat ``Corpus.documents`` as in the input, adding ``doc_id`` and ``repeat`` from 0."""
     ids = F.array_repeat(id_in_key(F.col("document")), F.col("rows").cast("int"))
     return documents.select("*", F.posexplode(ids).alias("repeat", "doc_id"))
 
 
 def row_bytes() -> Column:
-    """What a row with this ``text`` weighs in a block."""
-    return F.octet_length(whole_text()).cast("bigint") + ROW_OVERHEAD_BYTES
+    """``size``: what a row with this ``text`` weighs in a block."""
+    return (F.octet_length(whole_text()).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size")
 
 
 def piece_count(spark: SparkSession, total_bytes: int, piece_bytes: int) -> int:

@@ -69,7 +69,7 @@ class BytePairCodec:
         return in_slices(self._encode_slice, texts, _SLICE_BYTES)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The string of each list of ids. Null lists are empty; null and unknown ids are skipped."""
+        """The string of each list of ids, skipping nulls and unknown ids."""
         bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         return pa.concat_arrays([self._decode_slice(ids[part]) for part in slices(bounds)])
 

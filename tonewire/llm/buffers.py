@@ -52,7 +52,8 @@ class Texts(NamedTuple):
     def to_arrow(self) -> pa.BinaryArray:
         """The texts as a binary column."""
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers).cast("binary")
+        column = pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
+        return column.cast(pa.binary())
 
     def ascii_lower(self) -> "Texts":
         """The texts with A to Z in lower case."""

@@ -97,8 +97,8 @@ class ChatTemplate:
     def read_turns(self, ids: np.ndarray) -> list[tuple[str, str]]:
         """The (role, text) of each turn in formatted ids."""
         starts, ends = np.flatnonzero(ids == self.start_id), np.flatnonzero(ids == self.end_id)
-        turns = (self._decode(ids[a + 1 : z]).partition("\n") for a, z in zip(starts, ends))
-        return [(_from_one_line(self.unescape(role)), self.unescape(text)) for role, _, text in turns]
+        turns = (self.unescape(self._decode(ids[a + 1 : z])) for a, z in zip(starts, ends))
+        return [(_from_one_line(role), text) for role, text in (t.split("\n", 1) for t in turns)]
 
     def read_trained(self, ids: np.ndarray, loss_mask: np.ndarray) -> list[str]:
         """The unescaped text of each stretch of ids under the loss mask."""
@@ -140,8 +140,8 @@ def format_conversations(
         F.struct("conv_id").alias("conversation"),
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
+        F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
+        F.make_valid_utf8(whole_text()).alias("text"),
     )
     order = rows.columns[1:]
     parts = _with_parts(rows, max_turns).withColumn("conv_id", F.col("conversation.conv_id"))

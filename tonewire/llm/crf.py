@@ -62,7 +62,7 @@ class LanguageCrf:
 
     @classmethod
     def fit(cls, fragments: pa.Array, labels: pa.Array, seed: int = 0) -> "LanguageCrf":
-        """Maximise the likelihood of code-switched chains that are spliced from labelled fragments."""
+        """Maximise the likelihood of code-switched chains spliced from labelled fragments."""
         words = Words.of(Texts.of(fragments))
         usable = np.flatnonzero(np.diff(words.bounds))
         languages, language_of = np.unique(np.array(labels.take(usable)), return_inverse=True)
@@ -110,7 +110,8 @@ class LanguageCrf:
         return features, bounds
 
     def _learn_lexicon(self, words: Words, labels: np.ndarray) -> None:
-        pairs, counts = np.unique(words.numbers * np.int64(len(self.languages)) + labels, return_counts=True)
+        uses = words.numbers * np.int64(len(self.languages)) + labels
+        pairs, counts = np.unique(uses, return_counts=True)
         grades = np.searchsorted(LEXICON_COUNTS, counts, "right")
         number, language = np.divmod(pairs[grades > 0], len(self.languages))
         listed, row = np.unique(number, return_inverse=True)
@@ -135,7 +136,8 @@ class LanguageCrf:
             drawn = _draw_fragments(language_of, random)
             numbers = words.numbers[ranges(starts[drawn], sizes[drawn])]
             used, numbers = np.unique(numbers, return_inverse=True)
-            chains = Words(words.distinct.take(used), numbers, bounds_of(sizes[drawn])[::FRAGMENTS_PER_CHAIN])
+            bounds = bounds_of(sizes[drawn])[::FRAGMENTS_PER_CHAIN]
+            chains = Words(words.distinct.take(used), numbers, bounds)
             gradients = self.gradients(chains, np.repeat(language_of[drawn], sizes[drawn]))
             for (values, rate), summed, gradient in zip(parameters, squares, gradients):
                 summed += gradient**2
@@ -149,7 +151,8 @@ class LanguageCrf:
 
         of_weights, word_of = np.empty_like(self.weights), owners(bounds)
         for language, row in enumerate(of_weights):
-            misses = np.bincount(chains.numbers, (labels == language) - expected[:, language], len(scores))
+            surprise = (labels == language) - expected[:, language]
+            misses = np.bincount(chains.numbers, surprise, len(scores))
             row[:] = np.bincount(features, misses[word_of], len(row))
         followers = ranges(chains.bounds[:-1] + 1, np.diff(chains.bounds) - 1)
         of_transitions = -moves
@@ -191,10 +194,11 @@ def forward_backward(
 
 
 def _draw_fragments(language_of: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The fragments of one step's chains. All languages are equally likely, and now and then switch."""
+    """The fragments of one step's chains, in equally likely languages that switch at times."""
     counts = np.bincount(language_of)
     size = CHAINS_PER_STEP * FRAGMENTS_PER_CHAIN
-    redrawn = (random.random(size) < SWITCH_PROBABILITY) | (np.arange(size) % FRAGMENTS_PER_CHAIN == 0)
+    redrawn = random.random(size) < SWITCH_PROBABILITY
+    redrawn[::FRAGMENTS_PER_CHAIN] = True
     language = random.integers(len(counts), size=size)[np.cumsum(redrawn) - 1]
     by_language = np.argsort(language_of, kind="stable")
     return by_language[bounds_of(counts)[language] + random.integers(counts[language])]

@@ -9,7 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonewire.llm.buffers import Texts, as_lists, as_struct, changes, in_slices, owners, run_bounds, sums
+from tonewire.llm.buffers import (
+    Texts,
+    as_lists,
+    as_struct,
+    changes,
+    in_slices,
+    owners,
+    run_bounds,
+    sums,
+)
 from tonewire.llm.crf import LanguageCrf, Words
 from tonewire.llm.documents import with_fields
 from tonewire.llm.resources import once_per_worker
@@ -45,7 +54,8 @@ def train_language_id(
     drawn = rows.where(F.pmod(F.xxhash64("doc_id", "text"), available) < documents_per_language)
     pieces = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_FRAGMENT), 0)
     fragments = drawn.select("lang", F.explode(pieces).alias("fragment")).distinct()
-    lot = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("fragment"), "fragment"))
+    shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("fragment"), "fragment")
+    lot = F.row_number().over(shuffled)
     sample = fragments.withColumn("lot", lot).where(F.col("lot") <= max_fragments // len(counts))
     fetched = sample.toArrow().sort_by([("lang", "ascending"), ("lot", "ascending")])
     return LanguageCrf.fit(fetched["fragment"], fetched["lang"])
@@ -65,7 +75,9 @@ def identify_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
     return with_fields(docs, _verdict(docs.sparkSession, model))
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageCrf, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageCrf, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows, unchanged, that are in one known language with at least ``min_score``.
 
     A model that learned no language has no grounds to reject a text that has a letter.

@@ -29,6 +29,7 @@ from tonewire.llm.blocks import (
     unpack,
 )
 from tonewire.llm.buffers import Texts, as_lists, as_struct, slices, sums
+from tonewire.llm.documents import KEY_TYPE
 from tonewire.llm.maxent import (
     CLASSES,
     OWN_SLOTS,
@@ -47,7 +48,7 @@ _VOCABULARY = (
     "receiver int, key binary, count binary, n_types bigint, n_tokens bigint,"
     " masses array<double>, frequent array<struct<key bigint, count bigint>>"
 )
-_SCORES = "original decimal(38, 0), n_tokens bigint, n_known bigint, base_score double, score double"
+_SCORES = f"original {KEY_TYPE}, n_tokens bigint, n_known bigint, base_score double, score double"
 _CHANGES = parcel_schema("row", "uses", "change")
 _ROWS_PER_MIXER = 512
 
@@ -71,7 +72,7 @@ def train_language_model(docs: DataFrame, mixings: int = 2) -> LanguageModel:
     spark = docs.sparkSession
     buckets = piece_count(spark, docs.agg(F.sum(row_bytes())).first()[0] or 0, BLOCK_BYTES)
     vocabulary = materialize(_count_tokens(docs, buckets), "vocabulary")
-    n_tokens, n_types = (n or 0 for n in vocabulary.agg(F.sum("n_tokens"), F.sum("n_types")).first())
+    n_tokens, n_types = vocabulary.agg(F.sum("n_tokens"), F.sum("n_types")).fillna(0).first()
 
     maxent = _unigram_model(vocabulary)
     turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(mixings))

@@ -42,7 +42,8 @@ class Tokens(NamedTuple):
     def of(cls, texts: Texts) -> "Tokens":
         """The words between ASCII white space, with A to Z in lower case, then an end token."""
         lower, words = texts.ascii_lower(), texts.words()
-        opening = lanes(lower.data)[words.starts] & LOW_BYTES[np.minimum(words.ends - words.starts, 3)]
+        three_bytes = LOW_BYTES[np.minimum(words.ends - words.starts, 3)]
+        opening = lanes(lower.data)[words.starts] & three_bytes
         shared_slot = (opening * GOLDEN >> 40) & SHARED_SLOTS - 1
         bounds = words.bounds + np.arange(len(words.bounds))
         keys = np.full(bounds[-1], _END_KEY, np.uint64)
@@ -108,7 +109,8 @@ class MaxEnt:
             rates = np.minimum(LEARNING_RATE / np.sqrt(after + 8), _MAX_STEP / (after - before))
             for row, rate in zip(rows, rates.astype(np.float32)):
                 steps = (gradient * rate[:, None]).view(np.complex64)
-                np.add.at(in_pairs, (row[:, None] * len(pair_of_row) + pair_of_row).ravel(), steps.ravel())
+                pairs = row[:, None] * len(pair_of_row) + pair_of_row
+                np.add.at(in_pairs, pairs.ravel(), steps.ravel())
 
     def _logits(self, weights: np.ndarray, rows: np.ndarray, softmax: np.ndarray) -> np.ndarray:
         logits = self._biases.take(softmax, axis=0)
@@ -120,7 +122,9 @@ class MaxEnt:
 def _decisions(slots: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Batches of (weight rows, softmax, right choice): each token's class, then each one's slot."""
     place = ranges(0, np.diff(bounds))
-    last, second, third = (np.where(place >= n, np.roll(slots, n), _BEFORE_START) for n in (1, 2, 3))
+    last, second, third = (
+        np.where(place >= n, np.roll(slots, n), _BEFORE_START) for n in (1, 2, 3)
+    )
     class_trigram = last // CLASSES * (CLASSES + 1) + second // CLASSES
     # A bigram, a trigram of classes, and bigrams that skip one and two tokens.
     features = [last, class_trigram, second, third]

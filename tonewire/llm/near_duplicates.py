@@ -104,7 +104,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     corpus = Corpus(docs)
     vectors = materialize(_vectors(corpus, similarity), "vectors")
     members = materialize(_neighbourhoods(vectors), "neighbourhoods")
-    components = connected_components(_links(members, vectors, similarity)).toDF("original", "class")
+    links = _links(members, vectors, similarity)
+    components = connected_components(links).toDF("original", "class")
     classes = join_skewed(corpus.documents, components, ["original"], "left")
     return classes.withColumn("class", F.coalesce("class", "original"))
 
@@ -164,7 +165,7 @@ def _links(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> Da
         return groups.applyInArrow(lambda table: _verify(table, similarity.threshold), _VERDICTS)
 
     is_leader = F.col("document") == F.col("leader")
-    own_tiles = F.when(is_leader, _each("tiles")).otherwise(F.array("tile"))
+    own_tiles = F.when(is_leader, _below("tiles")).otherwise(F.array("tile"))
     with_leader = tiled.select("leader", "document", F.explode(own_tiles).alias("tile"))
     verdicts = materialize(verify(with_leader, "tile"), "verdicts")
 
@@ -177,11 +178,13 @@ def _links(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> Da
         probes = _tiled(probes, similarity.tile_shingles)
         batches = probes.select("leader", F.col("tiles").alias("batches")).distinct()
         targets = join_skewed(split, batches, ["leader"])
-        pairings = probes.select(
-            "leader", "document", "tile", F.explode(_each("targets")), F.lit(True)
-        ).union(targets.select("leader", "document", F.explode(_each("batches")), "tile", F.lit(False)))
-        named = pairings.toDF("leader", "document", "batch", "tile", "is_probe")
-        verdicts = verdicts.union(verify(named, "batch", "tile"))
+        asking = probes.withColumn("batch", F.col("tile")).withColumn("tile", _each("targets"))
+        answering = targets.withColumn("batch", _each("batches"))
+        first, second = (
+            side.select("leader", "document", "batch", "tile", F.lit(is_probe).alias("is_probe"))
+            for side, is_probe in ((asking, True), (answering, False))
+        )
+        verdicts = verdicts.union(verify(first.union(second), "batch", "tile"))
     return verdicts.where("a != b").select("a", "b")
 
 
@@ -193,6 +196,10 @@ def _tiled(members: DataFrame, tile_shingles: int) -> DataFrame:
 
 
 def _each(count: str) -> Column:
+    return F.explode(_below(count))
+
+
+def _below(count: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
 
 
@@ -211,7 +218,9 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
         leaders = np.flatnonzero(pc.equal(documents, tile["leader"]).to_numpy())
         unlike = sets.similarities(leaders[0]) < threshold - ROUNDING
     linked = documents.take(sets.link([*leaders, *np.flatnonzero(unlike)], threshold))
-    return pa.table({"leader": tile["leader"], "a": documents, "b": linked, "unlike_leader": unlike})
+    return pa.table(
+        {"leader": tile["leader"], "a": documents, "b": linked, "unlike_leader": unlike}
+    )
 
 
 ship_with_tasks(__name__)

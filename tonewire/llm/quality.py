@@ -135,15 +135,11 @@ def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
     lookup = materialize(thresholds.select(key, F.col("limits").alias(limits)), "thresholds")
     joined = join_measured(measured.select("*", key), lookup, group, "left")
 
-    outliers = F.array_compact(
-        F.array(
-            *(
-                F.when(~signal.value().between(own["low"], own["high"]), name)
-                for name, signal in SIGNALS.items()
-                for own in [F.col(limits)[name]]
-            )
-        )
-    )
+    def if_outside(name: str) -> Column:
+        own = F.col(limits)[name]
+        return F.when(~SIGNALS[name].value().between(own["low"], own["high"]), name)
+
+    outliers = F.array_compact(F.array(*map(if_outside, SIGNALS)))
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
     kept = ~base_failed & (F.size(outliers) == 0)
@@ -170,7 +166,8 @@ def drop_low_quality(docs: DataFrame, **fitting: float) -> DataFrame:
 
 
 def _stored_counts(docs: DataFrame) -> DataFrame:
-    return materialize(measure_documents(docs).select("doc_id", "lang", "source", *COUNTS), "counts")
+    counts = measure_documents(docs).select("doc_id", "lang", "source", *COUNTS)
+    return materialize(counts, "counts")
 
 
 def _own_thresholds(measured: DataFrame, fitting: dict[str, float]) -> DataFrame:

@@ -59,7 +59,9 @@ def conversation_digests(turns: DataFrame, tokenizer: str | None = None, **optio
     schema = to_arrow_schema(StructType.fromDDL(_CONVERSATION_DIGESTS))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in zip(batch[0].to_pylist(), *batch.columns[1:]))
+        parts = (
+            part for batch in batches for part in zip(batch[0].to_pylist(), *batch.columns[1:])
+        )
         rows = (
             (conv_id, *_read_back(local_template(), own))
             for conv_id, own in groupby(parts, itemgetter(0))
@@ -67,10 +69,10 @@ def conversation_digests(turns: DataFrame, tokenizer: str | None = None, **optio
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
-    formatted = format_conversations(turns, template, **options).withColumn("text", F.length("text"))
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    parts = in_order.select("conv_id", "input_ids", "loss_mask", "text")
-    return parts.mapInArrow(digest, _CONVERSATION_DIGESTS)
+    formatted = format_conversations(turns, template, **options)
+    slim = formatted.select("conv_id", "part", "input_ids", "loss_mask", F.length("text"))
+    in_order = slim.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.drop("part").mapInArrow(digest, _CONVERSATION_DIGESTS)
 
 
 def _read_back(template: ChatTemplate, parts: Iterable[tuple]) -> tuple:
@@ -161,7 +163,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the sequences of 20 words that occur earlier."""
     removed = remove_repeated_words(_documents(spark, data_dir))
-    return removed.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return removed.select("doc_id", "n_words", "n_removed", digest)
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

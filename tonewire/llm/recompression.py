@@ -136,7 +136,8 @@ class Recompression(NamedTuple):
                 done, go_on = np.flatnonzero(~rises), np.flatnonzero(rises)
                 totals, begin = np.cumsum(step.symbols), first[done]
                 places[windows[done]] = word_at[begin]
-                cores[windows[done]] = step.symbols[begin] * GOLDEN + totals[last[done]] - totals[begin]
+                rest = totals[last[done]] - totals[begin]
+                cores[windows[done]] = step.symbols[begin] * GOLDEN + rest
                 windows, next_first, next_last = windows[go_on], next_first[go_on], next_last[go_on]
             first, last, word_at = next_first, next_last, next_word_at
         changed = np.flatnonzero(changes(places, cores))

@@ -85,7 +85,8 @@ def find_repeats(docs: DataFrame, method: Method, hot_anchor: int = HOT_ANCHOR)
     routed = corpus.map(route_windows, SCHEMA, answers)
     judged = materialize(_judge_shards(routed, method, shards), "passages")
     is_settled = F.col("shard") == SETTLED
-    settled = judged.where(is_settled).union(_judge_shards(judged.where(~is_settled), method, shards))
+    last_round = _judge_shards(judged.where(~is_settled), method, shards)
+    settled = judged.where(is_settled).union(last_round)
 
     copies = corpus.documents.where("document != original")
     spans = settled.select(F.inline("passages")).drop("text")
@@ -112,7 +113,8 @@ def remove_repeats(
                 "n_removed": sums(runs.ends - runs.starts, runs.bounds),
                 "n_spans": np.diff(runs.bounds),
             }
-            results.append(as_struct(**counts, kept=method.rejoin(some, units, ~removed).to_arrow()))
+            kept = method.rejoin(some, units, ~removed).to_arrow()
+            results.append(as_struct(**counts, kept=kept))
         return pa.concat_arrays(results)
 
     spans = private_name("spans")

@@ -87,8 +87,8 @@ class Suffixes:
         self, suffixes: np.ndarray, bucket_size: int = BUCKET_SUFFIXES
     ) -> Iterator[np.ndarray]:
         """The suffix array of the suffixes that start at these positions, a bucket at a time."""
-        levels = (max(len(suffixes) - 1, 0) // bucket_size).bit_length()
-        drawn = np.random.default_rng(0).choice(suffixes, _OVERSAMPLING * (1 << levels) * (levels > 0))
+        buckets = -(-len(suffixes) // bucket_size)
+        drawn = np.random.default_rng(0).choice(suffixes, _OVERSAMPLING * buckets * (buckets > 1))
         splitters = self._sort(np.unique(drawn))[_OVERSAMPLING::_OVERSAMPLING]
 
         bucket_of = np.zeros(len(suffixes), np.min_scalar_type(len(splitters)))
@@ -190,7 +190,7 @@ class SuffixSorting(NamedTuple):
         """A window's anchor is its minimizer: the half as long string with the smallest hash."""
         length = max(self.width // 2, 1)
         eights = lanes(symbols, beyond=0) & LOW_BYTES[min(length, 8)]
-        hashes = _slide(mix(eights), min(length, 8), length, lambda a, b: (a ^ a >> 29) * GOLDEN + b)
+        hashes = _slide(mix(eights), min(length, 8), length, _chained)
         placed = hashes & ~LOW_BYTES[3] | np.arange(len(hashes), dtype=np.uint64)
         least = _slide(placed, 1, self.width - length + 1, np.minimum)
         changed = np.flatnonzero(changes(least[: len(symbols) - self.width + 1]))
@@ -215,6 +215,10 @@ def _sample_index(positions: np.ndarray) -> np.ndarray:
     return positions // PERIOD * len(COVER) + _PLACE_IN_COVER[positions & PERIOD - 1]
 
 
+def _chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first ^ first >> 29) * GOLDEN + second
+
+
 def _slide(values: np.ndarray, reach: int, width: int, combine: Callable) -> np.ndarray:
     """From values that each stand for ``reach`` places to those for ``width``, by doubling."""
     while reach < width:

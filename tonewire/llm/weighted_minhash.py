@@ -36,12 +36,12 @@ class Shingles(NamedTuple):
     @classmethod
     def of(cls, texts: Texts, size: int) -> "Shingles":
         """Shingles of ``size`` words, with A to Z in lower case. A shorter text is one shingle."""
-        words = texts.words()
+        lower, words = texts.ascii_lower(), texts.words()
         lengths, gaps = np.diff(words.bounds), (size - 1) * np.arange(len(words.bounds))
         # Zeros after each text fill up the shingle of a short one.
         padded_starts = (words.bounds + gaps)[:-1]
         padded = np.zeros(len(words.starts) + gaps[-1], np.uint64)
-        padded[ranges(padded_starts, lengths)] = texts.ascii_lower().hashes(words.starts, words.ends)
+        padded[ranges(padded_starts, lengths)] = lower.hashes(words.starts, words.ends)
         sizes = np.maximum(lengths - size + 1, np.minimum(lengths, 1))
         hashes, bounds = ngram_hashes(padded, size)[ranges(padded_starts, sizes)], bounds_of(sizes)
 
@@ -90,13 +90,14 @@ class ConsistentSampler:
 
 
 class WeightedSets:
-    """Sets to be compared exactly. Shingles that no other set can have need only be in ``totals``."""
+    """Sets to be compared exactly. Shingles that no other set has need only be in ``totals``."""
 
     def __init__(
         self, hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray, totals: np.ndarray
     ):
         distinct, self._shingles = np.unique(hashes, return_inverse=True)
-        self._size, self._weights, self._bounds, self._totals = len(distinct), weights, bounds, totals
+        self._size = len(distinct)
+        self._weights, self._bounds, self._totals = weights, bounds, totals
 
     def similarities(self, probe: int) -> np.ndarray:
         """The weighted Jaccard similarity of every set to one of them."""

@@ -34,7 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of equal and similar texts: that with the lowest id, nulls last.
 
-    Repeated rows are equal texts, as are null and empty ones. A tie in id goes by the texts' hashes.
+    Repeated rows are equal texts, as are null and empty ones. A tie in id goes by the texts'
+    hashes.
     """
     return drop_near_duplicates(docs)
 

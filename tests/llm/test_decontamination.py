@@ -33,7 +33,7 @@ def test_items_of_every_length_among_few_words(spark, window):
     check(spark, documents(spark, rows), rows, items, window)
 
 
-def test_odd_rows_and_items(spark):
+def test_odd_rows_and_items(spark, as_if_huge):
     passage = prose(60, "passage")
     items = [(10, passage), (9, passage), (9, passage), (None, "ONE!"), (3, None), (4, "...")]
     docs = with_clashing_columns(documents(spark, odd_rows()))

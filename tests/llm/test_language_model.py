@@ -47,7 +47,7 @@ def test_held_out_text_is_likelier_if_it_follows_the_learned_order(spark, model)
     assert wrong["score"] < right["score"] - 100
 
 
-def test_odd_rows_get_exact_counts_and_unigram_scores(spark):
+def test_odd_rows_get_exact_counts_and_unigram_scores(spark, as_if_huge):
     training, rows = odd_rows(), odd_rows() + [(30, "Unseen ONE " + prose(9, 30, "ru"))]
     counts = Counter(token for _, text, *_ in training for token in tokens(text))
     model = train_language_model(with_clashing_columns(documents(spark, training)))

@@ -38,7 +38,7 @@ def test_classes_equal_those_of_all_pairs(spark, tile_shingles):
     assert tuples(result) == plain.in_any_order(expected)
 
 
-def test_odd_rows_keep_one_row_of_each_class(spark):
+def test_odd_rows_keep_one_row_of_each_class(spark, as_if_huge):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = tuples(find_near_duplicates(docs))
     expected = plain.near_duplicate_classes(odd_rows())

@@ -7,7 +7,7 @@ import pytest
 from tests.llm import plain
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns
 from tests.support.inspection import tuples
-from tonewire.llm import blocks, repeats
+from tonewire.llm import repeats
 from tonewire.llm.recompression import remove_repeated_words
 from tonewire.llm.suffix_array import remove_repeated_bytes
 
@@ -52,12 +52,12 @@ def test_dense_overlapping_repeats_of_few_symbols(spark, check):
 
 
 @both
+@pytest.mark.usefixtures("as_if_huge")
 def test_hot_passages_are_salted_and_overfull_shards_judged_in_turns(spark, monkeypatch, check):
     monkeypatch.setattr(repeats, "SHARD_BYTES", 1_000)
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", 3_000)
     hot = prose(50, "hot")
     rows = [(at, f"{prose(at % 30, at % 90)} {edited(hot, at % 70)} {at}") for at in range(300)]
-    rows += [(at, hot) for at in range(300, 450)] + [(999, prose(40, "one row"))] * 20
+    rows += [(at, hot) for at in range(300, 450)] + [(999, prose(40, "one row"))] * 50
     check(documents(spark, rows), rows, hot_anchor=150)
 
 

@@ -1,24 +1,15 @@
-"""The distinct texts of a corpus in blocks of bounded size, and counts that blocks exchange.
-
-Several operators must know, for nearly every word of a text, how often something occurs in the
-whole corpus. A row for each word would shuffle many times the corpus. Here a block sums its own
-keys and sends one *parcel* of them, a row of packed arrays, to each bucket of the key space. The
-bucket adds up and answers the blocks. A hot key reaches its bucket once per block, and blocks and
-buckets both grow in number with the corpus, not in size.
-"""
+"""The distinct texts of a corpus, in blocks of bounded size that can exchange parcels."""
 
 import math
 from collections.abc import Callable
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewire.llm.buffers import Texts, changes, run_bounds, sums
+from tonewire.llm.buffers import Texts
 from tonewire.llm.documents import document_key, id_in_key, whole_text
 from tonewire.operators.joins import join_skewed
 from tonewire.operators.shipping import ship_with_tasks
@@ -27,8 +18,6 @@ from tonewire.sources.scratch import materialize
 BLOCK_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 64
 
-_LOW_HALF = 0xFFFFFFFF
-
 
 class Block(NamedTuple):
     """One block's documents in order, and the parcels that were sent to it."""
@@ -101,101 +90,4 @@ def piece_count(spark: SparkSession, total_bytes: int, piece_bytes: int) -> int:
     return max(partitions, math.ceil(total_bytes / piece_bytes))
 
 
-def parcel_schema(*fields: str) -> str:
-    """The schema of parcels that hold these arrays, each with ``size`` entries."""
-    return ", ".join(["receiver int, sender int, size int", *(f"{name} binary" for name in fields)])
-
-
-def pack(receivers: np.ndarray, sender: int, **fields: np.ndarray) -> pa.Table:
-    """A parcel for each run of entries with the same receiver."""
-    bounds = run_bounds(changes(receivers))
-    arrays = {
-        name: Texts(values.view(np.uint8), bounds * values.itemsize).to_arrow()
-        for name, values in fields.items()
-    }
-    labels = {
-        "receiver": receivers[bounds[:-1]].astype(np.int32),
-        "sender": np.full(len(bounds) - 1, sender, np.int32),
-        "size": np.diff(bounds).astype(np.int32),
-    }
-    return pa.table(labels | arrays)
-
-
-def unpack(parcels: pa.Table, field: str, dtype: type) -> np.ndarray:
-    """One array of all parcels, end to end."""
-    return Texts.of(parcels[field]).data.view(dtype)
-
-
-def senders(parcels: pa.Table) -> np.ndarray:
-    """The sender of each entry."""
-    return np.repeat(parcels["sender"].to_numpy(), parcels["size"].to_numpy())
-
-
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each 64-bit hash. Sorted hashes have sorted buckets."""
-    return (hashes >> 32) * np.uint64(buckets) >> 32
-
-
-class Tally(NamedTuple):
-    """Counts of 64-bit hashes over all blocks, optionally with the least of their 32-bit marks.
-
-    Only 32 bits of a hash travel; its bucket tells the rest. Under one hash in a thousand is thus
-    counted together with another. A count is never too low.
-    """
-
-    buckets: int
-    marked: bool = False
-
-    @property
-    def schema(self) -> str:
-        """The schema of the parcels, both ways."""
-        return parcel_schema("key", "count", *["mark"] * self.marked)
-
-    def send(self, block: Block, hashes: np.ndarray, marks: np.ndarray | None = None) -> pa.Table:
-        """A block's parcels, which hold each of its hashes once."""
-        keys = self._keys(hashes)
-        order = np.argsort(keys) if self.marked else None
-        keys = keys[order] if self.marked else np.sort(keys)
-        bounds = run_bounds(changes(keys))
-        keys = keys[bounds[:-1]]
-        fields = {"key": keys.astype(np.uint32), "count": np.diff(bounds).astype(np.uint32)}
-        if self.marked:
-            fields["mark"] = np.minimum.reduceat(marks[order], bounds[:-1])
-        return pack(keys >> 32, block.number, **fields)
-
-    def answer(self, parcels: DataFrame) -> DataFrame:
-        """Tell each block the totals of those of its hashes that occur more than once."""
-
-        def add_up(bucket: tuple, sent: pa.Table) -> pa.Table:
-            keys = unpack(sent, "key", np.uint32)
-            ordered = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
-            order, bounds = ordered & _LOW_HALF, run_bounds(changes(ordered >> 32))
-            totals = sums(unpack(sent, "count", np.uint32)[order], bounds, np.int64)
-            group = np.empty(len(keys), np.int64)
-            group[order] = np.repeat(np.arange(len(totals)), np.diff(bounds))
-
-            shared = np.flatnonzero((totals > 1)[group])
-            counts = np.minimum(totals[group[shared]], _LOW_HALF).astype(np.uint32)
-            fields = {"key": keys[shared], "count": counts}
-            if self.marked:
-                least = np.minimum.reduceat(unpack(sent, "mark", np.uint32)[order], bounds[:-1])
-                fields["mark"] = least[group[shared]]
-            return pack(senders(sent)[shared], bucket[0].as_py(), **fields)
-
-        return parcels.groupBy("receiver").applyInArrow(add_up, self.schema)
-
-    def read(self, block: Block, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
-        """The count and the least mark of each hash, from the answers that a block got."""
-        answers = block.parcels
-        shared = senders(answers).astype(np.uint64) << 32 | unpack(answers, "key", np.uint32)
-        # A hash without an answer is found at -1, where the values for a unique one are appended.
-        found = pd.Index(shared).get_indexer(self._keys(hashes))
-        counts = np.append(unpack(answers, "count", np.uint32), 1)[found]
-        marks = np.append(unpack(answers, "mark", np.uint32), 0)[found] if self.marked else None
-        return counts, marks
-
-    def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        return bucket_of(hashes, self.buckets) << 32 | hashes & _LOW_HALF
-
-
 ship_with_tasks(__name__)

@@ -6,6 +6,7 @@ parameter mixing (McDonald et al., 2010): every task takes gradient steps on its
 Spark averages the changes.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,14 +20,9 @@ from tonewire.llm.blocks import (
     BLOCK_BYTES,
     Block,
     Corpus,
-    bucket_of,
     one_per_input_row,
-    pack,
-    parcel_schema,
     piece_count,
     row_bytes,
-    senders,
-    unpack,
 )
 from tonewire.llm.buffers import Texts, as_lists, as_struct, slices, sums
 from tonewire.llm.documents import KEY_TYPE
@@ -39,6 +35,7 @@ from tonewire.llm.maxent import (
     Tokens,
     shared_slots,
 )
+from tonewire.llm.parcels import Route, bucket_of, pack, parcel_schema, senders, unpack
 from tonewire.llm.resources import once_per_worker
 from tonewire.operators.joins import join_skewed
 from tonewire.operators.shipping import ship_with_tasks
@@ -96,15 +93,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     corpus, buckets = Corpus(docs), model.buckets
     local_maxent = once_per_worker(docs.sparkSession, model.maxent)
     total_mass = model.n_tokens + SMOOTHING * (model.n_types + 1)
+    route = Route.among(buckets, "key")
 
     def ask(block: Block) -> pa.Table:
         keys, _ = np.unique(Tokens.of(block.texts).keys, return_counts=True)
-        return pack(bucket_of(keys, buckets), block.number, key=keys)
+        return route.send(bucket_of(keys, buckets), block.number, key=keys)
 
     def score(block: Block) -> pa.Table:
         (keys, bounds), maxent = Tokens.of(block.texts), local_maxent()
         numbers, distinct = pd.factorize(keys, sort=True)
-        counts = unpack(block.parcels.sort_by("sender"), "count", np.int64)
+        by_bucket = np.argsort(senders(block.parcels), kind="stable")
+        counts = unpack(block.parcels, "count", np.int64)[by_bucket]
         masses, slots = counts + SMOOTHING, maxent.slots(distinct)
         of_slots = maxent.log_probabilities(slots[numbers], bounds) / np.log(10)
         return pa.table(
@@ -117,7 +116,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             }
         )
 
-    counts = _look_up(corpus.map(ask, parcel_schema("key")), model, corpus.blocks)
+    counts = _look_up(route.deliver(corpus.map(ask, route.schema)), model, corpus.blocks)
     scores = corpus.map(score, _SCORES, counts)
     rows = one_per_input_row(join_skewed(corpus.documents, scores, ["original"]))
     return rows.select("doc_id", "n_tokens", "n_known", "base_score", "score")
@@ -131,12 +130,15 @@ def _tokens_in(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Tokens]
 
 def _count_tokens(docs: DataFrame, buckets: int) -> DataFrame:
     """Each bucket's tokens and counts, with the sums and the frequent tokens among them."""
+    route = Route.among(buckets, "key", "count")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _tokens_in(batches, BLOCK_BYTES):
             keys, counts = np.unique(tokens.keys, return_counts=True)
-            parcels = pack(bucket_of(keys, buckets), 0, key=keys, count=counts.astype(np.int32))
-            yield from parcels.to_batches()
+            fields = {"key": keys, "count": counts.astype(np.int32)}
+            # No answer is expected, so the sender only has to spread the parcels over the relays.
+            sender = int(tokens.keys.sum()) % buckets
+            yield from route.send(bucket_of(keys, buckets), sender, **fields).to_batches()
 
     def add_up(parcels: pa.Table) -> pa.Table:
         numbers, keys = pd.factorize(unpack(parcels, "key", np.int64), sort=True)
@@ -154,7 +156,7 @@ def _count_tokens(docs: DataFrame, buckets: int) -> DataFrame:
             }
         )
 
-    parcels = docs.select("text").mapInArrow(count, parcel_schema("key", "count"))
+    parcels = route.deliver(docs.select("text").mapInArrow(count, route.schema))
     return parcels.groupBy("receiver").applyInArrow(add_up, _VOCABULARY)
 
 
@@ -204,19 +206,21 @@ def _look_up(questions: DataFrame, model: LanguageModel, blocks: int) -> DataFra
 
     For a corpus larger than the training corpus, each bucket is served by several tasks.
     """
+    route = Route.among(model.buckets, "count")
 
     def answer(key: tuple, asked: pa.Table, known: pa.Table) -> pa.Table:
         index = pd.Index(unpack(known, "key", np.uint64))
         found = index.get_indexer(unpack(asked, "key", np.uint64))
         counts = np.append(unpack(known, "count", np.int64), 0)[found]
-        return pack(senders(asked), key[0].as_py(), count=counts)
+        return route.send(senders(asked), key[0].as_py(), count=counts)
 
     replicas = max(blocks // model.buckets, 1)
+    replica = F.floor(F.col("sender") / math.ceil(blocks / replicas)).cast("int")
     each_replica = F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))).alias("replica")
     known = model.vocabulary.select("receiver", "key", "count", each_replica)
-    asked = questions.withColumn("replica", F.col("sender") % replicas)
+    asked = questions.withColumn("replica", replica)
     groups = asked.groupBy("receiver", "replica").cogroup(known.groupBy("receiver", "replica"))
-    return groups.applyInArrow(answer, parcel_schema("count"))
+    return route.deliver(groups.applyInArrow(answer, route.schema))
 
 
 ship_with_tasks(__name__)

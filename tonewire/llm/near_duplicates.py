@@ -19,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.blocks import Block, Corpus, Tally, one_per_input_row, unpack
+from tonewire.llm.blocks import Block, Corpus, one_per_input_row
 from tonewire.llm.buffers import Texts, bounds_of, owners, sums
 from tonewire.llm.documents import KEY_TYPE, id_in_key, join_results, private_name
+from tonewire.llm.parcels import Tally, unpack
 from tonewire.llm.resources import once_per_worker
 from tonewire.llm.weighted_minhash import ROUNDING, ConsistentSampler, Shingles, WeightedSets
 from tonewire.operators.graph import connected_components
@@ -117,11 +118,11 @@ def _vectors(corpus: Corpus, similarity: Similarity) -> DataFrame:
     local_sampler = once_per_worker(corpus.documents.sparkSession, sampler)
 
     def count_shingles(block: Block) -> pa.Table:
-        return tally.send(block, Shingles.of(block.texts, similarity.shingle_words).hashes)
+        return tally.send(block.number, Shingles.of(block.texts, similarity.shingle_words).hashes)
 
     def weigh_and_sample(block: Block) -> pa.Table:
         hashes, counts, bounds = Shingles.of(block.texts, similarity.shingle_words)
-        frequencies, _ = tally.read(block, hashes)
+        frequencies, _ = tally.read(block.parcels, hashes)
         idf, is_shared = similarity.idf(frequencies, n_texts), frequencies > 1
         weights = ((1 + np.log(counts)) * idf).astype(np.float32)
         totals, shared = (sums(part, bounds, np.float64) for part in (weights, weights * is_shared))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.blocks import Block, Corpus, Tally, piece_count
+from tonewire.llm.blocks import Block, Corpus, piece_count
 from tonewire.llm.buffers import (
     Spans,
     Texts,
@@ -35,6 +35,7 @@ from tonewire.llm.buffers import (
     sums,
 )
 from tonewire.llm.documents import join_results, private_name, with_fields
+from tonewire.llm.parcels import Tally
 from tonewire.llm.passages import SCHEMA, SETTLED, Method, Passages
 from tonewire.operators.shipping import ship_with_tasks
 from tonewire.sources.scratch import materialize
@@ -68,12 +69,13 @@ def find_repeats(docs: DataFrame, method: Method, hot_anchor: int = HOT_ANCHOR)
     def count_anchors(block: Block) -> pa.Table:
         runs = _anchor_runs(_whole_texts(block, method))
         sections = block.number << 32 | runs.firsts // (_SECTION_WIDTHS * method.width)
-        return tally.send(block, runs.anchors, mix(sections.astype(np.uint64)).astype(np.uint32))
+        lots = mix(sections.astype(np.uint64)).astype(np.uint32)
+        return tally.send(block.number, runs.anchors, lots)
 
     def route_windows(block: Block) -> pa.Table:
         texts = _whole_texts(block, method)
         runs = _anchor_runs(texts)
-        counts, lots = tally.read(block, runs.anchors)
+        counts, lots = tally.read(block.parcels, runs.anchors)
         salts = -(-counts // hot_anchor)
         drawn = mix((lots << 24 ^ block.number % salts).astype(np.uint64)) % np.uint64(shards)
         # Shards that see only a part of an anchor's windows have numbers of their own.

@@ -8,7 +8,9 @@ benchmark window around it and compared word by word, so hashes never decide a r
 """
 
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +19,18 @@ from tonewire.llm.documents import document_key, id_in_key, join_results, whole_
 from tonewire.operators.joins import join_measured
 from tonewire.sources.scratch import materialize
 
-# ASCII letters and digits, and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# A selection is a hash with a word's position in its low bits, so that ties go to the leftmost.
+# A selection is a hash with a position from 1 in its low bits, so that ties go to the leftmost.
 _POSITION_BITS = 30
+_WHOLE_ROW = 0
+
+# How many spans one row winnows. It hashes their words once, in straight-line generated code.
+_SPANS_PER_ROW = 8
+
+# ASCII letters and digits, and all other bytes. Listed one by one, they are looked up in a table.
+_WORD = f"[{string.digits}{string.ascii_lowercase}{''.join(map(chr, range(0x80, 0x100)))}]+"
 
 
 def find_contamination(
@@ -62,49 +69,58 @@ def drop_contaminated(
     return join_results(docs, contaminated, "left_anti")
 
 
-def winnow(rows: DataFrame, guarantees: Iterable[int]) -> DataFrame:
-    """Add ``selections``: for each guarantee, those of ``words`` that find any span that long.
+def winnow(rows: DataFrame, guarantees: Sequence[int]) -> DataFrame:
+    """Add the ``fingerprint`` and ``position`` of what ``words`` selects, in a row for each.
 
-    They are in order, one for each position at which such a span starts, less the repeats.
+    For each guarantee, every span of that many words selects one. Each input row also yields one
+    row in which both are null.
     """
-    # Upper case joins all that the comparison joins, and is far cheaper than mapping A to Z alone.
-    hashed = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.upper(word))))
-    hashed = hashed.withColumn("selections", F.array().cast("array<bigint>"))
-    for guarantee in guarantees:
-        gram = max(guarantee // 2, min(guarantee, 3))
-        grams = _slide(hashed.withColumn("sliding", F.col("hashes")), gram, F.xxhash64)
-        placed = F.transform("sliding", lambda value, at: F.shiftleft(value, _POSITION_BITS) + at)
-        minima = _slide(grams.withColumn("sliding", placed), guarantee - gram + 1, F.least)
-        whole = F.slice("sliding", 1, F.greatest(F.size("words") - guarantee + 1, F.lit(0)))
-        hashed = minima.withColumn("selections", F.concat("selections", F.array_distinct(whole)))
-    return hashed.drop("hashes", "sliding")
-
-
-def _slide(rows: DataFrame, width: int, combine: Callable[..., Column]) -> DataFrame:
-    """Combine each element of ``sliding`` with the next ``width - 1``, doubling the reach."""
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        ahead = F.slice("sliding", step + 1, F.size("sliding"))
-        rows = rows.withColumn("sliding", F.zip_with("sliding", ahead, lambda a, b: combine(a, b)))
-        reach += step
-    return rows
-
-
-def _fingerprint(selection: Column) -> Column:
-    return F.shiftright(selection, _POSITION_BITS).alias("fingerprint")
-
-
-def _position(selection: Column) -> Column:
-    return selection.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+    count, first = F.size("words"), F.col("first")
+    # Whole-stage code generation refers to the words here, and does not copy them into each row.
+    firsts = F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)), F.lit(_SPANS_PER_ROW))
+    # Numbers count from the span before the row's first, whose selection is not repeated.
+    spans = range(_SPANS_PER_ROW + 1)
+    words = range(_SPANS_PER_ROW + max(guarantees, default=0))
+    hashes = {f"word_{at}": F.xxhash64(F.get("words", first + (at - 1))) for at in words}
+
+    grams, minima, selections = {}, {}, [F.when(first == 0, _WHOLE_ROW)]
+    for length in guarantees:
+        k = max(length // 2, min(length, 3))
+        w = length - k + 1
+        for at in range(_SPANS_PER_ROW + w):
+            of_gram = F.xxhash64(*(f"word_{word}" for word in range(at, at + k)))
+            grams[f"gram_{length}_{at}"] = F.shiftleft(of_gram, _POSITION_BITS) + first + at
+        names = [f"least_{length}_{at}" for at in spans]
+        for at, name in enumerate(names):
+            own = [F.col(f"gram_{length}_{gram}") for gram in range(at, at + w)]
+            is_whole = (first + at).between(1, count - length + 1)
+            minima[name] = F.when(is_whole, F.least(*own) if w > 1 else own[0])
+        selections += [F.nullif(name, previous) for previous, name in pairwise(names)]
+
+    selection = F.nullif("selection", F.lit(_WHOLE_ROW))
+    return (
+        rows.withColumn("first", F.explode(firsts))
+        .withColumns(hashes)
+        .withColumns(grams)
+        .withColumns(minima)
+        .withColumn("selection", F.explode(F.array(*selections)))
+        .where(F.col("selection").isNotNull())
+        .select(
+            *rows.columns,
+            F.shiftright(selection, _POSITION_BITS).alias("fingerprint"),
+            (selection.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int") - 1).alias("position"),
+        )
+    )
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words")
+    """The words with A to Z in lower case, spelt in one character per UTF-8 byte.
 
-
-def _phrase(words: Column) -> Column:
-    return F.translate(F.array_join(words, " "), string.ascii_uppercase, string.ascii_lowercase)
+    That is many times faster than ``translate``. Lowering also changes the first byte of two-byte
+    characters, but never so that different words become equal.
+    """
+    as_bytes = F.decode(whole_text().cast("binary"), "ISO-8859-1")
+    return F.regexp_extract_all(F.lower(as_bytes), F.lit(_WORD), 0).alias("words")
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -116,40 +132,35 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select(item_id, _words()).where(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(window))
     starts = items.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - length)))
-    phrase = _phrase(F.slice("words", F.col("start") + 1, length))
+    phrase = F.slice("words", F.col("start") + 1, length)
     windows = starts.select("item_id", phrase.alias("phrase"), length.alias("length"))
     distinct = windows.groupBy("phrase", "length").agg(F.collect_set("item_id").alias("item_ids"))
     power = F.expr("shiftleft(1, length(bin(length)) - 1)")
-    return distinct.withColumn("guarantee", F.when(F.col("length") < window, power).otherwise(window))
+    guarantee = F.when(F.col("length") < window, power).otherwise(window)
+    return distinct.withColumn("guarantee", guarantee)
 
 
 def _benchmark_fingerprints(windows: DataFrame, guarantees: list[int]) -> DataFrame:
     """Each window with the fingerprint that its first words select, and its ``offset`` in it."""
-    split = windows.withColumn("words", F.split("phrase", " "))
-    selected = winnow(split.limit(0), [])
-    for guarantee in guarantees:
-        selected = selected.union(winnow(split.where(F.col("guarantee") == guarantee), [guarantee]))
-    first = F.col("selections")[0]
-    place = [_fingerprint(first), _position(first).alias("offset")]
-    return selected.select(*place, "phrase", "length", "item_ids")
+
+    def selected(guarantee: int) -> DataFrame:
+        own = windows.where(F.col("guarantee") == guarantee)
+        return winnow(own.withColumn("words", F.slice("phrase", 1, guarantee)), [guarantee])
+
+    every = reduce(lambda some, others: some.union(others), map(selected, guarantees)).dropna()
+    offset = F.col("position").alias("offset")
+    return every.select("fingerprint", offset, "phrase", "length", "item_ids")
 
 
 def _document_fingerprints(docs: DataFrame, guarantees: list[int], window: int) -> DataFrame:
     """A row per fingerprint with the words around it, and one without any for each input row."""
-    selected = winnow(docs.select(document_key().alias("document"), _words()), guarantees)
-    marked = selected.select(
-        "document", "words", F.concat(F.array(F.lit(None)), "selections").alias("selections")
-    )
-    # An inner explode would add a filter that repeats the winnowing. Exploding a plain column
-    # keeps this step in generated code, where the words are not copied into each row.
-    rows = marked.select("document", "words", F.explode_outer("selections").alias("selection"))
-    position = _position(F.col("selection"))
-    first = F.greatest(position - window, F.lit(0))
+    rows = winnow(docs.select(document_key().alias("document"), _words()), guarantees)
+    first = F.greatest(F.col("position") - window, F.lit(0))
     return rows.select(
         "document",
         F.size("words").cast("bigint").alias("n_words"),
-        _fingerprint(F.col("selection")),
-        position.alias("position"),
+        "fingerprint",
+        "position",
         first.alias("context_start"),
         F.slice("words", first + 1, 2 * window).alias("context"),
     )
@@ -159,13 +170,13 @@ def _judge(docs: DataFrame, benchmark: DataFrame, window: int, min_hit_percent:
     if window < 1:
         raise ValueError("A window needs at least one word.")
     windows = materialize(_benchmark_windows(benchmark, window), "windows")
-    guarantees = sorted(row.guarantee for row in windows.select("guarantee").distinct().collect())
+    guarantees = sorted(windows.agg(F.collect_set("guarantee")).first()[0]) or [window]
     wanted = materialize(_benchmark_fingerprints(windows, guarantees), "fingerprints")
     found = _document_fingerprints(docs, guarantees, window)
 
     start = F.col("position") - F.col("offset")
     extended = F.slice("context", start - F.col("context_start") + 1, F.col("length"))
-    occurs = F.when(start >= 0, _phrase(extended) == F.col("phrase"))
+    occurs = F.when(start >= 0, extended == F.col("phrase"))
     stands_for_row = F.col("position").isNull()
     hits = join_measured(found, wanted, "fingerprint", "left").where(stands_for_row | occurs)
     gathered = hits.groupBy("document", "n_words").agg(

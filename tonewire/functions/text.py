@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.arrays import join_range
 
-TOKEN = r"[\p{L}\p{N}]+"
-GAP = r"[^\p{L}\p{N}]*+"
+_IN_TOKEN = r"\p{L}\p{N}"
+TOKEN = f"[{_IN_TOKEN}]+"
+GAP = f"[^{_IN_TOKEN}]*+"
 
 # How many tokens a transformer entity model sees at once.
 MODEL_TOKEN_LIMIT = 512
@@ -27,7 +28,7 @@ def python_token_pattern(spark: SparkSession) -> re.Pattern:
     """
     # No letter or number lies beyond the first four planes.
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
-    separators = spark._jvm.java.util.regex.Pattern.compile(f"(?!{TOKEN}){GAP}")
+    separators = spark._jvm.java.util.regex.Pattern.compile(f"[^{_IN_TOKEN}]+")
     runs = separators.matcher(characters).replaceAll(" ").split(" ")
     basic, higher = (
         "".join(f"{run[0]}-{run[-1]}" for run in runs if run and (run[0] > "\uffff") == is_higher)

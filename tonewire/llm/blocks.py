@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.llm.buffers import Texts
-from tonewire.llm.documents import document_key, id_in_key, whole_text
+from tonewire.llm.documents import document_key, whole_text
 from tonewire.operators.joins import join_skewed
 from tonewire.operators.shipping import ship_with_tasks
 from tonewire.sources.scratch import materialize
@@ -73,12 +73,6 @@ class Corpus:
         return blocks.cogroup(notes.groupBy("receiver")).applyInArrow(on_block, schema)
 
 
-def one_per_input_row(documents: DataFrame) -> DataFrame:
-    """Repeat ``Corpus.documents`` as in the input, adding ``doc_id`` and ``repeat`` from 0."""
-    ids = F.array_repeat(id_in_key(F.col("document")), F.col("rows").cast("int"))
-    return documents.select("*", F.posexplode(ids).alias("repeat", "doc_id"))
-
-
 def row_bytes() -> Column:
     """``size``: what a row with this ``text`` weighs in a block."""
     return (F.octet_length(whole_text()).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size")

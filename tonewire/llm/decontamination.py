@@ -15,7 +15,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.documents import document_key, id_in_key, join_results, whole_text
+from tonewire.llm.documents import document_key, join_results, one_per_input_row, whole_text
 from tonewire.operators.joins import join_measured
 from tonewire.sources.scratch import materialize
 
@@ -51,10 +51,8 @@ def find_contamination(
     count once, and a null item id reads as the empty string. Repeated rows of ``docs`` each get a
     row, null ids stay null, other columns are ignored, and either table may be empty.
     """
-    judged = _judge(docs, benchmark, window, min_hit_percent)
-    each_row = F.explode(F.array_repeat(id_in_key(F.col("document")), F.col("rows").cast("int")))
-    results = ["n_words", "n_hit", "spans", "item_ids", "contaminated"]
-    return judged.select(each_row.alias("doc_id"), *results)
+    rows = one_per_input_row(_judge(docs, benchmark, window, min_hit_percent))
+    return rows.select("doc_id", "n_words", "n_hit", "spans", "item_ids", "contaminated")
 
 
 def drop_contaminated(

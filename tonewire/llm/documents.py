@@ -18,6 +18,8 @@ KEY_TYPE = "decimal(38, 0)"
 _TEXT_HASHES = 10**18
 _AFTER_EVERY_ID = str(2**63)
 
+REPEATS_PER_PORTION = 1 << 16
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in ``SCHEMAS`` from a data folder, with any further columns."""
@@ -44,6 +46,18 @@ def id_in_key(key: Column) -> Column:
     return ((key - F.pmod(key, F.lit(_TEXT_HASHES))) / _TEXT_HASHES).try_cast("bigint")
 
 
+def one_per_input_row(results: DataFrame) -> DataFrame:
+    """Repeat each ``document`` as often as its ``rows`` say, with ``doc_id`` and ``repeat`` from 0.
+
+    A mass of repeats is dealt out in portions, so that no task holds or writes all of it.
+    """
+    firsts = F.sequence(F.lit(0), F.col("rows") - 1, F.lit(REPEATS_PER_PORTION))
+    portions = results.withColumn("first", F.explode(firsts)).repartition("document", "first")
+    repeats = F.sequence("first", F.least(F.col("first") + REPEATS_PER_PORTION, "rows") - 1)
+    identified = portions.withColumn("doc_id", id_in_key(F.col("document")))
+    return identified.withColumn("repeat", F.explode(repeats)).drop("first")
+
+
 def private_name(hint: str) -> str:
     """A name for a working column that no column of the caller has."""
     return f"{hint}_{uuid.uuid4().hex[:12]}"

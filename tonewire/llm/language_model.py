@@ -16,16 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.blocks import (
-    BLOCK_BYTES,
-    Block,
-    Corpus,
-    one_per_input_row,
-    piece_count,
-    row_bytes,
-)
+from tonewire.llm.blocks import BLOCK_BYTES, Block, Corpus, piece_count, row_bytes
 from tonewire.llm.buffers import Texts, as_lists, as_struct, slices, sums
-from tonewire.llm.documents import KEY_TYPE
+from tonewire.llm.documents import KEY_TYPE, one_per_input_row
 from tonewire.llm.maxent import (
     CLASSES,
     OWN_SLOTS,

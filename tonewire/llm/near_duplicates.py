@@ -19,9 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.blocks import Block, Corpus, one_per_input_row
+from tonewire.llm.blocks import Block, Corpus
 from tonewire.llm.buffers import Texts, bounds_of, owners, sums
-from tonewire.llm.documents import KEY_TYPE, id_in_key, join_results, private_name
+from tonewire.llm.documents import (
+    KEY_TYPE,
+    id_in_key,
+    join_results,
+    one_per_input_row,
+    private_name,
+)
 from tonewire.llm.parcels import Tally, unpack
 from tonewire.llm.resources import once_per_worker
 from tonewire.llm.weighted_minhash import ROUNDING, ConsistentSampler, Shingles, WeightedSets

@@ -6,6 +6,7 @@ import pytest
 from tests.llm import plain
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns
 from tests.support.inspection import tuples
+from tonewire.llm import near_duplicates
 from tonewire.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tonewire.llm.weighted_minhash import ConsistentSampler
 
@@ -38,6 +39,23 @@ def test_classes_equal_those_of_all_pairs(spark, tile_shingles):
     assert tuples(result) == plain.in_any_order(expected)
 
 
+def test_pages_that_only_share_a_template_are_not_compared(spark, monkeypatch):
+    template = prose(200, "template")
+    twins = [(at, f"{template} {prose(10, at)}") for at in range(2)]
+    pages = [(at, f"{template} {prose(22, at)}") for at in range(2, 150)]
+    verified, links = set(), near_duplicates._links
+
+    def noting_members(members, *rest):
+        verified.update(tuples(members, "document"))
+        return links(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", noting_members)
+    found = tuples(find_near_duplicates(documents(spark, twins + pages)), "doc_id", "class_id")
+    assert found == plain.in_any_order(plain.near_duplicate_classes(twins + pages))
+    assert [row for row in found if row[0] != row[1]] == [(1, 0)]
+    assert len(verified) < 20
+
+
 def test_odd_rows_keep_one_row_of_each_class(spark, as_if_huge):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = tuples(find_near_duplicates(docs))

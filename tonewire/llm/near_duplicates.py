@@ -4,13 +4,17 @@
 2. Each text is sampled, and the samples are hashed in bands. A text with too much of its weight
    in shingles that no other has cannot be similar to any, so it is left out.
 3. Each band bucket elects a leader. A leader's *neighbourhood* is the members of all its buckets,
-   so any two texts that share a bucket also share a neighbourhood.
+   so any two texts that share a bucket also share a neighbourhood. A member whose shared shingles
+   weigh too little to match even the bucket's lightest text leaves it. That settles a family of
+   pages that have only a template in common.
 4. Members are verified against their leader by exact weighted Jaccard similarity, which is linear
-   work and settles a group of copies of any size. Only the members that fail are compared with
-   the rest of the neighbourhood, so no link is lost. Both happen in tiles of bounded size.
+   work and settles a group of copies of any size. Only the members that stay apart from it are
+   compared with the rest of the neighbourhood, so no link is lost. Both happen in tiles of bounded
+   size.
 5. The connected components of the verified links are the classes.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.blocks import Block, Corpus
+from tonewire.llm.blocks import Block, Corpus, piece_count
 from tonewire.llm.buffers import Texts, bounds_of, owners, sums
 from tonewire.llm.documents import (
     KEY_TYPE,
@@ -37,10 +41,10 @@ from tonewire.operators.shipping import ship_with_tasks
 from tonewire.sources.scratch import materialize
 
 _VECTORS = (
-    f"document {KEY_TYPE}, hashes binary, weights binary, total double, rarity double,"
-    " size bigint, bands array<bigint>"
+    f"document {KEY_TYPE}, hashes binary, weights binary, total double, reach double,"
+    " rarity double, size bigint, bands array<bigint>"
 )
-_VERDICTS = f"leader {KEY_TYPE}, a {KEY_TYPE}, b {KEY_TYPE}, unlike_leader boolean"
+_VERDICTS = f"leader {KEY_TYPE}, a {KEY_TYPE}, b {KEY_TYPE}, apart boolean"
 
 # What a text weighs in a tile besides its shingles, which bounds a tile's number of texts.
 _SHINGLES_PER_ROW = 64
@@ -118,8 +122,12 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _vectors(corpus: Corpus, similarity: Similarity) -> DataFrame:
-    """The shared shingles, their weights and the band keys of each text that may have a twin."""
+    """The shared shingles, their weights and the band keys of each text that may have a twin.
+
+    ``reach`` is the greatest ``total`` weight of a twin, even one with all the shared shingles.
+    """
     tally, n_texts = Tally(corpus.blocks), corpus.n_texts
+    least_similarity = similarity.threshold * (1 - ROUNDING)
     sampler = ConsistentSampler(similarity.bands, similarity.rows)
     local_sampler = once_per_worker(corpus.documents.sparkSession, sampler)
 
@@ -132,7 +140,8 @@ def _vectors(corpus: Corpus, similarity: Similarity) -> DataFrame:
         idf, is_shared = similarity.idf(frequencies, n_texts), frequencies > 1
         weights = ((1 + np.log(counts)) * idf).astype(np.float32)
         totals, shared = (sums(part, bounds, np.float64) for part in (weights, weights * is_shared))
-        possible = (totals > 0) & (shared >= (similarity.threshold - ROUNDING) * totals)
+        possible = (totals > 0) & (shared >= least_similarity * totals)
+        reach = shared / least_similarity - (totals - shared)
 
         spans = zip(bounds[:-1][possible], bounds[1:][possible])
         bands = [local_sampler().band_keys(hashes[a:z], weights[a:z]) for a, z in spans]
@@ -143,6 +152,7 @@ def _vectors(corpus: Corpus, similarity: Similarity) -> DataFrame:
                 "hashes": Texts(hashes[stored].view(np.uint8), 8 * bounds_of(sizes)).to_arrow(),
                 "weights": Texts(weights[stored].view(np.uint8), 4 * bounds_of(sizes)).to_arrow(),
                 "total": totals[possible],
+                "reach": reach[possible],
                 "rarity": sums(idf, bounds)[possible] / np.diff(bounds)[possible],
                 "size": sizes + _SHINGLES_PER_ROW,
                 "bands": pa.array(bands, pa.list_(pa.int64())),
@@ -155,17 +165,23 @@ def _vectors(corpus: Corpus, similarity: Similarity) -> DataFrame:
 
 def _neighbourhoods(vectors: DataFrame) -> DataFrame:
     """(leader, document, size), leaders included. The most typical text of a bucket leads it."""
-    buckets = vectors.select("document", "rarity", "size", F.explode("bands").alias("band"))
-    leader = F.min(F.struct("rarity", "document"))["document"].alias("leader")
-    elected = buckets.groupBy("band").agg(leader, F.count("*").alias("members"))
+    buckets = vectors.withColumn("band", F.explode("bands"))
+    elected = buckets.groupBy("band").agg(
+        F.min(F.struct("rarity", "document"))["document"].alias("leader"),
+        F.min("total").alias("lightest"),
+        F.count("*").alias("members"),
+    )
     led = join_skewed(buckets, elected.where("members > 1"), ["band"])
-    return led.select("leader", "document", "size").distinct()
+    in_reach = led.where("lightest <= reach OR document = leader")
+    return in_reach.select("leader", "document", "size").distinct()
 
 
 def _links(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """(a, b) rows that connect exactly what the similar pairs of all neighbourhoods connect."""
     contents = vectors.select("document", "hashes", "weights", "total")
-    tiled = _tiled(members, similarity.tile_shingles)
+    shingles = members.agg(F.sum("size")).first()[0] or 1
+    pieces = piece_count(members.sparkSession, shingles, similarity.tile_shingles)
+    tiled = _tiled(members, math.ceil(shingles / pieces))
 
     def verify(rows: DataFrame, *tile: str) -> DataFrame:
         groups = join_skewed(rows, contents, ["document"]).groupBy("leader", *tile)
@@ -176,10 +192,10 @@ def _links(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> Da
     with_leader = tiled.select("leader", "document", F.explode(own_tiles).alias("tile"))
     verdicts = materialize(verify(with_leader, "tile"), "verdicts")
 
-    # Members unlike their leader have met the rest of their own tile, but not the other tiles.
-    unlike = verdicts.where("unlike_leader").select("leader", F.col("a").alias("document"))
+    # Members apart from their leader have met the rest of their own tile, but not the other tiles.
+    apart = verdicts.where("apart").select("leader", F.col("a").alias("document"))
     split = tiled.where("tiles > 1")
-    probes = split.join(unlike, ["leader", "document"]).withColumnRenamed("tiles", "targets")
+    probes = split.join(apart, ["leader", "document"]).withColumnRenamed("tiles", "targets")
     probes = materialize(probes.drop("tile"), "probes")
     if not probes.isEmpty():
         probes = _tiled(probes, similarity.tile_shingles)
@@ -197,7 +213,9 @@ def _links(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> Da
 
 def _tiled(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Add how many ``tiles`` a leader's members fill, and the ``tile`` of each."""
-    needed = members.groupBy("leader").agg(F.ceil(F.sum("size") / tile_shingles).alias("tiles"))
+    # However long its texts are, a tile has room for two of them.
+    tiles = F.ceil(F.least(F.sum("size") / tile_shingles, F.count("*") / 2))
+    needed = members.groupBy("leader").agg(tiles.alias("tiles"))
     tile = F.pmod(F.xxhash64("document", "leader"), F.col("tiles"))
     return join_skewed(members, needed, ["leader"]).withColumn("tile", tile)
 
@@ -211,7 +229,10 @@ def _below(count: str) -> Column:
 
 
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:
-    """Link a tile's probes. Unless they are marked, they are the leader and all unlike it."""
+    """Link a tile's probes. Unless they are marked, they are the leader and all unlike it.
+
+    ``apart`` marks those of them that no chain of the tile's texts connects with the leader.
+    """
     documents, weights = tile["document"], Texts.of(tile["weights"])
     sets = WeightedSets(
         unpack(tile, "hashes", np.uint64),
@@ -220,14 +241,15 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
         tile["total"].to_numpy(),
     )
     if "is_probe" in tile.column_names:
-        unlike, leaders = tile["is_probe"].to_numpy(), []
+        apart = tile["is_probe"].to_numpy()
+        classes = sets.link(np.flatnonzero(apart), threshold)
     else:
-        leaders = np.flatnonzero(pc.equal(documents, tile["leader"]).to_numpy())
-        unlike = sets.similarities(leaders[0]) < threshold - ROUNDING
-    linked = documents.take(sets.link([*leaders, *np.flatnonzero(unlike)], threshold))
-    return pa.table(
-        {"leader": tile["leader"], "a": documents, "b": linked, "unlike_leader": unlike}
-    )
+        leader = pc.index(documents, tile["leader"][0]).as_py()
+        unlike = sets.similarities(leader) < threshold - ROUNDING
+        classes = sets.link([leader, *np.flatnonzero(unlike)], threshold)
+        apart = classes != classes[leader]
+    linked = documents.take(classes)
+    return pa.table({"leader": tile["leader"], "a": documents, "b": linked, "apart": apart})
 
 
 ship_with_tasks(__name__)

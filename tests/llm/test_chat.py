@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import prose, with_clashing_columns
-from tests.support.inspection import tuples
+from tests.support.inspection import plan_of, tuples
 from tonewire.llm.chat import TURN_END, TURN_START, format_conversations, load_template
 from tonewire.llm.documents import SCHEMAS
 from tonewire.llm.queries import conversation_digests
@@ -82,7 +82,13 @@ def test_a_long_conversation_is_formatted_in_parts(spark, template):
     )
     lines = [f"{TURN_START}u\n{at}{TURN_END}\n" for at in range(3)]
     result = format_conversations(turns, template, max_turns=2)
-    assert tuples(result, "part", "text") == [(0, lines[0] + lines[1]), (1, lines[2])]
+    expected = [(0, 2, lines[0] + lines[1]), (1, 2, lines[2])]
+    assert tuples(result, "part", "n_parts", "text") == expected
+
+
+def test_short_conversations_are_shuffled_once(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "a")], SCHEMAS["conversations"])
+    assert plan_of(conversation_digests(turns)).count("hashpartitioning") == 1
 
 
 def test_an_empty_table(spark):

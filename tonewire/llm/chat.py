@@ -120,7 +120,7 @@ def load_template(spark: SparkSession, path: str | None = None, **options) -> Ch
 def format_conversations(
     turns: DataFrame, template: ChatTemplate, max_turns: int = MAX_TURNS_PER_PART
 ) -> DataFrame:
-    """(conv_id, part, input_ids, loss_mask, text) from rows of (conv_id, turn, role, text).
+    """(conv_id, part, n_parts, input_ids, loss_mask, text) from (conv_id, turn, role, text) rows.
 
     A conversation is one row, part 0. One with more than ``max_turns`` rows goes on in parts 1, 2
     and so forth, which different tasks format; nothing is cut off, and no text is too long.
@@ -146,24 +146,25 @@ def format_conversations(
     order = rows.columns[1:]
     parts = _with_parts(rows, max_turns).withColumn("conv_id", F.col("conversation.conv_id"))
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
-    gathered = parts.groupBy("conv_id", "part").agg(in_order)
+    gathered = parts.groupBy("conv_id", "part", "n_parts").agg(in_order)
     return with_fields(gathered, assemble("turns")).drop("turns")
 
 
 def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``. Only the rows of long conversations are numbered for it, across many tasks."""
+    """Add ``part`` and ``n_parts``. Only long conversations are numbered, across many tasks."""
     long = rows.groupBy("conversation").count().where(F.col("count") > max_turns).drop("count")
-    size, first_part = measure(long), F.lit(0).cast("bigint")
+    size, only_part = measure(long), {"part": F.expr("0L"), "n_parts": F.expr("1L")}
     if not size.rows:
-        return rows.withColumn("part", first_part)
+        return rows.withColumns(only_part)
     usual, split = (
         join_measured(rows, long, "conversation", how, size) for how in ("left_anti", "left_semi")
     )
     numbered = number_rows(split, rows.columns)
-    firsts = numbered.groupBy("conversation").agg(F.min("row_index").alias("first"))
+    n_parts = F.ceil(F.count("*") / max_turns).alias("n_parts")
+    firsts = numbered.groupBy("conversation").agg(F.min("row_index").alias("first"), n_parts)
     part = F.expr(f"(row_index - first) div {max_turns}").alias("part")
-    parted = join_skewed(numbered, firsts, ["conversation"]).select(*rows.columns, part)
-    return usual.withColumn("part", first_part).unionByName(parted)
+    parted = join_skewed(numbered, firsts, ["conversation"]).select(*rows.columns, part, "n_parts")
+    return usual.withColumns(only_part).unionByName(parted)
 
 
 def _in_one_line(role: str) -> str:

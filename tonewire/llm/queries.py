@@ -52,7 +52,8 @@ def _held_out(folds: int) -> Column:
 def conversation_digests(turns: DataFrame, tokenizer: str | None = None, **options) -> DataFrame:
     """Format conversations, then read their turns and trained text back from the token ids.
 
-    The parts of a long conversation are digested as a stream, never held together.
+    Only the parts of long conversations are shuffled again. They are digested as a stream, never
+    held together.
     """
     template = load_template(turns.sparkSession, tokenizer)
     local_template = once_per_worker(turns.sparkSession, template)
@@ -70,9 +71,13 @@ def conversation_digests(turns: DataFrame, tokenizer: str | None = None, **optio
             yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
     formatted = format_conversations(turns, template, **options)
-    slim = formatted.select("conv_id", "part", "input_ids", "loss_mask", F.length("text"))
-    in_order = slim.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.drop("part").mapInArrow(digest, _CONVERSATION_DIGESTS)
+    slim = ["conv_id", "part", "input_ids", "loss_mask", F.length("text")]
+    whole, split = (formatted.where(which).select(slim) for which in ("n_parts = 1", "n_parts > 1"))
+    in_order = split.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    first, second = (
+        parts.drop("part").mapInArrow(digest, _CONVERSATION_DIGESTS) for parts in (whole, in_order)
+    )
+    return first.union(second)
 
 
 def _read_back(template: ChatTemplate, parts: Iterable[tuple]) -> tuple:

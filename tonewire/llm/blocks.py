@@ -78,10 +78,14 @@ def row_bytes() -> Column:
     return (F.octet_length(whole_text()).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session wants to share the work after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def piece_count(spark: SparkSession, total_bytes: int, piece_bytes: int) -> int:
     """Into how many pieces to cut so many bytes; at least one for each shuffle partition."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil(total_bytes / piece_bytes))
+    return max(shuffle_partitions(spark), math.ceil(total_bytes / piece_bytes))
 
 
 ship_with_tasks(__name__)

@@ -14,6 +14,7 @@ Shuffling every window would move a hundred times the corpus. Instead:
 Hashes only route windows; they never decide that two are equal.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.blocks import Block, Corpus, piece_count
+from tonewire.llm.blocks import Block, Corpus, piece_count, shuffle_partitions
 from tonewire.llm.buffers import (
     Spans,
     Texts,
@@ -46,6 +47,7 @@ SHARD_BYTES = 2 << 20
 # Text takes part in the draw for shards in sections of this many window widths.
 _SECTION_WIDTHS = 20
 _STRIDE = 1 << 15
+_LEAST_FILL = 1 / 16
 _WHOLE_TEXT = np.iinfo(np.int32).max
 
 
@@ -65,6 +67,8 @@ def find_repeats(docs: DataFrame, method: Method, hot_anchor: int = HOT_ANCHOR)
     corpus = Corpus(docs)
     tally = Tally(corpus.blocks, marked=True)
     shards = piece_count(docs.sparkSession, corpus.bytes, SHARD_BYTES)
+    # Shards that are kept small to occupy a large cluster take fewer occurrences of one anchor.
+    per_shard = math.ceil(hot_anchor * max(corpus.bytes / (shards * SHARD_BYTES), _LEAST_FILL))
 
     def count_anchors(block: Block) -> pa.Table:
         runs = _anchor_runs(_whole_texts(block, method))
@@ -76,7 +80,7 @@ def find_repeats(docs: DataFrame, method: Method, hot_anchor: int = HOT_ANCHOR)
         texts = _whole_texts(block, method)
         runs = _anchor_runs(texts)
         counts, lots = tally.read(block.parcels, runs.anchors)
-        salts = -(-counts // hot_anchor)
+        salts = -(-counts // per_shard)
         drawn = mix((lots << 24 ^ block.number % salts).astype(np.uint64)) % np.uint64(shards)
         # Shards that see only a part of an anchor's windows have numbers of their own.
         shard, shared = drawn.astype(np.int64) + shards * (salts > 1), counts > 1
@@ -176,7 +180,9 @@ def _judge_shards(routed: DataFrame, method: Method, shards: int) -> DataFrame:
             for at in range(0, len(others), _STRIDE):
                 yield passages.send(others[at : at + _STRIDE], targets[at : at + _STRIDE])
 
-    return routed.groupBy("shard").applyInArrow(judge, SCHEMA)
+    # Shards are costly for their size, so they are dealt in turn and never merged into few tasks.
+    dealt = routed.repartitionById(shuffle_partitions(routed.sparkSession), "shard")
+    return dealt.groupBy("shard").applyInArrow(judge, SCHEMA)
 
 
 def _covered(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.inspection import data_files, plan_of, tuples
 from tonewire.session import configured
-from tonewire.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tonewire.sources.scratch import SHARED_FOLDER_SETTING, LoopState, materialize, shared_folder
 
 
 def session_without_shared_folder(master: str) -> SimpleNamespace:
@@ -15,16 +15,40 @@ def session_without_shared_folder(master: str) -> SimpleNamespace:
     return SimpleNamespace(sparkContext=context, conf={})
 
 
-def test_a_materialized_frame_is_read_from_the_shared_folder(spark, tmp_path):
+@pytest.fixture
+def shared(spark, tmp_path):
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with configured(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
-            stored = materialize(spark.range(3).select((F.col("id") * 2).alias("even")), "evens")
+            yield tmp_path
+
+
+def test_a_materialized_frame_is_read_from_the_shared_folder(spark, shared):
+    stored = materialize(spark.range(3).select((F.col("id") * 2).alias("even")), "evens")
 
     assert tuples(stored) == [(0,), (2,), (4,)]
-    assert len(data_files(tmp_path)) == len(stored.inputFiles()) > 0
+    assert len(data_files(shared)) == len(stored.inputFiles()) > 0
     assert "Range" not in plan_of(stored)
 
 
+def test_a_loop_keeps_only_its_latest_pass_and_leaves_other_tables_alone(spark, shared):
+    rows = start = materialize(spark.range(3), "start")
+    state = LoopState("doubled")
+    for _ in range(3):
+        rows = state.advance(rows.withColumn("id", F.col("id") * 2))
+
+    assert len(data_files(shared)) == len(start.inputFiles()) + len(rows.inputFiles())
+    assert sorted(tuples(rows)) == [(0,), (8,), (16,)]
+    assert tuples(start) == [(0,), (1,), (2,)]
+
+
+def test_a_pass_that_fails_leaves_the_previous_one(spark):
+    state = LoopState("numbers")
+    rows = state.advance(spark.range(3))
+    with pytest.raises(Exception, match="broken pass"):
+        state.advance(rows.where(F.raise_error("broken pass").isNull()))
+    assert tuples(rows) == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

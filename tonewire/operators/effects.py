@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tonewire.operators.joins import join_measured
 from tonewire.operators.sizing import measure
-from tonewire.sources.scratch import materialize
+from tonewire.sources.scratch import LoopState, materialize
 
 ITERATIONS_PER_CHECKPOINT = 3
 
@@ -31,12 +31,13 @@ def fit_crossed_effects(
 
     given = cells.withColumn("effect", F.lit(0.0))
     sizes = {factor: measure(given.groupBy(factor).agg(effect)) for factor in (subject, rater)}
+    state = LoopState("rater_effects")
     for done in range(1, iterations):
         subjects = given.groupBy(subject).agg(effect)
         given = join_measured(cells, subjects, subject, size=sizes[subject])
         raters = given.groupBy(rater).agg(effect)
         if done % ITERATIONS_PER_CHECKPOINT == 0:
-            raters = materialize(raters, "rater_effects")
+            raters = state.advance(raters)
         given = join_measured(cells, raters, rater, size=sizes[rater])
 
     totals = [F.sum("n").alias("count"), F.sum("total").alias("sum")]

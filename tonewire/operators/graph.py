@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonewire.operators.joins import join_measured, join_skewed
 from tonewire.operators.sizing import measure
 from tonewire.operators.union_find import flatten_links
-from tonewire.sources.scratch import materialize
+from tonewire.sources.scratch import LoopState, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 JUMPS_PER_PASS = 4
@@ -30,9 +30,10 @@ def shared_group_pagerank(members: DataFrame, iterations: int, damping: float) -
         rows = rows.repartition("group")
 
     rank = ((1 - damping) + damping * F.sum("inflow")).alias("rank")
+    state = LoopState("ranks")
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
-            nodes = materialize(nodes, "ranks")
+            nodes = state.advance(nodes)
         shares = nodes.select("node", (F.col("rank") / F.col("strength")).alias("share"))
         sharing = join_measured(rows, shares, "node", "left", size)
         flows = sharing.withColumn("inflow", F.sum("share").over(group) - F.col("share"))
@@ -48,8 +49,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     longest chain. Each task also flattens the links it holds, which saves most of the passes.
     """
     links = edges.select(F.col("a").alias("node"), F.col("b").alias("parent"))
+    state = LoopState("links")
     while True:
-        links = materialize(links.mapInArrow(flatten_links, links.schema), "links")
+        links = state.advance(links.mapInArrow(flatten_links, links.schema))
         with_roots = links.union(links.select("parent", "parent"))
         labels = with_roots.groupBy("node").agg(
             F.min("parent").alias("component"), F.max("parent").alias("rival")
@@ -82,6 +84,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
     """
     unvisited = F.when(~F.array_contains("chain", F.col("next")), F.col("next"))
     chains = parents.select("node", F.array("node").alias("chain"), F.col("parent").alias("next"))
+    state = LoopState("chains")
     while True:
         known = chains.toDF("next", "continuation", "after")
         for _ in range(JUMPS_PER_PASS):
@@ -89,6 +92,6 @@ def ancestors(parents: DataFrame) -> DataFrame:
             chains = chains.join(known, "next", "left").select(
                 "node", longer.alias("chain"), F.col("after").alias("next")
             )
-        chains = materialize(chains.withColumn("next", unvisited), "chains")
+        chains = state.advance(chains.withColumn("next", unvisited))
         if chains.where(F.col("next").isNotNull()).isEmpty():
             return chains.select("node", F.explode("chain").alias("ancestor"))

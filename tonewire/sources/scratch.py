@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewire.config import check_location
 from tonewire.session import configured
-from tonewire.sources.storage import join_path, make_temporary_folder
+from tonewire.sources.storage import TemporaryFolder, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder. What is written there lasts until Spark exits."""
-    return join_path(make_temporary_folder(spark, shared_folder(spark)), name)
+    return join_path(TemporaryFolder(spark, shared_folder(spark)).path, name)
 
 
 def output_path(spark: SparkSession, output: str | None) -> str:
@@ -42,8 +42,28 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, survives lost executors and tells the planner the true size. Nothing
     needs the shuffle files behind the table any more, so Spark is told to free them at once.
     """
+    return _store(df, scratch_path(df.sparkSession, name))
+
+
+class LoopState:
+    """The table that a loop carries from pass to pass, of which only the latest stays stored."""
+
+    def __init__(self, name: str):
+        self._name = name
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. Once ``df`` is stored, the previous result is gone."""
+        folder = TemporaryFolder(df.sparkSession, shared_folder(df.sparkSession))
+        stored = _store(df, join_path(folder.path, self._name))
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = scratch_path(spark, name)
     with configured(spark, {FREE_SHUFFLE_FILES: "true"}):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

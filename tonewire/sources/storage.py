@@ -108,13 +108,18 @@ def parquet_layout(spark: SparkSession, path: str) -> tuple[int, int]:
         return file.getLength(), reader.getRowGroups().size()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that is removed when Spark exits."""
-    path = join_path(parent, f"tonewire-{uuid.uuid4().hex}")
-    file_system, location = locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It lasts until it is removed or Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join_path(parent, f"tonewire-{uuid.uuid4().hex}")
+        self._file_system, self._location = locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._location, True)
 
 
 @contextmanager

@@ -27,14 +27,18 @@ def test_counts_and_base_rules_on_odd_rows(spark):
         (24, prose(9, 24), "en", "a"),
         (25, prose(10, 25), None, None),
     ]
+    # A fifth of repeated words is just within the base rule, but unusual where most have none.
+    outliers = {20: ["symbols", "duplicate_lines"], 22: ["repeated_words"]}
     docs, expected = with_clashing_columns(documents(spark, rows)), []
     for doc_id, text, *_ in rows:
         counts = plain.quality_counts(text)
         failed = counts[0] < 10 or 100 * counts[4] > 20 * counts[0]
-        is_outlier = doc_id == 20
-        expected.append((doc_id, *counts, failed, not (failed or is_outlier)))
-    judged = tuples(judge_quality(docs), "doc_id", *COUNTS[:5], "base_failed", "kept")
+        expected.append((doc_id, *counts, failed, not (failed or doc_id in outliers)))
+    verdicts = judge_quality(docs)
+    judged = tuples(verdicts, "doc_id", *COUNTS[:5], "base_failed", "kept")
     assert judged == plain.in_any_order(expected)
+    unusual = verdicts.where("NOT (base_failed OR kept)")
+    assert dict(tuples(unusual, "doc_id", "outliers")) == outliers
 
     kept = tuples(drop_low_quality(docs))
     assert set(kept) <= set(tuples(docs))

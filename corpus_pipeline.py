@@ -74,7 +74,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts have no tokens. The results replace columns of their names.
     """
     codec = load_codec(spark)
-    return with_token_digests(encode_documents(docs, codec), codec)
+    return with_token_digests(encode_documents(docs, codec), codec, keep_ids=True)
 
 
 STAGES: list[tuple[str, Stage]] = [

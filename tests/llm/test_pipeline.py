@@ -1,10 +1,12 @@
 """Every stage of the pipeline takes effect, and copes with odd rows."""
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import CLASHING, documents, edited, odd_rows, prose, with_clashing_columns
-from tests.support.inspection import records
+from tests.support.inspection import plan_of, records
+from tonewire.llm.resources import read_tokenizer
 
 QUESTION = prose(30, "benchmark question")
 
@@ -56,5 +58,15 @@ def test_null_and_empty_texts_pass_the_cutting_stage_unchanged(spark):
     assert sorted(map(repr, cut.collect())) == sorted(map(repr, docs.collect()))
 
 
+def test_the_last_stage_gives_the_tokenizers_ids_and_encodes_once(spark):
+    rows = [(at, prose(30_000, at)) for at in range(4)] + [(4, None)]
+    encoded = corpus_pipeline.encode(spark, documents(spark, rows, partitions=1), "unused")
+    plan = plan_of(encoded)
+    assert plan.count(") ArrowEvalPython") == plan.count("encode(") == 1
+    library = Tokenizer.from_str(read_tokenizer(spark, None, "word_bpe_49k.json"))
+    for row in records(encoded):
+        assert row["token_ids"] == library.encode(row["text"] or "", add_special_tokens=False).ids
+
+
 def test_an_empty_table(spark, run):
     assert run(documents(spark, [])) == []

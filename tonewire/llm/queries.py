@@ -37,6 +37,7 @@ _CONVERSATION_DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint, n_tokens bigint"
 )
+_TOKEN_DIGESTS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 _ROWS_PER_BATCH = 4096
 
 
@@ -180,10 +181,13 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
-def with_token_digests(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Decode ``token_ids`` and add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+def with_token_digests(
+    encoded: DataFrame, codec: BytePairCodec, keep_ids: bool = False
+) -> DataFrame:
+    """Decode ``token_ids`` and replace them by ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 
-    Ids are digested as little-endian 32-bit integers, and the decoded text as UTF-8.
+    Ids are digested as little-endian 32-bit integers, and the decoded text as UTF-8. With
+    ``keep_ids`` they pass through the same call, so that the plan encodes each text only once.
     """
     local_codec = once_per_worker(encoded.sparkSession, codec)
 
@@ -191,12 +195,13 @@ def with_token_digests(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
         bounds = bounds_of(ids.value_lengths().to_numpy())
         as_bytes = ids.flatten().to_numpy().astype("<u4").view(np.uint8)
         return as_struct(
+            **({"token_ids": ids} if keep_ids else {}),
             n_tokens=np.diff(bounds),
             ids_sha256=_sha256(Texts(as_bytes, 4 * bounds)),
             decoded_sha256=_sha256(Texts.of(local_codec().decode(ids))),
         )
 
-    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    @F.arrow_udf(f"token_ids array<int>, {_TOKEN_DIGESTS}" if keep_ids else _TOKEN_DIGESTS)
     def digest(ids: pa.Array) -> pa.Array:
         parts = slices(bounds_of(ids.value_lengths().to_numpy()))
         return pa.concat_arrays([digest_slice(ids[part]) for part in parts])

@@ -6,6 +6,7 @@ empty. Texts of any length are read whole. Nulls outside ``text`` are handed on.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from tonewire.llm.documents import read_corpus_table
 from tonewire.llm.language_id import drop_unidentified, train_language_id
 from tonewire.llm.near_duplicates import drop_near_duplicates
 from tonewire.llm.queries import with_token_digests
+from tonewire.llm.stages import StageStore
 from tonewire.llm.suffix_array import remove_repeated_bytes
 from tonewire.sources.scratch import materialize
+from tonewire.sources.tables import table_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -92,3 +95,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but the results stay below ``output`` and a later call goes on from them.
+
+    All stages run again if a file of ``documents`` or ``benchmark`` has changed in between.
+    """
+    inputs = [table_path(sf_dir, table) for table in ("documents", "benchmark")]
+    store = StageStore(spark, output, inputs)
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = store.advance(name, partial(stage, spark, docs, sf_dir))
+    return docs

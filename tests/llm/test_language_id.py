@@ -4,11 +4,19 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, with_clashing_columns
 from tests.support.inspection import records, tuples
-from tonewire.llm.crf import forward_backward
-from tonewire.llm.language_id import drop_unidentified, identify_languages, train_language_id
+from tonewire.llm import resources
+from tonewire.llm.crf import LanguageCrf, forward_backward
+from tonewire.llm.language_id import (
+    drop_unidentified,
+    identify_languages,
+    load_language_id,
+    save_language_id,
+    train_language_id,
+)
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +89,19 @@ def test_one_label_no_labels_and_no_rows(spark, model):
     assert tuples(identify_languages(docs, ignorant), "lang_pred", "score") == [("und", 0.0)] * 2
     assert tuples(drop_unidentified(docs, ignorant), "doc_id") == [(1,)]
     assert identify_languages(documents(spark, []), model).collect() == []
+
+
+def test_a_stored_model_gives_the_same_verdicts(spark, model, output):
+    save_language_id(spark, model, output)
+    docs, stored = documents(spark, odd_rows()), load_language_id(spark, output)
+    assert tuples(identify_languages(docs, stored)) == tuples(identify_languages(docs, model))
+
+
+def test_a_stored_model_is_not_replaced_nor_read_if_too_large(spark, model, output, monkeypatch):
+    save_language_id(spark, LanguageCrf([]), output)
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_language_id(spark, model, output)
+    assert load_language_id(spark, output).languages == []
+    monkeypatch.setattr(resources, "MAX_MODEL_BYTES", 10)
+    with pytest.raises(ValueError, match="larger than"):
+        load_language_id(spark, output)

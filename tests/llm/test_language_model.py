@@ -11,7 +11,12 @@ from tests.llm import plain
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from tests.support.inspection import records, tuples
-from tonewire.llm.language_model import score_documents, train_language_model
+from tonewire.llm.language_model import (
+    load_language_model,
+    save_language_model,
+    score_documents,
+    train_language_model,
+)
 from tonewire.llm.maxent import SLOTS
 from tonewire.session import configured
 
@@ -65,6 +70,13 @@ def test_odd_rows_get_exact_counts_and_unigram_scores(spark, as_if_huge):
     assert all(-math.inf < row[4] < 0 for row in found)
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, output):
+    save_language_model(model, output)
+    docs = documents(spark, [(1, sentences(50, 1_000)), (2, "unseen a1 b2 c1"), (3, None)])
+    stored = load_language_model(spark, output)
+    assert tuples(score_documents(docs, stored)) == tuples(score_documents(docs, model))
+
+
 def test_empty_tables(spark, model):
     assert score_documents(documents(spark, []), model).collect() == []
     ignorant = train_language_model(documents(spark, []))

@@ -73,6 +73,24 @@ class LanguageCrf:
             crf._learn_weights(words, starts, sizes, language_of, np.random.default_rng(seed))
         return crf
 
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> "LanguageCrf":
+        """The model that gave these :meth:`arrays`."""
+        crf = cls(arrays["languages"].tolist())
+        crf.weights, crf.transitions = arrays["weights"], arrays["transitions"]
+        crf._lexicon, crf._lexicon_grades = pd.Index(arrays["lexicon"]), arrays["lexicon_grades"]
+        return crf
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        """All that the model has learned."""
+        return {
+            "languages": np.array(self.languages, str),
+            "weights": self.weights,
+            "transitions": self.transitions,
+            "lexicon": self._lexicon.to_numpy(),
+            "lexicon_grades": self._lexicon_grades,
+        }
+
     def posteriors(self, words: Words) -> np.ndarray:
         """For each word, the probability of each language given the words around it."""
         chains = -(-np.diff(words.bounds) // CHAIN_WORDS)

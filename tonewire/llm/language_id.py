@@ -21,7 +21,7 @@ from tonewire.llm.buffers import (
 )
 from tonewire.llm.crf import LanguageCrf, Words
 from tonewire.llm.documents import with_fields
-from tonewire.llm.resources import once_per_worker
+from tonewire.llm.resources import once_per_worker, read_arrays, write_arrays
 from tonewire.operators.shipping import ship_with_tasks
 
 UNDETERMINED = "und"
@@ -61,6 +61,16 @@ def train_language_id(
     return LanguageCrf.fit(fetched["fragment"], fetched["lang"])
 
 
+def save_language_id(spark: SparkSession, model: LanguageCrf, path: str) -> None:
+    """Store a model at a new path, so that later deliveries can be judged by the same one."""
+    write_arrays(spark, path, model.arrays())
+
+
+def load_language_id(spark: SparkSession, path: str) -> LanguageCrf:
+    """The model that :func:`save_language_id` stored."""
+    return LanguageCrf.from_arrays(read_arrays(spark, path))
+
+
 def identify_languages(docs: DataFrame, model: LanguageCrf) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``segments``, from nothing but each whole ``text``.
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.llm.blocks import BLOCK_BYTES, Block, Corpus, piece_count, row_bytes
@@ -29,10 +29,11 @@ from tonewire.llm.maxent import (
     shared_slots,
 )
 from tonewire.llm.parcels import Route, bucket_of, pack, parcel_schema, senders, unpack
-from tonewire.llm.resources import once_per_worker
+from tonewire.llm.resources import once_per_worker, read_arrays, write_arrays
 from tonewire.operators.joins import join_skewed
 from tonewire.operators.shipping import ship_with_tasks
 from tonewire.sources.scratch import materialize
+from tonewire.sources.storage import join_path
 
 _VOCABULARY = (
     "receiver int, key binary, count binary, n_types bigint, n_tokens bigint,"
@@ -73,6 +74,21 @@ def train_language_model(docs: DataFrame, mixings: int = 2) -> LanguageModel:
     return LanguageModel(maxent, vocabulary, buckets, n_tokens, n_types)
 
 
+def save_language_model(model: LanguageModel, path: str) -> None:
+    """Store a model at a new path. Otherwise its vocabulary lasts only until Spark exits."""
+    model.vocabulary.write.parquet(join_path(path, "vocabulary"))
+    sizes = np.array([model.buckets, model.n_tokens, model.n_types], np.int64)
+    arrays = model.maxent.arrays() | {"sizes": sizes}
+    write_arrays(model.vocabulary.sparkSession, join_path(path, "arrays"), arrays)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that :func:`save_language_model` stored. Its vocabulary stays a table."""
+    arrays = read_arrays(spark, join_path(path, "arrays"))
+    vocabulary = spark.read.schema(_VOCABULARY).parquet(join_path(path, "vocabulary"))
+    return LanguageModel(MaxEnt.from_arrays(arrays), vocabulary, *arrays["sizes"].tolist())
+
+
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) for each row.
 

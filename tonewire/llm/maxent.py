@@ -65,7 +65,7 @@ class MaxEnt:
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, shared_masses: np.ndarray):
-        self._frequent = pd.Index(keys)
+        self._frequent, self._counts, self._shared_masses = pd.Index(keys), counts, shared_masses
         self.masses = np.full(SLOTS, 1e-9)
         self.masses[:SHARED_SLOTS] = shared_masses + SMOOTHING
         self.masses[SHARED_SLOTS : SHARED_SLOTS + len(keys)] = counts + SMOOTHING
@@ -77,6 +77,22 @@ class MaxEnt:
         self._biases = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
         self.weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
 
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> "MaxEnt":
+        """The model that gave these :meth:`arrays`."""
+        model = cls(arrays["keys"], arrays["counts"], arrays["shared_masses"])
+        model.weights = arrays["weights"]
+        return model
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        """All that the model has counted and learned."""
+        return {
+            "keys": self._frequent.to_numpy(),
+            "counts": self._counts,
+            "shared_masses": self._shared_masses,
+            "weights": self.weights,
+        }
+
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each token."""
         rank = self._frequent.get_indexer(keys)

@@ -1,12 +1,16 @@
-"""Vocabulary files, and getting models of bounded size to the Python workers."""
+"""Vocabulary files, and storing models of bounded size or getting them to the Python workers."""
 
+import io
 import os
 import pickle
 from collections.abc import Callable
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tonewire.operators.shipping import ship_with_tasks
 from tonewire.sources.storage import join_path, read_bytes
@@ -28,6 +32,26 @@ def read_tokenizer(spark: SparkSession, path: str | None, default_name: str) ->
     return read_bytes(spark, path, MAX_MODEL_BYTES).decode()
 
 
+def write_arrays(spark: SparkSession, path: str, arrays: dict[str, np.ndarray]) -> None:
+    """Store a model's arrays at a new path, as a table of (name, npy). Nothing is pickled."""
+
+    def as_npy(values: np.ndarray) -> bytes:
+        buffer = io.BytesIO()
+        np.save(buffer, values, allow_pickle=False)
+        return buffer.getvalue()
+
+    table = pa.table({"name": list(arrays), "npy": list(map(as_npy, arrays.values()))})
+    spark.createDataFrame(table).write.parquet(path)
+
+
+def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """The arrays that :func:`write_arrays` stored, after checking their size."""
+    stored = spark.read.parquet(path).select("name", "npy")
+    if (stored.agg(F.sum(F.octet_length("npy"))).first()[0] or 0) > MAX_MODEL_BYTES:
+        raise ValueError(f"The model at {path} is larger than {MAX_MODEL_BYTES} bytes.")
+    return {name: np.load(io.BytesIO(npy), allow_pickle=False) for name, npy in stored.collect()}
+
+
 def once_per_worker(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model, after checking its size. Tasks call the result to get their worker's copy.
 

@@ -25,7 +25,7 @@ def run(spark, tmp_path):
     return run_on
 
 
-def test_each_stage_removes_what_is_its_own_and_clean_documents_stay(spark, run):
+def test_each_stage_removes_what_is_its_own_and_clean_documents_stay(spark, run, tmp_path, output):
     clean = {at: prose(200, at, "en" if at % 2 else "de") for at in range(20)}
     own = prose(150, "own") + "!"
     planted = {
@@ -43,6 +43,9 @@ def test_each_stage_removes_what_is_its_own_and_clean_documents_stay(spark, run)
     assert all(row["n_chars"] == len(row["text"]) for row in result)
     assert all(row["n_tokens"] == len(row["token_ids"]) > 0 for row in result)
 
+    stored = corpus_pipeline.run_resumable(spark, str(tmp_path), output)
+    assert records(stored, "doc_id") == sorted(result, key=lambda row: row["doc_id"])
+
 
 def test_odd_rows_and_clashing_columns(spark, run):
     result = run(with_clashing_columns(documents(spark, odd_rows())))

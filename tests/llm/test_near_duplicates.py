@@ -43,13 +43,13 @@ def test_pages_that_only_share_a_template_are_not_compared(spark, monkeypatch):
     template = prose(200, "template")
     twins = [(at, f"{template} {prose(10, at)}") for at in range(2)]
     pages = [(at, f"{template} {prose(22, at)}") for at in range(2, 150)]
-    verified, links = set(), near_duplicates._links
+    verified, links = set(), near_duplicates.verified_links
 
     def noting_members(members, *rest):
         verified.update(tuples(members, "document"))
         return links(members, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_links", noting_members)
+    monkeypatch.setattr(near_duplicates, "verified_links", noting_members)
     found = tuples(find_near_duplicates(documents(spark, twins + pages)), "doc_id", "class_id")
     assert found == plain.in_any_order(plain.near_duplicate_classes(twins + pages))
     assert [row for row in found if row[0] != row[1]] == [(1, 0)]

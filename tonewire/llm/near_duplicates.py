@@ -7,23 +7,19 @@
    so any two texts that share a bucket also share a neighbourhood. A member whose shared shingles
    weigh too little to match even the bucket's lightest text leaves it. That settles a family of
    pages that have only a template in common.
-4. Members are verified against their leader by exact weighted Jaccard similarity, which is linear
-   work and settles a group of copies of any size. Only the members that stay apart from it are
-   compared with the rest of the neighbourhood, so no link is lost. Both happen in tiles of bounded
-   size.
+4. Members are verified by exact weighted Jaccard similarity, first against their leader. No link
+   within a neighbourhood is lost; see :mod:`tonewire.llm.verification`.
 5. The connected components of the verified links are the classes.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.blocks import Block, Corpus, piece_count
+from tonewire.llm.blocks import Block, Corpus
 from tonewire.llm.buffers import Texts, bounds_of, owners, sums
 from tonewire.llm.documents import (
     KEY_TYPE,
@@ -32,9 +28,10 @@ from tonewire.llm.documents import (
     one_per_input_row,
     private_name,
 )
-from tonewire.llm.parcels import Tally, unpack
+from tonewire.llm.parcels import Tally
 from tonewire.llm.resources import once_per_worker
-from tonewire.llm.weighted_minhash import ROUNDING, ConsistentSampler, Shingles, WeightedSets
+from tonewire.llm.verification import verified_links
+from tonewire.llm.weighted_minhash import ROUNDING, ConsistentSampler, Shingles
 from tonewire.operators.graph import connected_components
 from tonewire.operators.joins import join_skewed
 from tonewire.operators.shipping import ship_with_tasks
@@ -44,7 +41,6 @@ _VECTORS = (
     f"document {KEY_TYPE}, hashes binary, weights binary, total double, reach double,"
     " rarity double, size bigint, bands array<bigint>"
 )
-_VERDICTS = f"leader {KEY_TYPE}, a {KEY_TYPE}, b {KEY_TYPE}, apart boolean"
 
 # What a text weighs in a tile besides its shingles, which bounds a tile's number of texts.
 _SHINGLES_PER_ROW = 64
@@ -115,7 +111,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     corpus = Corpus(docs)
     vectors = materialize(_vectors(corpus, similarity), "vectors")
     members = materialize(_neighbourhoods(vectors), "neighbourhoods")
-    links = _links(members, vectors, similarity)
+    links = verified_links(members, vectors, similarity.threshold, similarity.tile_shingles)
     components = connected_components(links).toDF("original", "class")
     classes = join_skewed(corpus.documents, components, ["original"], "left")
     return classes.withColumn("class", F.coalesce("class", "original"))
@@ -176,80 +172,4 @@ def _neighbourhoods(vectors: DataFrame) -> DataFrame:
     return in_reach.select("leader", "document", "size").distinct()
 
 
-def _links(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """(a, b) rows that connect exactly what the similar pairs of all neighbourhoods connect."""
-    contents = vectors.select("document", "hashes", "weights", "total")
-    shingles = members.agg(F.sum("size")).first()[0] or 1
-    pieces = piece_count(members.sparkSession, shingles, similarity.tile_shingles)
-    tiled = _tiled(members, math.ceil(shingles / pieces))
-
-    def verify(rows: DataFrame, *tile: str) -> DataFrame:
-        groups = join_skewed(rows, contents, ["document"]).groupBy("leader", *tile)
-        return groups.applyInArrow(lambda table: _verify(table, similarity.threshold), _VERDICTS)
-
-    is_leader = F.col("document") == F.col("leader")
-    own_tiles = F.when(is_leader, _below("tiles")).otherwise(F.array("tile"))
-    with_leader = tiled.select("leader", "document", F.explode(own_tiles).alias("tile"))
-    verdicts = materialize(verify(with_leader, "tile"), "verdicts")
-
-    # Members apart from their leader have met the rest of their own tile, but not the other tiles.
-    apart = verdicts.where("apart").select("leader", F.col("a").alias("document"))
-    split = tiled.where("tiles > 1")
-    probes = split.join(apart, ["leader", "document"]).withColumnRenamed("tiles", "targets")
-    probes = materialize(probes.drop("tile"), "probes")
-    if not probes.isEmpty():
-        probes = _tiled(probes, similarity.tile_shingles)
-        batches = probes.select("leader", F.col("tiles").alias("batches")).distinct()
-        targets = join_skewed(split, batches, ["leader"])
-        asking = probes.withColumn("batch", F.col("tile")).withColumn("tile", _each("targets"))
-        answering = targets.withColumn("batch", _each("batches"))
-        first, second = (
-            side.select("leader", "document", "batch", "tile", F.lit(is_probe).alias("is_probe"))
-            for side, is_probe in ((asking, True), (answering, False))
-        )
-        verdicts = verdicts.union(verify(first.union(second), "batch", "tile"))
-    return verdicts.where("a != b").select("a", "b")
-
-
-def _tiled(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Add how many ``tiles`` a leader's members fill, and the ``tile`` of each."""
-    # However long its texts are, a tile has room for two of them.
-    tiles = F.ceil(F.least(F.sum("size") / tile_shingles, F.count("*") / 2))
-    needed = members.groupBy("leader").agg(tiles.alias("tiles"))
-    tile = F.pmod(F.xxhash64("document", "leader"), F.col("tiles"))
-    return join_skewed(members, needed, ["leader"]).withColumn("tile", tile)
-
-
-def _each(count: str) -> Column:
-    return F.explode(_below(count))
-
-
-def _below(count: str) -> Column:
-    return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
-
-
-def _verify(tile: pa.Table, threshold: float) -> pa.Table:
-    """Link a tile's probes. Unless they are marked, they are the leader and all unlike it.
-
-    ``apart`` marks those of them that no chain of the tile's texts connects with the leader.
-    """
-    documents, weights = tile["document"], Texts.of(tile["weights"])
-    sets = WeightedSets(
-        unpack(tile, "hashes", np.uint64),
-        weights.data.view(np.float32),
-        weights.bounds // 4,
-        tile["total"].to_numpy(),
-    )
-    if "is_probe" in tile.column_names:
-        apart = tile["is_probe"].to_numpy()
-        classes = sets.link(np.flatnonzero(apart), threshold)
-    else:
-        leader = pc.index(documents, tile["leader"][0]).as_py()
-        unlike = sets.similarities(leader) < threshold - ROUNDING
-        classes = sets.link([leader, *np.flatnonzero(unlike)], threshold)
-        apart = classes != classes[leader]
-    linked = documents.take(classes)
-    return pa.table({"leader": tile["leader"], "a": documents, "b": linked, "apart": apart})
-
-
 ship_with_tasks(__name__)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tonewire.llm.buffers import Texts
 from tonewire.llm.documents import document_key, whole_text
+from tonewire.llm.memory import release_freed_memory
 from tonewire.operators.joins import join_skewed
 from tonewire.operators.shipping import ship_with_tasks
 from tonewire.sources.scratch import materialize
@@ -67,7 +68,9 @@ class Corpus:
             originals = documents.filter(pc.invert(pc.is_in(documents, received["document"])))
             texts = Texts.of(rows["text"].take(pc.index_in(originals, rows["document"])))
             own_parcels = received.filter(pc.is_null(received["document"]))
-            return work(Block(key[0].as_py(), originals, texts, own_parcels))
+            result = work(Block(key[0].as_py(), originals, texts, own_parcels))
+            release_freed_memory()
+            return result
 
         blocks = self._texts.select(block, "document", "text").groupBy("receiver")
         return blocks.cogroup(notes.groupBy("receiver")).applyInArrow(on_block, schema)

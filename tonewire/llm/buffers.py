@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from tonewire.llm.memory import release_freed_memory
 from tonewire.operators.shipping import ship_with_tasks
 
 # Texts are worked on in slices of about this size, which keeps temporary arrays in the CPU's cache.
@@ -193,7 +194,9 @@ def in_slices(
 ) -> pa.Array:
     """Compute a value for each text, from about ``size`` bytes of whole texts at a time."""
     parts = slices(Texts.of(column).bounds, size)
-    return pa.concat_arrays([work(Texts.of(column[part])) for part in parts])
+    results = [work(Texts.of(column[part])) for part in parts]
+    release_freed_memory()
+    return pa.concat_arrays(results)
 
 
 ship_with_tasks(__name__)

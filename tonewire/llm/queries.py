@@ -22,6 +22,7 @@ from tonewire.llm.decontamination import find_contamination
 from tonewire.llm.documents import read_corpus_table, whole_text, with_fields
 from tonewire.llm.language_id import identify_languages, train_language_id
 from tonewire.llm.language_model import score_documents, train_language_model
+from tonewire.llm.memory import release_freed_memory
 from tonewire.llm.near_duplicates import find_near_duplicates
 from tonewire.llm.quality import judge_quality
 from tonewire.llm.recompression import remove_repeated_words
@@ -204,7 +205,9 @@ def with_token_digests(
     @F.arrow_udf(f"token_ids array<int>, {_TOKEN_DIGESTS}" if keep_ids else _TOKEN_DIGESTS)
     def digest(ids: pa.Array) -> pa.Array:
         parts = slices(bounds_of(ids.value_lengths().to_numpy()))
-        return pa.concat_arrays([digest_slice(ids[part]) for part in parts])
+        results = [digest_slice(ids[part]) for part in parts]
+        release_freed_memory()
+        return pa.concat_arrays(results)
 
     return with_fields(encoded, digest("token_ids"))
 

@@ -36,6 +36,7 @@ from tonewire.llm.buffers import (
     sums,
 )
 from tonewire.llm.documents import join_results, private_name, with_fields
+from tonewire.llm.memory import release_freed_memory
 from tonewire.llm.parcels import Tally
 from tonewire.llm.passages import SCHEMA, SETTLED, Method, Passages
 from tonewire.operators.shipping import ship_with_tasks
@@ -121,6 +122,7 @@ def remove_repeats(
             }
             kept = method.rejoin(some, units, ~removed).to_arrow()
             results.append(as_struct(**counts, kept=kept))
+        release_freed_memory()
         return pa.concat_arrays(results)
 
     spans = private_name("spans")
@@ -179,6 +181,7 @@ def _judge_shards(routed: DataFrame, method: Method, shards: int) -> DataFrame:
             targets = passages.window_hashes(others) % np.uint64(shards)
             for at in range(0, len(others), _STRIDE):
                 yield passages.send(others[at : at + _STRIDE], targets[at : at + _STRIDE])
+        release_freed_memory()
 
     # Shards are costly for their size, so they are dealt in turn and never merged into few tasks.
     dealt = routed.repartitionById(shuffle_partitions(routed.sparkSession), "shard")

@@ -71,7 +71,9 @@ def verified_links(
         unsettled = materialize(_unsettled(verdicts.where("is_split"), most_apart), "unsettled")
         probes, targets = unsettled.where("apart"), unsettled.where("pivot IS NULL")
         in_rings = _ring_tiles(probes, targets, 1 - threshold, tile_shingles)
-        links.append(verify(in_rings, [*_RING, "batch", "tile"], _link_probes, _LINKS))
+        # Stored, so that no task needs a second Python worker for the step that reads the links.
+        probed = verify(in_rings, [*_RING, "batch", "tile"], _link_probes, _LINKS)
+        links.append(materialize(probed, "links"))
         members = unsettled.where("pivot IS NOT NULL")
         if members.isEmpty():
             break

@@ -52,6 +52,8 @@ def verified_links(
     ``hashes``, ``weights``, ``total`` and ``rarity`` of each ``document``.
     """
     contents = vectors.select("document", "hashes", "weights", "total", "rarity")
+    shingles = members.agg(F.sum("size")).first()[0] or 1
+    per_tile = math.ceil(shingles / piece_count(members.sparkSession, shingles, tile_shingles))
 
     def verify(rows: DataFrame, tile: list[str], link: Callable, schema: str) -> DataFrame:
         tiles = join_skewed(rows, contents, ["document"]).groupBy(tile)
@@ -59,7 +61,7 @@ def verified_links(
 
     members, links = members.withColumn("pivot", F.col("leader")), []
     for pivots in range(1, MAX_PIVOTS + 1):
-        around_pivots = _pivot_tiles(members, tile_shingles)
+        around_pivots = _pivot_tiles(members, per_tile)
         verdicts = verify(around_pivots, ["leader", "tile"], _link_to_pivot, _VERDICTS)
         verdicts = materialize(verdicts, "verdicts")
         links.append(verdicts.select("document", "linked"))
@@ -70,7 +72,7 @@ def verified_links(
         most_apart = tile_shingles if pivots < MAX_PIVOTS else math.inf
         unsettled = materialize(_unsettled(verdicts.where("is_split"), most_apart), "unsettled")
         probes, targets = unsettled.where("apart"), unsettled.where("pivot IS NULL")
-        in_rings = _ring_tiles(probes, targets, 1 - threshold, tile_shingles)
+        in_rings = _ring_tiles(probes, targets, 1 - threshold, per_tile)
         # Stored, so that no task needs a second Python worker for the step that reads the links.
         probed = verify(in_rings, [*_RING, "batch", "tile"], _link_probes, _LINKS)
         links.append(materialize(probed, "links"))
@@ -82,9 +84,7 @@ def verified_links(
 
 def _pivot_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Each member in one ``tile`` of its neighbourhood, and the pivot in all of them."""
-    shingles = members.agg(F.sum("size")).first()[0] or 1
-    pieces = piece_count(members.sparkSession, shingles, tile_shingles)
-    needed = members.groupBy("leader").agg(_tiles(math.ceil(shingles / pieces)).alias("tiles"))
+    needed = members.groupBy("leader").agg(_tiles(tile_shingles).alias("tiles"))
     is_pivot = F.col("document") == F.col("pivot")
     own_tiles = F.when(is_pivot, _all_of("tiles")).otherwise(F.array(_one_of("tiles")))
     return join_skewed(members, needed, ["leader"]).select(

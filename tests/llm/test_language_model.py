@@ -17,7 +17,8 @@ from tonewire.llm.language_model import (
     score_documents,
     train_language_model,
 )
-from tonewire.llm.maxent import SLOTS
+from tonewire.llm.maxent import SLOTS, Tokens
+from tonewire.llm.parcels import unpack
 from tonewire.session import configured
 
 
@@ -37,11 +38,45 @@ def tokens(text: str | None) -> list:
     return [*plain.words(plain.ascii_lower(text)), None]
 
 
+def total_probability(model) -> float:
+    """Of every known token and each slot's unseen one, after three known tokens."""
+    vocabulary = model.vocabulary.toArrow()
+    keys = np.append(unpack(vocabulary, "key", np.uint64), np.arange(SLOTS, dtype=np.uint64))
+    leaves = np.append(unpack(vocabulary, "leaf", np.int64), np.zeros(SLOTS, np.int64))
+    texts = np.column_stack([np.tile([2, 8, 18], (len(keys), 1)), np.arange(len(keys))]).ravel()
+    bounds = 4 * np.arange(len(keys) + 1)
+    logs = model.maxent.log_probabilities(Tokens(keys[texts], bounds), leaves[texts])
+    return np.exp(logs[3::4]).sum()
+
+
 def test_the_probabilities_after_a_context_add_up_to_one(model):
-    texts = np.column_stack([np.tile([514, 520, 530], (SLOTS, 1)), np.arange(SLOTS)])
-    logs = model.maxent.log_probabilities(texts.ravel(), 4 * np.arange(SLOTS + 1))
     assert np.abs(model.maxent.weights).max() > 1
-    assert np.exp(logs[3::4]).sum() == pytest.approx(1, abs=1e-4)
+    assert total_probability(model) == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("gap", [" ", " of the "], ids=["adjacent", "skipping"])
+def test_order_is_learned_among_rare_words_that_begin_alike(spark, gap):
+    def pairs(seed: int, shift: int = 0) -> str:
+        firsts = random.Random(seed).sample(range(600), 600)
+        return " ".join(f"rare{n}a{gap}rare{(n + shift) % 600}b" for n in firsts)
+
+    commoner = " ".join(f"{n}common" for n in range(600))
+    rows = [(at, f"{commoner} {pairs(at)} {commoner}") for at in range(100)]
+    model = train_language_model(documents(spark, rows))
+    held_out = documents(spark, [(1, pairs(1_000)), (2, pairs(1_000, shift=1))])
+    right, wrong = records(score_documents(held_out, model), "doc_id")
+    assert right["base_score"] == pytest.approx(wrong["base_score"])
+    # Each right partner is at least ten times as likely as a wrong one, on average.
+    assert right["score"] > wrong["score"] + 600
+    assert total_probability(model) == pytest.approx(1, abs=1e-4)
+
+
+def test_every_copy_of_a_text_is_learned_from(spark):
+    rows = [(1, "x a y b")] * 50 + [(2, "x b y a")]
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        model = train_language_model(documents(spark, rows), mixings=1)
+    often, once = records(score_documents(documents(spark, rows[-2:]), model), "doc_id")
+    assert often["score"] > once["score"] + 1
 
 
 def test_held_out_text_is_likelier_if_it_follows_the_learned_order(spark, model):

@@ -54,11 +54,15 @@ class Corpus:
         # The rows of one document share a block, so a mass of them is thinned on the way there.
         self._texts = texts.distinct() if most_repeated > BLOCK_BYTES else texts
 
+    def block_of(self, document: str) -> Column:
+        """The block of the document whose key is in this column."""
+        return F.pmod(F.xxhash64(document), F.lit(self.blocks)).cast("int")
+
     def map(
         self, work: Callable[[Block], pa.Table], schema: str, parcels: DataFrame | None = None
     ) -> DataFrame:
         """Apply ``work`` to each block. Passes in one query share a single shuffle of the texts."""
-        block = F.pmod(F.xxhash64("document"), F.lit(self.blocks)).cast("int").alias("receiver")
+        block = self.block_of("document").alias("receiver")
         notes = self.documents.where("document != original").select(block, "document")
         if parcels is not None:
             notes = notes.unionByName(parcels, allowMissingColumns=True)

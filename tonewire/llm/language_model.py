@@ -1,9 +1,9 @@
 """Training the language model of :mod:`tonewire.llm.maxent` on a corpus, and scoring with it.
 
 The vocabulary grows with the corpus, so it is a stored table that blocks of documents look their
-tokens up in. The weights have a fixed size and are broadcast. They are trained by iterative
-parameter mixing (McDonald et al., 2010): every task takes gradient steps on its own documents, and
-Spark averages the changes.
+tokens up in, both to learn and to be scored. The weights have a fixed size and are broadcast. They
+are trained by iterative parameter mixing (McDonald et al., 2010): every task takes gradient steps
+on its own documents, and Spark averages the changes.
 """
 
 import math
@@ -13,21 +13,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonewire.llm.blocks import BLOCK_BYTES, Block, Corpus, piece_count, row_bytes
-from tonewire.llm.buffers import Texts, as_lists, as_struct, slices, sums
+from tonewire.llm.buffers import Texts, as_lists, as_struct, ranges, slices, sums
 from tonewire.llm.documents import KEY_TYPE, one_per_input_row
-from tonewire.llm.maxent import (
-    CLASSES,
-    OWN_SLOTS,
-    SHARED_SLOTS,
-    SMOOTHING,
-    MaxEnt,
-    Tokens,
-    shared_slots,
-)
+from tonewire.llm.maxent import CELLS, CLASSES, SMOOTHING, MaxEnt, Tokens, bands_of, cells_of
+from tonewire.llm.memory import release_freed_memory
 from tonewire.llm.parcels import Route, bucket_of, pack, parcel_schema, senders, unpack
 from tonewire.llm.resources import once_per_worker, read_arrays, write_arrays
 from tonewire.operators.joins import join_skewed
@@ -35,17 +29,21 @@ from tonewire.operators.shipping import ship_with_tasks
 from tonewire.sources.scratch import materialize
 from tonewire.sources.storage import join_path
 
-_VOCABULARY = (
-    "receiver int, key binary, count binary, n_types bigint, n_tokens bigint,"
-    " masses array<double>, frequent array<struct<key bigint, count bigint>>"
+_COUNTED = (
+    "receiver int, key binary, count binary,"
+    " cells array<struct<cell bigint, n_types bigint, n_tokens bigint>>"
 )
+_VOCABULARY = "receiver int, key binary, count binary, leaf binary"
+_EXAMPLES = "key binary, bound binary, leaf binary, copies binary"
 _SCORES = f"original {KEY_TYPE}, n_tokens bigint, n_known bigint, base_score double, score double"
 _CHANGES = parcel_schema("row", "uses", "change")
 _ROWS_PER_MIXER = 512
+# Every learning task sends nearly all weights, so it should have read several times their size.
+_BLOCKS_PER_LEARNER = 8
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. ``vocabulary`` has a row of packed keys and counts for each bucket."""
+    """A trained model. ``vocabulary`` has a row of packed keys, counts and leaves per bucket."""
 
     maxent: MaxEnt
     vocabulary: DataFrame
@@ -62,16 +60,19 @@ def train_language_model(docs: DataFrame, mixings: int = 2) -> LanguageModel:
     """
     spark = docs.sparkSession
     buckets = piece_count(spark, docs.agg(F.sum(row_bytes())).first()[0] or 0, BLOCK_BYTES)
-    vocabulary = materialize(_count_tokens(docs, buckets), "vocabulary")
-    n_tokens, n_types = vocabulary.agg(F.sum("n_tokens"), F.sum("n_types")).fillna(0).first()
+    counted = materialize(_count_tokens(docs, buckets), "counted")
+    vocabulary = materialize(_with_leaves(counted), "vocabulary")
+    n_types, n_tokens = _cell_sizes(counted)
 
-    maxent = _unigram_model(vocabulary)
+    maxent = MaxEnt(n_types, n_tokens)
+    model = LanguageModel(maxent, vocabulary, buckets, int(n_tokens.sum()), int(n_types.sum()))
     turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(mixings))
     for number in range(mixings):
-        mixed = _learn_and_mix(docs.where(turn == number).select("text"), maxent).toArrow()
+        corpus = Corpus(docs.where(turn == number))
+        mixed = materialize(_learn_and_mix(_examples(corpus, model), maxent), "mixed").toArrow()
         changes = unpack(mixed, "change", np.float16).reshape(-1, CLASSES)
         maxent.weights[unpack(mixed, "row", np.int32)] += changes
-    return LanguageModel(maxent, vocabulary, buckets, n_tokens, n_types)
+    return model
 
 
 def save_language_model(model: LanguageModel, path: str) -> None:
@@ -99,34 +100,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is the end token alone. Repeated rows each get a row, null ids stay null,
     other columns are ignored, and no rows give no rows. A model of no rows knows no token.
     """
-    corpus, buckets = Corpus(docs), model.buckets
+    corpus = Corpus(docs)
     local_maxent = once_per_worker(docs.sparkSession, model.maxent)
     total_mass = model.n_tokens + SMOOTHING * (model.n_types + 1)
-    route = Route.among(buckets, "key")
-
-    def ask(block: Block) -> pa.Table:
-        keys, _ = np.unique(Tokens.of(block.texts).keys, return_counts=True)
-        return route.send(bucket_of(keys, buckets), block.number, key=keys)
 
     def score(block: Block) -> pa.Table:
-        (keys, bounds), maxent = Tokens.of(block.texts), local_maxent()
-        numbers, distinct = pd.factorize(keys, sort=True)
-        by_bucket = np.argsort(senders(block.parcels), kind="stable")
-        counts = unpack(block.parcels, "count", np.int64)[by_bucket]
-        masses, slots = counts + SMOOTHING, maxent.slots(distinct)
-        of_slots = maxent.log_probabilities(slots[numbers], bounds) / np.log(10)
+        tokens, numbers, (counts, leaves) = _answered(block, "count", "leaf")
+        logs = local_maxent().log_probabilities(tokens, leaves[numbers])
+        masses, bounds = counts + SMOOTHING, tokens.bounds
         return pa.table(
             {
                 "original": block.documents,
                 "n_tokens": np.diff(bounds),
                 "n_known": sums((counts > 0)[numbers], bounds),
                 "base_score": sums(np.log10(masses / total_mass)[numbers], bounds),
-                "score": sums(of_slots + np.log10(masses / maxent.masses[slots])[numbers], bounds),
+                "score": sums(logs, bounds) / np.log(10),
             }
         )
 
-    counts = _look_up(route.deliver(corpus.map(ask, route.schema)), model, corpus.blocks)
-    scores = corpus.map(score, _SCORES, counts)
+    scores = corpus.map(score, _SCORES, _look_up(corpus, model, "count", "leaf"))
     rows = one_per_input_row(join_skewed(corpus.documents, scores, ["original"]))
     return rows.select("doc_id", "n_tokens", "n_known", "base_score", "score")
 
@@ -138,7 +130,7 @@ def _tokens_in(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Tokens]
 
 
 def _count_tokens(docs: DataFrame, buckets: int) -> DataFrame:
-    """Each bucket's tokens and counts, with the sums and the frequent tokens among them."""
+    """Each bucket's tokens and counts, with the types and tokens that it adds to each cell."""
     route = Route.among(buckets, "key", "count")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,34 +144,70 @@ def _count_tokens(docs: DataFrame, buckets: int) -> DataFrame:
     def add_up(parcels: pa.Table) -> pa.Table:
         numbers, keys = pd.factorize(unpack(parcels, "key", np.int64), sort=True)
         counts = np.bincount(numbers, unpack(parcels, "count", np.int32)).astype(np.int64)
-        top = np.argsort(-counts, kind="stable")[:OWN_SLOTS]
+        in_cell, cells = pd.factorize(cells_of(keys, bands_of(counts)))
+        n_tokens = np.bincount(in_cell, counts).astype(np.int64)
+        sizes = as_struct(cell=cells, n_types=np.bincount(in_cell), n_tokens=n_tokens)
         return pa.table(
             {
                 "receiver": parcels["receiver"][:1],
                 "key": [keys.tobytes()],
                 "count": [counts.tobytes()],
-                "n_types": [len(keys)],
-                "n_tokens": [counts.sum()],
-                "masses": [np.bincount(shared_slots(keys), counts + SMOOTHING, SHARED_SLOTS)],
-                "frequent": as_lists(as_struct(key=keys[top], count=counts[top]), [0, len(top)]),
+                "cells": as_lists(sizes, [0, len(sizes)]),
             }
         )
 
     parcels = route.deliver(docs.select("text").mapInArrow(count, route.schema))
-    return parcels.groupBy("receiver").applyInArrow(add_up, _VOCABULARY)
+    return parcels.groupBy("receiver").applyInArrow(add_up, _COUNTED)
+
+
+def _with_leaves(counted: DataFrame) -> DataFrame:
+    """Give every token a leaf of its own, by numbering each cell's tokens through all buckets."""
+
+    def number(bucket: pa.Table, cells: pa.Table) -> pa.Table:
+        bands, cells = bands_of(unpack(bucket, "count", np.int64)), cells.sort_by("cell")
+        by_cell = np.argsort(cells_of(unpack(bucket, "key", np.uint64), bands), kind="stable")
+        numbers = np.empty(len(bands), np.int64)
+        numbers[by_cell] = ranges(cells["first"].to_numpy(), cells["n_types"].to_numpy())
+        return bucket.append_column("leaf", [[(numbers * CLASSES + bands).tobytes()]])
+
+    so_far = F.sum("n_types").over(Window.partitionBy("cell").orderBy("bucket"))
+    cells = counted.select(F.col("receiver").alias("bucket"), F.inline("cells"))
+    firsts = cells.select("bucket", "cell", "n_types", (so_far - F.col("n_types")).alias("first"))
+    groups = counted.drop("cells").groupBy("receiver").cogroup(firsts.groupBy("bucket"))
+    return groups.applyInArrow(number, _VOCABULARY)
+
 
+def _cell_sizes(counted: DataFrame) -> np.ndarray:
+    """How many types, and how many tokens, each cell has in the whole corpus."""
+    summed = counted.select(F.inline("cells")).groupBy("cell").sum("n_types", "n_tokens").toArrow()
+    sizes = np.zeros((2, CELLS), np.int64)
+    sizes[:, summed[0].to_numpy()] = summed[1].to_numpy(), summed[2].to_numpy()
+    return sizes
 
-def _unigram_model(vocabulary: DataFrame) -> MaxEnt:
-    candidates = vocabulary.select(F.inline("frequent"))
-    frequent = candidates.orderBy(F.desc("count"), "key").limit(OWN_SLOTS).toArrow()
-    summed = vocabulary.select(F.posexplode("masses")).groupBy("pos").sum("col").toArrow()
-    masses = np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), SHARED_SLOTS)
-    return MaxEnt(frequent["key"].to_numpy().view(np.uint64), frequent["count"].to_numpy(), masses)
 
+def _examples(corpus: Corpus, model: LanguageModel) -> DataFrame:
+    """A packed row for each block: its tokens, their leaves, and how many rows have each text."""
 
-def _learn_and_mix(texts: DataFrame, maxent: MaxEnt) -> DataFrame:
+    def packed(block: Block) -> pa.Table:
+        answers = block.parcels.filter(pc.is_null(block.parcels["original"]))
+        repeats = block.parcels.filter(pc.is_valid(block.parcels["original"]))
+        (keys, bounds), numbers, [leaves] = _answered(block._replace(parcels=answers), "leaf")
+        copies = repeats["copies"].take(pc.index_in(block.documents, repeats["original"]))
+        fields = {"key": keys, "bound": bounds, "leaf": leaves[numbers]}
+        fields["copies"] = copies.fill_null(1).to_numpy()
+        return pa.table({name: [values.tobytes()] for name, values in fields.items()})
+
+    copies = corpus.documents.groupBy("original").agg(F.sum("rows").alias("copies"))
+    repeats = copies.where("copies > 1").withColumn("receiver", corpus.block_of("original"))
+    parcels = _look_up(corpus, model, "leaf").unionByName(repeats, allowMissingColumns=True)
+    cores = parcels.sparkSession.sparkContext.defaultParallelism
+    learners = cores * math.ceil(corpus.blocks / _BLOCKS_PER_LEARNER / cores)
+    return corpus.map(packed, _EXAMPLES, parcels).coalesce(learners)
+
+
+def _learn_and_mix(examples: DataFrame, maxent: MaxEnt) -> DataFrame:
     """The mean change of each row of weights, counting each task by how often it used the row."""
-    local_maxent = once_per_worker(texts.sparkSession, maxent)
+    local_maxent = once_per_worker(examples.sparkSession, maxent)
 
     def parcels(rows: np.ndarray, uses: np.ndarray, changes: np.ndarray) -> pa.Table:
         packed = changes.astype(np.float16).view(f"V{2 * CLASSES}").ravel()
@@ -189,8 +217,11 @@ def _learn_and_mix(texts: DataFrame, maxent: MaxEnt) -> DataFrame:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = local_maxent()
         weights, uses = model.weights.copy(), np.zeros(len(model.weights), np.int64)
-        for keys, bounds in _tokens_in(batches, BLOCK_BYTES // 8):
-            model.learn(weights, uses, model.slots(keys), bounds)
+        for block in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            tokens = Tokens(unpack(block, "key", np.uint64), unpack(block, "bound", np.int64))
+            leaves, copies = unpack(block, "leaf", np.int64), unpack(block, "copies", np.int64)
+            model.learn(weights, uses, tokens, leaves, copies)
+            release_freed_memory()
         rows = np.flatnonzero(uses)
         yield from parcels(rows, uses[rows], weights[rows] - model.weights[rows]).to_batches()
 
@@ -207,29 +238,43 @@ def _learn_and_mix(texts: DataFrame, maxent: MaxEnt) -> DataFrame:
         means = summed[rows] / all_uses[rows, None]
         yield from parcels(first_row + rows, all_uses[rows], means).to_batches()
 
-    return texts.mapInArrow(learn, _CHANGES).groupBy("receiver").applyInArrow(mix, _CHANGES)
+    return examples.mapInArrow(learn, _CHANGES).groupBy("receiver").applyInArrow(mix, _CHANGES)
 
 
-def _look_up(questions: DataFrame, model: LanguageModel, blocks: int) -> DataFrame:
-    """Answer parcels of keys with their counts, in the same order.
+def _look_up(corpus: Corpus, model: LanguageModel, *fields: str) -> DataFrame:
+    """Parcels for each block with these ``fields`` of its distinct tokens, 0 for unseen ones.
 
     For a corpus larger than the training corpus, each bucket is served by several tasks.
     """
-    route = Route.among(model.buckets, "count")
+    blocks, buckets = corpus.blocks, model.buckets
+    there, route = Route.among(buckets, "key"), Route.among(buckets, *fields)
+
+    def ask(block: Block) -> pa.Table:
+        keys, _ = np.unique(Tokens.of(block.texts).keys, return_counts=True)
+        return there.send(bucket_of(keys, buckets), block.number, key=keys)
 
     def answer(key: tuple, asked: pa.Table, known: pa.Table) -> pa.Table:
         index = pd.Index(unpack(known, "key", np.uint64))
         found = index.get_indexer(unpack(asked, "key", np.uint64))
-        counts = np.append(unpack(known, "count", np.int64), 0)[found]
-        return route.send(senders(asked), key[0].as_py(), count=counts)
+        values = {name: np.append(unpack(known, name, np.int64), 0)[found] for name in fields}
+        return route.send(senders(asked), key[0].as_py(), **values)
 
-    replicas = max(blocks // model.buckets, 1)
+    questions = there.deliver(corpus.map(ask, there.schema))
+    replicas = max(blocks // buckets, 1)
     replica = F.floor(F.col("sender") / math.ceil(blocks / replicas)).cast("int")
     each_replica = F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))).alias("replica")
-    known = model.vocabulary.select("receiver", "key", "count", each_replica)
+    known = model.vocabulary.select("receiver", "key", *fields, each_replica)
     asked = questions.withColumn("replica", replica)
     groups = asked.groupBy("receiver", "replica").cogroup(known.groupBy("receiver", "replica"))
     return route.deliver(groups.applyInArrow(answer, route.schema))
 
 
+def _answered(block: Block, *fields: str) -> tuple[Tokens, np.ndarray, list[np.ndarray]]:
+    """A block's tokens, which distinct one each is, and what :func:`_look_up` found for those."""
+    tokens = Tokens.of(block.texts)
+    numbers, _ = pd.factorize(tokens.keys, sort=True)
+    by_bucket = np.argsort(senders(block.parcels), kind="stable")
+    return tokens, numbers, [unpack(block.parcels, name, np.int64)[by_bucket] for name in fields]
+
+
 ship_with_tasks(__name__)

@@ -1,24 +1,29 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001).
 
-A token's probability is P(class | context) * P(slot | class, context) * P(token | slot). The most
-frequent tokens have a slot each, and the others share slots by how they begin. The first two
-factors are softmaxes over the hashed n-gram and skip features of the context; their biases are the
-corpus frequencies, so with all weights zero this is the unigram model. The last is the token's
-share of its slot in the corpus counts.
+Every token of the vocabulary is a leaf of its own in a tree of classes, and its probability is the
+product of the choices on the way there. Two choices find its *slot*, which depends on how it
+begins, and a third its *band*, the bit length of its count. The tokens of such a *cell* are
+numbered, and as many further choices as the cell needs spell out that number. Band 0 of each slot
+holds the unseen token.
+
+Each choice is among 32 classes, by a hierarchical softmax of five forks (Morin and Bengio, 2005)
+that share a row of weights. All of them see the hashed n-gram and skip features of the context.
+The biases are the corpus frequencies, so with all weights zero this is a unigram model in which the
+tokens of a cell share its count.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from tonewire.llm.buffers import GOLDEN, LOW_BYTES, Texts, lanes, ranges
+from tonewire.llm.buffers import GOLDEN, LOW_BYTES, Texts, lanes, mix, ranges
 from tonewire.operators.shipping import ship_with_tasks
 
-CLASSES = 32
+FORKS = 5
+CLASSES = 1 << FORKS
 SLOTS = CLASSES * CLASSES
-OWN_SLOTS = SHARED_SLOTS = SLOTS // 2
+CELLS = SLOTS * CLASSES
 FEATURE_BITS = 17
 SMOOTHING = 0.5
 
@@ -29,11 +34,15 @@ BATCH_TOKENS = 1024
 _MAX_STEP = 2.0
 _MAX_LOGIT = 60
 _END_KEY = 0
-_BEFORE_START = SLOTS
+_BEFORE_START = np.uint64(SLOTS - 1)
+
+# The forks on the way to each class and the side taken there. Fork n leads to 2n and 2n + 1.
+_WAYS = CLASSES + np.arange(CLASSES) >> np.arange(FORKS + 1)[:, None]
+_FORKS_TO, _SIDES_TO = _WAYS[1:], (_WAYS[:-1] % 2 * 2 - 1).astype(np.float32)
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts as 64-bit keys, whose low bits are their shared slot."""
+    """The tokens of some texts as 64-bit keys, whose low bits are their slot."""
 
     keys: np.ndarray
     bounds: np.ndarray
@@ -44,115 +53,170 @@ class Tokens(NamedTuple):
         lower, words = texts.ascii_lower(), texts.words()
         three_bytes = LOW_BYTES[np.minimum(words.ends - words.starts, 3)]
         opening = lanes(lower.data)[words.starts] & three_bytes
-        shared_slot = (opening * GOLDEN >> 40) & SHARED_SLOTS - 1
+        slot = (opening * GOLDEN >> 40) & SLOTS - 1
         bounds = words.bounds + np.arange(len(words.bounds))
         keys = np.full(bounds[-1], _END_KEY, np.uint64)
         hashes = lower.hashes(words.starts, words.ends)
-        keys[ranges(bounds[:-1], np.diff(words.bounds))] = hashes * SHARED_SLOTS | shared_slot
+        keys[ranges(bounds[:-1], np.diff(words.bounds))] = hashes * SLOTS | slot
         return cls(keys, bounds)
 
 
-def shared_slots(keys: np.ndarray) -> np.ndarray:
-    """The slot that each token has unless it is frequent."""
-    return keys.view(np.int64) & SHARED_SLOTS - 1
+def bands_of(counts: np.ndarray) -> np.ndarray:
+    """The band of tokens that were seen so often."""
+    return np.minimum(np.frexp(counts)[1], CLASSES - 1)
+
+
+def cells_of(keys: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """The cell of each token."""
+    return (keys.view(np.int64) & SLOTS - 1) * CLASSES + bands
+
+
+class _Choices(NamedTuple):
+    """For each choice its token, its row of weights by feature, and its forks with their sides."""
+
+    tokens: np.ndarray
+    rows: np.ndarray
+    forks: np.ndarray
+    sides: np.ndarray
+    biases: np.ndarray
+
+    def weight_indexes(self) -> Iterator[np.ndarray]:
+        """For each feature, where it has its weight for each fork."""
+        return (first + self.forks for first in self.rows << FORKS)
+
+    def logits(self, weights: np.ndarray, indexes: Iterable[np.ndarray]) -> np.ndarray:
+        """The log odds of the side that is taken at each fork."""
+        logits = self.biases.copy()
+        for of_feature in indexes:
+            logits += weights.take(of_feature, mode="wrap")
+        logits *= self.sides
+        return logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
 
 
 class MaxEnt:
-    """The weights, and the smoothed count of each slot, which includes one unseen token's.
+    """The weights, and how many types and tokens each cell has in the corpus.
 
-    It is made from the frequent tokens' keys and counts, and from the smoothed counts of the
-    shared slots with those tokens still in them.
+    The vocabulary is not held here. Callers look up each token's *leaf*: its number in its cell
+    times ``CLASSES`` plus its band, or 0 if it is unseen.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, shared_masses: np.ndarray):
-        self._frequent, self._counts, self._shared_masses = pd.Index(keys), counts, shared_masses
-        self.masses = np.full(SLOTS, 1e-9)
-        self.masses[:SHARED_SLOTS] = shared_masses + SMOOTHING
-        self.masses[SHARED_SLOTS : SHARED_SLOTS + len(keys)] = counts + SMOOTHING
-        np.subtract.at(self.masses, shared_slots(keys), counts + SMOOTHING)
-
-        # Softmax 0 chooses the class, and softmax 1 + c the slot within class c.
-        by_class = self.masses.reshape(CLASSES, CLASSES)
-        choices = np.vstack([by_class.sum(axis=1), by_class])
-        self._biases = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
+    def __init__(self, n_types: np.ndarray, n_tokens: np.ndarray):
+        self._n_types, self._n_tokens = n_types, n_tokens
+        masses = (n_tokens + SMOOTHING * n_types).reshape(SLOTS, CLASSES)
+        masses[:, 0] = SMOOTHING
+        by_class = masses.sum(axis=1).reshape(CLASSES, CLASSES)
+        by_digit = (np.arange(SLOTS + 1)[:, None] + np.arange(CLASSES)[::-1]) // CLASSES
+
+        # Softmax 0 chooses the class, 1 + c the slot in class c, and the next SLOTS the band in a
+        # slot. The others choose the last digit of a number below 0, 1, ... SLOTS or more.
+        tree = np.zeros((2 + CLASSES + 2 * SLOTS, 2 * CLASSES))
+        tree[:, CLASSES:] = np.vstack([by_class.sum(axis=1), by_class, masses, by_digit]) + 1e-30
+        for fork in reversed(range(CLASSES)):
+            tree[:, fork] = tree[:, 2 * fork] + tree[:, 2 * fork + 1]
+        self._biases = np.log(tree[:, 1::2] / tree[:, ::2]).astype(np.float32)
         self.weights = np.zeros((1 << FEATURE_BITS, CLASSES), np.float32)
 
     @classmethod
     def from_arrays(cls, arrays: dict[str, np.ndarray]) -> "MaxEnt":
         """The model that gave these :meth:`arrays`."""
-        model = cls(arrays["keys"], arrays["counts"], arrays["shared_masses"])
+        model = cls(arrays["n_types"], arrays["n_tokens"])
         model.weights = arrays["weights"]
         return model
 
     def arrays(self) -> dict[str, np.ndarray]:
         """All that the model has counted and learned."""
-        return {
-            "keys": self._frequent.to_numpy(),
-            "counts": self._counts,
-            "shared_masses": self._shared_masses,
-            "weights": self.weights,
-        }
-
-    def slots(self, keys: np.ndarray) -> np.ndarray:
-        """The slot of each token."""
-        rank = self._frequent.get_indexer(keys)
-        return np.where(rank >= 0, SHARED_SLOTS + rank, shared_slots(keys))
-
-    def log_probabilities(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each slot's probability after those before it in its text."""
-        logs = [np.zeros(0)]
-        for rows, softmax, target in _decisions(slots, bounds):
-            logits = self._logits(self.weights, rows, softmax)
-            totals = np.exp(logits) @ np.ones(CLASSES, np.float32)
-            chosen = logits[np.arange(len(target)), target] - np.log(totals)
-            logs.append(chosen.reshape(2, -1).sum(axis=0, dtype=np.float64))
-        return np.concatenate(logs)
+        return {"n_types": self._n_types, "n_tokens": self._n_tokens, "weights": self.weights}
+
+    def log_probabilities(self, tokens: Tokens, leaves: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each token's probability after those before it in its text."""
+        logs = np.zeros(len(leaves), np.float32)
+        for choices in self._batches(tokens, leaves):
+            logits = choices.logits(self.weights, choices.weight_indexes())
+            np.subtract.at(logs, choices.tokens, np.log(1 + np.exp(-logits)).sum(axis=0))
+        return logs.astype(np.float64)
 
     def learn(
-        self, weights: np.ndarray, uses: np.ndarray, slots: np.ndarray, bounds: np.ndarray
+        self,
+        weights: np.ndarray,
+        uses: np.ndarray,
+        tokens: Tokens,
+        leaves: np.ndarray,
+        copies: np.ndarray,
     ) -> None:
-        """One pass of gradient steps on ``weights``. A row's steps shrink with its ``uses``."""
-        # Adding the weights two at a time, as complex numbers, halves the cost of scattering.
-        in_pairs, pair_of_row = weights.view(np.complex64).ravel(), np.arange(CLASSES // 2)
-        for rows, softmax, target in _decisions(slots, bounds):
-            gradient = np.exp(self._logits(weights, rows, softmax))
-            gradient /= -(gradient @ np.ones((CLASSES, 1), np.float32))
-            gradient[np.arange(len(target)), target] += 1
-
-            before = uses[rows]
-            np.add.at(uses, rows.ravel(), 1)
-            after = uses[rows]
-            rates = np.minimum(LEARNING_RATE / np.sqrt(after + 8), _MAX_STEP / (after - before))
-            for row, rate in zip(rows, rates.astype(np.float32)):
-                steps = (gradient * rate[:, None]).view(np.complex64)
-                pairs = row[:, None] * len(pair_of_row) + pair_of_row
-                np.add.at(in_pairs, pairs.ravel(), steps.ravel())
-
-    def _logits(self, weights: np.ndarray, rows: np.ndarray, softmax: np.ndarray) -> np.ndarray:
-        logits = self._biases.take(softmax, axis=0)
-        for row in rows:
-            logits += weights.take(row, axis=0)
-        return logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+        """One pass of gradient steps on ``weights``. A row's steps shrink with its ``uses``.
+
+        Each text counts as often as it has ``copies``, as if they were all in the same batch.
+        """
+        # An unpickled array has a dtype object of its own, with which np.add.at is far slower.
+        weights = weights.view(np.float32).ravel()
+        token_copies = np.repeat(copies, np.diff(tokens.bounds))
+        for choices in self._batches(tokens, leaves):
+            rows, indexes = choices.rows, list(choices.weight_indexes())
+            times = token_copies[choices.tokens]
+            gradient = choices.sides * times.astype(np.float32)
+            gradient /= 1 + np.exp(choices.logits(weights, indexes))
+
+            before = uses.take(rows)
+            np.add.at(uses, rows.ravel(), np.tile(times, len(rows)))
+            after = uses.take(rows)
+            rates = LEARNING_RATE / np.sqrt(after.astype(np.float32) + 8)
+            np.minimum(rates, _MAX_STEP / (after - before).astype(np.float32), out=rates)
+            for of_feature, rate in zip(indexes, rates):
+                np.add.at(weights, of_feature.ravel(), (rate * gradient).ravel())
+
+    def _batches(self, tokens: Tokens, leaves: np.ndarray) -> Iterator[_Choices]:
+        """The choices that lead to the tokens, for ``BATCH_TOKENS`` of them at a time."""
+        keys, place = tokens.keys, ranges(0, np.diff(tokens.bounds))
+        back = np.arange(1, 4)[:, None]
+        for at in range(0, len(keys), BATCH_TOKENS):
+            some = np.arange(at, min(at + BATCH_TOKENS, len(keys)))
+            earlier = keys.take(some - back, mode="clip")
+            context = np.where(place[some] >= back, earlier, _BEFORE_START)
+            of_tokens, with_slots = _features(context)
+            levels = list(self._levels(keys[some], leaves[some]))
+            yield self._choices(at, levels[:2], with_slots)
+            yield self._choices(at, levels[2:], of_tokens)
+
+    def _choices(self, first_token: int, levels: list[tuple], features: np.ndarray) -> _Choices:
+        owner, node, softmax, target = map(np.concatenate, zip(*levels))
+        rows = features.take(owner, axis=1) ^ _row_hashes(node.view(np.uint64))
+        forks, sides = _FORKS_TO.take(target, axis=1), _SIDES_TO.take(target, axis=1)
+        biases = self._biases.take(softmax * CLASSES + forks)
+        return _Choices(first_token + owner, rows, forks, sides, biases)
+
+    def _levels(self, keys: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """(token, node, softmax, right class) level by level, until each token is on its own."""
+        last_digit = CLASSES - 1
+        cells = cells_of(keys, leaves & last_digit)
+        owner, node = np.arange(len(keys)), np.zeros(len(keys), np.int64)
+        for shift in (2 * FORKS, FORKS, 0):
+            target = cells >> shift & last_digit
+            yield owner, node, node, target
+            node = node * CLASSES + 1 + target
+
+        number, among = leaves >> FORKS, self._n_types[cells]
+        while len(going := np.flatnonzero(among > 1)):
+            owner, node, number, among = owner[going], node[going], number[going], among[going]
+            target = number & last_digit
+            yield owner, node, 1 + CLASSES + SLOTS + np.minimum(among, SLOTS), target
+            node = node * CLASSES + 1 + target
+            number, among = number >> FORKS, among + last_digit - target >> FORKS
+
+
+def _features(context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A bigram, bigrams that skip one and two tokens, and a trigram, hashed from whole keys.
+
+    The second array, for choosing the slot, adds the same bigrams over slots, to fall back on
+    after rare or unseen tokens.
+    """
+    features = np.vstack([context, mix(context[0]) + context[1], context & SLOTS - 1])
+    templates = np.arange(1, len(features) + 1, dtype=np.uint64)[:, None]
+    hashes = _row_hashes(features + templates * GOLDEN)
+    return hashes[: -len(context)], hashes
 
 
-def _decisions(slots: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of (weight rows, softmax, right choice): each token's class, then each one's slot."""
-    place = ranges(0, np.diff(bounds))
-    last, second, third = (
-        np.where(place >= n, np.roll(slots, n), _BEFORE_START) for n in (1, 2, 3)
-    )
-    class_trigram = last // CLASSES * (CLASSES + 1) + second // CLASSES
-    # A bigram, a trigram of classes, and bigrams that skip one and two tokens.
-    features = [last, class_trigram, second, third]
-    templates = np.arange(len(features))[:, None]
-    for at in range(0, len(slots), BATCH_TOKENS):
-        some = slice(at, at + BATCH_TOKENS)
-        of_class, in_class = np.divmod(slots[some], CLASSES)
-        softmax = np.concatenate([np.zeros_like(of_class), 1 + of_class])
-        contexts = np.tile(np.stack([values[some] for values in features]), 2)
-        keys = (contexts * len(features) + templates) * (CLASSES + 1) + softmax
-        rows = (keys.view(np.uint64) * GOLDEN >> 64 - FEATURE_BITS).view(np.int64)
-        yield rows, softmax, np.concatenate([of_class, in_class])
+def _row_hashes(values: np.ndarray) -> np.ndarray:
+    return (mix(values) >> 64 - FEATURE_BITS).view(np.int64)
 
 
 ship_with_tasks(__name__)

@@ -60,6 +60,15 @@ def test_the_same_text_is_an_outlier_in_one_source_and_usual_in_another(spark):
     ]
 
 
+def test_the_limit_of_a_mostly_zero_signal_follows_the_source(spark):
+    rows = [(at, prose(100, at), "en", name) for at in range(170) for name in ("news", "wiki")]
+    rows += [(at, with_symbols(9 + at % 3, at), "en", "wiki") for at in range(170, 200)]
+    rows += [(at, prose(100, at), "en", "news") for at in range(170, 200)]
+    rows += [(-1, with_symbols(10, 0), "en", "news"), (-2, with_symbols(50, 0), "en", "wiki")]
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept")
+    assert dict(tuples(rejected, "doc_id", "outliers")) == {-1: ["symbols"], -2: ["symbols"]}
+
+
 def test_sketches_of_two_halves_merge_into_accurate_quantiles(spark):
     rows = [(at, "x" * at, "en", None) for at in range(1, 501)]
     measured = measure_documents(documents(spark, rows)).cache()

@@ -103,6 +103,10 @@ def fit_thresholds(
     its width beyond it. A source with fewer than ``min_documents`` in a language takes the merged
     sketches of that language, and a language that small those of the corpus. A null language or
     source is a group like any other.
+
+    If a signal is zero in most documents of a source, that range says little about the others, so
+    its width is measured up to quantile ``1 - tail / 2``. Merged sketches are not read that far, as
+    their tail may be all one other source's. No width is less than the signal's ``resolution``.
     """
     usual = sketches.select("lang", "source", "signal").distinct()
     levels = {"of_source": ["lang", "source"], "of_language": ["lang"], "of_corpus": []}
@@ -110,13 +114,13 @@ def fit_thresholds(
         group = F.struct(*keys, "signal")
         ranges = _usual_ranges(sketches.withColumn("group", group), tail)
         trusted = ranges.where(F.col("total") >= (min_documents if keys else 0))
-        named = trusted.select("group", F.struct("low", "high").alias(level))
+        named = trusted.select("group", F.struct("low", "high", "sparse_width").alias(level))
         usual = usual.withColumn("group", group).join(named, "group", "left").drop("group")
 
     low, high = (F.coalesce(*levels)[end] for end in ("low", "high"))
     limits = F.lit(None)
     for name, signal in SIGNALS.items():
-        margin = reach * F.greatest(high - low, F.lit(signal.resolution))
+        margin = reach * F.greatest(high - low, "of_source.sparse_width", F.lit(signal.resolution))
         floor = low - margin if signal.can_be_too_low else F.lit(0.0)
         widened = F.struct(floor.alias("low"), (high + margin).alias("high"))
         limits = F.when(F.col("signal") == name, widened).otherwise(limits)
@@ -179,7 +183,7 @@ def _bucket(value: Column) -> Column:
 
 
 def _usual_ranges(sketches: DataFrame, tail: float) -> DataFrame:
-    """(group, total, low, high) of the merged sketches of each group, under 2,000 buckets each."""
+    """(group, total, low, high, sparse_width) of each group's sketch of under 2,000 buckets."""
     merged = sketches.groupBy("group", "bucket").agg(F.sum("count").alias("count"))
     group = Window.partitionBy("group")
     ranked = merged.withColumns(
@@ -191,7 +195,9 @@ def _usual_ranges(sketches: DataFrame, tail: float) -> DataFrame:
         return 2 * F.pow(BUCKET_RATIO, bucket) / (BUCKET_RATIO + 1)
 
     ends = [quantile(tail).alias("low"), quantile(1 - tail).alias("high")]
-    return ranked.groupBy("group").agg(F.max("total").alias("total"), *ends)
+    mostly_zero = quantile(0.5) < SMALLEST_VALUE * BUCKET_RATIO
+    sparse_width = F.when(mostly_zero, quantile(1 - tail / 2)).alias("sparse_width")
+    return ranked.groupBy("group").agg(F.max("total").alias("total"), *ends, sparse_width)
 
 
 def _count(texts: Texts) -> pa.StructArray:

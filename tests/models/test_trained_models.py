@@ -5,10 +5,12 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from tests.support.inspection import by_id, records, tuples
 from tests.support.tables import frame, tagged_tokens, text_frame
 from tonewire.functions.tags import TAGS
+from tonewire.models import embedding_tagger
 from tonewire.models.classifier import SentimentClassifier
 from tonewire.models.embedding_tagger import EmbeddingTagger
 from tonewire.models.embeddings import learn_embeddings
@@ -16,6 +18,7 @@ from tonewire.models.feature_tagger import FeatureTagger
 from tonewire.models.registry import ENTITY_MODELS, SENTIMENT_MODELS
 from tonewire.models.tag_decoding import best_tag_paths
 from tonewire.models.word_features import feature_numbers
+from tonewire.operators import sizing
 
 LABELLED = [
     ("Acme wins", "positive"),
@@ -79,6 +82,30 @@ def test_the_embedding_tagger_sees_only_vectors(spark, tagged_headlines, output)
     assert by_id(loaded.add_entities(texts), "entities") == expected
 
 
+@pytest.mark.parametrize("max_bytes", [sizing.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+@pytest.mark.parametrize(("n_headlines", "size"), [(500, 2), (2000, 2), (1000, 6)])
+def test_more_words_or_wider_vectors_do_not_make_training_tasks_larger(
+    spark, monkeypatch, n_headlines, size, max_bytes
+):
+    task_bytes, sizes, fit = 128 << 10, [], LogisticRegression.fit
+
+    def measure_and_fit(learner, examples):
+        for rows in examples.rdd.glom().collect():
+            sizes.append(sum(row.features.toArray().nbytes for row in rows))
+        return fit(learner, examples)
+
+    monkeypatch.setattr(LogisticRegression, "fit", measure_and_fit)
+    monkeypatch.setattr(embedding_tagger, "TASK_FEATURE_BYTES", task_bytes)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", max_bytes)
+    tokens = tagged_tokens(TAGGED[0])
+    headlines = frame(spark, [(key, tokens, 1) for key in range(n_headlines)], "tagged_headlines")
+    vectors = frame(spark, [("Acme", [1.0] * size)], "token_vectors")
+    model = EmbeddingTagger.fit(headlines, vectors, iterations=1).model
+
+    assert sum(sizes) == (n_headlines * len(tokens) + len(TAGS)) * model.numFeatures * 8
+    assert max(sizes) < 1.5 * task_bytes
+
+
 def test_word_features_do_not_depend_on_other_headlines_in_the_batch():
     word_lists = pa.array([["Acme", "wins"], None, ["Borl"], [], [None, "in", "New", "Vask"]])
     one_by_one = [feature_numbers(word_lists.slice(at, 1), 64) for at in range(len(word_lists))]

@@ -1,5 +1,7 @@
 """A token tagger that sees words only through their embeddings."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,26 +12,34 @@ from tonewire.models.fitting import class_number, with_every_class
 from tonewire.models.word_tagger import WordTagger
 from tonewire.operators.joins import annotate_distinct_texts, join_measured
 from tonewire.operators.pooling import vector_size
+from tonewire.operators.sizing import MIN_SPLIT_BYTES
 from tonewire.sources.storage import join_path
 from tonewire.sources.tables import read_table, table_path
 
 # The offsets of the words whose vectors describe a position.
 CONTEXT = range(-2, 3)
 
+# About how much of the features one task keeps, and reads again in every iteration of training.
+TASK_FEATURE_BYTES = 64 << 20
+_DOUBLE_BYTES = 8
+
 
 def _zeros(length: int) -> Column:
     return F.array_repeat(F.lit(0.0), length)
 
 
-def _with_context(words: DataFrame, key: str, token_vectors: DataFrame, size: int) -> DataFrame:
-    """Add ``features`` to (key, position, word) rows: the vectors of a word and its neighbours.
+def _with_vectors(words: DataFrame, token_vectors: DataFrame) -> DataFrame:
+    """Add the ``vector`` of each ``word``, or null if it has none."""
+    return join_measured(words, token_vectors.withColumnRenamed("token", "word"), "word", "left")
+
+
+def _with_context(embedded: DataFrame, key: str, size: int) -> DataFrame:
+    """Add ``features`` to (key, position, vector) rows: the vectors of a word and its neighbours.
 
     Two flags after each vector tell a known word from an unknown one and from the text's edge.
     """
     known = F.concat("vector", F.lit([1.0, 0.0]))
     unknown = F.concat(_zeros(size), F.lit([0.0, 1.0]))
-    word_vectors = token_vectors.withColumnRenamed("token", "word")
-    embedded = join_measured(words, word_vectors, "word", "left")
     in_order = Window.partitionBy(key).orderBy("position")
     edge = _zeros(size + 2)
     context = (F.coalesce(F.lead("vector", step).over(in_order), edge) for step in CONTEXT)
@@ -37,15 +47,29 @@ def _with_context(words: DataFrame, key: str, token_vectors: DataFrame, size: in
     return flagged.withColumn("features", array_to_vector(F.concat(*context)))
 
 
-def token_rows(tagged: DataFrame) -> DataFrame:
+def _training_tasks(tagged: DataFrame, n_features: int) -> int:
+    """How many tasks should share the features of all ``tokens``.
+
+    Adaptive execution would go by the shuffled words, which are a small fraction of that size.
+    """
+    n_words = tagged.agg(F.sum(F.array_size("tokens"))).first()[0] or 0
+    size = n_words * n_features * _DOUBLE_BYTES
+    busy_cores = min(tagged.sparkSession.sparkContext.defaultParallelism, size // MIN_SPLIT_BYTES)
+    return max(1, busy_cores, math.ceil(size / TASK_FEATURE_BYTES))
+
+
+def token_rows(tagged: DataFrame, partitions: int | None = None) -> DataFrame:
     """(article_id, position, word, tag) for each element of ``tokens``.
 
     Headlines are partitioned before they are exploded, so that windows over their words need
-    not shuffle the much larger rows that carry vectors.
+    not shuffle the much larger rows that carry vectors. By default Spark chooses the number of
+    ``partitions``.
     """
-    tokens = tagged.repartition("article_id").select(
-        "article_id", F.posexplode("tokens").alias("position", "token")
-    )
+    if partitions is None:
+        headlines = tagged.repartition("article_id")
+    else:
+        headlines = tagged.repartition(partitions, "article_id")
+    tokens = headlines.select("article_id", F.posexplode("tokens").alias("position", "token"))
     return tokens.select("article_id", "position", "token.word", "token.tag")
 
 
@@ -67,9 +91,13 @@ class EmbeddingTagger(WordTagger):
     ) -> "EmbeddingTagger":
         """Learn from ``article_id`` and ``tokens``. Malformed tags count as outside."""
         size = vector_size(token_vectors)
-        words = _with_context(token_rows(tagged), "article_id", token_vectors, size)
+        n_features = len(CONTEXT) * (size + 2)
+        tasks = _training_tasks(tagged, n_features)
+        embedded = _with_vectors(token_rows(tagged, tasks), token_vectors)
+        # This shuffles only if the join moved the words, to meet vectors too large to broadcast.
+        words = _with_context(embedded.repartition(tasks, "article_id"), "article_id", size)
         examples = words.select(class_number(F.col("tag"), TAGS), "features")
-        blank = array_to_vector(_zeros(len(CONTEXT) * (size + 2))).alias("features")
+        blank = array_to_vector(_zeros(n_features)).alias("features")
         learner = LogisticRegression(maxIter=iterations, regParam=1e-4)
         return cls(learner.fit(with_every_class(examples, len(TAGS), blank)), token_vectors)
 
@@ -89,7 +117,8 @@ class EmbeddingTagger(WordTagger):
     def tag_words(self, words: DataFrame, key: str) -> DataFrame:
         """Add the ``predicted`` tag to rows of (key, position, word)."""
         size = self.model.numFeatures // len(CONTEXT) - 2
-        scored = self.model.transform(_with_context(words, key, self.token_vectors, size))
+        embedded = _with_vectors(words, self.token_vectors)
+        scored = self.model.transform(_with_context(embedded, key, size))
         predicted = F.get(F.lit(list(TAGS)), F.col("prediction").cast("int"))
         return scored.select(*words.columns, predicted.alias("predicted"))
 

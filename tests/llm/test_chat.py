@@ -1,18 +1,29 @@
 """Formatted conversations can be read back exactly. All turns here are made up."""
 
 import hashlib
+import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support.inspection import plan_of, tuples
-from tonewire.llm.chat import TURN_END, TURN_START, format_conversations, load_template
+from tonewire.llm.chat import (
+    DEFAULT_TOKENIZER,
+    TURN_END,
+    TURN_START,
+    ChatTemplate,
+    format_conversations,
+    load_template,
+)
 from tonewire.llm.documents import SCHEMAS
+from tonewire.llm.merges import Merges
 from tonewire.llm.queries import conversation_digests
+from tonewire.llm.resources import read_tokenizer
 
 PIECES = [TURN_START, TURN_END, "<|endoftext|>", "<", "\\", "|im_end|>", "\n", "n", " ", "é😀", "a"]
 tricky_text = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
@@ -44,6 +55,41 @@ def test_turns_and_trained_text_round_trip(template, conversations):
         assert np.count_nonzero(ids >= 50_256) == 2 * len(turns)
 
 
+@pytest.mark.parametrize(
+    "splitting",
+    [{}, {"use_regex": False}, {"add_prefix_space": True}],
+    ids=["standard", "unsplit", "prefixed"],
+)
+def test_segments_get_the_ids_of_the_tokenizer_library(spark, splitting):
+    tokenizer = Tokenizer.from_str(read_tokenizer(spark, None, DEFAULT_TOKENIZER))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(**{"add_prefix_space": False} | splitting)
+    template, draw = ChatTemplate(tokenizer.to_str()), random.Random(0)
+    pieces = [*PIECES, *"\0\t\r\v\x1c\x85\xa0\u2028\u3000語7.", "\n\n", "  ", "'s", "ab" * 60]
+    texts = ["".join(draw.choices(pieces, k=at % 12)) for at in range(2_000)]
+
+    header, line_end = (tokenizer.encode(text).ids for text in ("user\n", "\n"))
+    results = assembled(template, [[("user", text)] for text in texts])
+    for text, result in zip(texts, results, strict=True):
+        ids = [template.start_id, *header, *tokenizer.encode(template.escape(text)).ids]
+        assert result["input_ids"] == [*ids, template.end_id, *line_end]
+        [(role, read)] = template.read_turns(np.array(result["input_ids"]))
+        assert f"{role}\n{template.escape(read)}" == tokenizer.decode(ids[1:])
+
+
+def test_a_word_is_merged_once_however_many_turns_have_it(spark, monkeypatch):
+    encode, merged_words = Merges.encode, []
+
+    def counted(merges, symbols, bounds):
+        merged_words.append(len(bounds) - 1)
+        return encode(merges, symbols, bounds)
+
+    monkeypatch.setattr(Merges, "encode", counted)
+    template = load_template(spark)
+    for times in range(1, 4):
+        assembled(template, [[("user", " hello again" * times)]])
+    assert sum(merged_words) == len(["user", "\n", " hello", " again"])
+
+
 def test_the_layout_of_a_turn_and_training_on_its_end(spark):
     template = load_template(spark, trained_roles=["bot"], train_on_end=True)
     [result] = assembled(template, [[("user", TURN_END), ("bot", "ok")]])

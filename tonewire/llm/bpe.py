op1_chat_formatting: encode each distinct word once

Symptom: Formatting 0.05 GB of conversations took 1542 CPU seconds a GB (JVM 115, Python 1415, GC 4).
Evidence: In a profile of one file, the tokenizer library's encode took 3.5 of 5.8 s, working through every word of every turn, and its decode another 1.0 s.
Fix: Plain byte-level BPE tokenizers now use the existing BytePairCodec, which merges a distinct word once per worker and decodes by table lookup. Other tokenizers use the library as before; ids are the same either way.
Effect: at 0.6 GB of input CPU 239 -> 170 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1077 -> 647 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 75 -> 38 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 170 -> 169 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -73,6 +73,16 @@ class BytePairCodec:
         bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         return pa.concat_arrays([self._decode_slice(ids[part]) for part in slices(bounds)])
 
+    def decode_one(self, ids: np.ndarray) -> str:
+        """Like :meth:`decode` for a single list of ids, without the fixed cost of a batch."""
+        known = ids[(ids >= 0) & (ids < len(self._spellings))]
+        separator = b"" if self._restores_bytes else b" "
+        return separator.join(self._spelling_objects.take(known).tolist()).decode(errors="replace")
+
+    @cached_property
+    def _spelling_objects(self) -> np.ndarray:
+        return self._spellings.to_numpy(zero_copy_only=False)
+
     @cached_property
     def _splitter(self) -> Tokenizer:
         return Tokenizer.from_str(self._splitter_json)

@@ -7,14 +7,16 @@ text are escaped as well, which keeps the formatted string unambiguous to whoeve
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
+from tonewire.llm.bpe import BytePairCodec
 from tonewire.llm.buffers import as_lists, as_struct, bounds_of, slices
 from tonewire.llm.documents import whole_text, with_fields
 from tonewire.llm.resources import once_per_worker, read_tokenizer
@@ -28,6 +30,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 MAX_TURNS_PER_PART = 1024
 
 _TURNS_PER_SLICE = 2048
+_ID_LISTS = pa.list_(pa.int32())
 
 
 class ChatTemplate:
@@ -43,14 +46,15 @@ class ChatTemplate:
         trained_roles: Iterable[str] = ("assistant",),
         train_on_end: bool = False,
     ):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.add_special_tokens([TURN_START, TURN_END])
-        self.start_id, self.end_id = map(self._tokenizer.token_to_id, (TURN_START, TURN_END))
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.add_special_tokens([TURN_START, TURN_END])
+        self._codec = _codec_for(tokenizer)
+        self.start_id, self.end_id = map(tokenizer.token_to_id, (TURN_START, TURN_END))
         self._trained_roles, self._train_on_end = frozenset(trained_roles), train_on_end
 
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        added = tokenizer.get_added_tokens_decoder().values()
         controls = [token.content for token in added if token.special]
         halves = [(re.escape(control[0]), re.escape(control[1:])) for control in controls]
         self._control = re.compile("|".join(rf"{head}(?=\\*{tail})" for head, tail in halves))
@@ -74,8 +78,8 @@ class ChatTemplate:
         # Each distinct segment is encoded once. A turn is five of them, given by their numbers.
         distinct = dict.fromkeys(["\n", *headers, *texts])
         number = {segment: at for at, segment in enumerate(distinct, start=2)}
-        segments = [[self.start_id], [self.end_id], *map(self._encode, distinct)]
-        pool = pa.array(segments, pa.list_(pa.int32()))
+        markers = pa.array([[self.start_id], [self.end_id]], _ID_LISTS)
+        pool = pa.concat_arrays([markers, self._encode(distinct)])
         layout = [(0, number[header], number[text], 1, 2) for header, text in zip(headers, texts)]
         spliced = pool.take(np.array(layout, np.int64).ravel())
 
@@ -105,13 +109,46 @@ class ChatTemplate:
         edges = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False))
         return [self.unescape(self._decode(ids[a:z])) for a, z in edges.reshape(-1, 2)]
 
-    def _encode(self, segment: str) -> Sequence[int]:
-        return self._tokenizer.encode(segment, add_special_tokens=False).ids
+    def _encode(self, segments: Iterable[str]) -> pa.ListArray:
+        return self._codec.encode(pa.array(list(segments), pa.string()))
 
     def _decode(self, ids: np.ndarray) -> str:
+        return self._codec.decode_one(ids)
+
+
+class _LibraryCodec:
+    """Any tokenizer, behind the calls that a template makes of a :class:`BytePairCodec`."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        encode = self._tokenizer.encode
+        ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pa.array(ids, _ID_LISTS)
+
+    def decode_one(self, ids: np.ndarray) -> str:
         return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def _codec_for(tokenizer: Tokenizer) -> BytePairCodec | _LibraryCodec:
+    """The codec that encodes each distinct word only once, wherever it gives the library's ids.
+
+    Only the standard byte-level splitter is known to keep words from reaching across white space.
+    """
+    splitter = tokenizer.pre_tokenizer
+    if (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and isinstance(tokenizer.decoder, decoders.ByteLevel)
+    ):
+        # The codec refuses the models and options that it cannot reproduce.
+        with suppress(ValueError):
+            return BytePairCodec(tokenizer.to_str())
+    return _LibraryCodec(tokenizer)
+
+
 def load_template(spark: SparkSession, path: str | None = None, **options) -> ChatTemplate:
     """The template for a tokenizer file, by default a byte-level one in ``$TOKENIZER_DIR``."""
     return ChatTemplate(read_tokenizer(spark, path, DEFAULT_TOKENIZER), **options)

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.support.inspection import data_files, tuples
 from tests.support.tables import (
@@ -50,10 +51,12 @@ class Deployment:
         file = self.root / table / f"{next(self.numbers)}.parquet"
         pq.write_table(as_arrow(list(rows), table), file)
 
-    def run(self) -> None:
+    def run(self) -> StreamingQuery:
         inputs = [read_arrivals(self.spark, str(self.root / name), name, 1) for name in self.tables]
         target = StreamTarget(self.output, str(self.progress), partitions=3)
-        self.start(*inputs, target).awaitTermination()
+        query = self.start(*inputs, target)
+        query.awaitTermination()
+        return query
 
     def lose_last_commit(self) -> None:
         """Go on as if the stream had died after writing its last batch but before noting that."""
@@ -175,6 +178,29 @@ def test_model_outputs_pair_up_once_in_either_order_within_a_day(spark, tmp_path
     assert list(json.loads(waiting)) == ["4"]
 
 
+def test_odd_model_output_is_paired_unchanged_and_parsed_once(spark, tmp_path, capsys):
+    # Made up, with the characters that separate or quote things in JSON.
+    name = ' A "B" \\ }],\n\0 é😀 '
+    keys = [-(2**63), -1, 0, 2**53 + 1, 2**63 - 1]
+    labels = [name, "", None, "null", "neutral"]
+    chunks = [annotation(name, entity="ORG"), annotation(None), None]
+    tagged = [model_output(key, ner_chunk=chunks) for key in keys]
+    scored = [model_output(key) | {"class": [annotation(text)]} for key, text in zip(keys, labels)]
+
+    tables = ("entity_annotations", "sentiment_annotations")
+    stream = Deployment(spark, tmp_path, model_outputs.start_pairing, *tables)
+    stream.deliver("entity_annotations", *tagged, *tagged, model_output(7, ner_chunk=None))
+    stream.deliver("sentiment_annotations", *scored, model_output(7) | {"class": None})
+    stream.run().explain()
+
+    pairs = model_outputs.read_pairs(spark, stream.output).drop("ready_at")
+    assert sorted(tuples(pairs)) == [
+        (key, label, [[name, "ORG", label], [None, None, label], [None, None, label]])
+        for key, label in zip(keys, labels)
+    ]
+    assert capsys.readouterr().out.count("from_json(") == 1
+
+
 def test_a_late_result_updates_its_windows_and_unites_two_bursts(spark, tmp_path):
     def result(hour: int, score: float | None) -> dict:
         return stored_result("Acme", "Acme", "Acme", date_publish=hours(hour), score=score)

stream_join_model_outputs: pass rows as a single column

Symptom: Pairing 0.01 GB of model output took 3364 CPU seconds a GB (JVM 1182, Python 2073, GC 94).
Evidence: The three stateful stages took 36 task seconds. Spark converts each column to pandas anew for each of about 4,600 id blocks, at 60 to 160 microseconds a column, and each pair's two JSON rows were parsed separately.
Fix: A row enters the state function as one text column, and a pair leaves it as one JSON column that is parsed once. The stored state keeps its layout.
Effect: at 1 GB of input CPU 729 -> 593 s, shuffle 0.23 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2923 -> 2082 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 70 -> 46 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 756 -> 613 s, shuffle 0.23 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -7,13 +7,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
+from tonewire.operators.barrier import computed_once
 from tonewire.operators.copies import thin_copies
 from tonewire.operators.shipping import ship_with_tasks
 
 # One state row serves 2 ** 8 consecutive ids, so its size is bounded.
 BLOCK_BITS = 8
 
+_PAIR_COLUMNS = pd.Index(["pair"])
+
 
 def pair_once(left: DataFrame, right: DataFrame) -> DataFrame:
     """``article_id`` and the columns of both streams, once for each article that both deliver.
@@ -23,24 +27,26 @@ def pair_once(left: DataFrame, right: DataFrame) -> DataFrame:
     bit remembers the article. The columns must survive JSON, so give times as numbers.
     """
     schemas = [side.drop("article_id").schema for side in (left, right)]
+    # Spark converts every column to and from pandas anew for each block, which costs far more
+    # than the pairing. So a row goes in as one line, "id side JSON", and a pair comes out as one.
     first, second = (
         thin_copies(side).select(
-            "article_id", F.lit(number).alias("side"), F.to_json(
-                F.struct(*schema.names)
-            ).alias("row")
+            F.shiftright("article_id", BLOCK_BITS).alias("block"),
+            F.concat("article_id", F.lit(f" {number} "), F.to_json(F.struct(*schema.names))),
         )
         for number, (side, schema) in enumerate(zip((left, right), schemas))
     )
-    blocks = first.union(second).withColumn("block", F.shiftright("article_id", BLOCK_BITS))
+    blocks = first.union(second).toDF("block", "line")
     paired = blocks.groupBy("block").applyInPandasWithState(
         _pair_block,
-        "article_id bigint, left string, right string",
+        "pair string",
         "done binary, waiting string",
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    parsed = {name: F.from_json(name, schema) for name, schema in zip(("left", "right"), schemas)}
-    return paired.withColumns(parsed).select("article_id", "left.*", "right.*")
+    pair = StructType().add("article_id", "long").add("left", schemas[0]).add("right", schemas[1])
+    parsed = computed_once(paired.select(F.from_json("pair", pair).alias("pair")), "pair")
+    return parsed.select("pair.article_id", "pair.left.*", "pair.right.*")
 
 
 def _pair_block(
@@ -49,17 +55,19 @@ def _pair_block(
     stored_bits, stored_rows = state.get if state.exists else (b"", "{}")
     done, waiting, pairs = int.from_bytes(stored_bits), json.loads(stored_rows), []
     for batch in batches:
-        for article, side, row in zip(*(batch[n].tolist() for n in ("article_id", "side", "row"))):
-            bit = 1 << article % (1 << BLOCK_BITS)
+        for line in batch["line"].tolist():
+            article, side, row = line.split(" ", 2)
+            bit = 1 << int(article) % (1 << BLOCK_BITS)
             if not done & bit:
-                sides = waiting.setdefault(str(article), [None, None])
-                sides[side] = row
+                sides = waiting.setdefault(article, [None, None])
+                sides[int(side)] = row
                 if all(sides):
-                    pairs.append((article, *waiting.pop(str(article))))
+                    left, right = waiting.pop(article)
+                    pairs.append(f'{{"article_id":{article},"left":{left},"right":{right}}}')
                     done |= bit
     state.update((done.to_bytes((1 << BLOCK_BITS) // 8), json.dumps(waiting)))
     if pairs:
-        yield pd.DataFrame(pairs, columns=["article_id", "left", "right"])
+        yield pd.DataFrame(pairs, columns=_PAIR_COLUMNS, dtype=object)
 
 
 ship_with_tasks(__name__)
